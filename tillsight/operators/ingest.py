@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tillsight.errors import SchemaError
 from tillsight.functions import cells
@@ -36,11 +37,15 @@ def check_header(header: Sequence[str], mapping: ColumnMap) -> None:
 
 
 def canonical_projection(raw: DataFrame, mapping: ColumnMap) -> DataFrame:
-    """Keep ``row_seq`` and the mapped columns, renamed. Absent optional columns are null."""
+    """Keep ``row_seq`` and the mapped columns, renamed and as text. Absent ones are null."""
     check_header(raw.columns, mapping)
 
     def cell(name: str) -> Column:
-        return source_column(mapping[name]) if mapping.get(name) in raw.columns else F.lit(None)
+        if mapping.get(name) not in raw.columns:
+            return F.lit(None)
+        if name == "customer_id" and isinstance(raw.schema[mapping[name]].dataType, NumericType):
+            return source_column(mapping[name]).try_cast("decimal(38,0)")
+        return source_column(mapping[name])
 
     return raw.select("row_seq", *(cell(name).cast("string").alias(name) for name in LINE_COLUMNS))
 

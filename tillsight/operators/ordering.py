@@ -125,6 +125,7 @@ def _carries(sliced: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) ->
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
     frames = _frames(*by)
+    frames[Reach.THROUGH] = frames[Reach.BEFORE]
     carried = [
         fold.aggregate(F.col(name)).over(frames[fold.reach]).alias(name)
         for name, fold in folds.items()

@@ -15,7 +15,7 @@ from tillsight.operators.cleaning import Policy
 from tillsight.operators.ingest import ingest
 from tillsight.runtime import cached, concurrently, materialize
 from tillsight.schema import OPTIONAL_COLUMNS
-from tillsight.settings import Settings, SourceSettings
+from tillsight.settings import Settings
 from tillsight.sources.csv_files import read_export, stray_headers_explained
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
@@ -41,50 +41,56 @@ _REPORT_SECTIONS = {
 }
 
 
-def read_lines(spark: SparkSession, source: SourceSettings) -> tuple[DataFrame, list[str]]:
-    """The export as canonical lines, and the optional columns that it does not have."""
-    raw = read_export(spark, source)
-    absent = [name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in raw.columns]
-    return ingest(raw, source.columns, source.timestamp_format), absent
-
-
-def _profile(lines: DataFrame, absent: list[str], settings: Settings) -> DataFrame:
-    """Read every file once, so that a bad header stops the run before anything is written."""
-    profile = quality.feed_profile(lines, Policy.of(settings.cleaning)).select(
-        F.lit(settings.source.path).alias("path"),
-        "*",
-        F.lit(absent).cast("array<string>").alias("missing_optional"),
-    )
-    with stray_headers_explained(lines.sparkSession, settings.source):
-        profile = materialize(profile)
-    log.info(
-        "Read %(rows_read)s rows from %(date_min)s to %(date_max)s; %(unparsed_dates)s are undated.",
-        profile.first().asDict(),
-    )
-    return profile
+class Export:
+    """A CSV export whose header fits the mapping, as canonical ``lines``.
+
+    ``settings`` are the given ones, less the product rule if there are no product codes to judge.
+    """
+
+    def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        source = settings.source
+        raw = read_export(spark, source)
+        self.lines = ingest(raw, source.columns, source.timestamp_format)
+        self.absent = [name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in raw.columns]
+        if "product_id" in self.absent:
+            settings = replace(settings, cleaning=replace(settings.cleaning, product_code_pattern=None))
+        self.settings = settings
+
+    def profile(self, lines: DataFrame) -> DataFrame:
+        """Read every file once, so that a bad header stops the run before anything is written."""
+        source = self.settings.source
+        profile = quality.feed_profile(lines, Policy.of(self.settings.cleaning)).select(
+            F.lit(source.path).alias("path"),
+            "*",
+            F.lit(self.absent).cast("array<string>").alias("missing_optional"),
+        )
+        with stray_headers_explained(lines.sparkSession, source):
+            profile = materialize(profile)
+        log.info(
+            "Read %(rows_read)s rows, %(unparsed_dates)s undated, from %(date_min)s to %(date_max)s.",
+            profile.first().asDict(),
+        )
+        return profile
 
 
 def run_ingest(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Check and read the export without storing it. Returns its lines and a one-row profile."""
-    lines, absent = read_lines(spark, settings.source)
-    return lines, _profile(lines, absent, settings)
+    export = Export(spark, settings)
+    return export.lines, export.profile(export.lines)
 
 
 def run_clean(store: Store, settings: Settings, *extra_rules: cleaning.Rule) -> DataFrame:
     """Store the export's sales, returns and quality report, and return the report's figures."""
-    lines, absent = read_lines(store.spark, settings.source)
-    rules = settings.cleaning
-    if "product_id" in absent:
-        rules = replace(rules, product_code_pattern=None)
-    policy = Policy.of(rules).with_rules(*extra_rules)
-    with cached(cleaning.classify(lines, policy)) as classified:
-        profile = _profile(classified, absent, settings)
-        report = quality_report(classified, profile, policy, settings.currency)
-        concurrently(
-            store.spark,
-            lambda: Ledger(store).write(classified),
-            lambda: store.write_document(QUALITY_REPORT, report),
-        )
+    export = Export(store.spark, settings)
+    policy = Policy.of(export.settings.cleaning).with_rules(*extra_rules)
+    with cached(cleaning.classify(export.lines, policy)) as classified:
+        profile = export.profile(classified)
+
+        def write_report() -> None:
+            report = quality_report(classified, profile, policy, settings.currency)
+            store.write_document(QUALITY_REPORT, report)
+
+        concurrently(store.spark, lambda: Ledger(store).write(classified), write_report)
     return quality_figures(store)
 
 

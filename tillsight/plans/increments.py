@@ -19,6 +19,7 @@ from tillsight.functions.dates import invoice_day, month_label
 from tillsight.operators import cleaning, daily, deliveries, products, snapshots
 from tillsight.operators.cleaning import Policy
 from tillsight.operators.daily import MONTH_PARTITION
+from tillsight.plans.clean_stage import Export
 from tillsight.plans.features_stage import (
     CUSTOMER_DAYS,
     DAILY_BY_REGION,
@@ -26,9 +27,12 @@ from tillsight.plans.features_stage import (
     PRODUCT_SUMMARY,
     SCORING_FRAME,
 )
+from tillsight.plans.models_stage import detect_anomalies, rescore
+from tillsight.plans.report_stage import run_report
 from tillsight.runtime import concurrently, materialize
 from tillsight.schema import LINE_COLUMNS
 from tillsight.settings import Settings
+from tillsight.sources.csv_files import stray_headers_explained
 from tillsight.sources.ledger import Ledger, invoice_month
 from tillsight.sources.store import Store
 
@@ -158,3 +162,14 @@ def apply_delivery(store: Store, delivery: DataFrame, settings: Settings = Setti
         partial(refresh_scoring_frame, store, settings),
     )
     return merged
+
+
+def run_delivery(store: Store, settings: Settings) -> DataFrame:
+    """The routine between two fits: take in the CSV source as a delivery, rescore and report."""
+    export = Export(store.spark, settings)
+    with stray_headers_explained(store.spark, settings.source):
+        apply_delivery(store, export.lines, export.settings)
+    concurrently(
+        store.spark, partial(rescore, store, settings), partial(detect_anomalies, store, settings)
+    )
+    return run_report(store, settings)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +38,7 @@ def run_models(store: Store, settings: Settings = Settings()) -> DataFrame:
     store.require(TRAIN_PANEL, VAL_PANEL, SCORING_FRAME, DAILY_SERIES)
     spark, rules = store.spark, settings.model
     train, held_out = store.read(TRAIN_PANEL), store.read(VAL_PANEL)
-    scored_on = store.read(DAILY_SERIES).agg(F.max("trading_day")).first()[0]
+    scored_on = _last_trading_day(store)
 
     model, _ = concurrently(
         spark, partial(ChurnModel.fit, train, rules), partial(detect_anomalies, store, settings)
@@ -54,7 +54,6 @@ def run_models(store: Store, settings: Settings = Settings()) -> DataFrame:
     def measures_of(panel: str) -> Column:
         return as_record(measures.where(F.col("panel") == panel).drop("panel"))
 
-    summary = risk.revenue_at_risk(store.read(CHURN_SCORES), scored_on, rules.at_risk_share)
     report = document(
         spark,
         model=record(
@@ -65,7 +64,7 @@ def run_models(store: Store, settings: Settings = Settings()) -> DataFrame:
             n_train_snapshots=train.agg(F.count_distinct("snapshot_date")).scalar(),
             feature_importance=as_list(importance, "position"),
         ),
-        risk=as_record(money_as_double(summary)),
+        risk=_risk_section(store, scored_on, settings),
         seasonality=as_list(churn_seasonality(train, settings.snapshots), "snapshot_date"),
         anomalies=as_record(anomalies.anomaly_summary(store.read(DAILY_BASELINE))),
         method_note=METHOD_NOTE,
@@ -80,27 +79,45 @@ def detect_anomalies(store: Store, settings: Settings = Settings()) -> None:
     store.write(ANOMALIES, anomalies.revenue_anomalies(store.read(DAILY_BASELINE)))
 
 
+def _last_trading_day(store: Store) -> date | None:
+    return store.read(DAILY_SERIES).agg(F.max("trading_day")).first()[0]
+
+
 def _store_scores(store: Store, model: ChurnModel, settings: Settings) -> None:
     scored = model.predict(store.read(SCORING_FRAME))
     store.write(CHURN_SCORES, risk.risk_ranking(scored, settings.model.at_risk_share))
 
 
+def _risk_section(store: Store, scored_on: date | None, settings: Settings) -> Column:
+    summary = risk.revenue_at_risk(store.read(CHURN_SCORES), scored_on, settings.model.at_risk_share)
+    return as_record(money_as_double(summary))
+
+
+def _restate_risk(store: Store, scored_on: date | None, settings: Settings) -> DataFrame:
+    """Make the model report's risk section describe the stored scores, and return that section."""
+    if store.has(MODEL_METRICS):
+        report = materialize(store.read_document(MODEL_METRICS))
+    else:
+        report = document(store.spark, method_note=METHOD_NOTE)
+    restated = report.withColumn("risk", _risk_section(store, scored_on, settings))
+    store.write_document(MODEL_METRICS, restated)
+    return store.read_document(MODEL_METRICS).select("risk.*")
+
+
 def rescore(store: Store, settings: Settings = Settings()) -> DataFrame:
-    """Score the stored scoring frame with the stored model, without fitting again."""
+    """Score the stored scoring frame with the stored model, and return the new risk summary."""
     if not (store.root / CHURN_MODEL).exists():
         raise MissingInputError(f"{store.root.path} has no {CHURN_MODEL}. Run the models stage.")
     _store_scores(store, ChurnModel.load(store.path(CHURN_MODEL)), settings)
-    return store.read(CHURN_SCORES)
+    return _restate_risk(store, _last_trading_day(store), settings)
 
 
-def import_scores(store: Store, scores: DataFrame, settings: Settings = Settings()) -> None:
-    """Take the latest run of an outside tool's scores in place of the fitted model's."""
+def import_scores(store: Store, scores: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Rank by the latest run of an outside tool's scores, and return the new risk summary."""
     scored_on = scoring_runs.latest_run(scores)
     ranking = scoring_runs.delivered_ranking(Ledger(store).read(), scores, scored_on, settings)
     store.write(CHURN_SCORES, ranking)
-    summary = risk.revenue_at_risk(store.read(CHURN_SCORES), scored_on, settings.model.at_risk_share)
-    report = document(store.spark, risk=as_record(money_as_double(summary)), method_note=METHOD_NOTE)
-    store.write_document(MODEL_METRICS, report)
+    return _restate_risk(store, scored_on, settings)
 
 
 def model_figures(store: Store) -> DataFrame:

@@ -1,5 +1,33 @@
 """Ready-made questions over a folder of Parquet tables, with the default settings.
 
-Each is a function of a session and that folder. Beside each module, one ending in ``_sql`` states
-the same results as plain DuckDB SQL, which the tests compare them with.
+Each is a function of a session and that folder. Beside a module, one ending in ``_sql`` states the
+same results as plain DuckDB SQL, which the tests compare them with.
 """
+
+from __future__ import annotations
+
+from tillsight.queries import (
+    catalogue,
+    customers,
+    estimates,
+    feed,
+    modelling,
+    scores,
+    shops,
+    trading,
+    upkeep,
+    weekly,
+)
+from tillsight.queries.tables import Query
+
+_TOPICS = (feed, shops, trading, catalogue, customers, modelling, scores, weekly, upkeep, estimates)
+
+
+def by_name() -> dict[str, Query]:
+    """Every query, under its function's name."""
+    return {
+        name: function
+        for topic in _TOPICS
+        for name, function in vars(topic).items()
+        if getattr(function, "is_query", False)
+    }

@@ -1,11 +1,11 @@
-"""The Spark session, its shared scratch space, and running independent jobs side by side."""
+"""Shared scratch space, cutting lineage, and running independent jobs side by side."""
 
 from __future__ import annotations
 
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -18,28 +18,9 @@ from tillsight.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
 _shared_folder_lock = threading.Lock()
 
 
-def build_session(
-    master: str | None = None, options: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start a session suited to these jobs. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillsight")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor must be able to reach.
 

@@ -43,7 +43,7 @@ class Ledger:
         return sales.unionByName(returns)
 
     def write(self, lines: DataFrame) -> None:
-        """Replace both tables. ``lines`` is read once for each, so it should be cached."""
+        """Replace both tables. ``lines`` is read several times, so it should be cached."""
         self._store_kinds(self.store.write, lines)
         self._mark(self.read(), default=-1)
 
@@ -65,16 +65,20 @@ class Ledger:
         return position
 
     def _store_kinds(self, save: Callable[..., None], lines: DataFrame) -> None:
-        def of_kind(kind: str) -> DataFrame:
-            return lines.where(F.col("kind") == kind).select(
-                *STORED_COLUMNS, *self.scope, invoice_month()
-            )
+        """Write files of even size that each cover a stretch of time.
 
+        An order's lines then lie together, so that every later aggregate shrinks before it
+        shuffles. ``row_seq`` lets a crowded month, or instant, spread over many files.
+        """
         partition_by = [*self.scope, MONTH_PARTITION]
-        concurrently(
-            self.store.spark,
-            *(partial(save, name, of_kind(kind), partition_by) for kind, name in TABLE_OF_KIND.items()),
-        )
+        layout = [*partition_by, "invoice_date", "row_seq"]
+
+        def store_kind(kind: str) -> None:
+            rows = lines.where(F.col("kind") == kind)
+            rows = rows.select(*STORED_COLUMNS, *self.scope, invoice_month())
+            save(TABLE_OF_KIND[kind], rows.orderBy(*layout), partition_by)
+
+        concurrently(self.store.spark, *(partial(store_kind, kind) for kind in TABLE_OF_KIND))
 
     def _mark(self, lines: DataFrame, default: int) -> None:
         highest = lines.agg(F.coalesce(F.max("row_seq"), F.lit(default))).first()[0]

@@ -43,13 +43,12 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a table in place of its earlier version, of which no partition survives."""
-        writer = _table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), mode="overwrite")
+        _replacing(rows, partition_by).parquet(self.path(name))
         self._complete(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        rows = rows.to(self._schema(name))
-        _table_writer(rows, partition_by).parquet(self.path(name), mode="append")
+        writer = rows.to(self._schema(name)).write.partitionBy(*partition_by)
+        writer.parquet(self.path(name), mode="append")
 
     def read(self, name: str, *others: str) -> DataFrame:
         """A table, or the rows of several tables of the same schema."""
@@ -57,8 +56,7 @@ class Store:
         return self.spark.read.schema(self._schema(name)).parquet(*map(self.path, (name, *others)))
 
     def write_document(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        writer = _table_writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.json(self.path(name), mode="overwrite", ignoreNullFields=False)
+        _replacing(rows, partition_by).json(self.path(name), ignoreNullFields=False)
         self._complete(name, rows.schema)
 
     def read_document(self, name: str) -> DataFrame:
@@ -81,8 +79,6 @@ class Store:
         return StructType.fromJson(json.loads((self.root / f"{name}/{_SCHEMA}").read_text()))
 
 
-def _table_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    """Rebalancing gives files of even size: it merges small partitions and splits large ones."""
-    if not partition_by:
-        return rows.write
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
+    return writer.option("partitionOverwriteMode", "static")

@@ -47,44 +47,45 @@ class Ingest(StreamJob):
         return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        source = self.settings.source
-        headers = {"row_seq": source.sequence_column, **source.columns}
-
-        def position(name: str) -> Column:
-            found = F.array_position("header", F.lit(headers.get(name)).cast("string"))
-            return F.nullif(found, F.lit(0)).cast("int").alias(name)
-
         def cell(name: str) -> Column:
             return F.try_element_at("cells", F.col("positions")[name]).alias(name)
 
-        lacking = [F.when(position(name).isNull(), name) for name in ("row_seq", *REQUIRED_COLUMNS)]
         with cached(batch.withColumn("place", F.monotonically_increasing_id())) as rows:
-            # One row per file of the batch, which the trigger limits.
-            files = materialize(
-                rows.groupBy("file")
-                .agg(F.min("place").alias("start"), F.min_by("cells", "place").alias("header"))
-                .select(
-                    "file",
-                    "start",
-                    F.array_compact("header").alias("columns_present"),
-                    F.array_compact(F.array(*lacking)).alias("missing_required"),
-                    F.isnotnull(F.element_at("header", -1)).alias("too_wide"),
-                    F.struct(*map(position, ("row_seq", *LINE_COLUMNS))).alias("positions"),
-                )
-            )
+            files = materialize(self._layouts(rows))
             refused = (F.size("missing_required") > 0) | F.col("too_wide")
-            texts = (
+            refusals = files.where(refused).drop("header_place", "positions")
+            lines = coerce_types(
                 rows.join(F.broadcast(files.where(~refused)), "file")
-                .where(F.col("place") > F.col("start"))
-                .select(cell("row_seq").try_cast("long"), *map(cell, LINE_COLUMNS))
+                .where(F.col("place") > F.col("header_place"))
+                .select(cell("row_seq").try_cast("long"), *map(cell, LINE_COLUMNS)),
+                self.settings.source.timestamp_format,
             )
-            refusals = files.where(refused).drop("start", "positions")
             concurrently(
                 self.spark,
                 lambda: self.append("refused_files", refusals, batch_id),
-                lambda: self.append("lines", coerce_types(texts, source.timestamp_format), batch_id),
+                lambda: self.append("lines", lines, batch_id),
             )
 
+    def _layouts(self, rows: DataFrame) -> DataFrame:
+        """Each file's first row held against the mapping. The trigger limits how many there are."""
+        source = self.settings.source
+        headers = {"row_seq": source.sequence_column, **source.columns}
+
+        def position(name: str) -> Column:
+            found = F.array_position("cells", F.lit(headers.get(name)).cast("string"))
+            return F.nullif(found, F.lit(0)).cast("int").alias(name)
+
+        lacking = [F.when(position(name).isNull(), name) for name in ("row_seq", *REQUIRED_COLUMNS)]
+        first_rows = rows.groupBy("file").agg(F.min("place").alias("place"))
+        return rows.join(F.broadcast(first_rows), "place", "left_semi").select(
+            "file",
+            F.col("place").alias("header_place"),
+            F.array_compact("cells").alias("columns_present"),
+            F.array_compact(F.array(*lacking)).alias("missing_required"),
+            F.isnotnull(F.element_at("cells", -1)).alias("too_wide"),
+            F.struct(*map(position, ("row_seq", *LINE_COLUMNS))).alias("positions"),
+        )
+
     def result(self) -> DataFrame:
         return self.appended("lines")
 
