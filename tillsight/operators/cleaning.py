@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import exact, or_zero, percent, total
+from tillsight.operators.joins import lookup
+from tillsight.runtime import materialize
 from tillsight.schema import LINE_COLUMNS
 from tillsight.settings import CleaningSettings
 
@@ -230,33 +232,25 @@ def cleaning_audit(classified: DataFrame, policy: Policy | None = None) -> DataF
     return audit_steps(survivor_counts(classified, policy), policy)
 
 
-def same_line(left: str, right: str) -> list[Column]:
-    """The join condition under which lines of two aliased tables repeat each other."""
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in LINE_COLUMNS]
-
-
 def rejected_lines(feed: DataFrame, policy: Policy | None = None) -> DataFrame:
-    """Every row that cleaning discards, whole, with the first rule it failed.
-
-    Later copies find their first through a join with one row per repeated line, which adaptive
-    execution splits if one line has very many copies.
-    """
+    """Every row that cleaning discards, whole, with the first rule it failed."""
     policy = policy or Policy.of()
-    distinct = collapse_repeats(feed, policy.drop_repeats).withColumn("rule", policy.failed_rule)
+    first_copy = F.col("first_copy")
     if policy.drop_repeats is False:
-        rejected = distinct.withColumn("duplicate_of", F.lit(None).cast("long"))
+        rows = feed.withColumn("first_copy", F.col("row_seq"))
     else:
-        suspects = distinct.where((F.col("copies") > 1) | F.col("rule").isNotNull())
-        is_repeat = F.col("row.row_seq") != F.col("first.row_seq")
-        rejected = (
-            feed.alias("row")
-            .join(suspects.alias("first"), same_line("row", "first"))
-            .select(
-                "row.*",
-                F.when(is_repeat, REPEAT_RULE).otherwise(F.col("first.rule")).alias("rule"),
-                F.when(is_repeat, F.col("first.row_seq")).alias("duplicate_of"),
-            )
-        )
+        values = F.struct(*LINE_COLUMNS).alias("values")
+        repeated = collapse_repeats(feed).where(F.col("copies") > 1)
+        firsts = materialize(repeated.select(values, F.col("row_seq").alias("first_copy")))
+        rows = lookup(feed.select("row_seq", values), firsts, ["values"], "left")
+        rows = rows.select("row_seq", "first_copy", "values.*")
+    is_repeat = first_copy != F.col("row_seq")
+    rejected = rows.withColumns(
+        {
+            "rule": F.when(is_repeat, REPEAT_RULE).otherwise(policy.failed_rule),
+            "duplicate_of": F.when(is_repeat, first_copy),
+        }
+    )
     return rejected.where(F.col("rule").isNotNull()).select(
         "row_seq",
         "rule",

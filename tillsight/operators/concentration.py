@@ -13,6 +13,7 @@ from tillsight.functions.dates import invoice_day, week_start
 from tillsight.functions.documents import as_record
 from tillsight.operators.anomalies import SPIKE
 from tillsight.operators.cleaning import is_return, is_sale, sales_with
+from tillsight.operators.joins import lookup
 from tillsight.operators.periods import Periods
 from tillsight.runtime import materialize
 from tillsight.settings import ReportSettings
@@ -35,7 +36,7 @@ def largest_orders(totals: DataFrame, by: Sequence[str], tolerance: float) -> Da
     by = list(by)
     largest_first = F.struct((-F.col("revenue")).alias("negated"), "transaction_id")
     largest = F.min(F.when(F.isnotnull("transaction_id"), largest_first))
-    groups = (
+    groups = materialize(
         totals.where(is_sale())
         .groupBy(*by)
         .agg(
@@ -44,12 +45,13 @@ def largest_orders(totals: DataFrame, by: Sequence[str], tolerance: float) -> Da
             (-largest["negated"]).alias("order_revenue"),
         )
     )
-    returns = totals.where(is_return()).select(*by, F.abs("revenue").alias("returned"))
-    return (
-        groups.join(returns.distinct(), by, "left")
-        .groupBy(*groups.columns)
-        .agg((F.count_if(is_near("returned", "order_revenue", tolerance)) > 0).alias("mirrored"))
+    orders = groups.select(*by, "order_revenue")
+    mirrored = (
+        lookup(totals.where(is_return()), orders, by, spread_by="transaction_id")
+        .where(is_near(F.abs("revenue"), "order_revenue", tolerance))
+        .select(*by, F.lit(True).alias("mirrored"))
     )
+    return groups.join(mirrored.distinct(), by, "left").fillna(False, "mirrored")
 
 
 def _dominates(gross: Column | str, settings: ReportSettings) -> Column:

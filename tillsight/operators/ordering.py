@@ -36,13 +36,14 @@ def top(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position.alias("position"), "*")
 
 
+def _sliced(rows: DataFrame, *order: Column | str) -> DataFrame:
+    places = {_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()}
+    return materialize(rows.orderBy(*order).withColumns(places))
+
+
 def with_rank(rows: DataFrame, name: str, *order: Column | str) -> tuple[DataFrame, int]:
     """Number all rows from 1 in ``order``, which must leave no ties. Also returns their count."""
-    placed = materialize(
-        rows.orderBy(*order).withColumns(
-            {_SLICE: F.spark_partition_id(), _PLACE: place_in_partition()}
-        )
-    )
+    placed = _sliced(rows, *order)
     sizes = dict(placed.groupBy(_SLICE).count().collect())
     slices = range(max(sizes, default=0) + 1)
     starts = list(accumulate((sizes.get(index, 0) for index in slices), initial=0))
@@ -95,12 +96,16 @@ def scan(
 
     A later pass may use the columns of an earlier one.
     """
-    sliced = materialize(
-        rows.repartitionByRange(*by, *order).withColumn(_SLICE, F.spark_partition_id())
-    )
+    sliced = _sliced(rows, *by, *order)
+    # A group can span slices only if one of them starts with it: at most one group per slice.
+    leading = sliced.where(F.col(_PLACE) == 0).select(F.struct(*by).alias("_group"))
+    spanning = sliced
+    if by:
+        spanning = sliced.join(F.broadcast(leading), F.struct(*by) == F.col("_group"), "left_semi")
     for folds in passes:
-        sliced = _fold_slices(sliced, by, order, folds)
-    return sliced.drop(_SLICE)
+        carries = _carries(spanning, by, folds)
+        sliced, spanning = (_fold_slices(part, carries, by, folds) for part in (sliced, spanning))
+    return sliced.drop(_SLICE, _PLACE)
 
 
 def _frames(*partition: str) -> dict[Reach, WindowSpec]:
@@ -115,13 +120,13 @@ def _frames(*partition: str) -> dict[Reach, WindowSpec]:
     }
 
 
-def _carries(sliced: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
+def _carries(spanning: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) -> DataFrame:
     """What the other slices of a group contribute to each slice of it.
 
-    Only a slice's first and last group can continue elsewhere, so there are at most two rows per
-    slice, however many groups and rows there are.
+    Only a slice's first and last group take part, so there are at most two rows per slice, however
+    many groups and rows there are.
     """
-    totals = sliced.groupBy(*by, F.col(_SLICE).alias(_PLACE)).agg(
+    totals = spanning.groupBy(*by, F.col(_SLICE).alias(_PLACE)).agg(
         *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
     )
     frames = _frames(*by)
@@ -130,32 +135,23 @@ def _carries(sliced: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]) ->
         fold.aggregate(F.col(name)).over(frames[fold.reach]).alias(name)
         for name, fold in folds.items()
     ]
-    return (
-        totals.select(
-            F.struct(*by, F.col(_PLACE).alias(_SLICE), *carried).alias("_carry"),
-            F.count("*").over(frames[Reach.WHOLE]).alias("_slices"),
-        )
-        .where(F.col("_slices") > 1)
-        .select("_carry")
-    )
+    return totals.select(F.struct(*by, F.col(_PLACE).alias(_SLICE), *carried).alias("_carry"))
 
 
 def _fold_slices(
-    sliced: DataFrame,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    folds: Mapping[str, Fold],
+    sliced: DataFrame, carries: DataFrame, by: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
     frames, carry = _frames(_SLICE, *by), F.col("_carry")
-
-    def folded(name: str, fold: Fold) -> Column:
+    local, merged = {}, {}
+    for name, fold in folds.items():
         merge = F.coalesce if fold.reach is Reach.WHOLE else fold.merge
-        return merge(carry[name], fold.aggregate(fold.value).over(frames[fold.reach]))
+        local[name] = fold.aggregate(fold.value).over(frames[fold.reach])
+        merged[name] = merge(carry[name], F.col(name))
 
     same_slice = [F.col(key).eqNullSafe(carry[key]) for key in (*by, _SLICE)]
     return (
-        sliced.withColumn(_PLACE, F.row_number().over(Window.partitionBy(_SLICE, *by).orderBy(*order)))
-        .join(F.broadcast(_carries(sliced, by, folds)), same_slice, "left")
-        .withColumns({name: folded(name, fold) for name, fold in folds.items()})
-        .drop("_carry", _PLACE)
+        sliced.withColumns(local)
+        .join(F.broadcast(carries), same_slice, "left")
+        .withColumns(merged)
+        .drop("_carry")
     )

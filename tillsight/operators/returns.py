@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import MONEY, is_near, money_total, or_zero, total
 from tillsight.operators.cleaning import is_return, is_sale
+from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import Reach, running_max, running_sum, scan
 from tillsight.runtime import materialize
 
@@ -123,7 +124,7 @@ def _search_blocks(orders: DataFrame, cancellations: DataFrame, tolerance: float
     searching = cancellations.where(length > 0).withColumn("top_level", F.length(F.bin(length)) - 1)
     depths = searching.groupBy("customer_id").agg(F.max("top_level").alias("top_level"))
     members = (
-        orders.join(depths, "customer_id")
+        lookup(orders, depths, ["customer_id"], spread_by="number")
         .withColumn("level", F.explode(F.sequence(F.lit(0), "top_level")))
         .select(
             "customer_id",
@@ -171,13 +172,13 @@ def return_allocation(lines: DataFrame) -> DataFrame:
     and a second ordered pass reads off the cost at both ends of the stretch.
     """
     pair = ["customer_id", "product_id"]
-    known = lines.dropna(subset=[*pair, "invoice_date"])
-    returns = known.where(is_return() & (F.col("quantity") < 0))
-    sales = known.where(is_sale()).join(returns.select(*pair).distinct(), pair, "left_semi")
-    units, price = F.col("units"), F.col("unit_price")
-    moves = sales.unionByName(returns).select(
-        *pair, "row_seq", "kind", "invoice_date", "unit_price", F.abs("quantity").alias("units")
+    known = lines.dropna(subset=[*pair, "invoice_date"]).select(
+        *pair, "row_seq", "kind", "invoice_date", "quantity", "unit_price"
     )
+    returns = materialize(known.where(is_return() & (F.col("quantity") < 0)))
+    sales = lookup(known.where(is_sale()), returns.select(*pair).distinct(), pair, "left_semi")
+    units, price = F.col("units"), F.col("unit_price")
+    moves = sales.unionByName(returns).withColumn("units", F.abs("quantity")).drop("quantity")
 
     excess = F.greatest(or_zero("returned") - or_zero("bought"), F.lit(0))
     stock = materialize(

@@ -16,6 +16,7 @@ from tillsight.functions.amounts import exact, or_zero, ratio
 from tillsight.functions.dates import date_array
 from tillsight.operators.activity import churn_labels
 from tillsight.operators.daily import sales_span
+from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import Reach, running_sum, scan
 from tillsight.operators.risk import risk_ranking
 from tillsight.operators.segments import segment_migration, with_segments
@@ -122,7 +123,7 @@ def rank_stability(scores: DataFrame) -> DataFrame:
     own_runs = Window.partitionBy("customer_id").orderBy("snapshot_date")
     pairs = materialize(
         usable.select(
-            "snapshot_date",
+            *SCORE_KEY,
             F.lag("snapshot_date").over(own_runs).alias("previous_date"),
             F.col("score").alias("current"),
             F.lag("score").over(own_runs).alias("previous"),
@@ -130,16 +131,15 @@ def rank_stability(scores: DataFrame) -> DataFrame:
     )
 
     sides = ["current", "previous"]
-    levels = _score_levels(
-        pairs.unpivot("snapshot_date", sides, "side", "score"), ["snapshot_date", "side"]
-    )
+    both_scores = pairs.unpivot("snapshot_date", sides, "side", "score")
+    levels = materialize(_score_levels(both_scores, ["snapshot_date", "side"]))
     # Twice the distance of a tie group's mean rank from the mean of all ranks.
     centred_rank = (2 * F.col("reached") - F.col("tied") - F.col("scored")).cast("double")
     for side in sides:
         ranks = levels.where(F.col("side") == side).select(
             "snapshot_date", F.col("score").alias(side), centred_rank.alias(f"{side}_rank")
         )
-        pairs = pairs.join(ranks, ["snapshot_date", side])
+        pairs = lookup(pairs, ranks, ["snapshot_date", side], spread_by="customer_id")
 
     now, before = F.col("current_rank"), F.col("previous_rank")
     spread = F.sqrt(F.sum(now * now) * F.sum(before * before))

@@ -2,8 +2,8 @@
 
 Layouts and rules are data, not code: they are joined to the records, and one plan serves every
 shop. ``settings`` has a row per shop, ``files`` a row per delivered file with its header, and
-``records`` a row per CSV record. Nothing is partitioned by shop or file alone, except inside joins,
-which adaptive execution splits; Spark broadcasts settings or files only if they measure small.
+``records`` a row per CSV record. Records are never partitioned by shop or file alone, so one
+large sender slows nothing down.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from tillsight.operators import cleaning
 from tillsight.operators.cleaning import Policy, is_return, is_sale
 from tillsight.operators.daily import reach, trade_totals
 from tillsight.operators.ingest import coerce_types
+from tillsight.operators.joins import lookup
 from tillsight.schema import LINE_COLUMNS, OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
 SHOP = ["shop_id"]
@@ -46,7 +47,7 @@ def file_layouts(settings: DataFrame, files: DataFrame) -> DataFrame:
         return F.nullif(F.array_position(header, F.col("column_map")[name]), F.lit(0)).cast("int")
 
     return (
-        files.join(settings, SHOP)
+        lookup(files, settings, SHOP, spread_by="file_id")
         .withColumn("width", F.array_size(header))
         .withColumn("positions", record(**{name: position(name) for name in LINE_COLUMNS}))
         .withColumn("missing_required", _lacking(REQUIRED_COLUMNS))
@@ -90,8 +91,7 @@ def parse_records(layouts: DataFrame, records: DataFrame) -> DataFrame:
         return F.when(~F.col("malformed"), cells.unquoted(field))
 
     return coerce_types(
-        records.where(text != "")
-        .join(accepted, "file_id")
+        lookup(records.where(text != ""), accepted, ["file_id"], spread_by="record_id")
         # A generator keeps Spark from copying the parse into each filter that depends on it.
         .withColumn("fields", F.explode(F.array(cells.split_record(text))))
         .withColumn("malformed", F.isnull("fields") | (F.array_size("fields") > F.col("width")))
@@ -141,9 +141,9 @@ def file_profiles(layouts: DataFrame, parsed: DataFrame) -> DataFrame:
 def classify_by_shop(settings: DataFrame, lines: DataFrame) -> DataFrame:
     """Each shop's distinct lines with their ``copies`` and ``kind``, beside its settings."""
     policy = shop_policy()
-    feed = lines.withColumnRenamed("record_id", "row_seq").join(settings, SHOP)
+    feed = lookup(lines.withColumnRenamed("record_id", "row_seq"), settings, SHOP)
     distinct = cleaning.collapse_repeats(feed, policy.drop_repeats, SHOP)
-    return cleaning.with_verdict(distinct.join(settings, SHOP), policy)
+    return cleaning.with_verdict(lookup(distinct, settings, SHOP), policy)
 
 
 def shop_cleaning_audit(settings: DataFrame, classified: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import sketches, snapshots
+from tillsight.operators.cleaning import Policy, clean
 from tillsight.queries.tables import cleaned_lines, query, scratch_store, table
+from tillsight.settings import CleaningSettings
 
 
 @query
@@ -18,8 +20,12 @@ def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @query
 def approx_trailing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each trading day, the customers of the past week, churn window and year."""
-    return sketches.trailing_customers(cleaned_lines(spark, data_dir))
+    """For each trading day, the customers of the past week, churn window and year.
+
+    Repeats cannot change a sketch, so they stay in, and no line is ever shuffled.
+    """
+    policy = Policy.of(CleaningSettings(drop_exact_duplicates=False))
+    return sketches.trailing_customers(clean(table(spark, data_dir, "invoice_lines"), policy))
 
 
 @query

@@ -11,7 +11,8 @@ from tillsight.functions.amounts import money_total
 from tillsight.functions.dates import date_array, invoice_day
 from tillsight.operators import cleaning, scoring_runs
 from tillsight.operators.cleaning import is_return, is_sale
-from tillsight.runtime import cached, materialize
+from tillsight.operators.joins import lookup
+from tillsight.runtime import materialize
 from tillsight.schema import LINE_COLUMNS
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import KeyedTable
@@ -91,22 +92,23 @@ class Winbacks(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        matched = batch.join(self._flagged, self.keys, "left_semi")
-        with cached(matched.select("snapshot_date", "row_seq", *LINE_COLUMNS)) as purchases:
-            self.append("purchases", purchases, batch_id)
-            touched = purchases.select(*self.keys).distinct()
-            history = self.appended("purchases").join(touched, self.keys, "left_semi")
-            lines = cleaning.collapse_repeats(history, self.policy.drop_repeats, ["snapshot_date"])
-            winbacks = (
-                cleaning.derive_line_columns(lines)
-                .groupBy(*self.keys)
-                .agg(
-                    F.min("invoice_date").alias("first_purchase"),
-                    F.count_distinct("transaction_id").alias("orders"),
-                    money_total("line_revenue").alias("revenue"),
-                )
+        matched = lookup(batch, self._flagged, self.keys, "left_semi")
+        purchases = materialize(matched.select("snapshot_date", "row_seq", *LINE_COLUMNS))
+        self.append("purchases", purchases, batch_id)
+
+        touched = purchases.select(*self.keys).distinct()
+        history = lookup(self.appended("purchases"), touched, self.keys, "left_semi")
+        lines = cleaning.collapse_repeats(history, self.policy.drop_repeats, ["snapshot_date"])
+        winbacks = (
+            cleaning.derive_line_columns(lines)
+            .groupBy(*self.keys)
+            .agg(
+                F.min("invoice_date").alias("first_purchase"),
+                F.count_distinct("transaction_id").alias("orders"),
+                money_total("line_revenue").alias("revenue"),
             )
-            self.winbacks.upsert(winbacks, batch_id)
+        )
+        self.winbacks.upsert(winbacks, batch_id)
 
     def result(self) -> DataFrame:
         return self.winbacks.read()
