@@ -88,8 +88,11 @@ def _as_cells(random: Random, values: tuple) -> list[str | None]:
 
 
 def _risk_scores(random: Random) -> list[tuple]:
+    def score() -> float | None:
+        return random.choice([None, 0.0, 0.1, 0.7, 0.7, 1.0, random.randrange(1000) / 1000])
+
     scores = [
-        (customer, LAST_DAY - timedelta(days=30 * run), random.choice([None, 0.0, 0.1, 0.7, 0.7, 1.0, random.randrange(1000) / 1000]))
+        (customer, LAST_DAY - timedelta(days=30 * run), score())
         for run in (0, 1, 3, 4, 5, 9)
         for customer in [*sorted(set(CUSTOMERS)), "never-bought"]
         if random.random() < 0.9
@@ -103,7 +106,7 @@ def _shops(random: Random, cells: list[list]) -> tuple[list, list, list]:
     settings = [
         (1, full, "GBP", "C", r"^\d{5}", None, None, None),
         (2, full, "EUR", " C", r"PO|\d{4}$", Decimal("5"), False, True),
-        (3, full | {"product_id": None, "region": None}, "USD", "c", "x", Decimal("0"), True, False),
+        (3, full | {"product_id": None, "region": None}, "USD", "c", "x", Decimal(0), True, False),
         (4, full | {"quantity": None}, "GBP", "C", ".", None, None, None),
         (5, full, "CHF", "*", ".", None, None, None),
     ]

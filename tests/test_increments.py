@@ -3,7 +3,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import FailingStore, assert_matches_sql, assert_same_rows, feed_of, files_in, line, tuples
+from tests.helpers import (
+    FailingStore,
+    assert_matches_sql,
+    assert_same_rows,
+    feed_of,
+    files_in,
+    line,
+    tuples,
+)
 from tillsight.operators import cleaning, daily, products, snapshots
 from tillsight.plans import increments
 from tillsight.plans.call_lists import merge_scoring_runs

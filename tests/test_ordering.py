@@ -22,7 +22,8 @@ SCHEMA = "key string, id int, value int"
 def rows():
     random = Random(1)
     keys = ["hot"] * 30 + [None] * 15 + list("abcdefghijklmno")
-    return [(random.choice(keys), index, random.choice([None, -3, 1, 2, 9])) for index in range(600)]
+    values = [None, -3, 1, 2, 9]
+    return [(random.choice(keys), index, random.choice(values)) for index in range(600)]
 
 
 def test_scan_equals_a_walk_through_each_group(spark, rows):

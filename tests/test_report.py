@@ -109,7 +109,8 @@ def test_fixed_sentences(report):
 def test_without_a_dominant_order_nothing_is_withheld_or_said_of_one(report):
     unflagged = F.col("order_concentration").withField("flagged", F.lit(False))
     calm = report.withColumn("order_concentration", unflagged)
-    assert only_row(narrative.withhold_distorted_metrics(calm)) == only_row(calm) | {"withheld": None}
+    visible = narrative.withhold_distorted_metrics(calm)
+    assert only_row(visible) == only_row(calm) | {"withheld": None}
     assert "gross" not in only_row(narrate(calm))["narrative"]
 
 
@@ -123,7 +124,8 @@ def test_the_language_model_sees_no_distorted_figure_and_no_customer(report):
     summary = only_row(narrate(report, NARRATOR, writer))
     assert (summary["narrative"], summary["origin"]) == ("A made-up answer.", "writer")
     figures = json.loads(sent[0])
-    assert set(figures["headline"]) == {"net_revenue", "gross_revenue", "orders", "active_customers"}
+    undistorted = {"net_revenue", "gross_revenue", "orders", "active_customers"}
+    assert set(figures["headline"]) == undistorted
     assert figures["top_products_gaining"] == []
     assert "secret-id" not in sent[0] and "whale" not in sent[0]
 

@@ -55,7 +55,8 @@ def test_allocation_equals_a_queue_of_single_units(spark):
         invoice = f"C{number}" if units < 0 else str(number)
         customer = random.choice(["reseller"] * 5 + ["a", "b", None])
         time = START + timedelta(days=random.randrange(40))
-        product, price = random.choice(["10001"] * 4 + ["10002"]), random.choice(["1", "2.5", "0.0003"])
+        product = random.choice(["10001"] * 4 + ["10002"])
+        price = random.choice(["1", "2.5", "0.0003"])
         lines.append(line(invoice, time, customer, product, quantity=units, price=price))
 
     owned, expected = defaultdict(deque), []

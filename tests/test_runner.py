@@ -27,8 +27,9 @@ CENT = Decimal("0.01")
 @pytest.fixture(scope="module")
 def settings_file(spark, sample_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
-    write_csv(table(spark, sample_dir, "invoice_export").repartition(3), str(folder / "export"))
-    source = {"path": str(folder / "export"), "columns": EXPORT_COLUMNS, "sequence_column": "row_seq"}
+    export = str(folder / "export")
+    write_csv(table(spark, sample_dir, "invoice_export").repartition(3), export)
+    source = {"path": export, "columns": EXPORT_COLUMNS, "sequence_column": "row_seq"}
     # These tests are about the stages. The tests of the model judge it at its full size.
     content = {"output_dir": str(folder / "store"), "source": source, "model": {"trees": 3}}
     (folder / "settings.yaml").write_text(yaml.safe_dump(content))
@@ -60,7 +61,8 @@ def test_the_model_report_describes_the_stored_tables(finished):
     figures, scores = only_row(model_figures(finished)), finished.read("churn_scores").collect()
     flagged = [row.revenue_365d for row in scores if row.at_risk]
     assert figures["n_train_rows"] == finished.read("train_panel").count()
-    assert (figures["customers_scored"], figures["at_risk_customers"]) == (len(scores), len(flagged))
+    assert figures["customers_scored"] == len(scores)
+    assert figures["at_risk_customers"] == len(flagged)
     assert figures["revenue_at_risk_ttm"] == float(sum(flagged).quantize(CENT, ROUND_HALF_UP))
     assert figures["n_anomalies"] == figures["n_spikes"] + figures["n_drops"]
     assert figures["n_anomalies"] == finished.read("anomalies").count()
@@ -99,7 +101,8 @@ def test_resuming_keeps_finished_stages_and_needs_no_source(copy, finished, sett
 
 
 def test_outputs_older_than_their_inputs_are_not_kept(copy, settings_file):
-    assert cli.main(["run", "--stage=clean", "--settings", settings_file, "--output", copy.root.path]) == 0
+    options = ["--settings", settings_file, "--output", copy.root.path]
+    assert cli.main(["run", "--stage=clean", *options]) == 0
     assert [stage.name for stage in runner.Journal(copy).finished()] == ["clean"]
 
 
@@ -117,15 +120,17 @@ def test_a_delivery_moves_the_report_on_without_a_new_fit(copy, settings_file, t
     assert files_in(copy.path("churn_model")) == model
 
 
-def test_the_call_list_can_be_exported_for_one_region(finished, tmp_path):
-    assert cli.main(["calls", str(tmp_path), "--region=Avermoor", "--output", finished.root.path]) == 0
+def test_the_call_list_of_a_region_is_exported_and_never_replaced(finished, tmp_path):
+    command = ["calls", str(tmp_path), "--region=Avermoor", "--output", finished.root.path]
+    assert (cli.main(command), cli.main(command)) == (0, 1)
     lines = [row for path in tmp_path.glob("*/part-*") for row in path.read_text().splitlines()[1:]]
     flagged = finished.read("churn_scores").where("at_risk AND region = 'Avermoor'")
     assert len(lines) == flagged.count() > 0
 
 
 @pytest.mark.parametrize(
-    ("stage", "missing"), [("features", "sales"), ("models", "train_panel"), ("report", "anomalies")]
+    ("stage", "missing"),
+    [("features", "sales"), ("models", "train_panel"), ("report", "anomalies")],
 )
 def test_a_stage_names_the_stored_input_it_lacks(store, stage, missing):
     with pytest.raises(MissingInputError, match=missing):

@@ -71,8 +71,9 @@ def test_sales_without_an_invoice_give_zero_ratios(panel):
 
 
 def test_an_open_label_window_is_refused(days):
+    eleven_days = SnapshotSettings(churn_window_days=11)
     with pytest.raises(HistoryError, match="not known before 2024-06-12"):
-        snapshots.labelled_snapshots(days, [CUTOFF], CALENDAR, SnapshotSettings(churn_window_days=11))
+        snapshots.labelled_snapshots(days, [CUTOFF], CALENDAR, eleven_days)
 
 
 def test_later_lines_change_no_feature(spark, awkward_dir):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, only_row, session_options, tuples
-from tillsight.errors import MissingInputError, SchemaError
+from tillsight.errors import MissingInputError, OccupiedError, SchemaError
 from tillsight.plans.clean_stage import run_clean, run_ingest
 from tillsight.settings import DEFAULT_COLUMN_MAP, Settings, SourceSettings
 from tillsight.sources import csv_files
@@ -40,8 +40,9 @@ def test_any_text_survives_an_export(spark, tmp_path):
 def test_rows_are_numbered_in_file_order(spark, tmp_path, multiline):
     for name, numbers in {"b é.csv": range(5, 900), "a.csv": range(5), "c.csv": [900]}.items():
         write(tmp_path / "in" / name, HEADER, *([number, *ROW[1:]] for number in numbers))
+    source = SourceSettings(str(tmp_path / "in"), multiline=multiline)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        raw = csv_files.read_export(spark, SourceSettings(str(tmp_path / "in"), multiline=multiline))
+        raw = csv_files.read_export(spark, source)
         assert [int(row.Invoice) for row in raw.orderBy("row_seq").collect()] == list(range(901))
 
 
@@ -83,7 +84,8 @@ def test_an_export_without_product_codes_skips_the_product_rule(store, tmp_path)
 
 def test_the_call_list_keeps_its_order_headings_and_text(spark, tmp_path, as_on_a_cluster):
     schema = ", ".join(f"{name} {kind}" for name, kind, _ in csv_files.CALL_LIST_LAYOUT)
-    calls = [(n, f"00{n}", "Loyal", ' Côte, "A"\\\n', 0.1 + n, 1, 2, 1e7 + n, 0.3) for n in range(40)]
+    region = ' Côte, "A"\\\n'
+    calls = [(n, f"00{n}", "Loyal", region, 0.1 + n, 1, 2, 1e7 + n, 0.3) for n in range(40)]
     listed = frame(spark, calls, schema).orderBy(F.desc("revenue_365d"))
     path = csv_files.write_call_list(listed, str(tmp_path), date(2025, 1, 2), "EUR")
 
@@ -103,6 +105,13 @@ def test_overwriting_leaves_no_stale_partition(spark, store):
             assert tuples(store.read("table")) == rows
 
 
+def test_files_of_others_are_never_replaced(spark, store):
+    spark.range(3).write.parquet(store.path("sales"))
+    with pytest.raises(OccupiedError, match="sales"):
+        store.write("sales", spark.range(1))
+    assert spark.read.parquet(store.path("sales")).count() == 3
+
+
 def test_a_failed_write_is_not_a_table(spark, store):
     store.write("table", spark.range(3))
     with pytest.raises(Exception, match="disk full"):

@@ -99,7 +99,7 @@ def test_customer_state_ignores_the_order_of_arrival(spark, store, landing):
 
 def test_a_winback_counts_for_every_run_whose_window_holds_it(spark, store, landing):
     runs = date(2024, 1, 1), date(2024, 3, 1)
-    scores = [(customer, run, score) for run in runs for customer, score in [("7", 0.9), ("8", 0.1)]]
+    scores = [(name, run, score) for run in runs for name, score in [("7", 0.9), ("8", 0.1)]]
     scores = frame(spark, scores * 2, "customer_id string, snapshot_date date, score double")
     early = [line("1", "2024-03-30 23:59"), line("2", "2024-03-31 00:00"), line(customer="8")]
     late = [line("3", "2024-01-01 00:00"), line("C4", quantity=-1), line("5", "2023-12-31"), *early]

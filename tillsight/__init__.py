@@ -1,3 +1,3 @@
-"""Retail analytics on Spark: from raw invoice lines to churn risk, anomalies and a weekly report."""
+"""Retail analytics on Spark: from invoice lines to churn risk, anomalies and a weekly report."""
 
 __version__ = "0.1.0"

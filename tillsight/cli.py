@@ -44,7 +44,7 @@ Command = Callable[[SparkSession, Settings, Namespace], None]
 
 def _store(spark: SparkSession, settings: Settings) -> Store:
     if not settings.output_dir:
-        raise SettingsError("Name the output folder with --output, or as output_dir in the settings.")
+        raise SettingsError("Name the output folder with --output or the setting output_dir.")
     return Store(spark, settings.output_dir)
 
 

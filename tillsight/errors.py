@@ -19,3 +19,7 @@ class SchemaError(TillsightError):
 
 class HistoryError(TillsightError):
     """The sales do not cover enough time for what was asked."""
+
+
+class OccupiedError(TillsightError):
+    """An output would take the place of files that must not be replaced."""

@@ -31,7 +31,7 @@ _Z_NOISE = 1e-10
 
 
 def _z_score(revenue: Column, expected: Column, spread: Column) -> Column:
-    """Against a flat baseline, any other revenue is infinitely unusual and the same has no score."""
+    """Against a flat baseline, other revenue is infinitely unusual and the same has no score."""
     deviation = revenue - expected
     return F.when(spread > 0, deviation / spread).when(
         deviation != 0, F.signum(deviation) * float("inf")
@@ -54,7 +54,7 @@ def rolling_baseline(
     baseline = days.rowsBetween(-settings.window_days, -1)
     value, spread = F.col("_value"), F.col("baseline_std")
     judged = F.row_number().over(days) > settings.min_days
-    # The mean of equal doubles can miss their value by a hair, so a flat baseline takes one of them.
+    # The mean of equal doubles can miss their value by a hair, so a flat baseline uses one.
     expected = F.when(spread == 0, F.col("_previous")).when(spread > 0, F.col("_mean"))
     z_score = _z_score(value, expected, spread)
     return (

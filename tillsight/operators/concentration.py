@@ -106,7 +106,8 @@ def anomaly_largest_orders(
     by = ["trading_day"]
     spike_days = F.broadcast(materialize(anomalies.where(F.col("direction") == SPIKE).select(*by)))
     on_spikes = lines.withColumn("trading_day", invoice_day()).join(spike_days, by, "left_semi")
-    return largest_orders(invoice_totals(on_spikes, by), by, settings.cancellation_tolerance).select(
+    totals = invoice_totals(on_spikes, by)
+    return largest_orders(totals, by, settings.cancellation_tolerance).select(
         "trading_day",
         F.col("gross_revenue").alias("revenue"),
         "transaction_id",

@@ -23,7 +23,8 @@ MIN_PIECE_ROWS = 20_000
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to send to every executor."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + 8 * len(table.columns)
-    return table.select(row_bytes.alias("bytes")).agg(total("bytes")).first()[0] <= MAX_BROADCAST_BYTES
+    size = table.select(row_bytes.alias("bytes")).agg(total("bytes")).first()[0]
+    return size <= MAX_BROADCAST_BYTES
 
 
 def lookup(
@@ -46,9 +47,8 @@ def lookup(
     bucket = F.pmod(F.xxhash64(*on), F.lit(LOAD_BUCKETS))
     loads = materialize(rows.groupBy(bucket.alias("_bucket")).count())
     fair_load = loads.agg(F.greatest(F.sum("count") / LOAD_BUCKETS, F.lit(MIN_PIECE_ROWS))).scalar()
-    overloaded = loads.select("_bucket", F.floor(F.col("count") / fair_load).alias("_pieces")).where(
-        F.col("_pieces") > 1
-    )
+    split = loads.select("_bucket", F.floor(F.col("count") / fair_load).alias("_pieces"))
+    overloaded = split.where(F.col("_pieces") > 1)
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.join(F.broadcast(overloaded), bucket == F.col("_bucket"), "left")

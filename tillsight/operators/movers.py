@@ -28,9 +28,10 @@ def product_changes(
     product that stops selling thus still shows up, with no join.
     """
     revenue, nothing = F.col("revenue"), F.lit(0).cast(MONEY)
+    own, following = F.col("period_end"), F.date_add("period_end", periods.days)
     entries = F.array(
-        record(period_end=F.col("period_end"), current=revenue, previous=nothing),
-        record(period_end=F.date_add("period_end", periods.days), current=nothing, previous=revenue),
+        record(period_end=own, current=revenue, previous=nothing),
+        record(period_end=following, current=nothing, previous=revenue),
     )
     wanted = F.col("period_end") <= periods.end()
     if latest is not None:

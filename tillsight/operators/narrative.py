@@ -30,7 +30,7 @@ DISTORTED_METRICS = ("gross_revenue", *WITHHELD_METRICS)
 def _annotated(concentration: DataFrame) -> DataFrame:
     note = F.when(
         F.col("likely_cancelled"),
-        "One order dominates gross revenue and a return of the same size exists. Go by net revenue.",
+        "One order dominates gross revenue, and a return mirrors it. Go by net revenue.",
     ).when(
         F.col("flagged"),
         "One order dominates gross revenue. The affected metrics say little about ordinary trade.",
@@ -94,17 +94,19 @@ def _is_withheld(metric: Column, concentration: Column) -> Column:
 
 def withhold_distorted_metrics(report: DataFrame) -> DataFrame:
     """The report as a writer may see it. ``withheld`` names what was taken away."""
-    concentration = F.col("order_concentration")
+    order = F.col("order_concentration")
     return report.withColumns(
         {
-            "headline": F.map_filter("headline", lambda name, _: ~_is_withheld(name, concentration)),
-            TOP_GAINERS: F.filter(TOP_GAINERS, lambda _: ~concentration["flagged"]),
-            "withheld": F.when(concentration["flagged"], F.lit(list(WITHHELD_METRICS))),
+            "headline": F.map_filter("headline", lambda name, _: ~_is_withheld(name, order)),
+            TOP_GAINERS: F.filter(TOP_GAINERS, lambda _: ~order["flagged"]),
+            "withheld": F.when(order["flagged"], F.lit(list(WITHHELD_METRICS))),
         }
     )
 
 
-def narrative_metrics(headline: DataFrame, concentration: DataFrame, movers: DataFrame) -> DataFrame:
+def narrative_metrics(
+    headline: DataFrame, concentration: DataFrame, movers: DataFrame
+) -> DataFrame:
     """The headline metrics and top gainers as text, blank where a dominant order distorts them."""
     is_rate, value, delta = F.col("metric") == RETURN_RATE, F.col("current_value"), F.col("delta")
     figures = headline.select(

@@ -129,7 +129,9 @@ def headline_metrics(
 
     current, previous = _metrics_as_fractions(F.col("this")), _metrics_as_fractions(F.col("last"))
     metrics = [record(metric=name, now=current[name], before=previous[name]) for name in current]
-    now, before = F.col("now.over") * F.col("before.under"), F.col("before.over") * F.col("now.under")
+    # Both values over their common denominator.
+    now = F.col("now.over") * F.col("before.under")
+    before = F.col("before.over") * F.col("now.under")
     points = rounded_ratio(now - before, F.col("now.under") * F.col("before.under"), 1)
     solid_base = reaches_share(
         F.abs("before.over"), F.col("this.gross_revenue").cast(_CENTS), settings.returns_base_share

@@ -75,7 +75,7 @@ def _timeline(lines: DataFrame, days: int) -> DataFrame:
     opened = F.col("opened_at")
     window_ends = F.array(mark(opened - timedelta(days=days), 0), mark(opened, 2))
     marks = F.when(is_sale(), F.array(mark(opened, 1))).otherwise(window_ends)
-    # Invoices fall within one instant, so that the higher number is always the preferred order.
+    # Within an instant invoices run backwards, so a higher number is always the preferred order.
     return scan(
         invoices.select("*", F.inline(marks)),
         ["customer_id"],
@@ -202,7 +202,8 @@ def return_allocation(lines: DataFrame) -> DataFrame:
         point(F.col("returned") - units - or_zero("short_before"), -1),
         point(F.col("returned") - F.col("short"), 1),
     )
-    points = F.when(is_sale(), F.array(point(F.col("bought") - units, None))).otherwise(stretch_ends)
+    sale_start = F.array(point(F.col("bought") - units, None))
+    points = F.when(is_sale(), sale_start).otherwise(stretch_ends)
     priced = scan(
         stock.select(*pair, "row_seq", "kind", "units", "unit_price", "paid", F.inline(points)),
         pair,

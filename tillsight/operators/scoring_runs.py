@@ -73,9 +73,9 @@ def latest_migration(
         of_run = scored.where(F.col("snapshot_date") == F.lit(run))
         return with_segments(risk_ranking(of_run, settings.model.at_risk_share))
 
-    compared = [None, None, *runs][-2:]
-    previous, current = concurrently(lines.sparkSession, *(partial(segmented, run) for run in compared))
-    return segment_migration(previous, current)
+    *_, previous, latest = None, None, *runs
+    jobs = partial(segmented, previous), partial(segmented, latest)
+    return segment_migration(*concurrently(lines.sparkSession, *jobs))
 
 
 def scores_with_outcomes(

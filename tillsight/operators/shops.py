@@ -70,7 +70,8 @@ def validate_mapping(layouts: DataFrame) -> DataFrame:
             status=F.when(header.isNull(), "unmapped").otherwise(found),
         )
 
-    return layouts.select("file_id", F.inline(F.array(*map(verdict, LINE_COLUMNS))), "file_accepted")
+    verdicts = F.array(*map(verdict, LINE_COLUMNS))
+    return layouts.select("file_id", F.inline(verdicts), "file_accepted")
 
 
 def rejected_files(layouts: DataFrame) -> DataFrame:

@@ -90,12 +90,17 @@ def trailing_customers(lines: DataFrame, lengths: Sequence[int] = (7, 90, 365))
     beyond_here = block.orderBy(F.desc("offset")).rangeBetween(Window.unboundedPreceding, -1)
     own = F.hll_union_agg(F.when(~carried, F.col("sketch"))).over(up_to_here)
     inherited = F.hll_union_agg(F.when(carried, F.col("sketch"))).over(beyond_here)
-    window = F.when(F.bool_or(carried).over(beyond_here), F.hll_union(own, inherited)).otherwise(own)
+    inherits = F.bool_or(carried).over(beyond_here)
+    window = F.when(inherits, F.hll_union(own, inherited)).otherwise(own)
+    by_length = [
+        F.max(F.when(length == days_back, F.col("customers"))).alias(f"customers_{days_back}d")
+        for days_back in lengths
+    ]
     return (
         placed.withColumn("customers", F.hll_sketch_estimate(window))
         .where(~carried)
         .groupBy("trading_day")
-        .agg(*(F.max(F.when(length == n, F.col("customers"))).alias(f"customers_{n}d") for n in lengths))
+        .agg(*by_length)
     )
 
 

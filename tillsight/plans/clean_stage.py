@@ -51,9 +51,12 @@ class Export:
         source = settings.source
         raw = read_export(spark, source)
         self.lines = ingest(raw, source.columns, source.timestamp_format)
-        self.absent = [name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in raw.columns]
+        self.absent = [
+            name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in raw.columns
+        ]
         if "product_id" in self.absent:
-            settings = replace(settings, cleaning=replace(settings.cleaning, product_code_pattern=None))
+            any_product = replace(settings.cleaning, product_code_pattern=None)
+            settings = replace(settings, cleaning=any_product)
         self.settings = settings
 
     def profile(self, lines: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ class Export:
         with stray_headers_explained(lines.sparkSession, source):
             profile = materialize(profile)
         log.info(
-            "Read %(rows_read)s rows, %(unparsed_dates)s undated, from %(date_min)s to %(date_max)s.",
+            "Read %(rows_read)s rows, %(unparsed_dates)s undated: %(date_min)s to %(date_max)s.",
             profile.first().asDict(),
         )
         return profile

@@ -70,7 +70,8 @@ class Dashboard:
         return trend.orderBy("trading_day")
 
     def anomalies(self) -> DataFrame:
-        return views.selected_days(self.store.read(ANOMALIES), self.selection).orderBy("trading_day")
+        flagged = views.selected_days(self.store.read(ANOMALIES), self.selection)
+        return flagged.orderBy("trading_day")
 
     def segment_summary(self) -> DataFrame:
         return segments.segment_summary(self._pool).orderBy("tier_order")

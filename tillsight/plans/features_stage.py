@@ -40,11 +40,12 @@ def run_features(store: Store, settings: Settings = Settings()) -> DataFrame:
         save(CUSTOMER_DAYS, snapshots.customer_days, lines)
         days = store.read(CUSTOMER_DAYS)
         labelled = partial(snapshots.labelled_snapshots, calendar=calendar, settings=rules)
+        unlabelled = partial(snapshots.customer_snapshots, settings=rules)
         concurrently(
             store.spark,
             partial(save, TRAIN_PANEL, labelled, days, calendar.train),
             partial(save, VAL_PANEL, labelled, days, [calendar.validation]),
-            partial(save, SCORING_FRAME, snapshots.customer_snapshots, days, [calendar.scoring], rules),
+            partial(save, SCORING_FRAME, unlabelled, days, [calendar.scoring]),
         )
 
     concurrently(

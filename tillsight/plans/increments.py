@@ -8,7 +8,6 @@ nothing, and a table whose rewrite was interrupted is rebuilt, so any step can s
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -48,9 +47,8 @@ def merge_delivery(store: Store, delivery: DataFrame, settings: Settings = Setti
     """
     ledger = Ledger(store)
     position = ledger.position()
-    cleaned = materialize(
-        cleaning.clean(deliveries.renumbered_after(delivery, position), Policy.of(settings.cleaning))
-    )
+    delivery = deliveries.renumbered_after(delivery, position)
+    cleaned = materialize(cleaning.clean(delivery, Policy.of(settings.cleaning)))
     months = [row[0] for row in cleaned.select(invoice_month()).distinct().collect()]
     stored = ledger.read().where(F.col(MONTH_PARTITION).isin(months) | F.isnull(MONTH_PARTITION))
     ledger.append(materialize(deliveries.not_among(cleaned, stored, LINE_COLUMNS)))
@@ -85,7 +83,8 @@ def _refresh(store: Store, name: str, build: Build, update: Update | None = None
         before = after.limit(0)
     else:
         before, is_new = materialize(store.read(name)), F.col("row_seq") > covered
-        after = update(before, lines.where(~is_new), lines.where(is_new)) if update else build(lines)
+        known, new = lines.where(~is_new), lines.where(is_new)
+        after = update(before, known, new) if update else build(lines)
     store.write(name, after)
     store.mark_coverage(name, position)
     return before
@@ -110,9 +109,9 @@ def refresh_daily_series(store: Store) -> DataFrame:
 
 def refresh_daily_by_region(store: Store) -> DataFrame:
     """Upsert the touched days. Returns the stored table with each row's ``change_kind``."""
-    build = daily.daily_by_region
+    build, keys = daily.daily_by_region, ["trading_day", "region"]
     before = _refresh(store, DAILY_BY_REGION, build, partial(_replace_days, build))
-    return deliveries.with_change_kind(store.read(DAILY_BY_REGION), before, ["trading_day", "region"])
+    return deliveries.with_change_kind(store.read(DAILY_BY_REGION), before, keys)
 
 
 def refresh_product_summary(store: Store) -> DataFrame:

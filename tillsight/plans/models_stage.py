@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.errors import MissingInputError
 from tillsight.functions.amounts import money_as_double
 from tillsight.functions.documents import as_list, as_record, document, record
 from tillsight.operators import anomalies, risk, scoring_runs, validation
@@ -19,13 +18,13 @@ from tillsight.plans.features_stage import DAILY_SERIES, SCORING_FRAME, TRAIN_PA
 from tillsight.runtime import concurrently, materialize
 from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
+from tillsight.sources.models import load_model, save_model
 from tillsight.sources.store import Store
 
 CHURN_SCORES = "churn_scores"
 DAILY_BASELINE = "daily_baseline"
 ANOMALIES = "anomalies"
 MODEL_METRICS = "model_metrics"
-CHURN_MODEL = "churn_model"
 
 METHOD_NOTE = (
     "Scores only order customers, because their level drifts with the season. Revenue at risk is "
@@ -48,7 +47,7 @@ def run_models(store: Store, settings: Settings = Settings()) -> DataFrame:
         lambda: materialize(validation.panel_metrics(model, train.unionByName(held_out), rules)),
         partial(validation.permutation_importance, model, held_out, rules),
         partial(_store_scores, store, model, settings),
-        partial(model.save, store.path(CHURN_MODEL)),
+        partial(save_model, store, model),
     )
 
     def measures_of(panel: str) -> Column:
@@ -89,8 +88,8 @@ def _store_scores(store: Store, model: ChurnModel, settings: Settings) -> None:
 
 
 def _risk_section(store: Store, scored_on: date | None, settings: Settings) -> Column:
-    summary = risk.revenue_at_risk(store.read(CHURN_SCORES), scored_on, settings.model.at_risk_share)
-    return as_record(money_as_double(summary))
+    ranking, share = store.read(CHURN_SCORES), settings.model.at_risk_share
+    return as_record(money_as_double(risk.revenue_at_risk(ranking, scored_on, share)))
 
 
 def _restate_risk(store: Store, scored_on: date | None, settings: Settings) -> DataFrame:
@@ -106,9 +105,7 @@ def _restate_risk(store: Store, scored_on: date | None, settings: Settings) -> D
 
 def rescore(store: Store, settings: Settings = Settings()) -> DataFrame:
     """Score the stored scoring frame with the stored model, and return the new risk summary."""
-    if not (store.root / CHURN_MODEL).exists():
-        raise MissingInputError(f"{store.root.path} has no {CHURN_MODEL}. Run the models stage.")
-    _store_scores(store, ChurnModel.load(store.path(CHURN_MODEL)), settings)
+    _store_scores(store, load_model(store), settings)
     return _restate_risk(store, _last_trading_day(store), settings)
 
 

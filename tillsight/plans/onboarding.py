@@ -36,7 +36,7 @@ def ingest_shops(store: Store, layouts: DataFrame, records: DataFrame) -> DataFr
 def onboard_shops(
     store: Store, settings: DataFrame, files: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """Store sales, returns and a quality report, all partitioned by shop. Returns a row per shop."""
+    """Store sales, returns and a quality report, partitioned by shop. Returns a row per shop."""
     layouts, ledger = shops.file_layouts(settings, files), Ledger(store, SHOP)
     lines = ingest_shops(store, layouts, records)
     with cached(shops.classify_by_shop(settings, lines)) as classified:

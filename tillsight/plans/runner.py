@@ -33,6 +33,10 @@ class Stage:
     tables: Mapping[str, str]
     documents: tuple[str, ...] = ()
 
+    @property
+    def outputs(self) -> tuple[str, ...]:
+        return (*self.tables, *self.documents)
+
 
 STAGES = (
     Stage(
@@ -94,7 +98,7 @@ class Journal:
         trusted, previous = [], 0
         for stage in STAGES:
             number, event = latest.get(stage.name, (0, None))
-            intact = all(map(self._store.has, (*stage.tables, *stage.documents)))
+            intact = all(map(self._store.has, stage.outputs))
             if event != "finished" or number < previous or not intact:
                 break
             trusted.append(stage)
@@ -133,7 +137,7 @@ def run(
 
 
 def manifest(store: Store) -> DataFrame:
-    """Every output of a whole run, read back, with its row count and control total."""
+    """Every stored output of the stages, read back, with its row count and control total."""
 
     def entry(stage: Stage, name: str) -> DataFrame:
         if name in stage.tables:
@@ -147,7 +151,5 @@ def manifest(store: Store) -> DataFrame:
             control_total.cast("double").alias("control_total"),
         )
 
-    return reduce(
-        DataFrame.union,
-        (entry(stage, name) for stage in STAGES for name in (*stage.tables, *stage.documents) if store.has(name)),
-    )
+    entries = [entry(stage, name) for stage in STAGES for name in stage.outputs if store.has(name)]
+    return reduce(DataFrame.union, entries)

@@ -85,7 +85,9 @@ moves AS (
         sum(greatest(quantity, 0)) OVER in_turn AS bought,
         sum(greatest(-quantity, 0)) OVER in_turn AS returned
     FROM lines WHERE customer_id IS NOT NULL AND day IS NOT NULL AND (kind = 'sale' OR quantity < 0)
-    WINDOW in_turn AS (PARTITION BY customer_id, product_id ORDER BY invoice_date, kind DESC, row_seq)
+    WINDOW in_turn AS (
+        PARTITION BY customer_id, product_id ORDER BY invoice_date, kind DESC, row_seq
+    )
 ),
 used AS (
     SELECT *, returned - greatest(0, max(returned - bought) OVER in_turn) AS used_up_to
@@ -97,8 +99,8 @@ takers AS (
     FROM used WHERE kind = 'return'
 ),
 pieces AS (
-    SELECT takers.row_seq, takers.customer_id, takers.product_id, -takers.quantity AS returned_units,
-        sold.row_seq AS sale, sold.turn, sold.unit_price,
+    SELECT takers.row_seq, takers.customer_id, takers.product_id,
+        -takers.quantity AS returned_units, sold.row_seq AS sale, sold.turn, sold.unit_price,
         least(sold.bought, used_up_to) - greatest(sold.bought - sold.quantity, used_from) AS units
     FROM takers LEFT JOIN moves AS sold
         ON sold.kind = 'sale' AND sold.customer_id = takers.customer_id

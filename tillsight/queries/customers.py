@@ -38,13 +38,23 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.design_matrix(snapshots.all_panels(cleaned_lines(spark, data_dir)))
 
 
+def _labels(spark: SparkSession, data_dir: str, *panels: str) -> DataFrame:
+    lines = cleaned_lines(spark, data_dir)
+    calendar = cutoffs.snapshot_calendar(lines).collect()
+    chosen = [row.snapshot_date for row in calendar if row.panel in panels]
+    return activity.churn_labels(lines, chosen)
+
+
+@query
+def churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who was active at each training and validation cutoff, and whether they then churned."""
+    return _labels(spark, data_dir, cutoffs.TRAIN, cutoffs.VALIDATION)
+
+
 @query
 def churn_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn rate at each training cutoff."""
-    lines = cleaned_lines(spark, data_dir)
-    calendar = cutoffs.snapshot_calendar(lines).collect()
-    train = [row.snapshot_date for row in calendar if row.panel == cutoffs.TRAIN]
-    return activity.churn_seasonality(activity.churn_labels(lines, train))
+    return activity.churn_seasonality(_labels(spark, data_dir, cutoffs.TRAIN))
 
 
 @query

@@ -122,6 +122,11 @@ SELECT customer_id, snapshot_date, panel, recency_days::DOUBLE AS recency_days,
 FROM panels LEFT JOIN categories ON coalesce(region, 'UNKNOWN') = region_category
 """
 
+CHURN_LABELS = f"""
+WITH {CLEANED}, {CALENDAR}, {labels_at("calendar")}
+SELECT labels.* FROM labels JOIN calendar USING (snapshot_date) WHERE panel <> 'scoring'
+"""
+
 CHURN_SEASONALITY = f"""
 WITH {CLEANED}, {CALENDAR}, {labels_at("calendar")}
 SELECT snapshot_date, count(*) AS customers,

@@ -19,6 +19,13 @@ def coercion_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.coercion_failures(table(spark, data_dir, "invoice_export"), EXPORT_COLUMNS)
 
 
+@query
+def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row on the export: rows read, unparsed dates, date range and cancellations."""
+    lines = ingest.ingest(table(spark, data_dir, "invoice_export"), EXPORT_COLUMNS)
+    return quality.feed_profile(lines)
+
+
 @query
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale and return once, with its revenue."""

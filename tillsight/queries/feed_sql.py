@@ -89,6 +89,12 @@ SELECT row_seq, 'price', price FROM invoice_export
 WHERE {present("price")} IS NOT NULL AND {_number("price", "18,4")} IS NULL
 """
 
+EXPORT_PROFILE = f"""
+SELECT count(*) AS rows_read, count(*) - count(moment) AS unparsed_dates, min(moment) AS date_min,
+    max(moment) AS date_max, count(*) FILTER (starts_with(invoice, 'C')) AS cancellation_rows
+FROM (SELECT invoice, {_time("invoice_date")} AS moment FROM invoice_export)
+"""
+
 CLEAN_LINES = f"""
 WITH {CLEANED}
 SELECT row_seq, kind, {LINE_COLUMNS}, amount::DOUBLE AS line_revenue,

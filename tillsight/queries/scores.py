@@ -75,6 +75,16 @@ def rfm_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@query
+def risk_pool(
+    spark: SparkSession, data_dir: str, selection: Selection = STANDING_VIEW
+) -> DataFrame:
+    """The ranked customers of the chosen regions and tiers, flagged or not."""
+    return views.risk_pool(_segmented(spark, data_dir), selection).select(
+        "customer_id", "region", "segment", "risk_rank", "at_risk", "revenue_365d"
+    )
+
+
 @query
 def segment_summary(
     spark: SparkSession, data_dir: str, selection: Selection = Selection()

@@ -31,7 +31,8 @@ runs AS (SELECT DISTINCT snapshot_date FROM risk_scores ORDER BY snapshot_date D
 {snapshots_at("runs")},
 ranked AS (
     SELECT *, score AS churn_probability, {THRESHOLD} AS threshold, {AT_RISK} AS at_risk,
-        row_number() OVER (PARTITION BY snapshot_date ORDER BY score DESC, customer_id) AS risk_rank,
+        row_number() OVER (PARTITION BY snapshot_date ORDER BY score DESC, customer_id)
+            AS risk_rank,
         revenue_365d::DECIMAL(38,4) AS ttm
     FROM snapshots JOIN scores USING (customer_id, snapshot_date)
 ),
@@ -144,6 +145,15 @@ WITH {CLEANED}, {RANKING}
 SELECT customer_id, r_score, f_score, m_score, rfm_total, segment FROM ranking
 """
 
+_VIEWED_CUSTOMERS = """region IN ('Avermoor', 'Brisvane', 'Côte-Ondrine')
+    AND segment IN ('Loyal', 'Needs attention')"""
+
+RISK_POOL = f"""
+WITH {CLEANED}, {RANKING}
+SELECT customer_id, region, segment, risk_rank, at_risk, revenue_365d
+FROM ranking WHERE {_VIEWED_CUSTOMERS}
+"""
+
 SEGMENT_SUMMARY = f"""
 WITH {CLEANED}, {RANKING}
 SELECT segment, tier_order, count(*) AS customers, sum(ttm)::DOUBLE AS ttm_revenue,
@@ -188,9 +198,7 @@ trade AS (
 pool AS (
     SELECT count(*) AS pool_customers, count(*) FILTER (at_risk) AS at_risk_customers,
         coalesce(sum(ttm) FILTER (at_risk), 0) AS exposed
-    FROM ranking
-    WHERE region IN ('Avermoor', 'Brisvane', 'Côte-Ondrine')
-        AND segment IN ('Loyal', 'Needs attention')
+    FROM ranking WHERE {_VIEWED_CUSTOMERS}
 )
 SELECT trading_days, earned::DOUBLE AS revenue, orders,
     earned / nullif(orders, 0) AS average_order_value, pool_customers, at_risk_customers,

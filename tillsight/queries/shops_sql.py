@@ -49,7 +49,8 @@ _JUDGED = f"""{_INGESTED},
 judged AS (
     SELECT *,
         column_map.product_id IS NULL
-            OR regexp_matches(product_id, '^(?:' || product_code_pattern || ')') IS TRUE AS is_goods,
+            OR regexp_matches(product_id, '^(?:' || product_code_pattern || ')') IS TRUE
+            AS is_goods,
         CASE
             WHEN drop_exact_duplicates IS NOT FALSE
                 AND record_id > min(record_id) OVER (PARTITION BY shop_id, {LINE_COLUMNS}) THEN 1

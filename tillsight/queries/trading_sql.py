@@ -40,8 +40,9 @@ baseline AS (
         )
     )
 ),
-anomalies AS (SELECT *, if(z_score > 0, 'spike', 'drop') AS direction FROM baseline WHERE is_anomaly)
-"""
+anomalies AS (
+    SELECT *, if(z_score > 0, 'spike', 'drop') AS direction FROM baseline WHERE is_anomaly
+)"""
 
 
 BASELINES = f"{DAYS}, {baseline_of('daily')}"

@@ -12,7 +12,7 @@ from tillsight.plans.narration import narrate
 from tillsight.queries.scores import latest_ranking
 from tillsight.queries.tables import cleaned_lines, query
 from tillsight.runtime import concurrently, materialize
-from tillsight.settings import NarratorSettings
+from tillsight.settings import NarratorSettings, ReportSettings
 
 
 def _lines_and_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Periods]:
@@ -45,6 +45,13 @@ def order_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return concentration.order_concentration(*_lines_and_weeks(spark, data_dir))
 
 
+@query
+def product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This week's and last week's revenue of every product that sold enough in either."""
+    lines, weeks = _lines_and_weeks(spark, data_dir)
+    return movers.product_changes(lines, weeks, ReportSettings.mover_floor, latest=1)
+
+
 @query
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products that gained most and the five that lost most against last week."""

@@ -105,6 +105,13 @@ HEADLINE_METRICS = f"WITH {_WEEKS}, {_HEADLINE} SELECT * FROM headline"
 
 ORDER_CONCENTRATION = f"WITH {_WEEKS}, {_CONCENTRATION} SELECT * FROM concentration"
 
+PRODUCT_CHANGES = f"""
+WITH {_WEEKS}, {_MOVERS}
+SELECT period_end, product_id, this::DOUBLE AS current_revenue, prior::DOUBLE AS previous_revenue,
+    (this - prior)::DOUBLE AS revenue_change
+FROM changes WHERE period_end = last_day
+"""
+
 TOP_MOVERS = f"""
 WITH {_WEEKS}, {_MOVERS}
 SELECT * EXCLUDE (period_end, last_day) FROM movers WHERE period_end = last_day
@@ -128,7 +135,8 @@ texts AS (
             AS change
     FROM headline
     UNION ALL
-    SELECT 'top_products_gaining', coalesce(string_agg(product_id, ',' ORDER BY position), ''), 'n/a'
+    SELECT 'top_products_gaining',
+        coalesce(string_agg(product_id, ',' ORDER BY position), ''), 'n/a'
     FROM movers WHERE period_end = last_day AND mover_list = 'gaining'
 )
 SELECT metric, flagged IS TRUE AS withheld, invoice AS distorted_by,
@@ -152,7 +160,8 @@ WEEKLY_MOVERS_HISTORY = f"WITH {_WEEKS}, {_MOVERS} SELECT * EXCLUDE (last_day) F
 DOMINANT_ORDER_PEELING = f"""
 WITH RECURSIVE {_WEEKS},
 by_size AS (
-    SELECT period_end, value, row_number() OVER (PARTITION BY period_end ORDER BY value DESC) AS place
+    SELECT period_end, value,
+        row_number() OVER (PARTITION BY period_end ORDER BY value DESC) AS place
     FROM week_invoices WHERE kind = 'sale' AND transaction_id IS NOT NULL
 ),
 peeled AS (

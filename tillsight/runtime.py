@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 import threading
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,6 +20,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _shared_folder_lock = threading.Lock()
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for checkpoints and scratch tables, which every executor must be able to reach.
 
@@ -31,10 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     with _shared_folder_lock:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
-            if context.master.split("[")[0] != "local":
+            if not on_one_machine(spark):
                 raise SettingsError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            folder = tempfile.mkdtemp(prefix="tillsight-")
-            Location(spark, folder).remove_at_exit()
+            folder = Location(spark, tempfile.gettempdir()).new_scratch_folder("tillsight").path
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -42,10 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It lasts as long as the application."""
-    folder = Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.make_folder()
-    folder.remove_at_exit()
-    return folder.path
+    return Location(spark, shared_folder(spark)).new_scratch_folder(label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("tillsight").config(map=EVERYWHERE).getOrCreate()
 
 
-def local_session(cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | None = None, options: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session on this machine, by default on all of its cores."""
     cores = cores or os.cpu_count()
     settings = {**EVERYWHERE, **ONE_MACHINE, "spark.sql.shuffle.partitions": str(cores)}

@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillsight.errors import MissingInputError, SchemaError
+from tillsight.errors import MissingInputError, OccupiedError, SchemaError
 from tillsight.functions.amounts import money_as_double
 from tillsight.operators.ingest import check_header, source_column
 from tillsight.operators.ordering import PLACE_BITS, place_in_partition, with_rank
 from tillsight.settings import SourceSettings
+from tillsight.sources.files import Location
 
 # Standard CSV, in which quotes are doubled and backslashes and outer spaces are ordinary text.
 CSV_DIALECT = {
@@ -91,9 +92,10 @@ def stray_headers_explained(spark: SparkSession, source: SourceSettings) -> Iter
         failed = re.search(r"while reading file (\S+)\. ", str(error))
         if not failed or "CSV header" not in str(error):
             raise
-        header = read_header(spark, failed.group(1))
+        path = failed.group(1)
+        header = read_header(spark, path)
         check_header(header, source.columns)
-        raise SchemaError(f"{failed.group(1)} has another header than the rest: {header}.") from error
+        raise SchemaError(f"{path} has another header than the rest: {header}.") from error
 
 
 def _in_file_order(rows: DataFrame, name: str, path: str, whole_files: bool) -> DataFrame:
@@ -118,10 +120,13 @@ def _in_file_order(rows: DataFrame, name: str, path: str, whole_files: bool) ->
 def write_call_list(calls: DataFrame, folder: str, scored_on: date | None, currency: str) -> str:
     """Export a sorted call list and return its path. Its part files sort in calling order."""
     path = f"{folder}/at_risk_customers_{scored_on}.csv"
+    if Location(calls.sparkSession, path).exists():
+        raise OccupiedError(f"{path} has been exported already; choose another folder.")
     headed = [
-        F.col(name).alias(heading.format(currency=currency)) for name, _, heading in CALL_LIST_LAYOUT
+        F.col(name).alias(heading.format(currency=currency))
+        for name, _, heading in CALL_LIST_LAYOUT
     ]
-    write_csv(money_as_double(calls).select(*headed), path, mode="overwrite")
+    write_csv(money_as_double(calls).select(*headed), path)
     return path
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -25,12 +27,12 @@ class Location:
         matches = self._system.globStatus((self / pattern)._path) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def make_folder(self) -> None:
-        self._system.mkdirs(self._path)
-
-    def remove_at_exit(self) -> None:
-        """Have a scratch folder that this application has just made removed when it ends."""
-        self._system.deleteOnExit(self._path)
+    def new_scratch_folder(self, label: str) -> Location:
+        """Make a uniquely named folder in here, which is removed when the application ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        self._system.mkdirs(folder._path)
+        self._system.deleteOnExit(folder._path)
+        return folder
 
     def touch(self) -> None:
         """Create an empty marker. Unlike a file with content, it cannot be half written."""

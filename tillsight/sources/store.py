@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsight.errors import MissingInputError
+from tillsight.errors import MissingInputError, OccupiedError
 from tillsight.sources.files import Location
 
 _SCHEMA = "_schema.json"
 _COMPLETE = "_COMPLETE"
 _THROUGH = "_THROUGH_"
+_CLAIMS = "_claims"
 
 
 class Store:
@@ -43,7 +44,7 @@ class Store:
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store a table in place of its earlier version, of which no partition survives."""
-        _replacing(rows, partition_by).parquet(self.path(name))
+        self._replacing(name, rows, partition_by).parquet(self.path(name))
         self._complete(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -56,29 +57,39 @@ class Store:
         return self.spark.read.schema(self._schema(name)).parquet(*map(self.path, (name, *others)))
 
     def write_document(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        _replacing(rows, partition_by).json(self.path(name), ignoreNullFields=False)
+        self._replacing(name, rows, partition_by).json(self.path(name), ignoreNullFields=False)
         self._complete(name, rows.schema)
 
     def read_document(self, name: str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema=self._schema(name), mode="FAILFAST")
 
+    def mark_complete(self, name: str) -> None:
+        (self.root / f"{name}/{_COMPLETE}").touch()
+
     def mark_coverage(self, name: str, row_seq: int) -> None:
-        """Note that a table reflects the feed up to this position. Overwriting it drops the note."""
+        """Note that a table reflects the feed up to this position, until it is overwritten."""
         (self.root / f"{name}/{_THROUGH}{row_seq}").touch()
 
     def coverage(self, name: str) -> int | None:
         marks = (self.root / name).names(f"{_THROUGH}*")
         return max((int(mark.removeprefix(_THROUGH)) for mark in marks), default=None)
 
+    def _replacing(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str]
+    ) -> DataFrameWriter:
+        """An overwriting writer, but only for a folder that this store created itself."""
+        claim = self.root / f"{_CLAIMS}/{name}"
+        if not claim.exists():
+            if (self.root / name).exists():
+                raise OccupiedError(f"{self.path(name)} holds files that no job here has written.")
+            claim.touch()
+        writer = rows.write.partitionBy(*partition_by).mode("overwrite")
+        return writer.option("partitionOverwriteMode", "static")
+
     def _complete(self, name: str, schema: StructType) -> None:
         (self.root / f"{name}/{_SCHEMA}").write_text(schema.toNullable().json())
-        (self.root / f"{name}/{_COMPLETE}").touch()
+        self.mark_complete(name)
 
     def _schema(self, name: str) -> StructType:
         self.require(name)
         return StructType.fromJson(json.loads((self.root / f"{name}/{_SCHEMA}").read_text()))
-
-
-def _replacing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
-    writer = rows.write.partitionBy(*partition_by).mode("overwrite")
-    return writer.option("partitionOverwriteMode", "static")

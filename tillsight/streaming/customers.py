@@ -13,11 +13,10 @@ from tillsight.operators import cleaning, scoring_runs
 from tillsight.operators.cleaning import is_return, is_sale
 from tillsight.operators.joins import lookup
 from tillsight.runtime import materialize
-from tillsight.schema import LINE_COLUMNS
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import first_sightings, sighting_of
+from tillsight.streaming.sightings import first_sightings, line_identity, sighting_of
 
 
 class CustomerState(StreamJob):
@@ -79,6 +78,11 @@ class Winbacks(StreamJob):
         self._flagged = materialize(flagged.select(*self.keys))
         self._runs = scoring_runs.run_dates(self._flagged)
 
+    @property
+    def purchases(self) -> KeyedTable:
+        keys = ["snapshot_date", *line_identity(self.policy)]
+        return self.keyed_table("purchases", keys, {"copies": F.sum})
+
     @property
     def winbacks(self) -> KeyedTable:
         return self.keyed_table("winbacks", self.keys)
@@ -86,19 +90,22 @@ class Winbacks(StreamJob):
     def prepare(self, feed: DataFrame) -> DataFrame:
         days_later = F.datediff(invoice_day(), "snapshot_date")
         return (
-            feed.where(self.policy.keeps & ~self.policy.is_cancellation & F.isnotnull("customer_id"))
+            feed.where(self.policy.keeps & ~self.policy.is_cancellation)
+            .where(F.isnotnull("customer_id"))
             .withColumn("snapshot_date", F.explode(date_array(self._runs)))
             .where(days_later.between(0, self.settings.snapshots.churn_window_days - 1))
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        matched = lookup(batch, self._flagged, self.keys, "left_semi")
-        purchases = materialize(matched.select("snapshot_date", "row_seq", *LINE_COLUMNS))
-        self.append("purchases", purchases, batch_id)
+        arrived = materialize(
+            lookup(batch, self._flagged, self.keys, "left_semi")
+            .groupBy(*self.purchases.keys)
+            .agg(F.count("*").alias("copies"))
+        )
+        self.purchases.upsert(arrived, batch_id)
 
-        touched = purchases.select(*self.keys).distinct()
-        history = lookup(self.appended("purchases"), touched, self.keys, "left_semi")
-        lines = cleaning.collapse_repeats(history, self.policy.drop_repeats, ["snapshot_date"])
+        touched = arrived.select(*self.keys).distinct()
+        lines = lookup(self.purchases.read(), touched, self.keys, "left_semi", "invoice_date")
         winbacks = (
             cleaning.derive_line_columns(lines)
             .groupBy(*self.keys)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.errors import MissingInputError
 from tillsight.operators.cleaning import Policy
+from tillsight.runtime import on_one_machine
 from tillsight.schema import TYPED_FEED_SCHEMA
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import Combine, KeyedTable
@@ -32,16 +33,20 @@ def line_stream(
     spark: SparkSession, folder: str, files_per_batch: int = 1000, schema: str = TYPED_FEED_SCHEMA
 ) -> DataFrame:
     """Typed invoice lines from the Parquet files that land in a folder."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings that the session leaves open, while a query copies them."""
+    defaults = dict(STATE_DEFAULTS)
+    if on_one_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _starting:
-        unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.set(name, STATE_DEFAULTS[name])
+            spark.conf.set(name, defaults[name])
         try:
             yield
         finally:
@@ -82,7 +87,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.store.path("_checkpoint"))
             .foreachBatch(self.apply)
         )
-        with _state_on_disk(feed.sparkSession):
+        with _state_defaults(feed.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> None:

@@ -17,6 +17,11 @@ from tillsight.schema import LINE_COLUMNS
 LINE = "line"
 
 
+def line_identity(policy: Policy) -> tuple[str, ...]:
+    """The columns in which two rows must agree to be the same line."""
+    return LINE_COLUMNS if policy.drop_repeats else ("row_seq", *LINE_COLUMNS)
+
+
 def sighting_of(facet: str) -> Column:
     return F.col("facet") == facet
 
@@ -30,9 +35,8 @@ def sightings(feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str
     A streaming aggregate does this rather than ``dropDuplicates`` because it combines equal rows
     before the shuffle. The batch's time stamp tells batches apart, and a replay restores it.
     """
-    identity = LINE_COLUMNS if policy.drop_repeats else ("row_seq", *LINE_COLUMNS)
     shared = [name for columns in facets.values() for name in columns]
-    facets = {LINE: list(dict.fromkeys([*identity, *shared])), **facets}
+    facets = {LINE: list(dict.fromkeys([*line_identity(policy), *shared])), **facets}
 
     def where_relevant(name: str) -> Column:
         relevant = [facet for facet, columns in facets.items() if name in columns]

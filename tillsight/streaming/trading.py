@@ -104,7 +104,8 @@ class ConcentrationAlerts(StreamJob):
             self.invoices.upsert(gains, batch_id)
             touched = [row.week_start for row in gains.select("week_start").distinct().collect()]
         totals = self.invoices.read().where(F.col("week_start").isin(touched))
-        self.weeks.upsert(concentration.regional_concentration(totals, self.settings.report), batch_id)
+        verdicts = concentration.regional_concentration(totals, self.settings.report)
+        self.weeks.upsert(verdicts, batch_id)
 
     def result(self) -> DataFrame:
         return self.weeks.read()
