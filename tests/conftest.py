@@ -6,8 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward
-from tests.helpers import session_options
-from tillsight.operators import joins
+from tests.helpers import cluster_conditions
 from tillsight.session import local_session
 from tillsight.sources.store import Store
 
@@ -49,13 +48,6 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_on_a_cluster(spark, monkeypatch):
-    """Keep small data in many partitions and out of broadcasts, as large data would be."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "MIN_PIECE_ROWS", 10)
-    options = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with session_options(spark, options):
+def as_on_a_cluster(spark):
+    with cluster_conditions(spark):
         yield

@@ -7,12 +7,14 @@ from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.operators import joins
 from tillsight.operators.cleaning import clean
 from tillsight.queries.tables import SCHEMAS
 from tillsight.schema import TYPED_FEED_SCHEMA
@@ -114,6 +116,18 @@ def session_options(spark, options: dict[str, str]):
             spark.conf.unset(name)
 
 
+@contextmanager
+def cluster_conditions(spark):
+    """Keep small data in many partitions, salted and out of broadcasts, as large data would be."""
+    options = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    limits = patch.multiple(joins, MAX_BROADCAST_BYTES=-1, MIN_PIECE_ROWS=10)
+    with session_options(spark, options), limits:
+        yield
+
+
 def files_in(folder) -> dict[Path, int]:
     """Every file under a folder, with the time it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -84,6 +84,13 @@ def test_a_table_lost_while_it_was_rewritten_is_rebuilt(store, delivery):
     assert_as_from_scratch(store)
 
 
+def test_tables_made_from_lines_since_replaced_are_rebuilt(spark, store, delivery):
+    same_last_position = feed_of(spark, KNOWN + DELIVERY[:2], first_seq=98)
+    store_typed_feed(store, same_last_position)
+    increments.apply_delivery(store, delivery)
+    assert_as_from_scratch(store)
+
+
 def test_call_list_history_grows_run_by_run_and_ignores_known_runs(spark, store, awkward_dir):
     scores = table(spark, awkward_dir, "risk_scores")
     merge_scoring_runs(store, scores.where(F.col("snapshot_date") < date(2025, 8, 1)))

@@ -1,12 +1,14 @@
 """Every query that SQL can state is compared with that SQL, on sample data and on awkward data."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from tests import awkward
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, cluster_conditions
 from tillsight import queries
 from tillsight.errors import HistoryError
 
@@ -28,14 +30,48 @@ def empty_dir(tmp_path_factory):
     return str(folder)
 
 
+class Comparison:
+    """Runs its selected queries side by side, since on small data each mostly waits for Spark."""
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def conditions(cls):
+        return nullcontext()
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def outcomes(cls, request, spark, data_dir, conditions):
+        def compare(name):
+            assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
+
+        selected = [item for item in request.session.items if item.cls is cls]
+        names = [item.callspec.params["name"] for item in selected]
+        with conditions, ThreadPoolExecutor(max_workers=4) as pool:
+            yield {name: pool.submit(compare, name) for name in names}
+
+    def test_result_equals_sql(self, outcomes, name):
+        outcomes[name].result()
+
+
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, sql_of(name))
+class TestSampleData(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, sample_dir):
+        return sample_dir
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_data_in_many_partitions(spark, awkward_dir, as_on_a_cluster, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, sql_of(name))
+class TestAwkwardDataInManyPartitions(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, awkward_dir):
+        return awkward_dir
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def conditions(cls, spark):
+        return cluster_conditions(spark)
 
 
 @pytest.mark.parametrize(
@@ -57,8 +93,11 @@ def test_awkward_data_in_many_partitions(spark, awkward_dir, as_on_a_cluster, na
         "call_list_history",
     ],
 )
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, sql_of(name))
+class TestEmptyTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def data_dir(cls, empty_dir):
+        return empty_dir
 
 
 def test_training_on_empty_tables_is_refused(spark, empty_dir):

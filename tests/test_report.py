@@ -47,7 +47,8 @@ def report(spark):
         "at_risk_customers int, revenue_at_risk_ttm double, share_of_ttm_revenue_pct double",
     )
     alerts = anomalies.revenue_anomalies(anomalies.rolling_baseline(series))
-    return materialize(narrative.period_report(lines, series, alerts, ranking, risk))
+    trade = narrative.period_report(lines, series, alerts)
+    return materialize(narrative.with_customer_risk(trade, ranking, risk))
 
 
 def test_midnight_belongs_to_one_period_and_small_returns_give_no_percentage(spark):

@@ -1,4 +1,5 @@
 import csv
+import gzip
 from datetime import date
 from random import Random
 
@@ -36,6 +37,23 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert tuples(csv_files.read_export(spark, again)) == tuples(raw)
 
 
+def test_carriage_returns_within_cells_survive(spark, tmp_path):
+    texts = ["a\r\nb", "a\rb", "\r", "a\n\r"]
+    names = ", ".join(f"`{name}` string" for name in HEADER)
+    rows = frame(spark, [(text, *ROW[1:]) for text in texts], names)
+    csv_files.write_csv(rows, str(tmp_path / "in"))
+    assert tuples(csv_files.read_export(spark, SourceSettings(str(tmp_path / "in"))), *HEADER) == (
+        tuples(rows)
+    )
+
+
+def test_a_compressed_spreadsheet_export_with_a_byte_order_mark(spark, tmp_path):
+    text = "\r\n".join(map(",".join, [HEADER, ROW]))
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(text.encode("utf-8-sig")))
+    raw = csv_files.read_export(spark, SourceSettings(str(tmp_path / "*.gz")))
+    assert tuples(raw, *HEADER) == [tuple(ROW)]
+
+
 @pytest.mark.parametrize("multiline", [True, False])
 def test_rows_are_numbered_in_file_order(spark, tmp_path, multiline):
     for name, numbers in {"b é.csv": range(5, 900), "a.csv": range(5), "c.csv": [900]}.items():

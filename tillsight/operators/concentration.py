@@ -1,4 +1,7 @@
-"""Single orders so large that they distort the figures of a day or a period."""
+"""Single orders so large that they distort the figures of a day or a period.
+
+What is broadcast here without being measured has one row per day or period.
+"""
 
 from __future__ import annotations
 

@@ -40,14 +40,9 @@ def _annotated(concentration: DataFrame) -> DataFrame:
 
 
 def period_report(
-    lines: DataFrame,
-    daily: DataFrame,
-    anomalies: DataFrame,
-    ranking: DataFrame,
-    risk: DataFrame,
-    settings: Settings = Settings(),
+    lines: DataFrame, daily: DataFrame, anomalies: DataFrame, settings: Settings = Settings()
 ) -> DataFrame:
-    """Everything about the latest period in one row. ``risk`` is the ranking's one-row summary."""
+    """The trade of the latest period in one row."""
     spark, rules = lines.sparkSession, settings.report
     periods = Periods(daily.agg(F.max("trading_day")).first()[0], rules.period_days)
     headline, concentration, movers = concurrently(
@@ -71,7 +66,6 @@ def period_report(
     figures = record(
         current=F.col("current_value"), previous=F.col("previous_value"), delta=F.col("delta")
     )
-    most_valuable = as_list(top_at_risk(ranking, rules.top_n), "position")
     return document(
         spark,
         currency=settings.currency,
@@ -84,10 +78,18 @@ def period_report(
         anomalies_in_period=as_list(anomalies_in_period(anomalies, periods), "trading_day"),
         top_products_gaining=mover_list(GAINING),
         top_products_declining=mover_list(DECLINING),
-        customer_risk=as_record(risk).withField("top_at_risk", most_valuable),
     )
 
 
+def with_customer_risk(
+    report: DataFrame, ranking: DataFrame, summary: DataFrame, top_n: int = 5
+) -> DataFrame:
+    """Complete a report with a risk ranking's one-row summary and its most valuable customers."""
+    most_valuable = as_list(top_at_risk(ranking, top_n), "position")
+    section = as_record(summary).withField("top_at_risk", most_valuable)
+    return report.withColumn("customer_risk", section)
+
+
 def _is_withheld(metric: Column, concentration: Column) -> Column:
     return concentration["flagged"] & metric.isin(*WITHHELD_METRICS)
 

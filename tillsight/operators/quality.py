@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import money_total, or_zero, percent, rounded_ratio, total
 from tillsight.functions.dates import invoice_day, month_label
+from tillsight.functions.documents import record
 from tillsight.operators.cleaning import Policy, is_return, is_sale
 from tillsight.schema import LINE_COLUMNS
 
@@ -76,30 +77,23 @@ def null_rates(classified: DataFrame) -> DataFrame:
         "ingested": (LINE_COLUMNS, F.col("copies")),
         "cleaned": (SALE_COLUMNS, F.when(is_sale(), 1)),
     }
-
-    def column_entry(name: str, weight: Column) -> Column:
-        null_rows = total(F.when(F.isnull(name), weight))
-        null_rate = rounded_ratio(null_rows, total(weight), 4)
-        return F.struct(
-            (-null_rate).alias("sort_key"),
-            F.lit(name).alias("column_name"),
-            null_rows.alias("null_rows"),
-            null_rate.alias("null_rate"),
-        )
-
-    entries = [
-        F.struct(
-            F.lit(stage).alias("stage"),
-            F.array(*(column_entry(name, weight) for name in names)).alias("entries"),
+    counts = [
+        record(
+            stage=stage,
+            column_name=name,
+            null_rows=total(F.when(F.isnull(name), weight)),
+            stage_rows=total(weight),
         )
         for stage, (names, weight) in stages.items()
+        for name in names
     ]
+    worst_first = Window.partitionBy("stage").orderBy(F.desc("null_rate"), "column_name")
     return (
-        classified.agg(F.array(*entries).alias("stages"))
-        .select(F.inline("stages"))
-        .select("stage", F.posexplode(F.sort_array("entries")).alias("index", "entry"))
-        .select("stage", "entry.*", (F.col("index") + 1).alias("position"))
-        .drop("sort_key")
+        classified.agg(F.array(*counts).alias("counts"))
+        .select(F.inline("counts"))
+        .withColumn("null_rate", rounded_ratio("null_rows", "stage_rows", 4))
+        .withColumn("position", F.row_number().over(worst_first))
+        .drop("stage_rows")
     )
 
 

@@ -20,7 +20,7 @@ from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import Reach, running_sum, scan
 from tillsight.operators.risk import risk_ranking
 from tillsight.operators.segments import segment_migration, with_segments
-from tillsight.operators.snapshots import customer_days, customer_snapshots
+from tillsight.operators.snapshots import purchase_profiles
 from tillsight.runtime import concurrently, materialize
 from tillsight.settings import Settings, SnapshotSettings
 
@@ -54,7 +54,7 @@ def delivered_ranking(
     lines: DataFrame, scores: DataFrame, run: date | None, settings: Settings = Settings()
 ) -> DataFrame:
     """The risk ranking of one run, over the customers who were active on its date."""
-    snapshot = customer_snapshots(customer_days(lines), [run] if run else [], settings.snapshots)
+    snapshot = purchase_profiles(lines, [run] if run else [], settings.snapshots)
     scored = with_delivered_scores(snapshot, scores.where(F.col("snapshot_date") == F.lit(run)))
     return risk_ranking(scored, settings.model.at_risk_share)
 
@@ -64,7 +64,7 @@ def latest_migration(
 ) -> DataFrame:
     """How customers moved between tiers from the second latest run to the latest."""
     runs = run_dates(scores)[-2:]
-    snapshots = customer_snapshots(customer_days(lines), runs, settings.snapshots)
+    snapshots = purchase_profiles(lines, runs, settings.snapshots)
     scored = materialize(
         with_delivered_scores(snapshots, scores.where(F.col("snapshot_date").isin(runs)))
     )

@@ -105,7 +105,10 @@ def trailing_customers(lines: DataFrame, lengths: Sequence[int] = (7, 90, 365))
 
 
 def approx_risk_threshold(scores: DataFrame, share: float = 0.10) -> DataFrame:
-    """Each run's estimated at-risk threshold, and exactly how many customers reach it."""
+    """Each run's estimated at-risk threshold, and exactly how many customers reach it.
+
+    The thresholds are broadcast, as there is one per day at most.
+    """
     usable = usable_scores(scores)
     thresholds = materialize(
         usable.groupBy("snapshot_date").agg(

@@ -26,17 +26,19 @@ from tillsight.settings import SnapshotSettings
 TRAILING_DAYS = (90, 365)
 
 
-def customer_days(lines: DataFrame) -> DataFrame:
+def customer_days(lines: DataFrame, count_products: bool = True) -> DataFrame:
     """What each identified customer did on each day, in figures that add up over days.
 
     An invoice that goes on after its first day gets a further row, whose ``resumed_from`` is the
     invoice's previous day. Any range of days can then count each invoice exactly once.
+    Counting distinct products is the largest shuffle here; without it that feature is 0.
     """
     known = lines.where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
+    new_products = _new_products(known.where(F.lit(count_products)))
     return (
         _spending(known)
         .unionByName(_order_days(known), allowMissingColumns=True)
-        .unionByName(_new_products(known), allowMissingColumns=True)
+        .unionByName(new_products, allowMissingColumns=True)
         .groupBy("customer_id", "day", "resumed_from")
         .agg(
             F.min("sold_at").alias("first_sale"),
@@ -195,6 +197,14 @@ def customer_snapshots(
     return _snapshots(days, cutoffs, settings, days_ahead=0).drop("churned")
 
 
+def purchase_profiles(
+    lines: DataFrame, cutoffs: Sequence[date], settings: SnapshotSettings = SnapshotSettings()
+) -> DataFrame:
+    """Cheaper snapshots for reports. They lack ``distinct_products``, which only a model needs."""
+    days = customer_days(lines, count_products=False)
+    return customer_snapshots(days, cutoffs, settings).drop("distinct_products")
+
+
 def labelled_snapshots(
     days: DataFrame,
     cutoffs: Sequence[date],

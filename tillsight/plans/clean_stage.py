@@ -99,8 +99,7 @@ def run_clean(store: Store, settings: Settings, *extra_rules: cleaning.Rule) ->
 
 def store_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:
     """Store the sales and returns of a feed that needs no parsing."""
-    with cached(cleaning.clean(feed, Policy.of(settings.cleaning))) as lines:
-        Ledger(store).write(lines)
+    Ledger(store).write(cleaning.clean(feed, Policy.of(settings.cleaning)))
 
 
 def quarantine(store: Store, feed: DataFrame, settings: Settings = Settings()) -> DataFrame:

@@ -29,12 +29,12 @@ CUSTOMER_DAYS = "customer_days"
 def run_features(store: Store, settings: Settings = Settings()) -> DataFrame:
     """Replace the feature tables and return one row that describes them."""
     ledger, rules = Ledger(store), settings.snapshots
-    lines, position = ledger.read(), ledger.position()
+    lines, position = ledger.settled(), ledger.position()
     calendar = Calendar.for_training(lines, rules)
 
     def save(name: str, build: Callable[..., DataFrame], *arguments: object) -> None:
         store.write(name, build(*arguments))
-        store.mark_coverage(name, position)
+        ledger.mark_reflected(name, position)
 
     def save_snapshots() -> None:
         save(CUSTOMER_DAYS, snapshots.customer_days, lines)

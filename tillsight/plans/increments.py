@@ -73,11 +73,11 @@ def _refresh(store: Store, name: str, build: Build, update: Update | None = None
     ``update`` makes the new table from the old one, the lines that it reflected, and the new lines.
     """
     ledger = Ledger(store)
-    position, covered = ledger.position(), store.coverage(name)
+    position, covered = ledger.position(), ledger.reflected_by(name)
     if covered == position:
         return store.read(name)
 
-    lines = ledger.read().where(F.col("row_seq") <= position)
+    lines = ledger.settled()
     if covered is None:
         after = build(lines)
         before = after.limit(0)
@@ -86,7 +86,7 @@ def _refresh(store: Store, name: str, build: Build, update: Update | None = None
         known, new = lines.where(~is_new), lines.where(is_new)
         after = update(before, known, new) if update else build(lines)
     store.write(name, after)
-    store.mark_coverage(name, position)
+    ledger.mark_reflected(name, position)
     return before
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.narrative import period_report
+from tillsight.operators.narrative import period_report, with_customer_risk
 from tillsight.plans.features_stage import DAILY_SERIES
 from tillsight.plans.models_stage import ANOMALIES, CHURN_SCORES, MODEL_METRICS
 from tillsight.plans.narration import narrate
@@ -21,14 +21,9 @@ def run_report(store: Store, settings: Settings = Settings()) -> DataFrame:
     """Store the latest period's figures and summary, and return their headline."""
     store.require(*TABLE_OF_KIND.values(), DAILY_SERIES, ANOMALIES, CHURN_SCORES, MODEL_METRICS)
     risk = store.read_document(MODEL_METRICS).select("risk.*", F.col("method_note").alias("basis"))
-    report = period_report(
-        Ledger(store).read(),
-        store.read(DAILY_SERIES),
-        store.read(ANOMALIES),
-        store.read(CHURN_SCORES),
-        risk,
-        settings,
-    )
+    lines, daily, anomalies = Ledger(store).read(), store.read(DAILY_SERIES), store.read(ANOMALIES)
+    trade = period_report(lines, daily, anomalies, settings)
+    report = with_customer_risk(trade, store.read(CHURN_SCORES), risk, settings.report.top_n)
     store.write_document(LATEST_METRICS, report)
     summary = narrate(store.read_document(LATEST_METRICS), settings.narrator)
     store.write_document(LATEST_NARRATIVE, summary)

@@ -37,4 +37,6 @@ def approx_risk_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def approx_rfm_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartile edges of recency, frequency and spending, without ranking anyone."""
-    return sketches.approx_rfm_edges(snapshots.scoring_frame(cleaned_lines(spark, data_dir)))
+    lines = cleaned_lines(spark, data_dir)
+    profiles = snapshots.purchase_profiles(lines, snapshots.scoring_cutoffs(lines))
+    return sketches.approx_rfm_edges(profiles)

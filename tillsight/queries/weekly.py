@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,14 +24,16 @@ def _lines_and_weeks(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Per
 
 def _report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = cleaned_lines(spark, data_dir)
-    series, (ranking, run) = concurrently(
-        spark,
-        lambda: materialize(daily.daily_series(lines)),
-        lambda: latest_ranking(spark, data_dir),
-    )
-    alerts = anomalies.revenue_anomalies(anomalies.rolling_baseline(series))
-    exposure = risk.revenue_at_risk(ranking, run)
-    return materialize(narrative.period_report(lines, series, alerts, ranking, exposure))
+
+    def trade_report() -> DataFrame:
+        series = materialize(daily.daily_series(lines))
+        alerts = anomalies.revenue_anomalies(anomalies.rolling_baseline(series))
+        return materialize(narrative.period_report(lines, series, alerts))
+
+    rank_customers = partial(latest_ranking, spark, data_dir)
+    trade, (ranking, run) = concurrently(spark, trade_report, rank_customers)
+    summary = risk.revenue_at_risk(ranking, run)
+    return materialize(narrative.with_customer_risk(trade, ranking, summary))
 
 
 @query

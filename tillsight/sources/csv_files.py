@@ -132,8 +132,11 @@ def write_call_list(calls: DataFrame, folder: str, scored_on: date | None, curre
 
 def read_call_list(spark: SparkSession, path: str) -> DataFrame:
     """An exported call list, with each row's ``list_position`` in the files."""
-    schema = ", ".join(f"{name} {kind}" for name, kind, _ in CALL_LIST_LAYOUT)
-    rows = spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, multiLine=True)
+    rows = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True)
+    typed = [
+        source_column(heading).cast(kind).alias(name)
+        for heading, (name, kind, _) in zip(rows.columns, CALL_LIST_LAYOUT, strict=True)
+    ]
     ordered = _in_file_order(rows, "_order", path, whole_files=True)
     calls, _ = with_rank(ordered, "list_position", "_order")
-    return calls.select("list_position", *rows.columns)
+    return calls.select("list_position", *typed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -19,6 +20,10 @@ from tillsight.sources.store import Store
 TABLE_OF_KIND = {SALE: "sales", RETURN: "returns"}
 STORED_COLUMNS = ("row_seq", *LINE_COLUMNS, "line_revenue", "has_customer_id")
 
+# The sales table carries the markers of both. Each full write starts a new edition of the lines.
+_SALES = TABLE_OF_KIND[SALE]
+_EDITION = "_EDITION_"
+
 
 def invoice_month() -> Column:
     return F.trunc(invoice_day(), "month").alias(MONTH_PARTITION)
@@ -43,9 +48,10 @@ class Ledger:
         return sales.unionByName(returns)
 
     def write(self, lines: DataFrame) -> None:
-        """Replace both tables. ``lines`` is read several times, so it should be cached."""
+        """Replace both tables, each with the lines of its kind."""
         self._store_kinds(self.store.write, lines)
-        self._mark(self.read(), default=-1)
+        self.store.mark(_SALES, f"{_EDITION}{uuid.uuid4().hex}")
+        self._advance(self.read(), default=-1)
 
     def append(self, lines: DataFrame) -> None:
         """Add lines that come after :meth:`position`, and move the position past them.
@@ -55,15 +61,29 @@ class Ledger:
         position = self.position()
         if not lines.isEmpty():
             self._store_kinds(self.store.append, lines)
-        self._mark(self.read().where(F.col("row_seq") > position), default=position)
+        self._advance(self.read().where(F.col("row_seq") > position), default=position)
 
     def position(self) -> int:
         """The highest ``row_seq`` of the last write that finished."""
-        position = self.store.coverage(TABLE_OF_KIND[SALE])
+        position = self.reflected_by(_SALES)
         if position is None:
             raise MissingInputError(f"{self.store.root.path} has no complete sales and returns.")
         return position
 
+    def settled(self) -> DataFrame:
+        """The lines of finished writes only, from which other tables are derived."""
+        return self.read().where(F.col("row_seq") <= self.position())
+
+    def mark_reflected(self, table: str, position: int) -> None:
+        self.store.mark(table, f"{self._marker_prefix()}{position}")
+
+    def reflected_by(self, table: str) -> int | None:
+        """How far a table reflects these lines; None if it was made from lines since replaced."""
+        return max(map(int, self.store.marks(table, self._marker_prefix())), default=None)
+
+    def _marker_prefix(self) -> str:
+        return f"_THROUGH_{''.join(self.store.marks(_SALES, _EDITION))}_"
+
     def _store_kinds(self, save: Callable[..., None], lines: DataFrame) -> None:
         """Write files of even size that each cover a stretch of time.
 
@@ -80,7 +100,7 @@ class Ledger:
 
         concurrently(self.store.spark, *(partial(store_kind, kind) for kind in TABLE_OF_KIND))
 
-    def _mark(self, lines: DataFrame, default: int) -> None:
+    def _advance(self, lines: DataFrame, default: int) -> None:
         highest = lines.agg(F.coalesce(F.max("row_seq"), F.lit(default))).first()[0]
-        if highest != self.store.coverage(TABLE_OF_KIND[SALE]):
-            self.store.mark_coverage(TABLE_OF_KIND[SALE], highest)
+        if highest != self.reflected_by(_SALES):
+            self.mark_reflected(_SALES, highest)

@@ -13,7 +13,6 @@ from tillsight.sources.files import Location
 
 _SCHEMA = "_schema.json"
 _COMPLETE = "_COMPLETE"
-_THROUGH = "_THROUGH_"
 _CLAIMS = "_claims"
 
 
@@ -63,16 +62,13 @@ class Store:
     def read_document(self, name: str) -> DataFrame:
         return self.spark.read.json(self.path(name), schema=self._schema(name), mode="FAILFAST")
 
-    def mark_complete(self, name: str) -> None:
-        (self.root / f"{name}/{_COMPLETE}").touch()
+    def mark(self, name: str, marker: str = _COMPLETE) -> None:
+        """Leave an empty file beside an output. It lasts until the output is replaced."""
+        (self.root / f"{name}/{marker}").touch()
 
-    def mark_coverage(self, name: str, row_seq: int) -> None:
-        """Note that a table reflects the feed up to this position, until it is overwritten."""
-        (self.root / f"{name}/{_THROUGH}{row_seq}").touch()
-
-    def coverage(self, name: str) -> int | None:
-        marks = (self.root / name).names(f"{_THROUGH}*")
-        return max((int(mark.removeprefix(_THROUGH)) for mark in marks), default=None)
+    def marks(self, name: str, prefix: str) -> list[str]:
+        """What follows the prefix in each of an output's markers that starts with it."""
+        return [mark.removeprefix(prefix) for mark in (self.root / name).names(f"{prefix}*")]
 
     def _replacing(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]
@@ -88,7 +84,7 @@ class Store:
 
     def _complete(self, name: str, schema: StructType) -> None:
         (self.root / f"{name}/{_SCHEMA}").write_text(schema.toNullable().json())
-        self.mark_complete(name)
+        self.mark(name)
 
     def _schema(self, name: str) -> StructType:
         self.require(name)
