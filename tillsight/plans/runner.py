@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -14,12 +12,11 @@ from pyspark.sql import functions as F
 from tillsight.errors import SettingsError
 from tillsight.functions.amounts import money_total
 from tillsight.plans import clean_stage, features_stage, models_stage, report_stage
+from tillsight.runtime import timed
 from tillsight.settings import Settings
 from tillsight.sources.ledger import TABLE_OF_KIND
 from tillsight.sources.store import Store
 
-log = logging.getLogger(__name__)
-
 ALL = "all"
 INGEST = "ingest"
 
@@ -128,11 +125,10 @@ def run(
     kept = journal.finished() if resume else []
     for step in STAGES:
         if stage in (ALL, step.name) and step not in kept:
-            started = time.monotonic()
             journal.note(step, "started")
-            figures[step.name] = step.run(store, settings)
+            with timed(step.name):
+                figures[step.name] = step.run(store, settings)
             journal.note(step, "finished")
-            log.info("Stage %s took %.1f s.", step.name, time.monotonic() - started)
     return figures
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import threading
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.errors import SettingsError
 from tillsight.sources.files import Location
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _shared_folder_lock = threading.Lock()
@@ -63,6 +67,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def timed(step: str) -> Iterator[None]:
+    """Log how long a step took. Log handlers also find it as ``step`` and ``seconds``."""
+    started = time.monotonic()
+    yield
+    seconds = time.monotonic() - started
+    log.info("%s took %.1f s.", step, seconds, extra={"step": step, "seconds": seconds})
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
     """Submit independent jobs together, so that one's idle cores serve another.
 
