@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 import yaml
 
-from tests.helpers import FailingStore, assert_same_rows, files_in, only_row, tuples
+from tests.helpers import FailingStore, assert_same_rows, files_in, only_row, sql_records, tuples
 from tillsight import cli
 from tillsight.errors import MissingInputError, SettingsError
 from tillsight.plans import runner
 from tillsight.plans.dashboard import Dashboard
 from tillsight.plans.models_stage import model_figures
 from tillsight.plans.report_stage import report_figures
+from tillsight.queries import customers_sql, trading_sql, upkeep, upkeep_sql
 from tillsight.queries.tables import EXPORT_COLUMNS, table
-from tillsight.settings import Settings, SourceSettings, load_settings
+from tillsight.settings import ModelSettings, Settings, SourceSettings, load_settings
 from tillsight.sources.csv_files import write_csv
 from tillsight.sources.store import Store
 
@@ -142,3 +143,39 @@ def test_unknown_stages_and_missing_sources_are_refused(store, capsys):
         runner.run(store, Settings(), "tidy")
     assert cli.main(["run", "--stage=ingest", "--output", store.root.path]) == 1
     assert "source.path" in capsys.readouterr().err
+    with pytest.raises(MissingInputError):
+        runner.run(store, Settings())
+    assert not store.root.exists()
+
+
+def test_the_model_reports_fixed_figures_equal_sql(spark, awkward_dir):
+    figures = only_row(upkeep.models_stage(spark, awkward_dir, Settings(model=ModelSettings(3))))
+    (days,) = sql_records(awkward_dir, trading_sql.ANOMALY_SUMMARY)
+    (tables,) = sql_records(awkward_dir, upkeep_sql.FEATURES_STAGE)
+    snapshot = sql_records(awkward_dir, customers_sql.SCORING_FRAME)
+    expected = days | {
+        "validation_snapshot": tables["val_snapshot"],
+        "scoring_snapshot": snapshot[0]["snapshot_date"],
+        "n_train_rows": tables["train_rows"],
+        "n_train_snapshots": tables["train_snapshots"],
+        "customers_scored": len(snapshot),
+        "ttm_revenue_all_customers": round(sum(row["revenue_365d"] for row in snapshot), 2),
+    }
+    assert {name: figures[name] for name in expected} == expected
+
+
+def test_delivered_scores_replace_the_ranking_and_keep_the_rest_of_the_report(copy, tmp_path):
+    tied = copy.read("churn_scores").selectExpr("customer_id", "snapshot_date", "0.5D AS score")
+    tied.write.parquet(str(tmp_path / "scores"))
+    before = only_row(model_figures(copy))
+    assert cli.main(["scores", str(tmp_path / "scores"), "--output", copy.root.path]) == 0
+    after = only_row(model_figures(copy))
+    assert after["at_risk_customers"] == before["customers_scored"]
+    assert after["validation_auc"] == before["validation_auc"]
+
+
+def test_views_and_queries_can_be_shown_or_saved(finished, awkward_dir, tmp_path, capsys):
+    assert cli.main(["view", "segment_summary", "--output", finished.root.path]) == 0
+    assert "Champions" in capsys.readouterr().out
+    assert cli.main(["query", "cleaning_audit", awkward_dir, "--save", str(tmp_path / "x")]) == 0
+    assert finished.spark.read.parquet(str(tmp_path / "x")).count() == 5

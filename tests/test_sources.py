@@ -130,6 +130,14 @@ def test_files_of_others_are_never_replaced(spark, store):
     assert spark.read.parquet(store.path("sales")).count() == 3
 
 
+def test_an_append_does_not_adopt_the_tasks_of_a_killed_one(spark, store):
+    store.write("table", spark.range(2))
+    left_behind = store.path("table/_temporary/0/task_202401010000000000_0001_m_000000")
+    spark.range(2, 4).write.parquet(left_behind)
+    store.append("table", spark.range(2, 4))
+    assert tuples(store.read("table")) == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_failed_write_is_not_a_table(spark, store):
     store.write("table", spark.range(3))
     with pytest.raises(Exception, match="disk full"):

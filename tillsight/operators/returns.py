@@ -46,13 +46,10 @@ def cancellation_matches(lines: DataFrame, days: int = 7, tolerance: float = 0.0
             F.max("orders_so_far").alias("stop"),
         )
     )
-    matches = _search_blocks(orders, cancellations, tolerance)
+    best = materialize(_search_blocks(orders, cancellations, tolerance))
+    matches = lookup(best, orders, ["customer_id", "number"], spread_by="return_invoice")
     return (
-        cancellations.join(
-            matches.join(orders, ["customer_id", "number"]),
-            ["customer_id", "return_invoice"],
-            "left",
-        )
+        cancellations.join(matches, ["customer_id", "return_invoice"], "left")
         .withColumn("candidates", or_zero("candidates"))
         .drop("start", "stop", "number")
     )
@@ -89,7 +86,10 @@ def _in_smallest_units(amount: str) -> Column:
 
 
 def _questions(searching: DataFrame, tolerance: float) -> DataFrame:
-    """For each block of a cancellation's range: its amount and the two edges of its band."""
+    """For each block of a cancellation's range: its amount and the two edges of its band.
+
+    ``sign`` is -1 at the lower edge and 1 at the upper, so that signed counts add up to the band.
+    """
     size = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))
     left = F.call_function("div", F.col("start") + size - 1, size)
     right = F.call_function("div", F.col("stop"), size)
@@ -160,6 +160,7 @@ def _search_blocks(orders: DataFrame, cancellations: DataFrame, tolerance: float
             total(F.col("sign") * F.col("orders_up_to")).alias("candidates"),
             best.getField("number").alias("number"),
         )
+        .where(F.col("candidates") > 0)
     )
 
 

@@ -14,6 +14,7 @@ from tillsight.functions.amounts import money_total
 from tillsight.plans import clean_stage, features_stage, models_stage, report_stage
 from tillsight.runtime import timed
 from tillsight.settings import Settings
+from tillsight.sources.csv_files import checked_header
 from tillsight.sources.ledger import TABLE_OF_KIND
 from tillsight.sources.store import Store
 
@@ -123,12 +124,15 @@ def run(
 
     journal, figures = Journal(store), {}
     kept = journal.finished() if resume else []
-    for step in STAGES:
-        if stage in (ALL, step.name) and step not in kept:
-            journal.note(step, "started")
-            with timed(step.name):
-                figures[step.name] = step.run(store, settings)
-            journal.note(step, "finished")
+    pending = [step for step in STAGES if stage in (ALL, step.name) and step not in kept]
+    if STAGES[0] in pending:
+        # A missing or unfit source must not cost an earlier run its standing in the journal.
+        checked_header(store.spark, settings.source)
+    for step in pending:
+        journal.note(step, "started")
+        with timed(step.name):
+            figures[step.name] = step.run(store, settings)
+        journal.note(step, "finished")
     return figures
 
 

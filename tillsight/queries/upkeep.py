@@ -18,6 +18,7 @@ from tillsight.plans.report_stage import run_report
 from tillsight.plans.runner import manifest
 from tillsight.queries.tables import cleaned_lines, query, scratch_store, table
 from tillsight.runtime import concurrently, materialize
+from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
 
@@ -45,11 +46,11 @@ def features_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @query
-def models_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+def models_stage(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Store scores, anomalies and the model report from stored features, and sum them up."""
     store = _store_with_lines(spark, data_dir)
-    run_features(store)
-    return run_models(store)
+    run_features(store, settings)
+    return run_models(store, settings)
 
 
 @query

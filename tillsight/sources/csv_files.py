@@ -60,19 +60,24 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         raise
 
 
-def read_export(spark: SparkSession, source: SourceSettings) -> DataFrame:
-    """The export's cells as text, under their own headers, with each row's ``row_seq``.
-
-    The header is checked against the mapping at once. In a folder, executors then compare each
-    file's header with that one as they open it; see :func:`stray_headers_explained`.
-    """
+def checked_header(spark: SparkSession, source: SourceSettings) -> list[str]:
+    """The export's column names. Raises if it is missing or does not fit the mapping."""
     if not source.path:
         raise MissingInputError("The settings name no CSV export under source.path.")
     header = read_header(spark, source.path)
     check_header(header, source.columns)
     if source.sequence_column not in (None, *header):
         raise SchemaError(f"The header lacks {source.sequence_column!r}. It has {header}.")
+    return header
+
 
+def read_export(spark: SparkSession, source: SourceSettings) -> DataFrame:
+    """The export's cells as text, under their own headers, with each row's ``row_seq``.
+
+    The header is checked against the mapping at once. In a folder, executors then compare each
+    file's header with that one as they open it; see :func:`stray_headers_explained`.
+    """
+    header = checked_header(spark, source)
     reader = spark.read.schema(text_schema(header)).options(
         **CSV_DIALECT, header=True, multiLine=source.multiline, columnPruning=False
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -47,7 +48,13 @@ class Store:
         self._complete(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add rows to a table.
+
+        Each append works under an attempt number of its own. Under the default one, its commit
+        would also publish the finished tasks of an append that was killed, doubling their rows.
+        """
         writer = rows.to(self._schema(name)).write.partitionBy(*partition_by)
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self.path(name), mode="append")
 
     def read(self, name: str, *others: str) -> DataFrame:
