@@ -66,6 +66,18 @@ def test_midnight_belongs_to_one_period_and_small_returns_give_no_percentage(spa
     }
 
 
+@pytest.mark.parametrize("quantity", [1, 10**17])
+def test_a_change_on_a_tie_rounds_up_whatever_the_size_of_the_business(spark, quantity):
+    lines = cleaned(
+        spark,
+        *(line(str(n), "2024-01-07", quantity=quantity, price=n) for n in (20, 30, 50)),
+        *(line(str(n), "2024-01-14", quantity=quantity, price=n) for n in (20, 30, 50.35)),
+    )
+    rows = periods.headline_metrics(daily.daily_series(lines), lines, WEEKS).collect()
+    changes = {row.metric: row.delta for row in rows}
+    assert changes["net_revenue"] == changes["average_order_value"] == 0.4
+
+
 @pytest.mark.parametrize(("returned", "cancelled"), [("151.4999", True), ("151.5", False)])
 def test_exactly_fifteen_percent_dominates(spark, returned, cancelled):
     mirror = line("C1", "2024-01-13 10:00", "other", quantity=-1, price=returned)

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import (
-    MONEY,
     delta_pct,
     money_total,
     or_zero,
+    ratio,
     reaches_share,
     rounded_ratio,
     total,
@@ -26,7 +26,6 @@ from tillsight.settings import ReportSettings
 RETURN_RATE = "return_rate_pct"
 
 _TOTALS = ("trading_days", "gross_revenue", "orders", "units", "returns_value", "active_customers")
-_CENTS = "decimal(32,2)"
 
 
 @dataclass(frozen=True)
@@ -84,26 +83,26 @@ def period_totals(
     return sums.join(customers, "period_end")
 
 
-def _metrics_as_fractions(totals: Column) -> dict[str, Column]:
-    """Each headline metric as a numerator over a denominator, so that changes stay exact."""
+def _metrics_of(totals: Column) -> dict[str, Column]:
+    """Each headline metric of a period: as it is ``shown``, and ``unrounded`` for its change."""
 
-    def fraction(numerator: Column, denominator: Column | int = 1) -> Column:
-        defined = F.lit(denominator) != 0
-        return record(
-            over=F.when(defined, numerator).otherwise(0).cast(MONEY),
-            under=F.when(defined, denominator).otherwise(1).cast(_CENTS),
-        )
+    def amount(value: Column) -> Column:
+        return record(shown=F.round(value, 2).cast("double"), unrounded=value.cast("double"))
+
+    def quotient(part: Column, whole: Column, digits: int) -> Column:
+        shown = rounded_ratio(part, whole, digits)
+        return record(shown=or_zero(shown), unrounded=or_zero(ratio(part, whole)))
 
-    gross, returns = totals["gross_revenue"].cast(_CENTS), totals["returns_value"].cast(_CENTS)
+    gross, returns = F.round(totals["gross_revenue"], 2), F.round(totals["returns_value"], 2)
     return {
-        "net_revenue": fraction(gross + returns),
-        "gross_revenue": fraction(totals["gross_revenue"]),
-        "orders": fraction(totals["orders"]),
-        "units": fraction(totals["units"]),
-        "average_order_value": fraction(gross, totals["orders"]),
-        "active_customers": fraction(totals["active_customers"]),
-        "returns_value": fraction(totals["returns_value"]),
-        RETURN_RATE: fraction(F.abs(returns) * 100, gross),
+        "net_revenue": amount(gross + returns),
+        "gross_revenue": amount(totals["gross_revenue"]),
+        "orders": amount(totals["orders"]),
+        "units": amount(totals["units"]),
+        "average_order_value": quotient(gross, totals["orders"], 2),
+        "active_customers": amount(totals["active_customers"]),
+        "returns_value": amount(totals["returns_value"]),
+        RETURN_RATE: quotient(F.abs(returns) * 100, gross, 1),
     }
 
 
@@ -123,21 +122,15 @@ def headline_metrics(
         inside = F.col("period_end") == periods.end(periods_back)
         return record(**{name: total(F.when(inside, F.col(name))) for name in _TOTALS})
 
-    def shown(value: Column) -> Column:
-        tenths, hundredths = (rounded_ratio(value["over"], value["under"], n) for n in (1, 2))
-        return F.when(F.col("metric") == RETURN_RATE, tenths).otherwise(hundredths)
-
-    current, previous = _metrics_as_fractions(F.col("this")), _metrics_as_fractions(F.col("last"))
+    current, previous = _metrics_of(F.col("this")), _metrics_of(F.col("last"))
     metrics = [record(metric=name, now=current[name], before=previous[name]) for name in current]
-    # Both values over their common denominator.
-    now = F.col("now.over") * F.col("before.under")
-    before = F.col("before.over") * F.col("now.under")
-    points = rounded_ratio(now - before, F.col("now.under") * F.col("before.under"), 1)
+    change = F.col("now.unrounded") - F.col("before.unrounded")
     solid_base = reaches_share(
-        F.abs("before.over"), F.col("this.gross_revenue").cast(_CENTS), settings.returns_base_share
+        F.abs("last.returns_value"), F.round("this.gross_revenue", 2), settings.returns_base_share
     )
-    delta = F.when(F.col("metric") == RETURN_RATE, points).when(
-        (F.col("metric") != "returns_value") | solid_base, delta_pct(now, before)
+    delta = F.when(F.col("metric") == RETURN_RATE, change).when(
+        (F.col("metric") != "returns_value") | solid_base,
+        100 * ratio(change, F.abs("before.unrounded")),
     )
     return (
         period_totals(daily, lines, periods, latest=2)
@@ -145,9 +138,10 @@ def headline_metrics(
         .select("this", "last", F.inline(F.array(*metrics)))
         .select(
             "metric",
-            shown(F.col("now")).alias("current_value"),
-            shown(F.col("before")).alias("previous_value"),
-            delta.alias("delta"),
+            F.col("now.shown").alias("current_value"),
+            F.col("before.shown").alias("previous_value"),
+            # The inner rounding clears floating-point noise, so that a tie is seen as one.
+            F.round(F.round(delta, 9), 1).alias("delta"),
             periods.start().alias("period_start"),
             periods.end().alias("period_end"),
             "this.trading_days",
