@@ -34,12 +34,9 @@ def risk_ranking(scored: DataFrame, share: float = 0.10) -> DataFrame:
     the same flag. No score lies between that quantile and the next score above it, which can
     therefore stand in for it without any rounding.
     """
-    ranked, count = with_rank(
-        scored.select("customer_id", "churn_probability", *PROFILE_COLUMNS),
-        "risk_rank",
-        F.desc("churn_probability"),
-        "customer_id",
-    )
+    # A sort reads its input twice, which must not mean building features or predicting twice.
+    customers = materialize(scored.select("customer_id", "churn_probability", *PROFILE_COLUMNS))
+    ranked, count = with_rank(customers, "risk_rank", F.desc("churn_probability"), "customer_id")
     edge_rank = 1 + math.floor(Fraction(str(share)) * (count - 1))
     edge = ranked.where(F.col("risk_rank") == edge_rank).select("churn_probability").scalar()
     at_risk = (F.col("churn_probability") >= edge).alias("at_risk")

@@ -56,6 +56,19 @@ def filtered_daily_rollup(region_days: DataFrame, selection: Selection = Selecti
     )
 
 
+def revenue_trend(
+    region_days: DataFrame, baseline: DataFrame, selection: Selection = Selection()
+) -> DataFrame:
+    """The chosen days' revenue beside what was expected and whether the day was abnormal.
+
+    The baseline is that of the whole business, so both are null once regions are chosen.
+    """
+    verdicts = baseline.where(F.lit(not selection.regions)).select(
+        "trading_day", "expected_revenue", "is_anomaly"
+    )
+    return filtered_daily_rollup(region_days, selection).join(verdicts, "trading_day", "left")
+
+
 def risk_pool(segmented: DataFrame, selection: Selection = Selection()) -> DataFrame:
     """The chosen customers. Dates do not apply, as a ranking describes one point in time."""
     return segmented.where(

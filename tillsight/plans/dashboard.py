@@ -62,12 +62,8 @@ class Dashboard:
         return views.executive_kpis(region_days, self._segmented, self.selection, self.currency)
 
     def revenue_trend(self) -> DataFrame:
-        """The daily trend. Expected revenue is for the whole business, so regions hide it."""
-        trend = views.filtered_daily_rollup(self.store.read(DAILY_BY_REGION), self.selection)
-        if not self.selection.regions:
-            expected = self.store.read(DAILY_BASELINE).select("trading_day", "expected_revenue")
-            trend = trend.join(expected, "trading_day", "left")
-        return trend.orderBy("trading_day")
+        region_days, baseline = self.store.read(DAILY_BY_REGION), self.store.read(DAILY_BASELINE)
+        return views.revenue_trend(region_days, baseline, self.selection).orderBy("trading_day")
 
     def anomalies(self) -> DataFrame:
         flagged = views.selected_days(self.store.read(ANOMALIES), self.selection)

@@ -39,6 +39,16 @@ def filtered_daily_rollup(
     return views.filtered_daily_rollup(region_days, selection)
 
 
+@query
+def revenue_trend(
+    spark: SparkSession, data_dir: str, selection: views.Selection = views.Selection()
+) -> DataFrame:
+    """The daily trend beside its expected revenue, as a dashboard draws it."""
+    lines = cleaned_lines(spark, data_dir)
+    baseline = anomalies.rolling_baseline(daily.daily_revenue(lines))
+    return views.revenue_trend(daily.daily_by_region(lines), baseline, selection)
+
+
 @query
 def filter_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions and the range of days that a viewer can choose from."""

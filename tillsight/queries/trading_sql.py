@@ -70,6 +70,13 @@ FILTERED_DAILY_ROLLUP = f"""
 WITH {CLEANED}, {DAYS}, {VIEWED_DAYS} SELECT * REPLACE (revenue::DOUBLE AS revenue) FROM viewed
 """
 
+REVENUE_TREND = f"""
+WITH {CLEANED}, {BASELINES}
+SELECT trading_day, sum(placed.revenue)::DOUBLE AS revenue, sum(placed.orders)::BIGINT AS orders,
+    sum(placed.units)::BIGINT AS units, expected_revenue, is_anomaly
+FROM region_days AS placed JOIN baseline USING (trading_day) GROUP BY ALL
+"""
+
 FILTER_DOMAINS = f"""
 WITH {CLEANED}, {DAYS}
 SELECT region, (row_number() OVER (ORDER BY region))::INT AS position,

@@ -99,6 +99,12 @@ def upsert_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return _across_delivery(spark, data_dir, increments.refresh_daily_series)
 
 
+@query
+def upsert_daily_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored regional series after the next delivery, with what happened to each row."""
+    return _across_delivery(spark, data_dir, increments.refresh_daily_by_region)
+
+
 @query
 def upsert_product_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored product summary after the next delivery, with what happened to each product."""

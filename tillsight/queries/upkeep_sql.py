@@ -4,7 +4,7 @@ from tillsight.queries.catalogue_sql import PRODUCT_SUMMARY, PRODUCTS
 from tillsight.queries.customers_sql import CALENDAR, PANELS, SCORING_FRAME, labels_at
 from tillsight.queries.feed_sql import CLEANED, LINE_COLUMNS, cleaning_of
 from tillsight.queries.scores_sql import AT_RISK, SCORES
-from tillsight.queries.trading_sql import DAILY_SERIES, DAYS
+from tillsight.queries.trading_sql import DAILY_BY_REGION, DAILY_SERIES, DAYS
 
 _GROWN = cleaning_of(f"""(
     SELECT row_number() OVER (ORDER BY delivered, row_seq) AS row_seq, delivered, {LINE_COLUMNS}
@@ -67,21 +67,21 @@ FROM lines GROUP BY ALL
 """
 
 
-def _upserted(earlier: str, definition: str, table: str, key: str) -> str:
+def _upserted(table_sql: str, *keys: str) -> str:
+    """A table computed over both deliveries, held against the same table over the first."""
     return f"""
-SELECT later.*, CASE WHEN earlier.{key} IS NULL THEN 'inserted'
+SELECT later.*, CASE WHEN earlier.{keys[0]} IS NULL THEN 'inserted'
     WHEN earlier IS DISTINCT FROM later THEN 'updated' ELSE 'unchanged' END AS change_kind
-FROM (
-    WITH {_GROWN}, {definition}
-    SELECT * REPLACE (revenue::DOUBLE AS revenue, returns_value::DOUBLE AS returns_value)
-    FROM {table}
-) AS later LEFT JOIN ({earlier}) AS earlier ON earlier.{key} = later.{key}
+FROM ({table_sql.replace(CLEANED, _GROWN)}) AS later
+LEFT JOIN ({table_sql}) AS earlier USING ({", ".join(keys)})
 """
 
 
-UPSERT_DAILY_SERIES = _upserted(DAILY_SERIES, DAYS, "daily", "trading_day")
+UPSERT_DAILY_SERIES = _upserted(DAILY_SERIES, "trading_day")
 
-UPSERT_PRODUCT_SUMMARY = _upserted(PRODUCT_SUMMARY, PRODUCTS, "products", "product_id")
+UPSERT_DAILY_BY_REGION = _upserted(DAILY_BY_REGION, "trading_day", "region")
+
+UPSERT_PRODUCT_SUMMARY = _upserted(PRODUCT_SUMMARY, "product_id")
 
 REFRESH_SCORING_FRAME = f"""
 SELECT *, customer_id NOT IN (SELECT customer_id FROM ({SCORING_FRAME})) AS is_new

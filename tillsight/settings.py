@@ -144,8 +144,8 @@ class NarratorSettings:
     endpoint: str | None = None
     model: str | None = None
     key_variable: str | None = None
-    audience: str = "the head of online sales"
-    tone: str = "brief and factual"
+    audience: str = "the management team"
+    tone: str = "plain"
     max_words: int = 200
     timeout_seconds: float = 30
 
