@@ -34,7 +34,7 @@ def lookup(
     how: str = "inner",
     spread_by: str = "row_seq",
 ) -> DataFrame:
-    """An inner, left or semi join of ``rows`` with ``table``, which has each key at most once.
+    """An inner, left, semi or anti join of ``rows`` with ``table``, which has few rows per key.
 
     A small table is broadcast. Otherwise overloaded keys are salted by ``spread_by``, a column
     that varies within a key, and only their table rows are copied, once for each piece. ``table``

@@ -20,6 +20,7 @@ from tillsight.sources.files import Location
 log = logging.getLogger(__name__)
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shared_folder_lock = threading.Lock()
 
@@ -57,6 +58,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, and have Spark free their shuffle files at once.
+
+    Those files otherwise fill the executors' disks until the next garbage collection. A DataFrame
+    reads the setting for this when it is made, so the session has it only for that moment.
+    """
+    conf = rows.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP_SETTING)
+    conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        releasing = rows.select("*")
+    finally:
+        conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return materialize(releasing)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions read them."""
