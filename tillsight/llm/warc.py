@@ -110,7 +110,7 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             stream = io.BufferedReader(pa.BufferReader(content.as_buffer()), 2**16)
             if stream.peek(2).startswith(b"\x1f\x8b"):
-                stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+                stream = gzip.GzipFile(fileobj=stream)
             records, size = [], 0
             for record in split_records(stream):
                 records.append(record)
