@@ -67,13 +67,15 @@ class ExtremeValues:
     def fit(cls, scores: np.ndarray, n_words: int) -> ExtremeValues:
         """Fit the ``scores`` of all segments in ``n_words`` of unremarkable text.
 
-        Their excesses over the lowest give the decay, and their number the rate. One more segment
+        The law holds only in the tail, so the highest n ** (2 / 3) of n scores are used. Their
+        excesses over the lowest of them give the decay, and their number the rate. One more segment
         is assumed, and the decay is held to at most the 1 that theory gives for true log-odds, so
         that a handful of segments cannot make the tail look thin.
         """
-        lowest = scores.min() if len(scores) else 0.0
-        decay = min((len(scores) + 1) / (np.sum(scores - lowest) + 1), 1.0)
-        return cls(math.log((len(scores) + 1) / (n_words + 1)) + decay * lowest, decay)
+        tail = np.sort(scores)[::-1][: math.ceil(len(scores) ** (2 / 3))]
+        lowest = tail[-1] if len(tail) else 0.0
+        decay = min((len(tail) + 1) / (np.sum(tail - lowest) + 1), 1.0)
+        return cls(math.log((len(tail) + 1) / (n_words + 1)) + decay * lowest, decay)
 
     def surprise(self, scores: np.ndarray, n_words: np.ndarray) -> np.ndarray:
         """Minus the log of how many segments as good are expected in a text of that length."""

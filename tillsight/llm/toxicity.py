@@ -208,7 +208,7 @@ def _one_per_family(examples: DataFrame) -> DataFrame:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic texts each term occurs. Saying it again in a text adds nothing."""
+    """In how many clean and toxic texts each term occurs. Repeats within a text add nothing."""
     for batch in batches:
         for part in slices(batch["text"], _COUNTING_BYTES):
             words = Words.of(batch["text"][part], ALPHANUMERIC)
