@@ -2,7 +2,7 @@
 
 Words and word pairs are hashed into a fixed number of buckets, over which the trusted documents and
 the whole corpus each define a multinomial (Xie et al., 2023). A text's score is the mean log ratio
-of the two over its n-grams. The threshold is set where it keeps a stated share of the trusted
+of the two over its n-grams. The threshold is set to keep at least a stated share of the trusted
 documents, each scored as if it were not among them. All counts are exact integers over all rows, so
 no verdict depends on chance or on partitioning.
 """
@@ -77,7 +77,10 @@ class LikelihoodRatioRule:
     ) -> LikelihoodRatioRule:
         """Count the raw corpus ``docs`` and the ``trusted`` documents, and set the threshold.
 
-        If either has no words there is nothing to compare: every score is 0 and passes.
+        The threshold lies one interquartile range below the score that ``keep_share`` of the
+        trusted documents reach, because good documents that nobody vouched for spread further than
+        those at hand. If either side has no words there is nothing to compare: every score is 0 and
+        passes.
         """
         if not 0 < keep_share <= 1:
             raise ValueError(f"keep_share must be above 0 and at most 1, not {keep_share}.")
@@ -91,8 +94,11 @@ class LikelihoodRatioRule:
         histogram = scores.groupBy(step.alias("step")).count().collect()
         steps, counts = np.array(sorted(row for row in histogram if row.step is not None)).T
         kept = np.cumsum(counts[::-1])[::-1]
-        highest = steps[kept >= keep_share * kept[0]][-1]
-        return replace(rule, threshold=int(highest) / THRESHOLD_STEPS_PER_NAT)
+        lowest, lower_quartile, upper_quartile = (
+            int(steps[kept >= share * kept[0]][-1]) for share in (keep_share, 0.75, 0.25)
+        )
+        margin = upper_quartile - lower_quartile
+        return replace(rule, threshold=(lowest - margin) / THRESHOLD_STEPS_PER_NAT)
 
     def apply(
         self, docs: DataFrame, min_words: int = 20, max_repeat_percent: int = 30
