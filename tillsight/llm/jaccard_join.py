@@ -64,7 +64,8 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
 
-def _sketch(size: int, banding: Banding, texts: pa.Array) -> dict[str, object]:
+def sketch(size: int, banding: Banding, texts: pa.Array) -> dict[str, object]:
+    """Each text's number of distinct n-grams, a hash of their set, and its band hashes."""
     ngrams, offsets = Words.of(texts).shingle_sets(size)
     filled = np.diff(offsets) > 0
     starts = offsets[:-1][filled]
@@ -230,8 +231,8 @@ class JaccardJoin:
 
     def _sketch_documents(self, size: int) -> DataFrame:
         fields = "n_ngrams long, set_hash long, bands array<long>"
-        sketch = text_function(partial(_sketch, size, self.banding), fields)
-        rows = self._rows.select("doc_id", "digest", sketch("text").alias("sketch"))
+        sketched = text_function(partial(sketch, size, self.banding), fields)
+        rows = self._rows.select("doc_id", "digest", sketched("text").alias("sketch"))
         single = rows.groupBy("doc_id").agg(
             F.count("*").alias("n_rows"),
             F.min("digest").alias("digest"),
