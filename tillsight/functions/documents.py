@@ -1,9 +1,14 @@
-"""Nesting small results into one report row. Each part becomes a scalar subquery."""
+"""Nesting small results into report rows."""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable, Sequence
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def as_record(row: DataFrame) -> Column:
@@ -13,8 +18,27 @@ def as_record(row: DataFrame) -> Column:
 
 def as_list(rows: DataFrame, *order_by: str) -> Column:
     """A short result, such as a top five, as a sorted array of structs."""
-    entry = F.struct(*order_by, *rows.drop(*order_by).columns)
-    return rows.agg(F.sort_array(F.collect_list(entry))).scalar()
+    return rows.agg(listed(*order_by, *rows.drop(*order_by).columns)).scalar()
+
+
+def listed(*columns: Column | str) -> Column:
+    """Aggregate: the few rows of a group as an array of structs, sorted by their columns."""
+    return F.sort_array(F.collect_list(F.struct(*columns)))
+
+
+def side_by_side(by: Sequence[str], *parts: DataFrame) -> DataFrame:
+    """The columns of results that each have at most one row per group. No keys make one group."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    values = [F.first(name, ignorenulls=True).alias(name) for name in stacked.drop(*by).columns]
+    return stacked.groupBy(*by).agg(*values)
+
+
+def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows of plain values as a constant of the plan, which needs no Python on executors."""
+    fields = StructType.fromDDL(schema)
+    content = json.dumps([dict(zip(fields.names, values, strict=True)) for values in records])
+    rows = F.inline(F.from_json(F.lit(content), ArrayType(fields)))
+    return spark.range(1, numPartitions=1).select(rows)
 
 
 def record(**fields: object) -> Column:

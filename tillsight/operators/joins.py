@@ -18,6 +18,8 @@ MAX_BROADCAST_BYTES = 32 * 2**20
 # Load is counted per hash bucket of keys, so the count has this many rows at most.
 LOAD_BUCKETS = 2**16
 MIN_PIECE_ROWS = 20_000
+# A filter has at most this many rows of 64 bits, however many keys it stands for.
+FILTER_WORDS = 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -27,6 +29,23 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= MAX_BROADCAST_BYTES
 
 
+def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All ``rows`` that equal a ``wanted`` row in these columns, and few others, with no shuffle.
+
+    Each wanted key sets one bit of a filter, which is broadcast. The more keys there are, the more
+    other rows get through: about one in seventy at a million keys. Null equals null.
+    """
+    fingerprint = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(fingerprint, 6), F.lit(FILTER_WORDS))
+    bit = F.call_function(
+        "shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(63).cast("int")
+    )
+    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
