@@ -40,14 +40,14 @@ class SourceSettings:
     """Where the CSV export lies and how it is laid out.
 
     ``sequence_column`` names a column of unique feed positions; without one, lines are numbered
-    in file order. Switch ``multiline`` off if no cell holds a line break, so that Spark can split
-    large files. ``timestamp_format`` is a Spark pattern for times not written in ISO style.
+    in file order. ``multiline`` says whether any cell holds a line break; left open, that is found
+    out for each file. ``timestamp_format`` is a Spark pattern for times not written in ISO style.
     """
 
     path: str | None = None
     columns: Mapping[str, str | None] = field(default_factory=DEFAULT_COLUMN_MAP.copy)
     sequence_column: str | None = None
-    multiline: bool = True
+    multiline: bool | None = None
     timestamp_format: str | None = None
 
     def __post_init__(self) -> None:

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+import csv
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillsight.errors import MissingInputError, OccupiedError, SchemaError
 from tillsight.functions.amounts import money_as_double
 from tillsight.operators.ingest import check_header, source_column
+from tillsight.operators.joins import lookup
 from tillsight.operators.ordering import PLACE_BITS, place_in_partition, with_rank
 from tillsight.settings import SourceSettings
 from tillsight.sources.files import Location
@@ -28,6 +32,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# A line in which every quoted cell is closed, and no other cell has a quote.
+_WHOLE_RECORD = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+)(?:,|\z))*+\z'
+
 # The call list's columns, with their types and the headings they get in the file.
 CALL_LIST_LAYOUT = (
     ("risk_rank", "bigint", "Rank"),
@@ -60,6 +67,16 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
         raise
 
 
+def first_record(spark: SparkSession, file: str) -> list[str]:
+    """The cells of one file's header exactly as they stand, without starting a job."""
+    with closing(Location(spark, file).lines()) as lines:
+        records = csv.reader(line.removeprefix("\N{BYTE ORDER MARK}") for line in lines)
+        try:
+            return next(filter(None, records), [])
+        except csv.Error:
+            return []
+
+
 def checked_header(spark: SparkSession, source: SourceSettings) -> list[str]:
     """The export's column names. Raises if it is missing or does not fit the mapping."""
     if not source.path:
@@ -71,6 +88,81 @@ def checked_header(spark: SparkSession, source: SourceSettings) -> list[str]:
     return header
 
 
+def _piece() -> Column:
+    return F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_piece")
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """Some of the files, whether each is parsed ``whole``, and over how many tasks to spread it."""
+
+    files: Column
+    whole: bool
+    spread: int = 0
+
+
+class CsvFiles:
+    """CSV files of one layout, read with as many tasks as their content allows.
+
+    A file can be cut at any line unless one of its cells holds a line break. If ``multiline`` does
+    not say whether any does, a pass over the plain lines finds out, file by file. A file that
+    cannot be cut is parsed by one task, which hands the cells of a large one straight on to many.
+    """
+
+    def __init__(
+        self, spark: SparkSession, paths: str | list[str], multiline: bool | None = None
+    ) -> None:
+        self._spark, self._paths = spark, paths
+        self._scans = self._plan_scans() if multiline is None else [_Scan(F.lit(True), multiline)]
+
+    def cells(self, names: list[str], **options: object) -> DataFrame:
+        """The rows below the headers, as text."""
+        return self._placed_cells(names, options).drop("_piece", "_place")
+
+    def numbered_cells(self, names: list[str], number: str, **options: object) -> DataFrame:
+        """The same with a ``number`` that rises through each file, and with the names of files.
+
+        Its high bits are the rank of the piece of file that a task reads, and its low bits count
+        rows within the task.
+        """
+
+        def pieces_of(scan: _Scan) -> DataFrame:
+            listing = self._spark.read.format("binaryFile" if scan.whole else "text")
+            return listing.load(self._paths).where(scan.files).select(_piece())
+
+        listed = reduce(DataFrame.union, map(pieces_of, self._scans))
+        pieces, _ = with_rank(listed.distinct(), "_piece_rank", "_piece")
+        return (
+            lookup(self._placed_cells(names, options), pieces, ["_piece"], spread_by="_place")
+            .withColumn(number, F.shiftleft("_piece_rank", PLACE_BITS) + F.col("_place"))
+            .drop("_piece", "_piece_rank", "_place")
+        )
+
+    def _placed_cells(self, names: list[str], options: dict[str, object]) -> DataFrame:
+        def read(scan: _Scan) -> DataFrame:
+            reader = self._spark.read.schema(text_schema(names)).options(**CSV_DIALECT, **options)
+            rows = reader.csv(self._paths, header=True, multiLine=scan.whole).where(scan.files)
+            rows = rows.select("*", _piece(), place_in_partition().alias("_place"))
+            return rows.repartition(scan.spread, "_piece", "_place") if scan.spread else rows
+
+        return reduce(DataFrame.union, map(read, self._scans))
+
+    def _plan_scans(self) -> list[_Scan]:
+        """What is collected here has a row per file, as the listing behind any scan has."""
+        file, line = F.col("_metadata.file_path"), F.col("value")
+        broken = F.bool_or(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
+        pieces = self._spark.read.text(self._paths).groupBy(_piece()).agg(broken.alias("broken"))
+        files = pieces.groupBy("_piece.file_path").agg(F.bool_or("broken"), F.count("*")).collect()
+
+        whole = {path: n_pieces for path, is_broken, n_pieces in files if is_broken}
+        scans = [_Scan(~file.isin(*whole), False)] if len(whole) < max(len(files), 1) else []
+        if small := [path for path in whole if whole[path] == 1]:
+            scans.append(_Scan(file.isin(small), True))
+        if large := [path for path in whole if whole[path] > 1]:
+            scans.append(_Scan(file.isin(large), True, sum(map(whole.get, large))))
+        return scans
+
+
 def read_export(spark: SparkSession, source: SourceSettings) -> DataFrame:
     """The export's cells as text, under their own headers, with each row's ``row_seq``.
 
@@ -78,14 +170,13 @@ def read_export(spark: SparkSession, source: SourceSettings) -> DataFrame:
     file's header with that one as they open it; see :func:`stray_headers_explained`.
     """
     header = checked_header(spark, source)
-    reader = spark.read.schema(text_schema(header)).options(
-        **CSV_DIALECT, header=True, multiLine=source.multiline, columnPruning=False
-    )
-    is_one_file = len(reader.csv(source.path).inputFiles()) == 1
-    raw = reader.csv(source.path, enforceSchema=is_one_file)
-    if source.sequence_column:
-        return raw.withColumn("row_seq", source_column(source.sequence_column).cast("long"))
-    return _in_file_order(raw, "row_seq", source.path, source.multiline)
+    is_one_file = len(spark.read.text(source.path).inputFiles()) == 1
+    options = {"columnPruning": False, "enforceSchema": is_one_file}
+    files = CsvFiles(spark, source.path, source.multiline)
+    if not source.sequence_column:
+        return files.numbered_cells(header, "row_seq", **options)
+    position = source_column(source.sequence_column).cast("long")
+    return files.cells(header, **options).withColumn("row_seq", position)
 
 
 @contextmanager
@@ -103,25 +194,6 @@ def stray_headers_explained(spark: SparkSession, source: SourceSettings) -> Iter
         raise SchemaError(f"{path} has another header than the rest: {header}.") from error
 
 
-def _in_file_order(rows: DataFrame, name: str, path: str, whole_files: bool) -> DataFrame:
-    """Add a number that rises through each file, and from file to file in the order of names.
-
-    Its high bits are the rank of the piece of file that a task reads, and its low bits count rows
-    within the task. If files are read whole, listing them gives the pieces; otherwise finding the
-    pieces takes a pass of its own.
-    """
-    piece = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_piece")
-    listing = rows.sparkSession.read.format("binaryFile").load(path) if whole_files else rows
-    pieces, _ = with_rank(listing.select(piece).distinct(), "_piece_rank", "_piece")
-    # The scan itself already holds one entry per piece in memory, so this list fits there too.
-    return (
-        rows.select("*", piece, place_in_partition().alias("_place"))
-        .join(F.broadcast(pieces), "_piece")
-        .withColumn(name, F.shiftleft("_piece_rank", PLACE_BITS) + F.col("_place"))
-        .drop("_piece", "_piece_rank", "_place")
-    )
-
-
 def write_call_list(calls: DataFrame, folder: str, scored_on: date | None, currency: str) -> str:
     """Export a sorted call list and return its path. Its part files sort in calling order."""
     path = f"{folder}/at_risk_customers_{scored_on}.csv"
@@ -137,11 +209,11 @@ def write_call_list(calls: DataFrame, folder: str, scored_on: date | None, curre
 
 def read_call_list(spark: SparkSession, path: str) -> DataFrame:
     """An exported call list, with each row's ``list_position`` in the files."""
-    rows = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True)
+    headings = read_header(spark, path)
     typed = [
         source_column(heading).cast(kind).alias(name)
-        for heading, (name, kind, _) in zip(rows.columns, CALL_LIST_LAYOUT, strict=True)
+        for heading, (name, kind, _) in zip(headings, CALL_LIST_LAYOUT, strict=True)
     ]
-    ordered = _in_file_order(rows, "_order", path, whole_files=True)
+    ordered = CsvFiles(spark, path, multiline=True).numbered_cells(headings, "_order")
     calls, _ = with_rank(ordered, "list_position", "_order")
     return calls.select("list_position", *typed)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +55,17 @@ class Location:
             return bytes(stream.readAllBytes()).decode("utf-8")
         finally:
             stream.close()
+
+    def lines(self) -> Iterator[str]:
+        """The lines of a text file, compressed or not, read only as far as they are asked for."""
+        jvm = self.spark._jvm
+        codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._system.getConf()).getCodec(self._path)
+        stream = self._system.open(self._path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            while (line := reader.readLine()) is not None:
+                yield f"{line}\n"
+        finally:
+            stream.close()

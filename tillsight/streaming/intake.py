@@ -2,43 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import SettingsError
 from tillsight.functions.amounts import total
+from tillsight.functions.documents import from_records
 from tillsight.operators import cleaning
 from tillsight.operators.ingest import coerce_types
-from tillsight.runtime import cached, concurrently, materialize
+from tillsight.runtime import cached, concurrently
 from tillsight.schema import LINE_COLUMNS, REQUIRED_COLUMNS
-from tillsight.sources.csv_files import CSV_DIALECT, text_schema
+from tillsight.sources.csv_files import CsvFiles, first_record, text_schema
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.sources.ledger import TABLE_OF_KIND
 from tillsight.streaming.job import StreamJob
 from tillsight.streaming.sightings import LINE, sighting_of, sightings
 
+_FILES = "path string, modificationTime timestamp, length long, content binary"
+_REFUSALS = "file string, columns_present array<string>, missing_required array<string>"
+
 
-def csv_stream(
-    spark: SparkSession, folder: str, files_per_batch: int = 1000, max_columns: int = 24
-) -> DataFrame:
-    """The rows, headers included, of the CSV files that land in a folder, as ``cells``.
+def csv_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The ``path`` of each CSV file that lands in a folder.
 
-    One more column is declared than a file may have, so that a wider header can be recognised.
+    A stream of cells would need their number in advance, so each batch opens its own files.
     """
-    names = [f"cell_{index}" for index in range(max_columns + 1)]
-    return (
-        spark.readStream.schema(text_schema(names))
-        .options(**CSV_DIALECT, multiLine=True, maxFilesPerTrigger=files_per_batch)
-        .csv(folder)
-        .select(F.col("_metadata.file_path").alias("file"), F.array(*names).alias("cells"))
-    )
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    return reader.schema(_FILES).load(folder).select("path")
 
 
 class Ingest(StreamJob):
     """Appends the canonical lines of each CSV file that lands, exactly once.
 
-    Each file is read by its own header, so columns may move. A file that lacks a required column
-    is listed among the refused files, and the stream goes on without it.
+    Each file is read by its own header, so it may have any number of columns, in any order. A file
+    that lacks a required column is listed among the refused files, and the stream goes on.
     """
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -47,44 +48,35 @@ class Ingest(StreamJob):
         return feed
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def cell(name: str) -> Column:
-            return F.try_element_at("cells", F.col("positions")[name]).alias(name)
-
-        with cached(batch.withColumn("place", F.monotonically_increasing_id())) as rows:
-            files = materialize(self._layouts(rows))
-            refused = (F.size("missing_required") > 0) | F.col("too_wide")
-            refusals = files.where(refused).drop("header_place", "positions")
-            lines = coerce_types(
-                rows.join(F.broadcast(files.where(~refused)), "file")
-                .where(F.col("place") > F.col("header_place"))
-                .select(cell("row_seq").try_cast("long"), *map(cell, LINE_COLUMNS)),
-                self.settings.source.timestamp_format,
-            )
-            concurrently(
-                self.spark,
-                lambda: self.append("refused_files", refusals, batch_id),
-                lambda: self.append("lines", lines, batch_id),
-            )
-
-    def _layouts(self, rows: DataFrame) -> DataFrame:
-        """Each file's first row held against the mapping. The trigger limits how many there are."""
         source = self.settings.source
-        headers = {"row_seq": source.sequence_column, **source.columns}
-
-        def position(name: str) -> Column:
-            found = F.array_position("cells", F.lit(headers.get(name)).cast("string"))
-            return F.nullif(found, F.lit(0)).cast("int").alias(name)
-
-        lacking = [F.when(position(name).isNull(), name) for name in ("row_seq", *REQUIRED_COLUMNS)]
-        first_rows = rows.groupBy("file").agg(F.min("place").alias("place"))
-        return rows.join(F.broadcast(first_rows), "place", "left_semi").select(
-            "file",
-            F.col("place").alias("header_place"),
-            F.array_compact("cells").alias("columns_present"),
-            F.array_compact(F.array(*lacking)).alias("missing_required"),
-            F.isnotnull(F.element_at("cells", -1)).alias("too_wide"),
-            F.struct(*map(position, ("row_seq", *LINE_COLUMNS))).alias("positions"),
+        mapping = {"row_seq": source.sequence_column, **source.columns}
+        files_by_layout, refusals = defaultdict(list), []
+        # The trigger limits a batch's files. Spark repeats them if one's name looks like a glob.
+        for (file,) in sorted(set(batch.collect())):
+            header = first_record(self.spark, file)
+            places = {name: header.index(cell) for name, cell in mapping.items() if cell in header}
+            if missing := [name for name in ("row_seq", *REQUIRED_COLUMNS) if name not in places]:
+                refusals.append((file, header, missing))
+            else:
+                files_by_layout[len(header), tuple(places.items())].append(file)
+
+        no_cells = from_records(self.spark, [], text_schema(["row_seq", *LINE_COLUMNS]).toDDL())
+        cells = reduce(
+            lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+            (self._mapped_cells(files, *layout) for layout, files in files_by_layout.items()),
+            no_cells,
         )
+        lines = coerce_types(cells, source.timestamp_format)
+        self.append("lines", lines.withColumn("row_seq", lines.row_seq.try_cast("long")), batch_id)
+        self.append("refused_files", from_records(self.spark, refusals, _REFUSALS), batch_id)
+
+    def _mapped_cells(
+        self, files: list[str], width: int, places: tuple[tuple[str, int], ...]
+    ) -> DataFrame:
+        literal_paths = [re.sub(r"[\\\[\]{}*?]", r"\\\g<0>", file) for file in files]
+        names = [f"cell_{place}" for place in range(width)]
+        rows = CsvFiles(self.spark, literal_paths, self.settings.source.multiline).cells(names)
+        return rows.select(*(F.col(names[place]).alias(name) for name, place in places))
 
     def result(self) -> DataFrame:
         return self.appended("lines")
