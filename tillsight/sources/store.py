@@ -7,6 +7,7 @@ import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.errors import MissingInputError, OccupiedError
@@ -15,13 +16,16 @@ from tillsight.sources.files import Location
 _SCHEMA = "_schema.json"
 _COMPLETE = "_COMPLETE"
 _CLAIMS = "_claims"
+_AMENDMENTS = "_amendments"
+_VERSION = "_amended"
 
 
 class Store:
     """Each output is a folder of ordinary files that any tool can read.
 
     Beside them lie the schema, so that empty and all-null outputs keep their types, and a marker
-    that is written last, so that an interrupted write is never taken for a table.
+    that is written last, so that an interrupted write is never taken for a table. A table's
+    amendments lie in a folder of their own within it, which other tools skip.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -57,17 +61,48 @@ class Store:
         writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.parquet(self.path(name), mode="append")
 
+    def amend(self, name: str, rows: DataFrame, version: int, key: str | None = None) -> None:
+        """Let ``rows`` take the place of those with the same ``key``, or of all if there is none.
+
+        No stored file is touched, and the table reads as before until the amendment is complete.
+        Versions must rise. Writing the table whole does away with its amendments.
+        """
+        stamped = rows.to(self._schema(name)).withColumn(_VERSION, F.lit(version).cast("long"))
+        self._amendment_store(name).write(f"{version:020d}-{key or ''}", stamped)
+
+    def amended_through(self, name: str) -> int | None:
+        """The version of a table's latest amendment."""
+        return max((int(folder.split("-")[0]) for folder in self._amendments(name)), default=None)
+
     def read(self, name: str, *others: str) -> DataFrame:
-        """A table, or the rows of several tables of the same schema."""
+        """A table as amended, or the rows of several tables of the same schema."""
         self.require(*others)
-        return self.spark.read.schema(self._schema(name)).parquet(*map(self.path, (name, *others)))
+        table = self.spark.read.schema(self._schema(name)).parquet(*map(self.path, (name, *others)))
+        folders = self._amendments(name)
+        if not folders:
+            return table
+        _, key = folders[-1].split("-")
+        if not key:
+            return self._amendment_store(name).read(folders[-1]).drop(_VERSION)
+        amendments = self._amendment_store(name).read(*folders)
+        newest = amendments.groupBy(key).agg(F.max(_VERSION).alias(_VERSION))
+        current = amendments.join(newest, [key, _VERSION], "left_semi").drop(_VERSION)
+        return table.join(newest, key, "left_anti").unionByName(current).select(table.columns)
 
     def write_document(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         self._replacing(name, rows, partition_by).json(self.path(name), ignoreNullFields=False)
         self._complete(name, rows.schema)
 
-    def read_document(self, name: str) -> DataFrame:
-        return self.spark.read.json(self.path(name), schema=self._schema(name), mode="FAILFAST")
+    def read_document(self, name: str, *others: str) -> DataFrame:
+        """A document, or several of the same schema."""
+        self.require(*others)
+        paths = list(map(self.path, (name, *others)))
+        return self.spark.read.json(paths, schema=self._schema(name), mode="FAILFAST")
+
+    def outputs_in(self, folder: str) -> list[str]:
+        """The names of the complete outputs in a folder, in order."""
+        names = (f"{folder}/{name}" for name in (self.root / folder).names())
+        return list(filter(self.has, names))
 
     def mark(self, name: str, marker: str = _COMPLETE) -> None:
         """Leave an empty file beside an output. It lasts until the output is replaced."""
@@ -77,6 +112,13 @@ class Store:
         """What follows the prefix in each of an output's markers that starts with it."""
         return [mark.removeprefix(prefix) for mark in (self.root / name).names(f"{prefix}*")]
 
+    def _amendment_store(self, name: str) -> Store:
+        return Store(self.spark, self.path(f"{name}/{_AMENDMENTS}"))
+
+    def _amendments(self, name: str) -> list[str]:
+        store = self._amendment_store(name)
+        return list(filter(store.has, store.root.names("[0-9]*")))
+
     def _replacing(
         self, name: str, rows: DataFrame, partition_by: Sequence[str]
     ) -> DataFrameWriter:
