@@ -152,13 +152,11 @@ def rank_stability(scores: DataFrame) -> DataFrame:
     return steps.join(figures, "snapshot_date", "left").fillna(0, "customers")
 
 
-def call_list_history(scores: DataFrame, share: float = 0.10) -> DataFrame:
-    """Each customer's stretches of consecutive runs on the call list. Open ones have no end."""
-    runs = run_dates(usable_scores(scores))
+def call_list_history(flagged: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Each customer's stretches of consecutive ``runs`` that flag them. Open ones have no end."""
     own_runs = Window.partitionBy("customer_id").orderBy("run")
     return (
-        flagged_by_run(scores, share)
-        .withColumn("run", _run_number(runs))
+        flagged.withColumn("run", _run_number(runs))
         .withColumn("stretch", F.col("run") - F.row_number().over(own_runs))
         .groupBy("customer_id", "stretch")
         .agg(

@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import scoring_runs
+from tillsight.runtime import materialize
 from tillsight.settings import ModelSettings
-from tillsight.sources.keyed_table import KeyedTable
+from tillsight.sources.keyed_table import DELETED, KeyedTable
 from tillsight.sources.store import Store
 
 CALL_LIST_HISTORY = "call_list_history"
+# Whom the runs of each merge flagged. A late run can split a stretch, whose halves need peaks.
+CALL_LIST_FLAGS = "call_list_flags"
+
+_STRETCH = ["customer_id", "valid_from"]
+_RUN = "_RUN_"
 
 
 def merge_scoring_runs(
@@ -20,19 +26,40 @@ def merge_scoring_runs(
 ) -> DataFrame:
     """Take into the stored history the runs that it has not seen yet, and return it.
 
-    A first call writes the history of all given runs in one pass. After that, each newer run only
-    writes the stretches that it opens, extends or closes. The table's version is the day number of
-    its latest run, so a run that is delivered again changes nothing.
+    Runs may come in any order and any number at a time. Only stretches that reach past the
+    earliest new run are written, and a run that is delivered again changes nothing.
     """
-    table = KeyedTable(store.spark, store.path(CALL_LIST_HISTORY), ["customer_id", "valid_from"])
-    runs = scoring_runs.run_dates(scores.where(F.isnotnull("score")))
-    if table.version() is None:
-        history = scoring_runs.call_list_history(scores, settings.at_risk_share)
-        table.upsert(history, max(runs, default=date.min).toordinal())
-
-    merged_through = date.fromordinal(table.version())
-    for run in (run for run in runs if run > merged_through):
-        of_run = scores.where(F.col("snapshot_date") == run)
-        flagged = scoring_runs.flagged_by_run(of_run, settings.at_risk_share)
-        table.upsert(scoring_runs.history_changes(table.read(), flagged, run), run.toordinal())
-    return table.read()
+    history = KeyedTable(store.spark, store.path(CALL_LIST_HISTORY), _STRETCH)
+    version = 0 if history.version() is None else history.version() + 1
+    *earlier, latest = (f"{CALL_LIST_FLAGS}/{number:06d}" for number in range(version + 1))
+    merged = {date.fromisoformat(run) for name in earlier for run in store.marks(name, _RUN)}
+    unseen = sorted(set(scoring_runs.run_dates(scores.where(F.isnotnull("score")))) - merged)
+    if earlier and not unseen:
+        return history.read()
+
+    of_unseen = scores.where(F.col("snapshot_date").isin(unseen))
+    store.write(latest, scoring_runs.flagged_by_run(of_unseen, settings.at_risk_share))
+    for run in unseen:
+        store.mark(latest, f"{_RUN}{run}")
+
+    runs = sorted(merged.union(unseen))
+    if not earlier:
+        changes = scoring_runs.call_list_history(store.read(latest), runs)
+    elif unseen == runs[-1:]:
+        changes = scoring_runs.history_changes(history.read(), store.read(latest), runs[-1])
+    else:
+        changes = _restated(history.read(), store.read(latest, *earlier), runs, unseen[0])
+    history.upsert(changes, version)
+    return history.read()
+
+
+def _restated(history: DataFrame, flagged: DataFrame, runs: list[date], since: date) -> DataFrame:
+    """The stretches that reach past ``since`` worked out afresh, and those that are no more."""
+    reopened = materialize(history.where(F.isnull("valid_to") | (F.col("valid_to") > since)))
+    starts = reopened.groupBy("customer_id").agg(F.min("valid_from").alias("start"))
+    relevant = flagged.join(starts, "customer_id", "left").where(
+        F.col("snapshot_date") >= F.least("start", F.lit(since))
+    )
+    stretches = scoring_runs.call_list_history(relevant, runs)
+    changes = stretches.join(reopened.select(_STRETCH), _STRETCH, "full")
+    return changes.withColumn(DELETED, F.isnull("runs"))
