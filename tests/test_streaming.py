@@ -119,7 +119,9 @@ def test_ingest_reads_each_file_by_its_header_and_refuses_unfit_ones(spark, stor
         {
             "moved": f"Price,Quantity,InvoiceDate,Invoice,n\n5,two,{time},Invoice,2\n",
             "no-price": f"n,Invoice,InvoiceDate,Quantity\n3,B,{time},1\n",
-            "wide": f"{header}{',x' * 30}\n4,B,{time},1,1\n",
+            "wide [25]": f"{header}{',x' * 20}\n4,B,{time},1,1\n",
+            "wider": f'"x\ny"{"," * 293}{header},Customer ID,Description\n'
+            f'{"x," * 293}5,D,{time},3,1,7.0,"x\ny"\n',
         },
     ]
     for files in waves:
@@ -128,7 +130,11 @@ def test_ingest_reads_each_file_by_its_header_and_refuses_unfit_ones(spark, stor
         job = intake.Ingest(spark, store.root.path, settings)
         job.catch_up(intake.csv_stream(spark, str(landing.folder)))
 
-    lines = tuples(job.result(), "row_seq", "transaction_id", "product_name", "quantity")
-    assert lines == [(1, "A", "x\ny", 2), (2, "Invoice", None, None)]
-    refusals = tuples(job.refused_files(), "too_wide", "missing_required")
-    assert refusals == [(False, ["unit_price"]), (True, [])]
+    columns = "row_seq", "transaction_id", "customer_id", "product_name", "quantity"
+    assert tuples(job.result(), *columns) == [
+        (1, "A", None, "x\ny", 2),
+        (2, "Invoice", None, None, None),
+        (4, "B", None, None, 1),
+        (5, "D", "7", "x\ny", 3),
+    ]
+    assert tuples(job.refused_files(), "missing_required") == [(["unit_price"],)]

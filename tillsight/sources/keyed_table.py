@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ class KeyedTable:
     stored row column by column, by ``F.sum``, ``F.min`` or ``F.max``.
 
     A set of changes counts only once it is complete, and writing the same version again replaces
-    it, so a retried upsert is harmless. Every ``compact_every`` versions the whole table is
-    written out; folders numbered below the newest compacted one are then no longer read.
+    it, so a retried upsert is harmless. Every ``compact_every`` versions the whole table is written
+    out; folders numbered below the newest compacted one are then no longer read. A filter on the
+    keys in ``partition_by`` opens only their files.
     """
 
     def __init__(
@@ -36,11 +38,13 @@ class KeyedTable:
         keys: Sequence[str],
         combine: Combine | None = None,
         compact_every: int = 32,
+        partition_by: Sequence[str] = (),
     ) -> None:
         self._store = Store(spark, path)
         self.keys = list(keys)
         self.combine = combine
         self.compact_every = compact_every
+        self.partition_by = list(partition_by)
 
     def version(self, before: int | None = None) -> int | None:
         """The newest complete version, optionally among those before a given one."""
@@ -58,7 +62,9 @@ class KeyedTable:
         folders = self._live_folders(before)
         if not folders:
             raise MissingInputError(f"Nothing has been written to {self._store.root.path} yet.")
-        changes = self._store.read(*folders)
+        # Spark finds partitions under only one folder at a time.
+        scans = [[folder] for folder in folders] if self.partition_by else [folders]
+        changes = reduce(DataFrame.union, (self._store.read(*scan) for scan in scans))
         table = changes.drop(_VERSION, DELETED)
         if self.combine:
             combined = [
@@ -78,7 +84,9 @@ class KeyedTable:
     def _write(self, rows: DataFrame, version: int, content: str) -> None:
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
         stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version).cast("long")})
-        self._store.write(f"{version:012d}-{content}", stamped)
+        if self.partition_by:
+            stamped = stamped.hint("rebalance", *self.partition_by)
+        self._store.write(f"{version:012d}-{content}", stamped, self.partition_by)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """Complete folders, newest first, back to the latest compacted one."""

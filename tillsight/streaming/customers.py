@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import money_total
 from tillsight.functions.dates import date_array, invoice_day
-from tillsight.operators import cleaning, scoring_runs
+from tillsight.operators import scoring_runs
 from tillsight.operators.cleaning import is_return, is_sale
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import lookup, thinned
 from tillsight.runtime import materialize
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import first_sightings, line_identity, sighting_of
+from tillsight.streaming.sightings import first_sightings, sighting_of
 
 
 class CustomerState(StreamJob):
@@ -64,8 +64,8 @@ class CustomerState(StreamJob):
 class Winbacks(StreamJob):
     """Spots flagged customers who buy again within the churn window of the run that flagged them.
 
-    Few sales are such purchases. They are kept in a table, where repeats among them are found, so
-    this job needs no state for all the other lines.
+    Few sales are such purchases. Nearly all others are filtered out before they reach the state,
+    and each batch only adds its own gains to the stored figures.
     """
 
     keys = ["snapshot_date", "customer_id"]
@@ -78,44 +78,34 @@ class Winbacks(StreamJob):
         self._flagged = materialize(flagged.select(*self.keys))
         self._runs = scoring_runs.run_dates(self._flagged)
 
-    @property
-    def purchases(self) -> KeyedTable:
-        keys = ["snapshot_date", *line_identity(self.policy)]
-        return self.keyed_table("purchases", keys, {"copies": F.sum})
-
     @property
     def winbacks(self) -> KeyedTable:
-        return self.keyed_table("winbacks", self.keys)
+        combine = {"first_purchase": F.min, "orders": F.sum, "revenue": F.sum}
+        return self.keyed_table("winbacks", self.keys, combine)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        days_later = F.datediff(invoice_day(), "snapshot_date")
-        return (
+        window = self.settings.snapshots.churn_window_days
+        open_runs = F.filter(
+            date_array(self._runs),
+            lambda run: F.datediff(invoice_day(), run).between(0, window - 1),
+        )
+        sales = (
             feed.where(self.policy.keeps & ~self.policy.is_cancellation)
             .where(F.isnotnull("customer_id"))
-            .withColumn("snapshot_date", F.explode(date_array(self._runs)))
-            .where(days_later.between(0, self.settings.snapshots.churn_window_days - 1))
+            .withColumn("snapshot_date", F.explode(open_runs))
         )
+        likely = thinned(sales, self._flagged, self.keys)
+        return first_sightings(likely, self.policy, {"order": [*self.keys, "transaction_id"]})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(
-            lookup(batch, self._flagged, self.keys, "left_semi")
-            .groupBy(*self.purchases.keys)
-            .agg(F.count("*").alias("copies"))
-        )
-        self.purchases.upsert(arrived, batch_id)
-
-        touched = arrived.select(*self.keys).distinct()
-        lines = lookup(self.purchases.read(), touched, self.keys, "left_semi", "invoice_date")
-        winbacks = (
-            cleaning.derive_line_columns(lines)
-            .groupBy(*self.keys)
-            .agg(
-                F.min("invoice_date").alias("first_purchase"),
-                F.count_distinct("transaction_id").alias("orders"),
-                money_total("line_revenue").alias("revenue"),
-            )
+        sighted = materialize(batch)
+        purchases = lookup(sighted, self._flagged, self.keys, "left_semi", "transaction_id")
+        gains = purchases.groupBy(*self.keys).agg(
+            F.min("invoice_date").alias("first_purchase"),
+            F.count_if(sighting_of("order") & F.isnotnull("transaction_id")).alias("orders"),
+            money_total("line_revenue").alias("revenue"),
         )
-        self.winbacks.upsert(winbacks, batch_id)
+        self.winbacks.upsert(gains, batch_id)
 
     def result(self) -> DataFrame:
         return self.winbacks.read()

@@ -94,8 +94,10 @@ class StreamJob(ABC):
         """Work through everything that has landed, in batches, and stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
-    def keyed_table(self, name: str, keys: list[str], combine: Combine | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.store.path(name), keys, combine)
+    def keyed_table(
+        self, name: str, keys: list[str], combine: Combine | None = None, **options: object
+    ) -> KeyedTable:
+        return KeyedTable(self.spark, self.store.path(name), keys, combine, **options)
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add a batch to a table, as a partition of its own."""
@@ -103,8 +105,7 @@ class StreamJob(ABC):
 
     def appended(self, name: str) -> DataFrame:
         """All complete batches of a table."""
-        folders = (f"{name}/{folder}" for folder in (self.store.root / name).names("batch=*"))
-        complete = [folder for folder in folders if self.store.has(folder)]
+        complete = self.store.outputs_in(name)
         if not complete:
             raise MissingInputError(f"Nothing has been written to {self.store.path(name)} yet.")
         return self.store.read(*complete)

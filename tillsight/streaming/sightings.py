@@ -53,6 +53,10 @@ def sightings(feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str
 def first_sightings(
     feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """The first sightings in a feed of sales and returns. Lines come with kind and revenue."""
-    firsts = sightings(feed, policy, facets).where("is_first")
+    """The first sightings in a feed of sales and returns. Lines come with kind and revenue.
+
+    They come without their names, of which the state keeps only a hash, as names can be very long.
+    """
+    hashed = feed.withColumn("product_name", F.xxhash64("product_name"))
+    firsts = sightings(hashed, policy, facets).where("is_first").drop("product_name")
     return derive_line_columns(firsts.withColumn("kind", F.when(sighting_of(LINE), policy.kind)))

@@ -9,7 +9,8 @@ from tillsight.functions.amounts import money_total
 from tillsight.functions.dates import invoice_day
 from tillsight.operators import anomalies, concentration
 from tillsight.operators.concentration import REGION_WEEK
-from tillsight.runtime import cached
+from tillsight.operators.joins import thinned
+from tillsight.runtime import cached, materialize
 from tillsight.sources.keyed_table import DELETED, KeyedTable
 from tillsight.streaming.job import StreamJob
 from tillsight.streaming.sightings import first_sightings, sighting_of
@@ -88,7 +89,7 @@ class ConcentrationAlerts(StreamJob):
     @property
     def invoices(self) -> KeyedTable:
         keys = ["week_start", "region", "kind", "transaction_id"]
-        return self.keyed_table("invoice_totals", keys, {"revenue": F.sum})
+        return self.keyed_table("invoice_totals", keys, {"revenue": F.sum}, partition_by=keys[:1])
 
     @property
     def weeks(self) -> KeyedTable:
@@ -102,8 +103,10 @@ class ConcentrationAlerts(StreamJob):
         gains = concentration.invoice_totals(concentration.in_region_weeks(batch), REGION_WEEK)
         with cached(gains):
             self.invoices.upsert(gains, batch_id)
-            touched = [row.week_start for row in gains.select("week_start").distinct().collect()]
-        totals = self.invoices.read().where(F.col("week_start").isin(touched))
+            touched = materialize(gains.select(REGION_WEEK).distinct())
+        weeks = [row.week_start for row in touched.select("week_start").distinct().collect()]
+        of_weeks = self.invoices.read().where(F.col("week_start").isin(weeks))
+        totals = thinned(of_weeks, touched, REGION_WEEK)
         verdicts = concentration.regional_concentration(totals, self.settings.report)
         self.weeks.upsert(verdicts, batch_id)
 
