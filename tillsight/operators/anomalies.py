@@ -42,7 +42,7 @@ def _is_anomaly(z_score: Column, settings: AnomalySettings) -> Column:
     return F.coalesce(F.abs(z_score) > settings.z_threshold + _Z_NOISE, F.lit(False))
 
 
-def _direction() -> Column:
+def anomaly_direction() -> Column:
     return F.when(F.col("revenue") > F.col("expected_revenue"), SPIKE).otherwise(DROP)
 
 
@@ -80,13 +80,13 @@ def flagged_days(baseline: DataFrame) -> DataFrame:
     """The anomalies of a baseline, with their direction and distance from what was expected."""
     deviation = F.col("revenue").cast("double") - F.col("expected_revenue")
     return baseline.where("is_anomaly").withColumns(
-        {"direction": _direction(), "deviation": deviation}
+        {"direction": anomaly_direction(), "deviation": deviation}
     )
 
 
-def revenue_anomalies(baseline: DataFrame) -> DataFrame:
-    """The alert list of the whole business."""
-    return flagged_days(baseline).select(*ALERT_COLUMNS)
+def revenue_anomalies(baseline: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The alert list of the whole business, or of each of several."""
+    return flagged_days(baseline).select(*by, *ALERT_COLUMNS)
 
 
 def anomalies_by(
@@ -102,8 +102,8 @@ def anomaly_summary(baseline: DataFrame) -> DataFrame:
     flagged = F.col("is_anomaly")
     return baseline.agg(
         F.count_if(flagged).alias("n_anomalies"),
-        F.count_if(flagged & (_direction() == SPIKE)).alias("n_spikes"),
-        F.count_if(flagged & (_direction() == DROP)).alias("n_drops"),
+        F.count_if(flagged & (anomaly_direction() == SPIKE)).alias("n_spikes"),
+        F.count_if(flagged & (anomaly_direction() == DROP)).alias("n_drops"),
         F.count("z_score").alias("days_evaluated"),
     )
 
@@ -152,7 +152,7 @@ def unmasked_anomalies(
         series.groupBy(key)
         .agg(F.sort_array(F.collect_list(entry)).alias("days"))
         .select(key, F.inline(F.aggregate("days", start, judge_day)["flagged"]))
-        .withColumn("direction", _direction())
+        .withColumn("direction", anomaly_direction())
     )
 
 

@@ -193,9 +193,36 @@ def classify(feed: DataFrame, policy: Policy | None = None) -> DataFrame:
     return with_verdict(collapse_repeats(feed, policy.drop_repeats), policy)
 
 
+def discards(classified: DataFrame, unseen: DataFrame | None = None) -> DataFrame:
+    """What storing only the sales and returns forgets: the dropped lines, and all further copies.
+
+    Beside the stored lines, these rows give the quality figures of the whole feed. ``is_repeat``
+    marks those that add copies but no line. Of a delivery, only the ``unseen`` lines are new.
+    """
+    is_new = F.lit(True)
+    if unseen is not None:
+        classified = classified.join(
+            unseen.select("row_seq", is_new.alias("new")), "row_seq", "left"
+        )
+        is_new = F.isnotnull("new")
+    is_stored = is_new & F.isnotnull("kind")
+    return classified.select(
+        *LINE_COLUMNS,
+        (F.col("copies") - is_stored.cast("long")).alias("copies"),
+        (is_stored | ~is_new).alias("is_repeat"),
+    ).where("copies > 0")
+
+
+def with_discards(lines: DataFrame, discarded: DataFrame) -> DataFrame:
+    """Stored lines and their `discards` as one input for the quality figures."""
+    once = lines.withColumns({"copies": F.lit(1), "is_repeat": F.lit(False)})
+    return once.unionByName(discarded, allowMissingColumns=True)
+
+
 def survivor_counts(distinct: DataFrame, policy: Policy, by: Sequence[str] = ()) -> DataFrame:
     """Rows read (``after_0``) and rows left after each step, all counted in one pass."""
-    counts, alive = [total("copies").alias("after_0")], F.lit(True)
+    counts = [total("copies").alias("after_0")]
+    alive = ~F.col("is_repeat") if "is_repeat" in distinct.columns else F.lit(True)
     for step, rule in enumerate(policy.steps, start=1):
         alive = alive & rule.passed
         counts.append(F.count_if(alive).alias(f"after_{step}"))

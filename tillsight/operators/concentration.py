@@ -5,18 +5,18 @@ What is broadcast here without being measured has one row per day or period.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.amounts import MONEY, is_near, money_total, percent, ratio, reaches_share
+from tillsight.functions.amounts import is_near, money_total, percent, ratio, reaches_share
 from tillsight.functions.dates import invoice_day, week_start
-from tillsight.functions.documents import as_record
+from tillsight.functions.documents import side_by_side
 from tillsight.operators.anomalies import SPIKE
 from tillsight.operators.cleaning import is_return, is_sale, sales_with
 from tillsight.operators.joins import lookup
+from tillsight.operators.ordering import Reach, running_max, running_money, scan
 from tillsight.operators.periods import Periods
 from tillsight.runtime import materialize
 from tillsight.settings import ReportSettings
@@ -64,9 +64,9 @@ def _dominates(gross: Column | str, settings: ReportSettings) -> Column:
 def order_concentration(
     lines: DataFrame, periods: Periods, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
-    """One row on the latest period's largest order, with its details only if it dominates."""
+    """One row per feed on its latest period's largest order, with details only if it dominates."""
     current = materialize(periods.lines_in(lines, latest=1))
-    by = ["period_end"]
+    by = [*periods.by, "period_end"]
     largest = materialize(
         largest_orders(invoice_totals(current, by), by, settings.cancellation_tolerance)
     )
@@ -84,21 +84,21 @@ def order_concentration(
         "order_date": F.col("order_date"),
         "likely_cancelled": F.col("mirrored"),
     }
-    return (
-        sales_with(current)
-        .where(F.col("transaction_id") == largest.select("transaction_id").scalar())
+    order = [*by, "transaction_id"]
+    described = (
+        lookup(sales_with(current), largest.select(order), order, "left_semi")
+        .groupBy(*periods.by)
         .agg(
             first_known("product_name"),
             first_known("customer_id"),
             F.min(invoice_day()).alias("order_date"),
         )
-        .withColumn("largest", as_record(largest))
-        .select("*", "largest.*")
-        .select(
-            flagged.alias("flagged"),
-            percent("order_revenue", gross, 1).alias("largest_order_share_pct"),
-            *(F.when(flagged, value).alias(name) for name, value in details.items()),
-        )
+    )
+    return side_by_side(periods.by, largest, described).select(
+        *periods.by,
+        flagged.alias("flagged"),
+        percent("order_revenue", gross, 1).alias("largest_order_share_pct"),
+        *(F.when(flagged, value).alias(name) for name, value in details.items()),
     )
 
 
@@ -143,32 +143,23 @@ def regional_concentration(
 def dominant_order_peeling(
     lines: DataFrame, periods: Periods, settings: ReportSettings = ReportSettings()
 ) -> DataFrame:
-    """Each period's revenue once dominant orders are set aside until none dominates the rest.
-
-    Every removal shrinks the rest by the dominant share, and money has only so many digits. That
-    bounds the number of removals, so looking at that many of the largest orders is exact.
-    """
-    most_removals = math.ceil(MONEY.precision / -math.log10(1 - settings.dominant_share)) + 1
-    totals = invoice_totals(periods.lines_in(sales_with(lines)), ["period_end"])
-    totals = materialize(totals.drop("kind"))
-    gross = totals.groupBy("period_end").agg(money_total("revenue").alias("gross_revenue"))
-
-    largest_first = Window.partitionBy("period_end").orderBy(F.desc("revenue"), "transaction_id")
-    removed_before = F.sum("revenue").over(largest_first).cast(MONEY) - F.col("revenue")
-    dominates = reaches_share("revenue", "remaining", settings.dominant_share)
-    removed = (
-        totals.where(F.isnotnull("transaction_id"))
-        .withColumn("rank", F.row_number().over(largest_first))
-        .where(F.col("rank") <= most_removals)
-        .join(F.broadcast(gross), "period_end")
-        .withColumn("remaining", F.col("gross_revenue") - removed_before)
-        .withColumn("removed", F.bool_and(dominates).over(largest_first))
-        .where("removed")
-        .select("period_end", "revenue")
+    """Each period's revenue once dominant orders are set aside until none dominates the rest."""
+    by = ["period_end"]
+    totals = materialize(invoice_totals(periods.lines_in(sales_with(lines)), by).drop("kind"))
+    gross = totals.groupBy(by).agg(money_total("revenue").alias("gross_revenue"))
+
+    remaining = F.col("gross_revenue") - F.col("larger_orders")
+    dominates = reaches_share("revenue", remaining, settings.dominant_share)
+    orders = scan(
+        totals.where(F.isnotnull("transaction_id")).join(F.broadcast(gross), by),
+        by,
+        [F.desc("revenue"), "transaction_id"],
+        {"larger_orders": running_money("revenue", Reach.BEFORE)},
+        {"stays": running_max(~dominates)},
     )
     return (
-        gross.join(removed, "period_end", "left")
-        .groupBy("period_end", "gross_revenue")
+        gross.join(orders.where("NOT stays").select(*by, "revenue"), by, "left")
+        .groupBy(*by, "gross_revenue")
         .agg(
             F.count("revenue").alias("orders_removed"),
             money_total("revenue").alias("removed_revenue"),

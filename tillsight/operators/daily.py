@@ -31,6 +31,19 @@ def dated_between(lines: DataFrame, first: date, last: date) -> DataFrame:
     return lines.where(inside)
 
 
+def invoice_grain(lines: DataFrame) -> DataFrame:
+    """Lines summed over their products, with the number of ``lines`` behind each row.
+
+    Whatever does not look at products gives the same result from these far fewer rows.
+    """
+    return lines.groupBy("kind", "transaction_id", "invoice_date", "customer_id", "region").agg(
+        money_total("line_revenue").alias("line_revenue"),
+        F.sum("quantity").alias("quantity"),
+        F.max("row_seq").alias("row_seq"),
+        F.count("*").alias("lines"),
+    )
+
+
 def trade_totals() -> list[Column]:
     """Aggregates: revenue and units of the sales, and the signed value of the returns."""
     return [
@@ -67,9 +80,9 @@ def _per_day(lines: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def daily_series(lines: DataFrame) -> DataFrame:
-    """One row per trading day. Returns dated on a day without sales are left out."""
-    return _per_day(lines, [])
+def daily_series(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per trading day of each feed. Returns dated on a day without sales are left out."""
+    return _per_day(lines, by)
 
 
 def daily_by_region(lines: DataFrame) -> DataFrame:

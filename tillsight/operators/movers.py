@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import MONEY, exact, money_total
 from tillsight.functions.documents import record
 from tillsight.operators.cleaning import sales_with
+from tillsight.operators.joins import lookup
 from tillsight.operators.periods import Periods
 from tillsight.operators.products import product_totals
 from tillsight.runtime import materialize
@@ -38,11 +41,11 @@ def product_changes(
         wanted &= F.col("period_end") > periods.end(latest)
     return (
         periods.lines_in(sales_with(lines, "product_id"), None if latest is None else latest + 1)
-        .groupBy("period_end", "product_id")
+        .groupBy(*periods.by, "period_end", "product_id")
         .agg(money_total("line_revenue").alias("revenue"))
-        .select("product_id", F.inline(entries))
+        .select(*periods.by, "product_id", F.inline(entries))
         .where(wanted)
-        .groupBy("period_end", "product_id")
+        .groupBy(*periods.by, "period_end", "product_id")
         .agg(
             money_total("current").alias("current_revenue"),
             money_total("previous").alias("previous_revenue"),
@@ -52,11 +55,12 @@ def product_changes(
     )
 
 
-def _with_names(movers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Look up the latest names of the listed products: at most two short lists per period."""
-    listed = F.broadcast(movers.select("product_id").distinct())
-    names = product_totals(sales_with(lines).join(listed, "product_id", "left_semi"))
-    return movers.join(names.select("product_id", "product_name"), "product_id", "left").withColumn(
+def _with_names(movers: DataFrame, lines: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Look up the latest names of the listed products."""
+    keys = [*by, "product_id"]
+    sales = lookup(sales_with(lines), movers.select(keys).distinct(), keys, "left_semi")
+    names = product_totals(sales, by).select(*keys, "product_name")
+    return movers.join(names, keys, "left").withColumn(
         "product_name", F.coalesce("product_name", "product_id")
     )
 
@@ -75,7 +79,8 @@ def top_movers(
     lists = F.array(
         record(mover_list=GAINING, sort_key=-change), record(mover_list=DECLINING, sort_key=change)
     )
-    ranking = Window.partitionBy("period_end", "mover_list").orderBy("sort_key", "product_id")
+    one_list = Window.partitionBy(*periods.by, "period_end", "mover_list")
+    ranking = one_list.orderBy("sort_key", "product_id")
     # Spark applies this rank filter in every task before the shuffle, so no period gathers whole.
     movers = materialize(
         product_changes(lines, periods, settings.mover_floor, latest)
@@ -83,7 +88,8 @@ def top_movers(
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= settings.top_n)
     )
-    return _with_names(movers, lines).select(
+    return _with_names(movers, lines, periods.by).select(
+        *periods.by,
         "period_end",
         "mover_list",
         "position",

@@ -6,14 +6,16 @@ away before any text is written, which is surer than asking a writer to ignore t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.documents import as_list, as_record, document, record
+from tillsight.functions.documents import as_list, as_record, listed, record, side_by_side
 from tillsight.functions.labels import NOT_AVAILABLE, money_text, signed_change, whole_units
 from tillsight.operators.concentration import order_concentration
+from tillsight.operators.joins import lookup
 from tillsight.operators.movers import DECLINING, GAINING, top_movers
 from tillsight.operators.periods import RETURN_RATE, Periods, anomalies_in_period, headline_metrics
 from tillsight.operators.risk import top_at_risk
@@ -40,44 +42,76 @@ def _annotated(concentration: DataFrame) -> DataFrame:
 
 
 def period_report(
-    lines: DataFrame, daily: DataFrame, anomalies: DataFrame, settings: Settings = Settings()
+    lines: DataFrame,
+    daily: DataFrame,
+    anomalies: DataFrame,
+    settings: Settings = Settings(),
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The trade of the latest period in one row."""
-    spark, rules = lines.sparkSession, settings.report
-    periods = Periods(daily.agg(F.max("trading_day")).first()[0], rules.period_days)
-    headline, concentration, movers = concurrently(
-        spark,
-        lambda: materialize(headline_metrics(daily, lines, periods, rules)),
-        partial(order_concentration, lines, periods, rules),
-        lambda: materialize(top_movers(lines, periods, rules, latest=1).drop("period_end")),
-    )
+    """The trade of the latest period in one row, or in one for each feed that ``by`` tells apart.
+
+    Each feed's periods end with its own last trading day.
+    """
+    rules = settings.report
+    last_days = daily.groupBy(*by).agg(F.max("trading_day").alias("last_day"))
+    if by:
+        last_days = materialize(last_days)
+        periods = Periods(F.col("last_day"), rules.period_days, (*by, "last_day"))
+        lines = lookup(lines, last_days, by)
+        daily = lookup(daily, last_days, by, spread_by="trading_day")
+        anomalies = lookup(anomalies, last_days, by, spread_by="trading_day")
+    else:
+        periods = Periods(last_days.first().last_day, rules.period_days)
 
     def period(periods_back: int, trading_days: str) -> Column:
         return record(
             start=periods.start(periods_back),
             end=periods.end(periods_back),
             days=periods.days,
-            trading_days=headline.agg(F.max(trading_days)).scalar(),
+            trading_days=F.max(trading_days),
+        )
+
+    def headline_section() -> DataFrame:
+        figures = record(
+            current=F.col("current_value"), previous=F.col("previous_value"), delta=F.col("delta")
+        )
+        return materialize(
+            headline_metrics(daily, lines, periods, rules)
+            .groupBy(*periods.by)
+            .agg(
+                period(0, "trading_days").alias("period"),
+                period(1, "previous_trading_days").alias("previous_period"),
+                F.map_from_entries(listed("metric", figures)).alias("headline"),
+            )
         )
 
-    def mover_list(name: str) -> Column:
-        return as_list(movers.where(F.col("mover_list") == name).drop("mover_list"), "position")
+    def list_section(name: str, rows: DataFrame) -> DataFrame:
+        entry = rows.drop(*periods.by, "period_end", "mover_list").columns
+        return rows.groupBy(*periods.by).agg(listed(*entry).alias(name))
 
-    figures = record(
-        current=F.col("current_value"), previous=F.col("previous_value"), delta=F.col("delta")
+    headline, concentration, movers = concurrently(
+        lines.sparkSession,
+        headline_section,
+        lambda: materialize(_annotated(order_concentration(lines, periods, rules))),
+        lambda: materialize(top_movers(lines, periods, rules, latest=1)),
     )
-    return document(
-        spark,
-        currency=settings.currency,
-        period=period(0, "trading_days"),
-        previous_period=period(1, "previous_trading_days"),
-        headline=F.map_from_entries(
-            as_list(headline.select("metric", figures.alias("figures")), "metric")
-        ),
-        order_concentration=as_record(_annotated(concentration)),
-        anomalies_in_period=as_list(anomalies_in_period(anomalies, periods), "trading_day"),
-        top_products_gaining=mover_list(GAINING),
-        top_products_declining=mover_list(DECLINING),
+    largest_order = F.struct(*concentration.drop(*periods.by).columns).alias("order_concentration")
+    lists = {
+        "anomalies_in_period": anomalies_in_period(anomalies, periods),
+        TOP_GAINERS: movers.where(F.col("mover_list") == GAINING),
+        "top_products_declining": movers.where(F.col("mover_list") == DECLINING),
+    }
+    report = side_by_side(
+        periods.by,
+        headline,
+        concentration.select(*periods.by, largest_order),
+        *(list_section(name, rows) for name, rows in lists.items()),
+    )
+    return report.withColumns({name: F.coalesce(name, F.array()) for name in lists}).select(
+        *by,
+        F.current_timestamp().alias("generated_at"),
+        F.lit(settings.currency).alias("currency"),
+        *report.drop(*periods.by).columns,
     )
 
 

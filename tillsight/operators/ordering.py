@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillsight.functions.amounts import as_column, or_zero
+from tillsight.functions.amounts import MONEY, as_column, or_zero
 from tillsight.runtime import materialize
 
 _SLICE = "_slice"
@@ -78,6 +78,15 @@ def running_sum(value: Column | str, reach: Reach = Reach.THROUGH) -> Fold:
     return Fold(as_column(value), F.sum, _add, reach)
 
 
+def running_money(value: Column | str, reach: Reach = Reach.THROUGH) -> Fold:
+    """A running sum that keeps the last decimal place, which adding two raw sums would round."""
+
+    def add(left: Column, right: Column) -> Column:
+        return _add(left.cast(MONEY), right.cast(MONEY)).cast(MONEY)
+
+    return Fold(as_column(value), F.sum, add, reach)
+
+
 def running_max(value: Column | str, reach: Reach = Reach.THROUGH) -> Fold:
     return Fold(as_column(value), F.max, F.greatest, reach)
 

@@ -32,11 +32,13 @@ _TOTALS = ("trading_days", "gross_revenue", "orders", "units", "returns_value",
 class Periods:
     """Blocks of ``days`` calendar days counted back from ``last_day``, each named by its end.
 
-    Without a last day, as when nothing was ever sold, every period is empty.
+    Without a last day, as when nothing was ever sold, every period is empty. For a table of
+    several feeds, ``by`` names the columns that tell them apart, and ``last_day`` is one of them.
     """
 
-    last_day: date | None
+    last_day: date | Column | None
     days: int = ReportSettings.period_days
+    by: tuple[str, ...] = ()
 
     @classmethod
     def of(cls, lines: DataFrame, settings: ReportSettings = ReportSettings()) -> Periods:
@@ -57,6 +59,8 @@ class Periods:
         """The dated lines of the ``latest`` periods, or of all, each with its ``period_end``."""
         if self.last_day is None:
             lines = lines.where(F.lit(False))
+        elif latest is not None and self.by:
+            lines = lines.where(invoice_day().between(self.start(latest - 1), self.end()))
         elif latest is not None:
             first_day = self.last_day - timedelta(days=latest * self.days - 1)
             lines = dated_between(lines, first_day, self.last_day)
@@ -68,7 +72,9 @@ def period_totals(
     daily: DataFrame, lines: DataFrame, periods: Periods, latest: int | None = None
 ) -> DataFrame:
     """Sums of the daily series per period, with customers counted afresh: those do not add up."""
-    sums = daily.groupBy(periods.end_of(F.col("trading_day")).alias("period_end")).agg(
+    keys = [*periods.by, "period_end"]
+    days = daily.withColumn("period_end", periods.end_of(F.col("trading_day")))
+    sums = days.groupBy(keys).agg(
         F.count("*").alias("trading_days"),
         money_total("revenue").alias("gross_revenue"),
         total("orders").alias("orders"),
@@ -77,10 +83,10 @@ def period_totals(
     )
     customers = (
         periods.lines_in(sales_with(lines), latest)
-        .groupBy("period_end")
+        .groupBy(keys)
         .agg(F.count_distinct("customer_id").alias("active_customers"))
     )
-    return sums.join(customers, "period_end")
+    return sums.join(customers, keys)
 
 
 def _metrics_of(totals: Column) -> dict[str, Column]:
@@ -134,9 +140,11 @@ def headline_metrics(
     )
     return (
         period_totals(daily, lines, periods, latest=2)
+        .groupBy(*periods.by)
         .agg(totals_of(0).alias("this"), totals_of(1).alias("last"))
-        .select("this", "last", F.inline(F.array(*metrics)))
+        .select("*", F.inline(F.array(*metrics)))
         .select(
+            *periods.by,
             "metric",
             F.col("now.shown").alias("current_value"),
             F.col("before.shown").alias("previous_value"),
@@ -175,6 +183,7 @@ def headline_history(daily: DataFrame, lines: DataFrame, periods: Periods) -> Da
 def anomalies_in_period(anomalies: DataFrame, periods: Periods) -> DataFrame:
     """The latest period's abnormal days, rounded for the report."""
     return anomalies.where(F.col("trading_day").between(periods.start(), periods.end())).select(
+        *periods.by,
         "trading_day",
         "direction",
         *(F.round(name, 2).alias(name) for name in ("revenue", "expected_revenue", "z_score")),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ SUMMARY_COLUMNS = (
 )
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
+def product_totals(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each product's latest name in feed order, its sales and the size of its returns.
 
     Lines are first summed per name, which needs no sort; the name is picked among those few rows.
@@ -29,9 +31,9 @@ def product_totals(lines: DataFrame) -> DataFrame:
     named_sale = is_sale() & F.isnotnull("product_name")
     return (
         lines.where(F.isnotnull("product_id"))
-        .groupBy("product_id", "product_name")
+        .groupBy(*by, "product_id", "product_name")
         .agg(*trade_totals(), F.max(F.when(named_sale, F.col("row_seq"))).alias("last_used"))
-        .groupBy("product_id")
+        .groupBy(*by, "product_id")
         .agg(
             F.max_by("product_name", "last_used").alias("product_name"),
             money_total("revenue").alias("revenue"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,24 +11,54 @@ from tillsight.functions.amounts import money_total, or_zero, percent, rounded_r
 from tillsight.functions.dates import invoice_day, month_label
 from tillsight.functions.documents import record
 from tillsight.operators.cleaning import Policy, is_return, is_sale
+from tillsight.operators.ingest import ColumnMap
 from tillsight.schema import LINE_COLUMNS
 
 SALE_COLUMNS = (*LINE_COLUMNS, "line_revenue", "has_customer_id")
 
 
-def feed_profile(lines: DataFrame, policy: Policy | None = None) -> DataFrame:
-    """One row on what was read. Takes ingested lines, or distinct lines with their ``copies``."""
-    policy = policy or Policy.of()
-    copies = F.col("copies") if "copies" in lines.columns else F.lit(1)
+def _copies(lines: DataFrame) -> Column:
+    return F.col("copies") if "copies" in lines.columns else F.lit(1)
+
+
+def feed_profile(lines: DataFrame, policy: Policy | None = None, *more: Column) -> DataFrame:
+    """One row on what was read, with any ``more`` aggregates from the same pass.
+
+    Takes ingested lines, or distinct lines with their ``copies``.
+    """
+    policy, copies = policy or Policy.of(), _copies(lines)
     return lines.agg(
         total(copies).alias("rows_read"),
         total(F.when(F.isnull("invoice_date"), copies)).alias("unparsed_dates"),
         F.min("invoice_date").alias("date_min"),
         F.max("invoice_date").alias("date_max"),
         total(F.when(policy.is_cancellation, copies)).alias("cancellation_rows"),
+        *more,
     )
 
 
+def mapped_columns(lines: DataFrame, mapping: ColumnMap, header: Sequence[str]) -> Column:
+    """Aggregate: where each canonical column came from, and how often it is null once typed.
+
+    A column that is mapped to the wrong header shows here as nearly all null.
+    """
+    copies = _copies(lines)
+
+    def entry(name: str) -> Column:
+        source = mapping.get(name)
+        nulls = F.when(F.lit(source in header), total(F.when(F.isnull(name), copies)))
+        return record(
+            canonical_column=name,
+            source_header=F.lit(source).cast("string"),
+            status="present" if source in header else "absent" if source else "unmapped",
+            rows_read=total(copies),
+            null_rows=nulls,
+            null_rate=rounded_ratio(nulls, total(copies), 4),
+        )
+
+    return F.array(*map(entry, LINE_COLUMNS))
+
+
 def quality_kpis(classified: DataFrame, *by: Column | str) -> DataFrame:
     """How much of the feed survives cleaning and what it is worth, in all or per group."""
 

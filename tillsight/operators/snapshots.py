@@ -26,15 +26,21 @@ from tillsight.settings import SnapshotSettings
 TRAILING_DAYS = (90, 365)
 
 
-def customer_days(lines: DataFrame, count_products: bool = True) -> DataFrame:
+def customer_days(
+    lines: DataFrame, count_products: bool = True, invoices: DataFrame | None = None
+) -> DataFrame:
     """What each identified customer did on each day, in figures that add up over days.
 
     An invoice that goes on after its first day gets a further row, whose ``resumed_from`` is the
     invoice's previous day. Any range of days can then count each invoice exactly once.
-    Counting distinct products is the largest shuffle here; without it that feature is 0.
+    Counting distinct products is the largest shuffle here; without it that feature is 0. Given
+    the same lines at their `invoice_grain`, nothing but that count reads ``lines``.
     """
-    known = lines.where(F.isnotnull("customer_id") & F.isnotnull("invoice_date"))
-    new_products = _new_products(known.where(F.lit(count_products)))
+    identified = F.isnotnull("customer_id") & F.isnotnull("invoice_date")
+    known = (
+        lines.withColumn("lines", F.lit(1)) if invoices is None else invoices
+    ).where(identified)
+    new_products = _new_products(lines.where(identified & F.lit(count_products)))
     return (
         _spending(known)
         .unionByName(_order_days(known), allowMissingColumns=True)
@@ -57,7 +63,7 @@ def customer_days(lines: DataFrame, count_products: bool = True) -> DataFrame:
 def _spending(known: DataFrame) -> DataFrame:
     moments = known.groupBy("customer_id", "invoice_date", "kind", "region").agg(
         money_total("line_revenue").alias("amount"),
-        F.count("*").alias("lines"),
+        F.sum("lines").alias("lines"),
         F.max("row_seq").alias("row_seq"),
     )
     placed = F.struct("invoice_date", "row_seq", "region")

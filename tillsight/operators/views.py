@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.amounts import money_total, ratio, total
 from tillsight.functions.documents import as_record
 from tillsight.functions.labels import compact_money
+from tillsight.operators.anomalies import anomaly_direction
 from tillsight.operators.ordering import with_rank
 from tillsight.operators.risk import most_valuable_first, of_flagged
 
@@ -27,6 +28,7 @@ class Selection:
     last_day: date | None = None
     regions: Sequence[str] = ()
     segments: Sequence[str] = ()
+    listed_products: int = 15
 
 
 def _among(name: str, chosen: Sequence[str]) -> Column:
@@ -59,14 +61,19 @@ def filtered_daily_rollup(region_days: DataFrame, selection: Selection = Selecti
 def revenue_trend(
     region_days: DataFrame, baseline: DataFrame, selection: Selection = Selection()
 ) -> DataFrame:
-    """The chosen days' revenue beside what was expected and whether the day was abnormal.
+    """The chosen days' trade beside what was expected, and the ``direction`` of abnormal days.
 
-    The baseline is that of the whole business, so both are null once regions are chosen.
+    With no region chosen, these are the very figures that were judged, so sales without a region
+    count. The baseline is that of the whole business, so it is null once regions are chosen.
     """
-    verdicts = baseline.where(F.lit(not selection.regions)).select(
-        "trading_day", "expected_revenue", "is_anomaly"
+    direction = F.when(F.col("is_anomaly"), anomaly_direction()).alias("direction")
+    judged = selected_days(baseline, selection).select(
+        "trading_day", "revenue", "orders", "units", "expected_revenue", "is_anomaly", direction
     )
-    return filtered_daily_rollup(region_days, selection).join(verdicts, "trading_day", "left")
+    if not selection.regions:
+        return judged
+    regional = filtered_daily_rollup(region_days, selection)
+    return regional.unionByName(judged.limit(0), allowMissingColumns=True)
 
 
 def risk_pool(segmented: DataFrame, selection: Selection = Selection()) -> DataFrame:

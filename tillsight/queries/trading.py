@@ -43,9 +43,9 @@ def filtered_daily_rollup(
 def revenue_trend(
     spark: SparkSession, data_dir: str, selection: views.Selection = views.Selection()
 ) -> DataFrame:
-    """The daily trend beside its expected revenue, as a dashboard draws it."""
+    """The daily trend with its expected revenue, spikes and drops, as a dashboard draws it."""
     lines = cleaned_lines(spark, data_dir)
-    baseline = anomalies.rolling_baseline(daily.daily_revenue(lines))
+    baseline = anomalies.rolling_baseline(daily.daily_series(lines))
     return views.revenue_trend(daily.daily_by_region(lines), baseline, selection)
 
 

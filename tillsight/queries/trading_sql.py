@@ -72,9 +72,9 @@ WITH {CLEANED}, {DAYS}, {VIEWED_DAYS} SELECT * REPLACE (revenue::DOUBLE AS reven
 
 REVENUE_TREND = f"""
 WITH {CLEANED}, {BASELINES}
-SELECT trading_day, sum(placed.revenue)::DOUBLE AS revenue, sum(placed.orders)::BIGINT AS orders,
-    sum(placed.units)::BIGINT AS units, expected_revenue, is_anomaly
-FROM region_days AS placed JOIN baseline USING (trading_day) GROUP BY ALL
+SELECT trading_day, daily.revenue::DOUBLE AS revenue, daily.orders, daily.units,
+    baseline.expected_revenue, baseline.is_anomaly, anomalies.direction
+FROM daily JOIN baseline USING (trading_day) LEFT JOIN anomalies USING (trading_day)
 """
 
 FILTER_DOMAINS = f"""
