@@ -146,14 +146,16 @@ def write_tables(folder: Path, seed: int = 1, empty: bool = False) -> None:
     export = [(seq, *row, None) for seq, row in enumerate(cells)]
     scores = _risk_scores(random)
     settings, files, records = _shops(random, cells)
+    delivery = [(seq, *_as_cells(random, values), "a\r\nb") for seq, values in enumerate(increment)]
     if empty:
-        lines = increment = export = scores = files = records = []
+        lines = increment = export = delivery = scores = files = records = []
 
     text, number, flag = pa.string(), pa.int64(), pa.bool_()
     write_feed(folder / "invoice_lines.parquet", lines, first_seq=1000)
     write_feed(folder / "invoice_increment.parquet", increment)
     export_cells = dict.fromkeys([*EXPORT_COLUMNS.values(), "till_note"], text)
     _write(folder / "invoice_export.parquet", export, row_seq=number, **export_cells)
+    _write(folder / "export_delivery.parquet", delivery, row_seq=number, **export_cells)
     _write(
         folder / "risk_scores.parquet",
         scores,

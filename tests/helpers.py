@@ -8,9 +8,11 @@ from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -133,6 +135,21 @@ def files_in(folder) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def shuffled_bytes(spark, job) -> int:
+    """Run a job, and add up what its stages wrote to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, finished = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for info in jobs for stage in info.stageIds if tracker.getStageInfo(stage)}
+    return sum(finished.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
 class FailingStore(Store):
     """The same store, except that writing one table fails halfway."""
 
@@ -150,3 +167,10 @@ class FailingStore(Store):
         if name == self.doomed:
             raise OSError(f"Lost the disk while adding to {name}.")
         super().append(name, rows, partition_by)
+
+    def amend(self, name, rows, version, key=None):
+        if name == self.doomed:
+            rows = rows.where(
+                F.raise_error(f"Lost the disk while amending {name}.").cast("boolean")
+            )
+        super().amend(name, rows, version, key)

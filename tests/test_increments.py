@@ -1,4 +1,5 @@
 from datetime import date
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,15 +10,21 @@ from tests.helpers import (
     assert_same_rows,
     feed_of,
     files_in,
+    frame,
     line,
+    shuffled_bytes,
     tuples,
 )
+from tillsight.errors import MissingInputError
 from tillsight.operators import cleaning, daily, products, snapshots
 from tillsight.plans import increments
 from tillsight.plans.call_lists import merge_scoring_runs
 from tillsight.plans.clean_stage import store_typed_feed
 from tillsight.queries import upkeep_sql
 from tillsight.queries.tables import table
+from tillsight.settings import CleaningSettings, ModelSettings, Settings
+from tillsight.sources.ledger import Ledger
+from tillsight.sources.store import Store
 
 KNOWN = [
     line("1", "2023-01-05 10:00", "fading"),
@@ -36,6 +43,8 @@ DELIVERY = [
     KNOWN[-1],
 ]
 
+SCORES = "customer_id string, snapshot_date date, score double"
+
 FROM_SCRATCH = {
     "daily_series": daily.daily_series,
     "daily_by_region": daily.daily_by_region,
@@ -58,7 +67,9 @@ def assert_as_from_scratch(store):
 
 
 def test_a_delivery_gives_the_tables_of_a_full_run_and_a_second_changes_no_file(store, delivery):
+    stored = {path: at for path, at in files_in(store.root.path).items() if "part-" in path.name}
     merged = increments.apply_delivery(store, delivery)
+    assert stored.items() <= files_in(store.root.path).items()
     assert merged.agg(F.sum("rows_inserted")).first()[0] == 4
     assert_as_from_scratch(store)
     assert tuples(store.read("product_summary"), "product_name") == [("Mug",), ("Second name",)]
@@ -72,18 +83,60 @@ def test_a_merge_stopped_between_its_tables_can_be_run_again(store, delivery):
     with pytest.raises(OSError, match="returns"):
         increments.apply_delivery(FailingStore(store, "returns"), delivery)
     assert store.read("sales").count() == 7
+    with pytest.raises(MissingInputError, match="stopped halfway"):
+        increments.merge_delivery(store, feed_of(store.spark, [line("another")]))
     increments.apply_delivery(store, delivery)
     assert_as_from_scratch(store)
 
 
-def test_a_table_lost_while_it_was_rewritten_is_rebuilt(store, delivery):
-    with pytest.raises(OSError, match="product_summary"):
-        increments.apply_delivery(FailingStore(store, "product_summary"), delivery)
-    assert not store.has("product_summary")
+@pytest.mark.parametrize("name", ["product_summary", "scoring_frame"])
+def test_a_failed_refresh_leaves_the_old_table_readable(store, delivery, name):
+    before = tuples(store.read(name))
+    with pytest.raises(Exception, match=f"amending {name}"):
+        increments.apply_delivery(FailingStore(store, name), delivery)
+    assert tuples(store.read(name)) == before
     increments.apply_delivery(store, delivery)
     assert_as_from_scratch(store)
 
 
+def test_deliveries_that_touch_the_same_keys_add_up(spark, store, delivery):
+    for part in (DELIVERY[:2], DELIVERY[1:]):
+        increments.apply_delivery(store, feed_of(spark, part))
+    assert_as_from_scratch(store)
+
+
+def test_wanted_repeats_are_kept_but_a_delivery_counts_once(spark, store):
+    settings = Settings(cleaning=CleaningSettings(drop_exact_duplicates=False))
+    store_typed_feed(store, feed_of(spark, KNOWN), settings)
+    delivery = feed_of(spark, DELIVERY + DELIVERY[:1])
+    with pytest.raises(OSError, match="returns"):
+        increments.merge_delivery(FailingStore(store, "returns"), delivery, settings)
+    for _ in range(2):
+        increments.merge_delivery(store, delivery, settings)
+    whole = feed_of(spark, KNOWN + DELIVERY + DELIVERY[:1])
+    expected = cleaning.clean(whole, cleaning.Policy.of(settings.cleaning))
+    assert_same_rows(Ledger(store).read().select(expected.columns), expected)
+
+    increments.merge_delivery(store, delivery, settings, delivery_id="the-same-again-on-purpose")
+    assert Ledger(store).read().count() == expected.count() + delivery.count()
+
+
+def test_untouched_history_adds_nothing_to_the_shuffles(spark, tmp_path, as_on_a_cluster):
+    def cost(n_old_lines):
+        store = Store(spark, str(tmp_path / str(n_old_lines)))
+        old = [line(f"o{n}", "2024-01-20", f"c{n}", f"{20000 + n}") for n in range(n_old_lines)]
+        store_typed_feed(store, feed_of(spark, KNOWN + old))
+        increments.refresh_product_summary(store)
+
+        def deliver():
+            increments.merge_delivery(store, feed_of(spark, DELIVERY))
+            increments.refresh_product_summary(store)
+
+        return shuffled_bytes(spark, deliver)
+
+    assert cost(30_000) < 1.2 * cost(3_000)
+
+
 def test_tables_made_from_lines_since_replaced_are_rebuilt(spark, store, delivery):
     same_last_position = feed_of(spark, KNOWN + DELIVERY[:2], first_seq=98)
     store_typed_feed(store, same_last_position)
@@ -100,3 +153,30 @@ def test_call_list_history_grows_run_by_run_and_ignores_known_runs(spark, store,
     before = files_in(store.root.path)
     merge_scoring_runs(store, scores)
     assert files_in(store.root.path) == before
+
+
+def test_a_late_run_splits_a_stretch(spark, store):
+    def run(month, first, second):
+        return [("a", date(2024, month, 1), first), ("b", date(2024, month, 1), second)]
+
+    merge_scoring_runs(store, frame(spark, run(1, 0.9, 0.1) + run(3, 0.7, 0.1), SCORES))
+    assert tuples(merge_scoring_runs(store, frame(spark, run(2, 0.1, 0.8), SCORES))) == [
+        ("a", date(2024, 1, 1), date(2024, 2, 1), 1, 0.9),
+        ("a", date(2024, 3, 1), None, 1, 0.7),
+        ("b", date(2024, 2, 1), date(2024, 3, 1), 1, 0.8),
+    ]
+
+
+def test_runs_in_any_order_give_the_history_of_one_pass(spark, store, tmp_path):
+    random, half = Random(2), ModelSettings(at_risk_share=0.5)
+    rows = [
+        (str(n), date(2024, month, 1), random.random()) for n in range(30) for month in range(1, 8)
+    ]
+    scores = frame(spark, rows, SCORES)
+    for months in ([2, 5], [7], [6, 3], [1, 4, 5]):
+        history = merge_scoring_runs(
+            store, scores.where(F.month("snapshot_date").isin(months)), half
+        )
+    assert_same_rows(
+        history, merge_scoring_runs(Store(spark, str(tmp_path / "once")), scores, half)
+    )

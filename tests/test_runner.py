@@ -4,6 +4,7 @@ import json
 import shutil
 from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
+from functools import reduce
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ import yaml
 from tests.helpers import FailingStore, assert_same_rows, files_in, only_row, sql_records, tuples
 from tillsight import cli
 from tillsight.errors import MissingInputError, SettingsError
-from tillsight.plans import runner
+from tillsight.operators.deliveries import followed_by
+from tillsight.plans import clean_stage, runner
 from tillsight.plans.dashboard import Dashboard
+from tillsight.plans.increments import merge_delivery
 from tillsight.plans.models_stage import model_figures
 from tillsight.plans.report_stage import report_figures
 from tillsight.queries import customers_sql, trading_sql, upkeep, upkeep_sql
@@ -82,9 +85,38 @@ def test_documents_are_plain_nested_json(finished):
     assert document("latest_narrative")["origin"] == "fixed-text"
 
 
-def test_every_dashboard_view_has_rows(finished):
-    dashboard = Dashboard(finished)
-    assert [name for name in Dashboard.VIEWS if not getattr(dashboard, name)().collect()] == []
+def test_every_dashboard_view_has_rows_that_agree_with_the_run(finished):
+    dashboard, figures = Dashboard(finished), only_row(model_figures(finished))
+    views = {name: getattr(dashboard, name)().collect() for name in Dashboard.VIEWS}
+    assert [name for name, rows in views.items() if not rows and name != "drops"] == []
+    sizes = {
+        "spikes": figures["n_spikes"],
+        "drops": figures["n_drops"],
+        "pool": figures["customers_scored"],
+        "call_list": figures["at_risk_customers"],
+        "revenue_trend": finished.read("daily_series").count(),
+        "pareto_curve": finished.read("product_summary").count(),
+        "churn_seasonality": figures["n_train_snapshots"],
+        "top_products": 15,
+        "top_features": 10,
+    }
+    assert {name: len(views[name]) for name in sizes} == sizes
+    assert sum(row.customers for row in views["segment_summary"]) == figures["customers_scored"]
+    assert views["validation"][0].roc_auc == figures["validation_auc"]
+    assert views["weekly_narrative"][0].narrative == only_row(report_figures(finished))["narrative"]
+
+
+def test_a_dashboard_is_published_for_a_region_and_without_a_summary(spark, copy, tmp_path):
+    with pytest.raises(Exception, match="disk full"):
+        copy.write_document("latest_narrative", spark.sql("SELECT int(raise_error('disk full')) x"))
+    before, target = files_in(copy.root.path), Store(spark, str(tmp_path / "published"))
+    options = ["--output", copy.root.path, "--region=Avermoor", "--products=3"]
+    assert cli.main(["dashboard", target.root.path, *options]) == 0
+    sizes = {"top_products": 3, "top_features": 10, "executive_kpis": 1, "weekly_narrative": 0}
+    sizes |= dict.fromkeys(["rolling_baseline", "spikes", "drops"], 0)
+    assert {name: target.read(name).count() for name in sizes} == sizes
+    assert set(tuples(target.read("pool"), "region")) == {("Avermoor",)}
+    assert files_in(copy.root.path) == before
 
 
 def test_resuming_keeps_finished_stages_and_needs_no_source(copy, finished, settings_file):
@@ -92,6 +124,9 @@ def test_resuming_keeps_finished_stages_and_needs_no_source(copy, finished, sett
     with pytest.raises(OSError, match="val_panel"):
         runner.run(FailingStore(copy, "val_panel"), settings)
     assert copy.has("train_panel") and not copy.has("val_panel")
+    for stage in ("models", "report"):
+        with pytest.raises(MissingInputError, match="features stage did not finish"):
+            runner.run(copy, settings, stage, resume=True)
     cleaned = [files_in(copy.path(name)) for name in ("sales", "returns", "quality_report")]
 
     redone = runner.run(copy, replace(settings, source=SourceSettings()), resume=True)
@@ -105,6 +140,8 @@ def test_outputs_older_than_their_inputs_are_not_kept(copy, settings_file):
     options = ["--settings", settings_file, "--output", copy.root.path]
     assert cli.main(["run", "--stage=clean", *options]) == 0
     assert [stage.name for stage in runner.Journal(copy).finished()] == ["clean"]
+    with pytest.raises(MissingInputError, match="features stage is older"):
+        runner.run(copy, load_settings(settings_file), "models")
 
 
 def test_a_delivery_moves_the_report_on_without_a_new_fit(copy, settings_file, tmp_path):
@@ -121,6 +158,28 @@ def test_a_delivery_moves_the_report_on_without_a_new_fit(copy, settings_file, t
     assert files_in(copy.path("churn_model")) == model
 
 
+def test_after_deliveries_the_quality_report_is_that_of_all_rows(spark, awkward_dir, tmp_path):
+    export = table(spark, awkward_dir, "invoice_export")
+
+    def settings_for(name, rows):
+        write_csv(rows, str(tmp_path / name))
+        return Settings(source=SourceSettings(str(tmp_path / name), EXPORT_COLUMNS, "row_seq"))
+
+    def report(store):
+        content = only_row(store.read_document("quality_report").drop("generated_at"))
+        return content | {"source": content["source"] | {"path": None}}
+
+    parts = [export.where(f"row_seq % {step} = 0") for step in (2, 3, 5)]
+    stepwise, at_once = (Store(spark, str(tmp_path / name)) for name in ("stepwise", "at-once"))
+    clean_stage.run_clean(stepwise, settings_for("first", parts[0]))
+    for number, part in enumerate(parts[1:]):
+        delivery = clean_stage.Export(spark, settings_for(f"delivery-{number}", part))
+        merge_delivery(stepwise, delivery.lines)
+    clean_stage.refresh_quality_report(stepwise, delivery)
+    clean_stage.run_clean(at_once, settings_for("all", reduce(followed_by, parts)))
+    assert report(stepwise) == report(at_once)
+
+
 def test_the_call_list_of_a_region_is_exported_and_never_replaced(finished, tmp_path):
     command = ["calls", str(tmp_path), "--region=Avermoor", "--output", finished.root.path]
     assert (cli.main(command), cli.main(command)) == (0, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, only_row, session_options, tuples
 from tillsight.errors import MissingInputError, OccupiedError, SchemaError
-from tillsight.plans.clean_stage import run_clean, run_ingest
+from tillsight.plans.clean_stage import column_report, run_clean, run_ingest
 from tillsight.settings import DEFAULT_COLUMN_MAP, Settings, SourceSettings
 from tillsight.sources import csv_files
 from tillsight.sources.keyed_table import DELETED, KeyedTable
@@ -54,7 +54,7 @@ def test_a_compressed_spreadsheet_export_with_a_byte_order_mark(spark, tmp_path)
     assert tuples(raw, *HEADER) == [tuple(ROW)]
 
 
-@pytest.mark.parametrize("multiline", [True, False])
+@pytest.mark.parametrize("multiline", [True, False, None])
 def test_rows_are_numbered_in_file_order(spark, tmp_path, multiline):
     for name, numbers in {"b é.csv": range(5, 900), "a.csv": range(5), "c.csv": [900]}.items():
         write(tmp_path / "in" / name, HEADER, *([number, *ROW[1:]] for number in numbers))
@@ -64,6 +64,37 @@ def test_rows_are_numbered_in_file_order(spark, tmp_path, multiline):
         assert [int(row.Invoice) for row in raw.orderBy("row_seq").collect()] == list(range(901))
 
 
+@pytest.mark.parametrize("name", ['a "quoted", name', "two\nlines"])
+def test_one_large_file_is_worked_on_by_several_tasks(spark, tmp_path, name):
+    rows = [[str(number), *ROW[1:4], name, *ROW[5:]] for number in range(900)]
+    write(tmp_path / "in/a.csv", HEADER, *rows)
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "8192"}):
+        raw = csv_files.read_export(spark, SourceSettings(str(tmp_path / "in/a.csv")))
+        read = sorted(raw.select("row_seq", F.spark_partition_id(), *HEADER).collect())
+    assert [list(row[2:]) for row in read] == rows
+    assert len({row[1] for row in read}) > 4
+
+
+def test_files_with_and_without_line_breaks_keep_their_order(spark, tmp_path):
+    names = ["plain", "two\nlines", "plain too"]
+    for file, name in zip("abc", names):
+        settings = write(tmp_path / f"in/{file} é.csv", HEADER, [*ROW[:4], name, *ROW[5:]])
+    raw = csv_files.read_export(spark, settings.source)
+    assert [row.Description for row in raw.orderBy("row_seq").collect()] == names
+
+
+def test_a_wrong_mapping_shows_in_the_null_rates(spark, tmp_path):
+    path = write(tmp_path / "in/a.csv", HEADER, ROW, ROW, [*ROW[:2], "NA", *ROW[3:]]).source.path
+    wrong = {"unit_price": "Description", "region": "Market", "product_name": None}
+    _, profile = run_ingest(
+        spark, Settings(source=SourceSettings(path, DEFAULT_COLUMN_MAP | wrong))
+    )
+    report = {row[0]: (row.status, row.null_rate) for row in column_report(profile).collect()}
+    assert report["unit_price"] == ("present", 1)
+    assert report["customer_id"] == ("present", 0.3333)
+    assert (report["region"], report["product_name"]) == (("absent", None), ("unmapped", None))
+
+
 def test_a_missing_or_empty_source_is_named(spark, tmp_path):
     for path in (tmp_path / "nowhere.csv", tmp_path):
         with pytest.raises(MissingInputError, match=path.name):

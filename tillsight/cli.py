@@ -17,10 +17,12 @@ from tillsight.functions.amounts import money_as_double
 from tillsight.operators.views import Selection
 from tillsight.plans import runner
 from tillsight.plans.call_lists import merge_scoring_runs
+from tillsight.plans.clean_stage import column_report
 from tillsight.plans.dashboard import Dashboard
 from tillsight.plans.increments import run_delivery
-from tillsight.plans.models_stage import import_scores
-from tillsight.plans.onboarding import onboard_shops
+from tillsight.plans.models_stage import import_scores, judge_scores
+from tillsight.plans.onboarding import onboard_shops, report_on_shops
+from tillsight.plans.report_stage import kept_reports, report_figures
 from tillsight.session import cluster_session, local_session
 from tillsight.settings import Settings, load_settings
 from tillsight.sources.store import Store
@@ -60,7 +62,9 @@ def _show_or_save(rows: DataFrame, path: str | None) -> None:
 
 
 def _dashboard(spark: SparkSession, settings: Settings, options: Namespace) -> Dashboard:
-    selection = Selection(options.first_day, options.last_day, options.region, options.segment)
+    selection = Selection(
+        options.first_day, options.last_day, options.region, options.segment, options.products
+    )
     return Dashboard(_store(spark, settings), selection, settings)
 
 
@@ -69,19 +73,24 @@ def run(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     ran = runner.run(_store(spark, settings), settings, options.stage, options.resume)
     for stage, figures in ran.items():
         print(stage)
-        _show(figures, vertical=True)
+        _show(figures.drop("columns"), vertical=True)
+        if stage == runner.INGEST:
+            _show(column_report(figures))
 
 
 def deliver(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Take a further CSV delivery into a finished run, without fitting again."""
     settings = replace(settings, source=replace(settings.source, path=options.path))
-    _show(run_delivery(_store(spark, settings), settings), vertical=True)
+    store = _store(spark, settings)
+    _show(run_delivery(store, settings, options.id))
+    _show(report_figures(store), vertical=True)
 
 
 def scores(spark: SparkSession, settings: Settings, options: Namespace) -> None:
-    """Rank customers by an outside tool's scores, and extend the call list history."""
+    """Rank customers by an outside tool's scores, judge them, and extend the call list history."""
     store, delivered = _store(spark, settings), spark.read.parquet(options.path)
     merge_scoring_runs(store, delivered, settings.model)
+    judge_scores(store, delivered, settings)
     _show(import_scores(store, delivered, settings), vertical=True)
 
 
@@ -90,6 +99,17 @@ def view(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     _show_or_save(getattr(_dashboard(spark, settings, options), options.name)(), options.save)
 
 
+def dashboard(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Store all dashboard tables of a finished run in a folder."""
+    _show(_dashboard(spark, settings, options).publish(Store(spark, options.folder)))
+
+
+def reports(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Show what was reported for each period, the latest first."""
+    kept = kept_reports(_store(spark, settings))
+    _show_or_save(kept.orderBy(kept.period_end.desc()), options.save)
+
+
 def calls(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Export the at-risk customers of a finished run as CSV."""
     print(_dashboard(spark, settings, options).export_call_list(options.folder))
@@ -101,6 +121,12 @@ def onboard(spark: SparkSession, settings: Settings, options: Namespace) -> None
     _show(onboard_shops(_store(spark, settings), *tables))
 
 
+def shops(spark: SparkSession, settings: Settings, options: Namespace) -> None:
+    """Report on the latest period of every onboarded shop."""
+    shop_settings = spark.read.parquet(options.shop_settings)
+    _show(report_on_shops(_store(spark, settings), shop_settings, settings))
+
+
 def stream(spark: SparkSession, settings: Settings, options: Namespace) -> None:
     """Run a streaming job on the files that land in a folder."""
     inputs = {}
@@ -138,15 +164,22 @@ def _parser() -> ArgumentParser:
             options.add_argument("--last-day", type=date.fromisoformat)
             options.add_argument("--region", action="append", default=[])
             options.add_argument("--segment", action="append", default=[])
+            options.add_argument("--products", type=int, default=Selection.listed_products)
         return options
 
     options = add(run)
     options.add_argument("--stage", choices=runner.STAGE_NAMES, default=runner.ALL)
     options.add_argument("--resume", action="store_true", help="keep the stages that finished")
 
-    add(deliver).add_argument("path", help="CSV laid out like the export")
+    options = add(deliver)
+    options.add_argument("path", help="CSV laid out like the export")
+    options.add_argument("--id", help="a name that tells it from another with the same content")
+
     add(scores).add_argument("path", help="Parquet with customer_id, snapshot_date and score")
     add(calls, filters=True).add_argument("folder")
+    add(dashboard, filters=True).add_argument("folder")
+    add(reports).add_argument("--save", help="write all rows to this new Parquet folder")
+    add(shops).add_argument("shop_settings", help="a Parquet table")
 
     options = add(view, filters=True)
     options.add_argument("name", choices=Dashboard.VIEWS)

@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "quality_report"
 QUARANTINE = "rejected_lines"
+# Working tables, from which the quality report is restated after a delivery.
+EXPORT_DISCARDS = "discards/export"
+DELIVERY_DISCARDS = "discards/delivery-{}"
 
 # The quality figures under the heading that each has in the report.
 _REPORT_SECTIONS = {
@@ -51,8 +54,9 @@ class Export:
         source = settings.source
         raw = read_export(spark, source)
         self.lines = ingest(raw, source.columns, source.timestamp_format)
+        self.header = raw.columns
         self.absent = [
-            name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in raw.columns
+            name for name in OPTIONAL_COLUMNS if source.columns.get(name) not in self.header
         ]
         if "product_id" in self.absent:
             any_product = replace(settings.cleaning, product_code_pattern=None)
@@ -62,7 +66,8 @@ class Export:
     def profile(self, lines: DataFrame) -> DataFrame:
         """Read every file once, so that a bad header stops the run before anything is written."""
         source = self.settings.source
-        profile = quality.feed_profile(lines, Policy.of(self.settings.cleaning)).select(
+        columns = quality.mapped_columns(lines, source.columns, self.header).alias("columns")
+        profile = quality.feed_profile(lines, Policy.of(self.settings.cleaning), columns).select(
             F.lit(source.path).alias("path"),
             "*",
             F.lit(self.absent).cast("array<string>").alias("missing_optional"),
@@ -82,6 +87,11 @@ def run_ingest(spark: SparkSession, settings: Settings) -> tuple[DataFrame, Data
     return export.lines, export.profile(export.lines)
 
 
+def column_report(profile: DataFrame) -> DataFrame:
+    """From a profile: each canonical column's header, whether it was found, and its null rate."""
+    return profile.select(F.inline("columns"))
+
+
 def run_clean(store: Store, settings: Settings, *extra_rules: cleaning.Rule) -> DataFrame:
     """Store the export's sales, returns and quality report, and return the report's figures."""
     export = Export(store.spark, settings)
@@ -93,15 +103,51 @@ def run_clean(store: Store, settings: Settings, *extra_rules: cleaning.Rule) ->
             report = quality_report(classified, profile, policy, settings.currency)
             store.write_document(QUALITY_REPORT, report)
 
-        concurrently(store.spark, lambda: Ledger(store).write(classified), write_report)
+        concurrently(
+            store.spark,
+            lambda: Ledger(store).write(classified),
+            lambda: store.write(EXPORT_DISCARDS, cleaning.discards(classified)),
+            write_report,
+        )
     return quality_figures(store)
 
 
+def store_discards(store: Store, discarded: DataFrame, delivery_id: str) -> None:
+    schema = store.read(EXPORT_DISCARDS).schema
+    store.write(DELIVERY_DISCARDS.format(delivery_id), discarded.to(schema))
+
+
+def stored_discards(store: Store) -> DataFrame | None:
+    """What cleaning left out of the export and its deliveries; None without a clean stage."""
+    if not store.has(EXPORT_DISCARDS):
+        return None
+    return store.read(EXPORT_DISCARDS, *map(DELIVERY_DISCARDS.format, Ledger(store).deliveries()))
+
+
+def refresh_quality_report(store: Store, latest: Export) -> None:
+    """Restate the report for the export and all its deliveries, without any of their files."""
+    store.require(EXPORT_DISCARDS)
+    settings = latest.settings
+    feed = cleaning.with_discards(Ledger(store).settled(), stored_discards(store))
+    policy = Policy.of(settings.cleaning)
+    report = quality_report(feed, latest.profile(feed), policy, settings.currency)
+    store.write_document(QUALITY_REPORT, report)
+
+
 def store_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:
     """Store the sales and returns of a feed that needs no parsing."""
     Ledger(store).write(cleaning.clean(feed, Policy.of(settings.cleaning)))
 
 
+def report_on_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:
+    """Store the quality report of a feed that needs no parsing."""
+    policy = Policy.of(settings.cleaning)
+    with cached(cleaning.classify(feed, policy)) as classified:
+        profile = quality.feed_profile(classified, policy)
+        report = quality_report(classified, profile, policy, settings.currency)
+        store.write_document(QUALITY_REPORT, report)
+
+
 def quarantine(store: Store, feed: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Store every row that cleaning discards, so that the source can be repaired."""
     store.write(QUARANTINE, cleaning.rejected_lines(feed, Policy.of(settings.cleaning)))
@@ -132,7 +178,7 @@ def quality_figures(store: Store) -> DataFrame:
     return (
         store.read_document(QUALITY_REPORT)
         .select("currency", "source.*", "outputs.*", "kpis.*")
-        .drop("path", "cancellation_rows", "missing_optional")
+        .drop("path", "cancellation_rows", "columns", "missing_optional")
     )
 
 

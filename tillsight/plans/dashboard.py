@@ -2,41 +2,59 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.amounts import total
+from tillsight.functions.documents import from_records
 from tillsight.operators import products, risk, segments, validation, views
+from tillsight.operators.anomalies import DROP, SPIKE
 from tillsight.operators.views import Selection
 from tillsight.plans import clean_stage
 from tillsight.plans.features_stage import DAILY_BY_REGION, DAILY_SERIES, PRODUCT_SUMMARY
 from tillsight.plans.models_stage import ANOMALIES, CHURN_SCORES, DAILY_BASELINE, MODEL_METRICS
+from tillsight.plans.report_stage import LATEST_METRICS, LATEST_NARRATIVE, report_figures
+from tillsight.runtime import concurrently
 from tillsight.settings import Settings
 from tillsight.sources.csv_files import write_call_list
 from tillsight.sources.store import Store
 
+# The tables that are published, each with the column whose sum is its control total.
+CONTROL_COLUMNS = {
+    "trend": "revenue",
+    "rolling_baseline": "expected_revenue",
+    "spikes": "revenue",
+    "drops": "revenue",
+    "pool": "monetary",
+    "call_list": "revenue_365d",
+    "segment_summary": "ttm_revenue",
+    "top_products": "revenue",
+    "worst_return_rates": "return_rate",
+    "pareto_curve": "cum_share",
+    "cleaning_audit": "rows_dropped",
+    "null_rates": "null_rate",
+    "churn_seasonality": "churn_rate",
+    "weekly_narrative": "net_revenue",
+    "validation": "roc_auc",
+}
+
+_SUMMARY = "period_start date, period_end date, net_revenue double, narrative string"
+
 
 class Dashboard:
     """A viewer's selection over a store. Each name in ``VIEWS`` is a method that gives a table."""
 
     VIEWS = (
+        *CONTROL_COLUMNS,
         "filter_domains",
         "executive_kpis",
         "revenue_trend",
-        "anomalies",
-        "segment_summary",
-        "call_list",
         "customer_vs_median",
-        "top_products",
-        "worst_return_rates",
-        "pareto_curve",
         "pareto_cutoff",
         "quality_figures",
-        "rule_audit",
-        "null_rates",
         "top_features",
-        "churn_seasonality",
     )
 
     def __init__(
@@ -46,13 +64,34 @@ class Dashboard:
         self.selection = selection
         self.currency = settings.currency
 
+    def publish(self, target: Store) -> DataFrame:
+        """Store the tables for a dashboard to read, and return their sizes and control totals."""
+
+        def write(name: str) -> None:
+            target.write(name, getattr(self, name)())
+
+        def entry(name: str) -> DataFrame:
+            return target.read(name).agg(
+                F.lit(name).alias("view_name"),
+                F.count("*").alias("row_count"),
+                total(CONTROL_COLUMNS[name]).cast("double").alias("control_total"),
+            )
+
+        # This one comes first, as it assigns the tiers that several others share.
+        write("executive_kpis")
+        has_model = "model" in self.store.read_document(MODEL_METRICS).columns
+        names = [*CONTROL_COLUMNS, "top_features"] if has_model else CONTROL_COLUMNS
+        concurrently(target.spark, *(partial(write, name) for name in names))
+        return reduce(DataFrame.union, map(entry, CONTROL_COLUMNS))
+
     @cached_property
     def _segmented(self) -> DataFrame:
         return segments.with_segments(self.store.read(CHURN_SCORES))
 
-    @property
-    def _pool(self) -> DataFrame:
-        return views.risk_pool(self._segmented, self.selection)
+    def _judged_days(self, name: str) -> DataFrame:
+        """Days are judged for the whole business, so none is shown beside chosen regions."""
+        days = views.selected_days(self.store.read(name), self.selection)
+        return days.where(F.lit(not self.selection.regions)).orderBy("trading_day")
 
     def filter_domains(self) -> DataFrame:
         return views.filter_domains(self.store.read(DAILY_SERIES), self.store.read(DAILY_BY_REGION))
@@ -61,19 +100,37 @@ class Dashboard:
         region_days = self.store.read(DAILY_BY_REGION)
         return views.executive_kpis(region_days, self._segmented, self.selection, self.currency)
 
+    def trend(self) -> DataFrame:
+        region_days = self.store.read(DAILY_BY_REGION)
+        return views.filtered_daily_rollup(region_days, self.selection).orderBy("trading_day")
+
     def revenue_trend(self) -> DataFrame:
         region_days, baseline = self.store.read(DAILY_BY_REGION), self.store.read(DAILY_BASELINE)
         return views.revenue_trend(region_days, baseline, self.selection).orderBy("trading_day")
 
-    def anomalies(self) -> DataFrame:
-        flagged = views.selected_days(self.store.read(ANOMALIES), self.selection)
-        return flagged.orderBy("trading_day")
+    def rolling_baseline(self) -> DataFrame:
+        return self._judged_days(DAILY_BASELINE)
+
+    def spikes(self) -> DataFrame:
+        return self._judged_days(ANOMALIES).where(F.col("direction") == SPIKE)
+
+    def drops(self) -> DataFrame:
+        return self._judged_days(ANOMALIES).where(F.col("direction") == DROP)
+
+    def weekly_narrative(self) -> DataFrame:
+        """The stored summary, or no row if the report stage has not run."""
+        empty = from_records(self.store.spark, [], _SUMMARY)
+        is_stored = self.store.has(LATEST_METRICS) and self.store.has(LATEST_NARRATIVE)
+        return report_figures(self.store).select(empty.columns) if is_stored else empty
+
+    def pool(self) -> DataFrame:
+        return views.risk_pool(self._segmented, self.selection)
 
     def segment_summary(self) -> DataFrame:
-        return segments.segment_summary(self._pool).orderBy("tier_order")
+        return segments.segment_summary(self.pool()).orderBy("tier_order")
 
     def call_list(self) -> DataFrame:
-        return views.call_list(self._pool)
+        return views.call_list(self.pool())
 
     def export_call_list(self, folder: str) -> str:
         """Write the call list as CSV into a folder, and return its path."""
@@ -81,13 +138,15 @@ class Dashboard:
         return write_call_list(self.call_list(), folder, scored_on, self.currency)
 
     def customer_vs_median(self) -> DataFrame:
-        return risk.customer_vs_median(self._pool)
+        return risk.customer_vs_median(self.pool())
 
     def top_products(self) -> DataFrame:
-        return products.top_products(self.store.read(PRODUCT_SUMMARY))
+        summary = self.store.read(PRODUCT_SUMMARY)
+        return products.top_products(summary, self.selection.listed_products)
 
     def worst_return_rates(self) -> DataFrame:
-        return products.worst_return_rates(self.store.read(PRODUCT_SUMMARY))
+        summary = self.store.read(PRODUCT_SUMMARY)
+        return products.worst_return_rates(summary, self.selection.listed_products)
 
     def pareto_curve(self) -> DataFrame:
         return products.pareto_curve(self.store.read(PRODUCT_SUMMARY)).orderBy("revenue_rank")
@@ -98,11 +157,21 @@ class Dashboard:
     def quality_figures(self) -> DataFrame:
         return clean_stage.quality_figures(self.store)
 
-    def rule_audit(self) -> DataFrame:
+    def cleaning_audit(self) -> DataFrame:
         return clean_stage.stored_rule_audit(self.store)
 
     def null_rates(self) -> DataFrame:
-        return clean_stage.stored_null_rates(self.store)
+        return clean_stage.stored_null_rates(self.store).where(F.col("stage") == "cleaned")
+
+    def validation(self) -> DataFrame:
+        """How well the scores ranked out of time: delivered ones if judged, else the model's."""
+        report = self.store.read_document(MODEL_METRICS)
+        if "delivered_scores" in report.columns:
+            return report.where(F.isnotnull("delivered_scores")).select("delivered_scores.*")
+        if "model" not in report.columns:
+            return from_records(self.store.spark, [], "snapshot_date date, roc_auc double")
+        judged_on = F.col("model.validation_snapshot").alias("snapshot_date")
+        return report.select(judged_on, "model.validation.*")
 
     def top_features(self) -> DataFrame:
         report = self.store.read_document(MODEL_METRICS)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.functions.documents import as_record
 from tillsight.operators import daily, products, snapshots
 from tillsight.operators.cutoffs import Calendar
-from tillsight.runtime import concurrently
+from tillsight.runtime import concurrently, materialize
 from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
@@ -27,17 +27,21 @@ CUSTOMER_DAYS = "customer_days"
 
 
 def run_features(store: Store, settings: Settings = Settings()) -> DataFrame:
-    """Replace the feature tables and return one row that describes them."""
+    """Replace the feature tables and return one row that describes them.
+
+    The lines are summed to invoices once, and only the figures on products go back to them.
+    """
     ledger, rules = Ledger(store), settings.snapshots
     lines, position = ledger.settled(), ledger.position()
-    calendar = Calendar.for_training(lines, rules)
+    invoices = materialize(daily.invoice_grain(lines))
+    calendar = Calendar.for_training(invoices, rules)
 
     def save(name: str, build: Callable[..., DataFrame], *arguments: object) -> None:
         store.write(name, build(*arguments))
         ledger.mark_reflected(name, position)
 
     def save_snapshots() -> None:
-        save(CUSTOMER_DAYS, snapshots.customer_days, lines)
+        save(CUSTOMER_DAYS, partial(snapshots.customer_days, lines, invoices=invoices))
         days = store.read(CUSTOMER_DAYS)
         labelled = partial(snapshots.labelled_snapshots, calendar=calendar, settings=rules)
         unlabelled = partial(snapshots.customer_snapshots, settings=rules)
@@ -51,8 +55,8 @@ def run_features(store: Store, settings: Settings = Settings()) -> DataFrame:
     concurrently(
         store.spark,
         save_snapshots,
-        partial(save, DAILY_SERIES, daily.daily_series, lines),
-        partial(save, DAILY_BY_REGION, daily.daily_by_region, lines),
+        partial(save, DAILY_SERIES, daily.daily_series, invoices),
+        partial(save, DAILY_BY_REGION, daily.daily_by_region, invoices),
         partial(save, PRODUCT_SUMMARY, products.product_summary, lines),
     )
     return feature_figures(store, calendar)

@@ -1,24 +1,27 @@
 """Bringing a store up to date after a delivery, without recomputing it.
 
 A delivery is merged into the stored lines first. Each derived table remembers the feed position it
-reflects, and its refresh takes in exactly the lines beyond that. A step with nothing new writes
-nothing, and a table whose rewrite was interrupted is rebuilt, so any step can simply be run again.
+reflects, and its refresh takes in exactly the lines beyond that. It stores only the rows that they
+touch, as an amendment, so the table stays readable whatever happens. A step with nothing new writes
+nothing, so any step can simply be run again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.errors import MissingInputError
 from tillsight.functions.amounts import money_total
 from tillsight.functions.dates import invoice_day, month_label
 from tillsight.operators import cleaning, daily, deliveries, products, snapshots
 from tillsight.operators.cleaning import Policy
 from tillsight.operators.daily import MONTH_PARTITION
-from tillsight.plans.clean_stage import Export
+from tillsight.plans import clean_stage
 from tillsight.plans.features_stage import (
     CUSTOMER_DAYS,
     DAILY_BY_REGION,
@@ -26,32 +29,38 @@ from tillsight.plans.features_stage import (
     PRODUCT_SUMMARY,
     SCORING_FRAME,
 )
-from tillsight.plans.models_stage import detect_anomalies, rescore
+from tillsight.plans.models_stage import rescore
 from tillsight.plans.report_stage import run_report
+from tillsight.plans.runner import STAGES, Journal, standing
 from tillsight.runtime import concurrently, materialize
 from tillsight.schema import LINE_COLUMNS
 from tillsight.settings import Settings
 from tillsight.sources.csv_files import stray_headers_explained
-from tillsight.sources.ledger import Ledger, invoice_month
+from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
 
 Build = Callable[[DataFrame], DataFrame]
 Update = Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
 
 
-def merge_delivery(store: Store, delivery: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Add the delivery's sales and returns that are not stored yet, late and undated ones too.
+def merge_delivery(
+    store: Store,
+    delivery: DataFrame,
+    settings: Settings = Settings(),
+    delivery_id: str | None = None,
+) -> DataFrame:
+    """Add the delivery's sales and returns to the stored ones, late and undated lines too.
 
-    Only the months that the delivery touches are read. Returns the lines before and after, by kind
-    and month. Finish an interrupted merge before starting on another delivery.
+    Lines that are stored already are left out, unless the settings keep repeats. Either way a
+    delivery is merged only once; it is known by ``delivery_id``, which must suit a file name, or
+    else by its content. Returns the lines before and after, by kind and month.
     """
     ledger = Ledger(store)
     position = ledger.position()
-    delivery = deliveries.renumbered_after(delivery, position)
-    cleaned = materialize(cleaning.clean(delivery, Policy.of(settings.cleaning)))
-    months = [row[0] for row in cleaned.select(invoice_month()).distinct().collect()]
-    stored = ledger.read().where(F.col(MONTH_PARTITION).isin(months) | F.isnull(MONTH_PARTITION))
-    ledger.append(materialize(deliveries.not_among(cleaned, stored, LINE_COLUMNS)))
+    delivery_id = delivery_id or deliveries.content_id(delivery)
+    if delivery_id not in ledger.deliveries():
+        renumbered = deliveries.renumbered_after(delivery, position)
+        _add_lines(ledger, renumbered, delivery_id, Policy.of(settings.cleaning))
 
     inserted = F.col("row_seq") > position
     return (
@@ -67,61 +76,88 @@ def merge_delivery(store: Store, delivery: DataFrame, settings: Settings = Setti
     )
 
 
-def _refresh(store: Store, name: str, build: Build, update: Update | None = None) -> DataFrame:
+def _add_lines(ledger: Ledger, delivery: DataFrame, delivery_id: str, policy: Policy) -> None:
+    unseen = classified = materialize(cleaning.classify(delivery, policy))
+    last_of_day = dict(classified.groupBy(invoice_day()).agg(F.max("row_seq")).collect())
+    if not last_of_day:
+        return
+
+    discarded = clean_stage.stored_discards(ledger.store)
+    if policy.drop_repeats:
+        known = _on_days(ledger.settled(), list(last_of_day)).select(*LINE_COLUMNS)
+        if discarded is not None:
+            known = known.unionByName(discarded.where("NOT is_repeat").select(*LINE_COLUMNS))
+        unseen = materialize(deliveries.not_among(classified, known, LINE_COLUMNS))
+    lines = unseen.where(F.isnotnull("kind"))
+
+    left_behind = ledger.read().where(F.col("row_seq") > ledger.position())
+    if not left_behind.isEmpty():
+        whole_line = ("row_seq", *LINE_COLUMNS)
+        if not deliveries.not_among(left_behind, lines, whole_line).isEmpty():
+            raise MissingInputError("Another delivery was stopped halfway. Merge that one first.")
+        lines = materialize(deliveries.not_among(lines, left_behind, whole_line))
+
+    if discarded is not None:
+        clean_stage.store_discards(ledger.store, cleaning.discards(classified, unseen), delivery_id)
+    ledger.append(lines, delivery_id, max(last_of_day.values()))
+
+
+def _on_days(stored_lines: DataFrame, days: list[date | None]) -> DataFrame:
+    """The lines of some days, read from their months alone. None stands for undated lines."""
+    dated = [day for day in days if day]
+    months = {day.replace(day=1) for day in dated}
+    wanted = F.col(MONTH_PARTITION).isin(months) & invoice_day().isin(dated)
+    return stored_lines.where(wanted | F.isnull(MONTH_PARTITION) if None in days else wanted)
+
+
+def _refresh(
+    store: Store, name: str, build: Build, key: str | None = None, update: Update | None = None
+) -> DataFrame:
     """Make a table reflect all stored lines, and return the table as it was.
 
-    ``update`` makes the new table from the old one, the lines that it reflected, and the new lines.
+    ``update`` gives all rows of each touched ``key``, from the old table, the lines that it
+    reflected and the new lines. Without it, every row is built afresh.
     """
     ledger = Ledger(store)
     position, covered = ledger.position(), ledger.reflected_by(name)
-    if covered == position:
-        return store.read(name)
-
-    lines = ledger.settled()
     if covered is None:
-        after = build(lines)
-        before = after.limit(0)
-    else:
-        before, is_new = materialize(store.read(name)), F.col("row_seq") > covered
-        known, new = lines.where(~is_new), lines.where(is_new)
-        after = update(before, known, new) if update else build(lines)
-    store.write(name, after)
-    ledger.mark_reflected(name, position)
+        store.write(name, build(ledger.settled()))
+        ledger.mark_reflected(name, position)
+        return store.read(name).limit(0)
+
+    before = store.read(name)
+    if covered != position:
+        lines, is_new = ledger.settled(), F.col("row_seq") > covered
+        rows = update(before, lines.where(~is_new), lines.where(is_new)) if update else build(lines)
+        store.amend(name, rows, position, key)
     return before
 
 
-def _replace_days(build: Build, stored: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
-    """Recompute the days that have new lines, reading only their months."""
-    days = [row[0] for row in new.select(invoice_day()).dropna().distinct().collect()]
-    months = {day.replace(day=1) for day in days}
-    lines = known.unionByName(new).where(
-        F.col(MONTH_PARTITION).isin(months) & invoice_day().isin(days)
-    )
-    return stored.where(~F.col("trading_day").isin(days)).unionByName(build(lines))
+def _refresh_days(store: Store, name: str, build: Build) -> DataFrame:
+    def update(stored: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
+        days = [row[0] for row in new.select(invoice_day()).dropna().distinct().collect()]
+        return build(_on_days(known.unionByName(new), days))
+
+    return _refresh(store, name, build, "trading_day", update)
 
 
 def refresh_daily_series(store: Store) -> DataFrame:
     """Upsert the touched days. Returns the stored series with each day's ``change_kind``."""
-    build = daily.daily_series
-    before = _refresh(store, DAILY_SERIES, build, partial(_replace_days, build))
+    before = _refresh_days(store, DAILY_SERIES, daily.daily_series)
     return deliveries.with_change_kind(store.read(DAILY_SERIES), before, ["trading_day"])
 
 
 def refresh_daily_by_region(store: Store) -> DataFrame:
     """Upsert the touched days. Returns the stored table with each row's ``change_kind``."""
-    build, keys = daily.daily_by_region, ["trading_day", "region"]
-    before = _refresh(store, DAILY_BY_REGION, build, partial(_replace_days, build))
+    before = _refresh_days(store, DAILY_BY_REGION, daily.daily_by_region)
+    keys = ["trading_day", "region"]
     return deliveries.with_change_kind(store.read(DAILY_BY_REGION), before, keys)
 
 
 def refresh_product_summary(store: Store) -> DataFrame:
     """Upsert the touched products. Returns the stored summary with each one's ``change_kind``."""
-
-    def update(stored: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
-        changed = materialize(deliveries.updated_products(stored, known, new))
-        return stored.join(changed, "product_id", "left_anti").unionByName(changed)
-
-    before = _refresh(store, PRODUCT_SUMMARY, products.product_summary, update)
+    build, update = products.product_summary, deliveries.updated_products
+    before = _refresh(store, PRODUCT_SUMMARY, build, "product_id", update)
     return deliveries.with_change_kind(store.read(PRODUCT_SUMMARY), before, ["product_id"])
 
 
@@ -134,14 +170,13 @@ def refresh_scoring_frame(store: Store, settings: Settings = Settings()) -> Data
 
     def update_days(stored: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
         touched = materialize(new.select("customer_id").dropna().distinct())
-        recomputed = snapshots.customer_days(deliveries.lines_of(known.unionByName(new), touched))
-        return stored.join(touched, "customer_id", "left_anti").unionByName(recomputed)
+        return snapshots.customer_days(deliveries.lines_of(known.unionByName(new), touched))
 
     def build_frame(lines: DataFrame) -> DataFrame:
         cutoffs = snapshots.scoring_cutoffs(lines)
         return snapshots.customer_snapshots(store.read(CUSTOMER_DAYS), cutoffs, settings.snapshots)
 
-    _refresh(store, CUSTOMER_DAYS, snapshots.customer_days, update_days)
+    _refresh(store, CUSTOMER_DAYS, snapshots.customer_days, "customer_id", update_days)
     before = _refresh(store, SCORING_FRAME, build_frame)
     return (
         store.read(SCORING_FRAME)
@@ -150,9 +185,14 @@ def refresh_scoring_frame(store: Store, settings: Settings = Settings()) -> Data
     )
 
 
-def apply_delivery(store: Store, delivery: DataFrame, settings: Settings = Settings()) -> DataFrame:
+def apply_delivery(
+    store: Store,
+    delivery: DataFrame,
+    settings: Settings = Settings(),
+    delivery_id: str | None = None,
+) -> DataFrame:
     """Merge a delivery and refresh the daily, regional, product and scoring tables."""
-    merged = merge_delivery(store, delivery, settings)
+    merged = merge_delivery(store, delivery, settings, delivery_id)
     concurrently(
         store.spark,
         partial(refresh_daily_series, store),
@@ -163,12 +203,25 @@ def apply_delivery(store: Store, delivery: DataFrame, settings: Settings = Setti
     return merged
 
 
-def run_delivery(store: Store, settings: Settings) -> DataFrame:
-    """The routine between two fits: take in the CSV source as a delivery, rescore and report."""
-    export = Export(store.spark, settings)
+def run_delivery(store: Store, settings: Settings, delivery_id: str | None = None) -> DataFrame:
+    """The routine between two fits: take in the CSV source as a delivery, rescore and report.
+
+    The panels, the model and its evaluation stay as they are. Everything else becomes what a full
+    run would give for all deliveries together. Returns each output's size and total, before and
+    after.
+    """
+    store.require(*STAGES[0].tables)
+    Journal(store).require_settled(STAGES[:-1])
+    export = clean_stage.Export(store.spark, settings)
     with stray_headers_explained(store.spark, settings.source):
-        apply_delivery(store, export.lines, export.settings)
-    concurrently(
-        store.spark, partial(rescore, store, settings), partial(detect_anomalies, store, settings)
+        lines = materialize(export.lines)
+    before = materialize(standing(store).drop("as_of"))
+    apply_delivery(store, lines, export.settings, delivery_id)
+    restate_quality = partial(clean_stage.refresh_quality_report, store, export)
+    concurrently(store.spark, partial(rescore, store, settings), restate_quality)
+    run_report(store, settings)
+    return before.toDF("output_name", "rows_before", "total_before").join(
+        standing(store).toDF("output_name", "rows_after", "total_after", "as_of"),
+        "output_name",
+        "right",
     )
-    return run_report(store, settings)

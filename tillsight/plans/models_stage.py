@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import money_as_double
 from tillsight.functions.documents import as_list, as_record, document, record
-from tillsight.operators import anomalies, risk, scoring_runs, validation
-from tillsight.operators.activity import churn_seasonality
+from tillsight.operators import anomalies, evaluation, risk, scoring_runs, validation
+from tillsight.operators.activity import churn_labels, churn_seasonality
 from tillsight.operators.churn import ChurnModel
-from tillsight.operators.cutoffs import TRAIN, VALIDATION
+from tillsight.operators.cutoffs import TRAIN, VALIDATION, snapshot_calendar
 from tillsight.plans.features_stage import DAILY_SERIES, SCORING_FRAME, TRAIN_PANEL, VAL_PANEL
 from tillsight.runtime import concurrently, materialize
 from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
-from tillsight.sources.models import load_model, save_model
+from tillsight.sources.models import latest_model, load_model, save_model
 from tillsight.sources.store import Store
 
 CHURN_SCORES = "churn_scores"
 DAILY_BASELINE = "daily_baseline"
 ANOMALIES = "anomalies"
 MODEL_METRICS = "model_metrics"
+# The report as of the fit lies with its model, since no later run could compute it again.
+FIT_REPORT = "report"
 
 METHOD_NOTE = (
     "Scores only order customers, because their level drifts with the season. Revenue at risk is "
@@ -65,10 +67,12 @@ def run_models(store: Store, settings: Settings = Settings()) -> DataFrame:
         ),
         risk=_risk_section(store, scored_on, settings),
         seasonality=as_list(churn_seasonality(train, settings.snapshots), "snapshot_date"),
-        anomalies=as_record(anomalies.anomaly_summary(store.read(DAILY_BASELINE))),
+        anomalies=_anomaly_section(store),
         method_note=METHOD_NOTE,
     )
-    store.write_document(MODEL_METRICS, report)
+    fit_report = f"{latest_model(store)}/{FIT_REPORT}"
+    store.write_document(fit_report, report)
+    store.write_document(MODEL_METRICS, store.read_document(fit_report))
     return model_figures(store)
 
 
@@ -92,21 +96,35 @@ def _risk_section(store: Store, scored_on: date | None, settings: Settings) -> C
     return as_record(money_as_double(risk.revenue_at_risk(ranking, scored_on, share)))
 
 
-def _restate_risk(store: Store, scored_on: date | None, settings: Settings) -> DataFrame:
-    """Make the model report's risk section describe the stored scores, and return that section."""
+def _anomaly_section(store: Store) -> Column:
+    return as_record(anomalies.anomaly_summary(store.read(DAILY_BASELINE)))
+
+
+def _restate(store: Store, **sections: Column) -> None:
+    """Replace or add sections of the model report, and keep the others."""
     if store.has(MODEL_METRICS):
-        report = materialize(store.read_document(MODEL_METRICS))
+        report = store.read_document(MODEL_METRICS)
+    elif fitted := latest_model(store):
+        report = store.read_document(f"{fitted}/{FIT_REPORT}")
     else:
         report = document(store.spark, method_note=METHOD_NOTE)
-    restated = report.withColumn("risk", _risk_section(store, scored_on, settings))
-    store.write_document(MODEL_METRICS, restated)
+    store.write_document(MODEL_METRICS, materialize(report.withColumns(sections)))
+
+
+def _stored_risk(store: Store) -> DataFrame:
     return store.read_document(MODEL_METRICS).select("risk.*")
 
 
 def rescore(store: Store, settings: Settings = Settings()) -> DataFrame:
-    """Score the stored scoring frame with the stored model, and return the new risk summary."""
-    _store_scores(store, load_model(store), settings)
-    return _restate_risk(store, _last_trading_day(store), settings)
+    """Score and judge the stored features with no new fit, and return the new risk summary."""
+    concurrently(
+        store.spark,
+        partial(_store_scores, store, load_model(store), settings),
+        partial(detect_anomalies, store, settings),
+    )
+    risk_now = _risk_section(store, _last_trading_day(store), settings)
+    _restate(store, risk=risk_now, anomalies=_anomaly_section(store))
+    return _stored_risk(store)
 
 
 def import_scores(store: Store, scores: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -114,7 +132,23 @@ def import_scores(store: Store, scores: DataFrame, settings: Settings = Settings
     scored_on = scoring_runs.latest_run(scores)
     ranking = scoring_runs.delivered_ranking(Ledger(store).read(), scores, scored_on, settings)
     store.write(CHURN_SCORES, ranking)
-    return _restate_risk(store, scored_on, settings)
+    _restate(store, risk=_risk_section(store, scored_on, settings))
+    return _stored_risk(store)
+
+
+def judge_scores(store: Store, scores: DataFrame, settings: Settings = Settings()) -> None:
+    """Add to the model report how an outside tool's latest closed run fared, and seasonality."""
+    lines, by = Ledger(store).read(), ["snapshot_date"]
+    outcomes = materialize(scoring_runs.scores_with_outcomes(lines, scores, settings.snapshots))
+    latest = outcomes.where(F.col("snapshot_date") == F.lit(scoring_runs.latest_run(outcomes)))
+    at_the_top = evaluation.decile_metrics(latest, by, settings.model.at_risk_share)
+    calendar = snapshot_calendar(lines, settings.snapshots).where(F.col("panel") == TRAIN)
+    labels = churn_labels(lines, scoring_runs.run_dates(calendar), settings.snapshots)
+    _restate(
+        store,
+        delivered_scores=as_record(evaluation.ranking_quality(latest, by).join(at_the_top, by)),
+        seasonality=as_list(churn_seasonality(labels, settings.snapshots), "snapshot_date"),
+    )
 
 
 def model_figures(store: Store) -> DataFrame:

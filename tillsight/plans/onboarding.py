@@ -1,4 +1,4 @@
-"""Ingesting and cleaning the files of many shops in one run."""
+"""Ingesting, cleaning and reporting on many shops, each step in one run for all of them."""
 
 from __future__ import annotations
 
@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import money_as_double
-from tillsight.operators import shops
+from tillsight.operators import anomalies, daily, shops
+from tillsight.operators.narrative import period_report
 from tillsight.operators.shops import SHOP
 from tillsight.plans.clean_stage import QUALITY_REPORT
+from tillsight.plans.features_stage import DAILY_SERIES
+from tillsight.plans.models_stage import ANOMALIES, DAILY_BASELINE
+from tillsight.plans.report_stage import LATEST_METRICS, trade_figures
 from tillsight.runtime import cached, concurrently, materialize
+from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
 
@@ -55,3 +60,41 @@ def onboard_shops(
     ).join(audit.groupBy(SHOP).agg(steps.alias("rules")), SHOP)
     store.write_document(QUALITY_REPORT, reports, SHOP)
     return store.read_document(QUALITY_REPORT).select(*SHOP, "figures.*")
+
+
+def report_on_shops(
+    store: Store, shop_settings: DataFrame, settings: Settings = Settings()
+) -> DataFrame:
+    """Store each onboarded shop's daily series, anomalies and weekly report, and sum them up.
+
+    A shop is judged as if it were the only one, in its own currency and up to its own last trading
+    day. One without a dated sale gets no report. All outputs are partitioned by shop.
+    """
+    lines = Ledger(store, SHOP).read()
+    series = materialize(daily.daily_series(lines, SHOP))
+    baseline = materialize(anomalies.rolling_baseline(series, SHOP, settings.anomaly))
+    alerts = anomalies.revenue_anomalies(baseline, SHOP)
+
+    def write_reports() -> None:
+        reports = period_report(lines, series, alerts, settings, SHOP)
+        priced = reports.drop("currency").join(shop_settings.select(*SHOP, "currency"), SHOP)
+        store.write_document(LATEST_METRICS, priced.select(reports.columns), SHOP)
+
+    concurrently(
+        store.spark,
+        write_reports,
+        lambda: store.write(DAILY_SERIES, series, SHOP),
+        lambda: store.write(DAILY_BASELINE, baseline, SHOP),
+        lambda: store.write(ANOMALIES, alerts, SHOP),
+    )
+    totals = (
+        store.read(DAILY_BASELINE)
+        .groupBy(SHOP)
+        .agg(
+            F.count("*").alias("total_trading_days"),
+            F.count_if("is_anomaly").alias("total_anomalies"),
+        )
+    )
+    return totals.join(store.read_document(LATEST_METRICS), SHOP).select(
+        *SHOP, "currency", "total_trading_days", "total_anomalies", *trade_figures()
+    )

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.functions.documents import as_record
 from tillsight.operators.narrative import period_report, with_customer_risk
 from tillsight.plans.features_stage import DAILY_SERIES
 from tillsight.plans.models_stage import ANOMALIES, CHURN_SCORES, MODEL_METRICS
@@ -15,10 +16,15 @@ from tillsight.sources.store import Store
 
 LATEST_METRICS = "latest_metrics"
 LATEST_NARRATIVE = "latest_narrative"
+KEPT_REPORTS = "reports"
 
 
 def run_report(store: Store, settings: Settings = Settings()) -> DataFrame:
-    """Store the latest period's figures and summary, and return their headline."""
+    """Store the latest period's figures and summary, and return their headline.
+
+    Both are also kept under the period's last day. Reporting a period again replaces its report,
+    but no run changes that of another period, whatever late lines have done to its figures since.
+    """
     store.require(*TABLE_OF_KIND.values(), DAILY_SERIES, ANOMALIES, CHURN_SCORES, MODEL_METRICS)
     risk = store.read_document(MODEL_METRICS).select("risk.*", F.col("method_note").alias("basis"))
     lines, daily, anomalies = Ledger(store).read(), store.read(DAILY_SERIES), store.read(ANOMALIES)
@@ -27,11 +33,19 @@ def run_report(store: Store, settings: Settings = Settings()) -> DataFrame:
     store.write_document(LATEST_METRICS, report)
     summary = narrate(store.read_document(LATEST_METRICS), settings.narrator)
     store.write_document(LATEST_NARRATIVE, summary)
+    period_end = store.read_document(LATEST_METRICS).select("period.end").first()[0]
+    if period_end:
+        store.write_document(f"{KEPT_REPORTS}/{period_end}", _latest_report(store))
     return report_figures(store)
 
 
-def report_figures(store: Store) -> DataFrame:
-    """The two stored documents as one flat row."""
+def _latest_report(store: Store) -> DataFrame:
+    summary = as_record(store.read_document(LATEST_NARRATIVE))
+    return store.read_document(LATEST_METRICS).withColumn("summary", summary)
+
+
+def trade_figures() -> list[Column]:
+    """A report's headline figures on trade, as flat columns."""
     figures = {
         "period_start": F.col("period.start"),
         "period_end": F.col("period.end"),
@@ -46,11 +60,30 @@ def report_figures(store: Store) -> DataFrame:
         "n_anomalies": F.size("anomalies_in_period").cast("long"),
         "top_gaining": F.get("top_products_gaining.product_id", 0),
         "top_declining": F.get("top_products_declining.product_id", 0),
-        "at_risk_customers": F.col("customer_risk.at_risk_customers"),
-        "revenue_at_risk_ttm": F.col("customer_risk.revenue_at_risk_ttm"),
-        "top_at_risk_customer": F.get("customer_risk.top_at_risk.customer_id", 0),
-        "narrative": store.read_document(LATEST_NARRATIVE).select("narrative").scalar(),
     }
-    return store.read_document(LATEST_METRICS).select(
-        *(value.alias(name) for name, value in figures.items())
+    return [value.alias(name) for name, value in figures.items()]
+
+
+def _flattened(reports: DataFrame) -> DataFrame:
+    return reports.select(
+        *trade_figures(),
+        "customer_risk.at_risk_customers",
+        "customer_risk.revenue_at_risk_ttm",
+        F.get("customer_risk.top_at_risk.customer_id", 0).alias("top_at_risk_customer"),
+        "summary.narrative",
     )
+
+
+def report_figures(store: Store) -> DataFrame:
+    """The two latest documents as one flat row."""
+    return _flattened(_latest_report(store))
+
+
+def kept_reports(store: Store) -> DataFrame:
+    """The same figures for every period that has been reported, as they were reported."""
+    names = store.outputs_in(KEPT_REPORTS)
+    figures = _flattened(store.read_document(*names) if names else _latest_report(store).limit(0))
+    latest = store.read_document(LATEST_METRICS).select("period.end").scalar()
+    period = ["period_end", "period_start"]
+    is_latest = F.col("period_end").eqNullSafe(latest).alias("is_latest")
+    return figures.select(*period, is_latest, *figures.drop(*period).columns)

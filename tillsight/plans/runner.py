@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.errors import SettingsError
+from tillsight.errors import MissingInputError, SettingsError
 from tillsight.functions.amounts import money_total
 from tillsight.plans import clean_stage, features_stage, models_stage, report_stage
 from tillsight.runtime import timed
@@ -74,6 +74,13 @@ STAGES = (
 )
 STAGE_NAMES = (INGEST, *(stage.name for stage in STAGES), ALL)
 
+_MAIN_FIGURES = {
+    clean_stage.QUALITY_REPORT: "kpis.net_revenue",
+    models_stage.MODEL_METRICS: "risk.ttm_revenue_all_customers",
+    report_stage.LATEST_METRICS: "headline.net_revenue.current",
+}
+_DAY_COLUMNS = ("snapshot_date", "trading_day", "period.end")
+
 
 class Journal:
     """The order in which stages started and finished, kept as numbered empty files."""
@@ -92,8 +99,7 @@ class Journal:
         A stage counts if its last attempt finished, did so after the stage before it, and left all
         its outputs. Leftovers of an older run are thus never mixed with a newer one.
         """
-        latest = {name: (number, event) for number, name, event in self._entries()}
-        trusted, previous = [], 0
+        latest, trusted, previous = self._latest(), [], 0
         for stage in STAGES:
             number, event = latest.get(stage.name, (0, None))
             intact = all(map(self._store.has, stage.outputs))
@@ -103,6 +109,22 @@ class Journal:
             previous = number
         return trusted
 
+    def require_settled(self, stages: Sequence[Stage] = STAGES) -> None:
+        """Refuse to build on a stage that was stopped, or whose inputs have been written again.
+
+        A stage that never ran here is not judged, as other jobs may have stored its outputs.
+        """
+        latest, previous = self._latest(), 0
+        for name in (stage.name for stage in stages if stage.name in latest):
+            number, event = latest[name]
+            if event != "finished" or number < previous:
+                fault = "did not finish" if event != "finished" else "is older than its inputs"
+                raise MissingInputError(f"The last run of the {name} stage {fault}. Run it again.")
+            previous = number
+
+    def _latest(self) -> dict[str, tuple[int, str]]:
+        return {name: (number, event) for number, name, event in self._entries()}
+
     def _entries(self) -> list[tuple[int, str, str]]:
         parts = (name.split("-") for name in self._folder.names("[0-9]*"))
         return [(int(number), stage, event) for number, stage, event in parts]
@@ -129,6 +151,7 @@ def run(
         # A missing or unfit source must not cost an earlier run its standing in the journal.
         checked_header(store.spark, settings.source)
     for step in pending:
+        journal.require_settled(STAGES[: STAGES.index(step)])
         journal.note(step, "started")
         with timed(step.name):
             figures[step.name] = step.run(store, settings)
@@ -151,5 +174,29 @@ def manifest(store: Store) -> DataFrame:
             control_total.cast("double").alias("control_total"),
         )
 
+    return _for_each_output(store, entry)
+
+
+def standing(store: Store) -> DataFrame:
+    """Every stored output with its rows, its main total and the day that it is ``as_of``."""
+
+    def entry(stage: Stage, name: str) -> DataFrame:
+        if name in stage.tables:
+            rows, main_total = store.read(name), money_total(stage.tables[name])
+        else:
+            rows, figure = store.read_document(name), _MAIN_FIGURES.get(name)
+            main_total = F.sum(figure) if figure else F.lit(None)
+        days = [path for path in _DAY_COLUMNS if path.split(".")[0] in rows.columns]
+        return rows.agg(
+            F.lit(name).alias("output_name"),
+            F.count("*").alias("rows"),
+            main_total.cast("double").alias("total"),
+            (F.max(days[0]) if days else F.lit(None)).cast("date").alias("as_of"),
+        )
+
+    return _for_each_output(store, entry)
+
+
+def _for_each_output(store: Store, entry: Callable[[Stage, str], DataFrame]) -> DataFrame:
     entries = [entry(stage, name) for stage in STAGES for name in stage.outputs if store.has(name)]
     return reduce(DataFrame.union, entries)

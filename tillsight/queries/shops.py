@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import shops
-from tillsight.plans.onboarding import ingest_shops, onboard_shops
+from tillsight.plans.onboarding import ingest_shops, onboard_shops, report_on_shops
 from tillsight.queries.tables import query, scratch_store, table
 
 
@@ -47,3 +47,11 @@ def shop_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, clean and store all shops, and sum each one up."""
     return onboard_shops(scratch_store(spark), *_inputs(spark, data_dir))
+
+
+@query
+def shop_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each onboarded shop's latest week, with its trading days and anomalies so far."""
+    store, (settings, files, records) = scratch_store(spark), _inputs(spark, data_dir)
+    onboard_shops(store, settings, files, records)
+    return report_on_shops(store, settings)

@@ -34,6 +34,7 @@ SCHEMAS = {
     "invoice_lines": TYPED_FEED_SCHEMA,
     "invoice_increment": TYPED_FEED_SCHEMA,
     "invoice_export": f"row_seq bigint, {_EXPORT_CELLS}",
+    "export_delivery": f"row_seq bigint, {_EXPORT_CELLS}",
     "risk_scores": "customer_id string, snapshot_date date, score double",
     "shop_settings": (
         f"shop_id bigint, column_map struct<{_COLUMN_MAP}>, currency string, "

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import activity, cleaning, daily, deliveries, scoring_runs
+from tillsight.operators import activity, cleaning, daily, deliveries, products, scoring_runs
 from tillsight.operators.cutoffs import SCORING, snapshot_calendar
+from tillsight.operators.views import Selection
 from tillsight.plans import increments
 from tillsight.plans.call_lists import merge_scoring_runs
-from tillsight.plans.clean_stage import store_typed_feed
-from tillsight.plans.features_stage import DAILY_SERIES, run_features
-from tillsight.plans.models_stage import detect_anomalies, import_scores, run_models
-from tillsight.plans.report_stage import run_report
+from tillsight.plans.clean_stage import report_on_typed_feed, store_typed_feed
+from tillsight.plans.dashboard import Dashboard
+from tillsight.plans.features_stage import (
+    DAILY_BY_REGION,
+    DAILY_SERIES,
+    PRODUCT_SUMMARY,
+    run_features,
+)
+from tillsight.plans.models_stage import detect_anomalies, import_scores, judge_scores, run_models
+from tillsight.plans.report_stage import kept_reports, run_report
 from tillsight.plans.runner import manifest
 from tillsight.queries.tables import cleaned_lines, query, scratch_store, table
 from tillsight.runtime import concurrently, materialize
@@ -22,6 +30,11 @@ from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
 
+# What the retention team looks at: the first three quarters, and the two middle tiers.
+RETENTION_VIEW = Selection(
+    date(2025, 1, 1), date(2025, 9, 30), segments=("Loyal", "Needs attention"), listed_products=20
+)
+
 
 def _store_with_lines(spark: SparkSession, data_dir: str) -> Store:
     store = scratch_store(spark)
@@ -53,20 +66,56 @@ def models_stage(spark: SparkSession, data_dir: str, settings: Settings = Settin
     return run_models(store, settings)
 
 
-@query
-def report_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the weekly report from stored tables and delivered scores, and give its headline."""
-    store = _store_with_lines(spark, data_dir)
+def _report_with_scores(store: Store, data_dir: str) -> DataFrame:
+    """Store what the weekly report needs, with delivered scores for a model's, and report."""
 
     def store_days() -> None:
         store.write(DAILY_SERIES, daily.daily_series(Ledger(store).read()))
         detect_anomalies(store)
 
-    scores = table(spark, data_dir, "risk_scores")
-    concurrently(spark, store_days, lambda: import_scores(store, scores))
+    scores = table(store.spark, data_dir, "risk_scores")
+    concurrently(store.spark, store_days, lambda: import_scores(store, scores))
     return run_report(store)
 
 
+@query
+def report_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the weekly report from stored tables and delivered scores, and give its headline."""
+    return _report_with_scores(_store_with_lines(spark, data_dir), data_dir)
+
+
+@query
+def report_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports that are kept after reporting both before and after the next delivery."""
+    store = _store_with_lines(spark, data_dir)
+    _report_with_scores(store, data_dir)
+    increments.merge_delivery(store, table(spark, data_dir, "invoice_increment"))
+    _report_with_scores(store, data_dir)
+    return kept_reports(store)
+
+
+@query
+def dashboard_tables(
+    spark: SparkSession, data_dir: str, selection: Selection = RETENTION_VIEW
+) -> DataFrame:
+    """Publish a dashboard's tables from a run on delivered scores, and give their totals."""
+    store = _store_with_lines(spark, data_dir)
+    lines = Ledger(store).read()
+
+    def report_and_judge() -> None:
+        _report_with_scores(store, data_dir)
+        judge_scores(store, table(spark, data_dir, "risk_scores"))
+
+    concurrently(
+        spark,
+        report_and_judge,
+        lambda: report_on_typed_feed(store, table(spark, data_dir, "invoice_lines")),
+        lambda: store.write(DAILY_BY_REGION, daily.daily_by_region(lines)),
+        lambda: store.write(PRODUCT_SUMMARY, products.product_summary(lines)),
+    )
+    return Dashboard(store, selection).publish(scratch_store(spark))
+
+
 @query
 def rerun_with_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored table's size and total before and after a full rerun on the grown feed."""

@@ -1,10 +1,12 @@
 """The results of the storing jobs as DuckDB SQL, each computed from scratch."""
 
+from tillsight.queries import catalogue_sql, customers_sql, feed_sql, scores_sql, trading_sql
 from tillsight.queries.catalogue_sql import PRODUCT_SUMMARY, PRODUCTS
 from tillsight.queries.customers_sql import CALENDAR, PANELS, SCORING_FRAME, labels_at
 from tillsight.queries.feed_sql import CLEANED, LINE_COLUMNS, cleaning_of
 from tillsight.queries.scores_sql import AT_RISK, SCORES
 from tillsight.queries.trading_sql import DAILY_BY_REGION, DAILY_SERIES, DAYS
+from tillsight.queries.weekly_sql import HEADLINE_METRICS
 
 _GROWN = cleaning_of(f"""(
     SELECT row_number() OVER (ORDER BY delivered, row_seq) AS row_seq, delivered, {LINE_COLUMNS}
@@ -120,3 +122,39 @@ SELECT customer_id, valid_from, last(next_run ORDER BY snapshot_date) AS valid_t
     count(*) AS runs, max(score) AS peak_score
 FROM stretches GROUP BY customer_id, valid_from
 """
+
+_IN_DATES = "WHERE trading_day BETWEEN DATE '2025-01-01' AND DATE '2025-09-30'"
+_IN_TIERS = "WHERE segment IN ('Loyal', 'Needs attention')"
+_ALERTS = f"({trading_sql.REVENUE_ANOMALIES}) {_IN_DATES}"
+_POOL = (
+    f"({scores_sql.RISK_RANKING}) JOIN ({scores_sql.RFM_SEGMENTS}) USING (customer_id) {_IN_TIERS}"
+)
+_TREND = f"SELECT sum(revenue) AS revenue FROM ({DAILY_BY_REGION}) {_IN_DATES} GROUP BY trading_day"
+_LISTED = "revenue DESC, product_id LIMIT 20"
+_MOST_RETURNED = (
+    f"FROM ({PRODUCT_SUMMARY}) WHERE orders >= 100 ORDER BY return_rate DESC, {_LISTED}"
+)
+_LATEST_JUDGED = f"FROM ({scores_sql.RANKING_QUALITY}) ORDER BY snapshot_date DESC LIMIT 1"
+
+_DASHBOARD_OUTPUTS = {
+    "trend": (f"({_TREND})", "revenue"),
+    "rolling_baseline": (f"({trading_sql.ROLLING_BASELINE}) {_IN_DATES}", "expected_revenue"),
+    "spikes": (f"{_ALERTS} AND direction = 'spike'", "revenue"),
+    "drops": (f"{_ALERTS} AND direction = 'drop'", "revenue"),
+    "pool": (_POOL, "monetary"),
+    "call_list": (f"{_POOL} AND at_risk", "revenue_365d"),
+    "segment_summary": (f"({scores_sql.SEGMENT_SUMMARY}) {_IN_TIERS}", "ttm_revenue"),
+    "top_products": (f"(FROM ({PRODUCT_SUMMARY}) ORDER BY {_LISTED})", "revenue"),
+    "worst_return_rates": (f"({_MOST_RETURNED})", "return_rate"),
+    "pareto_curve": (f"({catalogue_sql.PARETO_CURVE})", "cum_share"),
+    "cleaning_audit": (f"({feed_sql.CLEANING_AUDIT})", "rows_dropped"),
+    "null_rates": (f"({feed_sql.NULL_RATES}) WHERE stage = 'cleaned'", "null_rate"),
+    "churn_seasonality": (f"({customers_sql.CHURN_SEASONALITY})", "churn_rate"),
+    "weekly_narrative": (f"({HEADLINE_METRICS}) WHERE metric = 'net_revenue'", "current_value"),
+    "validation": (f"({_LATEST_JUDGED})", "roc_auc"),
+}
+
+DASHBOARD_TABLES = f"""
+SELECT output_name AS view_name, row_count, control_total
+FROM ({control_totals(_DASHBOARD_OUTPUTS)})
+"""

@@ -23,6 +23,7 @@ STORED_COLUMNS = ("row_seq", *LINE_COLUMNS, "line_revenue", "has_customer_id")
 # The sales table carries the markers of both. Each full write starts a new edition of the lines.
 _SALES = TABLE_OF_KIND[SALE]
 _EDITION = "_EDITION_"
+_DELIVERED = "_DELIVERED_"
 
 
 def invoice_month() -> Column:
@@ -51,24 +52,29 @@ class Ledger:
         """Replace both tables, each with the lines of its kind."""
         self._store_kinds(self.store.write, lines)
         self.store.mark(_SALES, f"{_EDITION}{uuid.uuid4().hex}")
-        self._advance(self.read(), default=-1)
+        highest = self.read().agg(F.coalesce(F.max("row_seq"), F.lit(-1))).first()[0]
+        self.mark_reflected(_SALES, highest)
 
-    def append(self, lines: DataFrame) -> None:
-        """Add lines that come after :meth:`position`, and move the position past them.
+    def append(self, lines: DataFrame, delivery_id: str, position: int) -> None:
+        """Add a delivery's lines, which come after :meth:`position`, and move on to ``position``.
 
-        It also moves past lines that an interrupted append has left behind.
+        One marker records both the delivery and the position, so neither can be without the other.
         """
-        position = self.position()
         if not lines.isEmpty():
             self._store_kinds(self.store.append, lines)
-        self._advance(self.read().where(F.col("row_seq") > position), default=position)
+        self.store.mark(_SALES, f"{_DELIVERED}{position}_{delivery_id}")
+
+    def deliveries(self) -> dict[str, int]:
+        """The id and last position of each delivery added since the lines were written whole."""
+        marks = (mark.split("_", 1) for mark in self.store.marks(_SALES, _DELIVERED))
+        return {delivery_id: int(position) for position, delivery_id in marks}
 
     def position(self) -> int:
         """The highest ``row_seq`` of the last write that finished."""
         position = self.reflected_by(_SALES)
         if position is None:
             raise MissingInputError(f"{self.store.root.path} has no complete sales and returns.")
-        return position
+        return max([position, *self.deliveries().values()])
 
     def settled(self) -> DataFrame:
         """The lines of finished writes only, from which other tables are derived."""
@@ -79,7 +85,9 @@ class Ledger:
 
     def reflected_by(self, table: str) -> int | None:
         """How far a table reflects these lines; None if it was made from lines since replaced."""
-        return max(map(int, self.store.marks(table, self._marker_prefix())), default=None)
+        written = max(map(int, self.store.marks(table, self._marker_prefix())), default=None)
+        amended = None if written is None else self.store.amended_through(table)
+        return written if amended is None else amended
 
     def _marker_prefix(self) -> str:
         return f"_THROUGH_{''.join(self.store.marks(_SALES, _EDITION))}_"
@@ -99,8 +107,3 @@ class Ledger:
             save(TABLE_OF_KIND[kind], rows.orderBy(*layout), partition_by)
 
         concurrently(self.store.spark, *(partial(store_kind, kind) for kind in TABLE_OF_KIND))
-
-    def _advance(self, lines: DataFrame, default: int) -> None:
-        highest = lines.agg(F.coalesce(F.max("row_seq"), F.lit(default))).first()[0]
-        if highest != self.reflected_by(_SALES):
-            self.mark_reflected(_SALES, highest)
