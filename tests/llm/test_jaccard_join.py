@@ -70,6 +70,22 @@ def test_classes_and_link_counts_equal_brute_force(join, texts, links):
     assert_same_rows(join.classes(), expected)
 
 
+def test_the_shortcut_for_crowds_keeps_the_lowest_id_of_every_class(join, texts, links):
+    classes = set(lowest_by_search(range(len(texts)), links).values())
+    assert_same_rows(join.one_per_class(), [(n, texts[n]) for n in classes])
+
+
+def test_links_between_strays_of_a_crowd_are_not_lost(spark):
+    """Twins that are too unlike the crowd to join it, but alike enough to share its buckets."""
+    random, common = Random(16), numbers(0, 100)
+    texts = [f"{common} crowd{n}" for n in range(40)]
+    for first in range(1000, 4000, 100):
+        texts += [f"{common} {numbers(first, first + 30)} {twin}" for twin in "ab"]
+    texts[1:] = random.sample(texts[1:], len(texts) - 1)
+    kept = JaccardJoin(corpus(spark, texts), cell_ngrams=6000).one_per_class()
+    assert kept.count() == 1 + 30
+
+
 def test_pairs_and_membership_equal_brute_force(join, texts, links):
     first_copies = [(n, texts.index(text)) for n, text in enumerate(texts)]
     assert_same_rows(join.membership(), first_copies)

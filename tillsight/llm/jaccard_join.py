@@ -2,13 +2,15 @@
 
 1. Texts with the same n-gram set are copies, and go on as one representative.
 2. The representatives are shuffled on their band hashes. Those that share a bucket are candidates.
-3. Candidates are packed into cells of bounded size, near to those they share buckets with. Two
-   cells that share a bucket make a tile, as does a cell with itself.
-4. A task verifies a tile exactly, on the full n-gram sets, as a product of sparse indicator
-   matrices.
+3. A candidate follows the lowest id in any of its buckets, its leader, and the followers of one
+   leader are split into cells of bounded size. Two cells make a tile if they share the leader or a
+   bucket, as does a cell with itself.
+4. A task verifies a tile exactly, on the full n-gram sets, as a product of indicator matrices.
 
 Pairs of documents thus exist only inside a task. A bucket of any size is verified in full, spread
-over as many tiles as it needs, and a pair that meets in many bands is still verified once.
+over as many tiles as it needs, and a pair that meets in many bands is still verified once. Counting
+the links among n different near copies takes about (n / 500)² / 2 tiles. Keeping one of them takes
+about n / 250, because documents that are already connected need not be compared.
 
 Words lie between white space, with A to Z in lower case. A text with fewer words than an n-gram is
 one n-gram, and a text without words is similar to nothing. Rows that share a ``doc_id`` are one
@@ -25,7 +27,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm import ragged
@@ -33,7 +35,7 @@ from tillsight.llm.columns import document_key, text_or_empty
 from tillsight.llm.components import components, lowest_connected
 from tillsight.llm.tasks import text_function
 from tillsight.llm.words import GOLDEN, Words, combine, mix
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import lookup, thinned
 from tillsight.runtime import materialize_and_release
 
 CELL_NGRAMS = 2**19
@@ -187,7 +189,8 @@ class JaccardJoin:
         self._representatives = materialize_and_release(
             sets.agg(F.count("*").alias("copies"), first).select(*_FINGERPRINT, "copies", "first.*")
         )
-        self._members, self._tiles = self._lay_out_tiles(cell_ngrams)
+        self._cell_ngrams = cell_ngrams
+        self._members, self._tiles_across = self._find_candidates()
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with its ``representative``, the lowest id that has the same n-grams."""
@@ -204,7 +207,8 @@ class JaccardJoin:
         A group of n near copies has up to n² / 2 of them; `classes` counts them without listing
         them.
         """
-        return self._over_tiles(_Tile.pairs, "left_id long, right_id long, jaccard double")
+        schema = "left_id long, right_id long, jaccard double"
+        return self._verified(self._members, self._all_tiles(), _Tile.pairs, schema)
 
     def classes(self) -> DataFrame:
         """One row per document, with its ``class_id`` and ``n_links``.
@@ -212,11 +216,18 @@ class JaccardJoin:
         The class is the lowest id that a chain of links leads to. The links are those to all other
         documents, copies included.
         """
-        return self._classified().select("doc_id", "class_id", "n_links")
+        summaries = self._summaries(self._members, self._all_tiles())
+        roots = components(summaries.where("node != root")).withColumn("links", F.lit(0))
+        totals = summaries.unionByName(roots).groupBy("node")
+        linked = totals.agg(F.min("root").alias("root"), F.sum("links").alias("links"))
+        n_links = F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1
+        return self._classified(linked).select("doc_id", "class_id", n_links.alias("n_links"))
 
     def one_per_class(self) -> DataFrame:
         """The input row of the lowest id of each class. A repeated row stays once."""
-        classified = self._classified().withColumn("stays", F.expr("doc_id = class_id"))
+        classified = self._classified(self._roots()).withColumn(
+            "stays", F.expr("doc_id = class_id")
+        )
         doubtful = materialize_and_release(
             classified.where("NOT stays OR n_rows > 1").select("doc_id", "digest", "stays")
         )
@@ -243,12 +254,8 @@ class JaccardJoin:
             single.select("doc_id", "n_rows", "digest", "sketch.*", band_hash)
         )
 
-    def _lay_out_tiles(self, cell_ngrams: int) -> tuple[DataFrame, DataFrame]:
-        """The cell of every candidate, and the pairs of cells that share a bucket.
-
-        A candidate follows the lowest id in any of its buckets, so a bucket's members mostly follow
-        the same one. The followers of one id are split by hash into as many cells as they need.
-        """
+    def _find_candidates(self) -> tuple[DataFrame, DataFrame]:
+        """The cell of every candidate, and the tiles of cells that share a bucket but no leader."""
         entries = self._representatives.select("doc_id", F.explode("bands").alias("bucket"))
         buckets = entries.groupBy("bucket").agg(
             F.min("doc_id").alias("leader"), F.count("*").alias("n")
@@ -257,24 +264,67 @@ class JaccardJoin:
         candidates = materialize_and_release(
             lookup(entries, shared, ["bucket"], spread_by="doc_id")
         )
-
         leaders = candidates.groupBy("doc_id").agg(F.min("leader").alias("leader"))
         described = self._representatives.select("doc_id", "digest", "copies", "n_ngrams")
-        followers = materialize_and_release(leaders.join(described, "doc_id"))
-        needed = F.ceil(F.sum(F.col("n_ngrams") + _DOCUMENT_WEIGHT) / cell_ngrams).alias("n_cells")
-        crowded = materialize_and_release(
-            followers.groupBy("leader").agg(needed).where("n_cells > 1")
+        members = self._in_cells(leaders.join(described, "doc_id"))
+
+        placed = candidates.drop("leader").join(members, "doc_id")
+        occupied = materialize_and_release(placed.select("bucket", "leader", _cell()).distinct())
+        present = occupied.select("bucket", "leader").distinct()
+        meeting = present.join(present.toDF("bucket", "other"), "bucket").where("leader < other")
+        tiles = meeting.join(occupied.toDF("bucket", "leader", "low"), ["bucket", "leader"]).join(
+            occupied.toDF("bucket", "other", "high"), ["bucket", "other"]
+        )
+        return members, materialize_and_release(tiles.select("low", "high").distinct())
+
+    def _in_cells(self, followers: DataFrame) -> DataFrame:
+        """Deal the followers of each leader, by hash, to a ``piece`` of as many as they need."""
+        followers = materialize_and_release(followers)
+        weight = F.sum(F.col("n_ngrams") + _DOCUMENT_WEIGHT)
+        sizes = followers.groupBy("leader").agg(
+            F.ceil(weight / self._cell_ngrams).alias("n_pieces")
         )
-        cell = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.coalesce("n_cells", F.lit(1))))
-        placed = lookup(followers, crowded, ["leader"], "left", spread_by="doc_id")
-        members = placed.select("doc_id", "digest", "copies", cell.alias("cell"))
+        crowded = materialize_and_release(sizes.where("n_pieces > 1"))
+        sized = lookup(followers, crowded, ["leader"], "left", "doc_id").fillna(1, "n_pieces")
+        return sized.withColumn("piece", F.pmod(F.xxhash64("doc_id"), "n_pieces"))
+
+    def _all_tiles(self) -> DataFrame:
+        return self._tiles_across.union(_tiles(self._members, F.sequence(F.lit(0), "piece")))
 
-        occupied = candidates.join(members, "doc_id").select("bucket", "cell").distinct()
-        meeting = occupied.toDF("bucket", "low").join(occupied.toDF("bucket", "high"), "bucket")
-        tiles = meeting.where("low <= high").select("low", "high").distinct()
-        return members, materialize_and_release(tiles)
+    def _roots(self) -> DataFrame:
+        """The components of all links, without verifying pairs that are known to be connected.
 
-    def _over_tiles(self, report: Callable[[_Tile], dict], schema: str) -> DataFrame:
+        Each cell first meets only itself and the first cell of its leader. After that, only the
+        strays, who are outside the largest component among their leader's followers, meet the rest.
+        """
+        tiles = self._tiles_across.union(_tiles(self._members, F.array(F.lit(0), "piece")))
+        roots = components(self._summaries(self._members, tiles).where("node != root"))
+        crowds = self._members.where("n_pieces > 2")
+        if not crowds.count():
+            return roots
+
+        rooted = crowds.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+        rooted = rooted.withColumn("root", F.coalesce("root", "doc_id"))
+        sizes = rooted.groupBy("leader", "root").count()
+        largest = sizes.groupBy("leader").agg(
+            F.max(F.struct("count", "root"))["root"].alias("root")
+        )
+        outside = lookup(
+            rooted, materialize_and_release(largest), ["leader", "root"], "left_anti", "doc_id"
+        )
+        strays = self._in_cells(outside.withColumnRenamed("n_pieces", "n_met").drop("root"))
+        strays = strays.withColumn("piece", -1 - F.col("piece"))
+        tiles = _tiles(strays, F.sequence(F.lit(0), F.col("n_met") - 1), "n_met")
+        further = self._summaries(crowds.unionByName(strays.drop("n_met")), tiles)
+        return components(roots.unionByName(further.where("node != root").drop("links")))
+
+    def _summaries(self, members: DataFrame, tiles: DataFrame) -> DataFrame:
+        schema = "node long, root long, links long"
+        return materialize_and_release(self._verified(members, tiles, _Tile.summary, schema))
+
+    def _verified(
+        self, members: DataFrame, tiles: DataFrame, report: Callable[[_Tile], dict], schema: str
+    ) -> DataFrame:
         verify = self._verify
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -282,33 +332,36 @@ class JaccardJoin:
                 for cells in batch["cells"]:
                     yield pa.record_batch(report(verify(cells.values)))
 
-        texts = lookup(self._rows, self._members, ["doc_id", "digest"], spread_by="digest")
-        cells = texts.groupBy("cell").agg(
-            F.collect_set(F.struct("doc_id", "copies", "text")).alias("docs")
-        )
-        sides = self._tiles.withColumn("cell", F.explode(F.array_distinct(F.array("low", "high"))))
-        tiles = sides.join(cells, "cell").groupBy("low", "high").agg(
-            F.collect_list("docs").alias("cells")
+        keys = ["doc_id", "digest"]
+        wanted = members.select(*keys, "copies", _cell())
+        texts = lookup(thinned(self._rows, wanted, keys), wanted, keys, spread_by="digest")
+        docs = F.collect_set(F.struct("doc_id", "copies", "text")).alias("docs")
+        own_cells = F.array_distinct(F.array("low", "high"))
+        filled = (
+            tiles.withColumn("cell", F.explode(own_cells))
+            .join(texts.groupBy("cell").agg(docs), "cell")
+            .groupBy("low", "high")
+            .agg(F.collect_list("docs").alias("cells"))
+            .where(F.size("cells") == F.size(own_cells))
         )
-        return tiles.select("cells").mapInArrow(run, schema)
+        return filled.select("cells").mapInArrow(run, schema)
 
-    def _classified(self) -> DataFrame:
-        summaries = materialize_and_release(
-            self._over_tiles(_Tile.summary, "node long, root long, links long")
-        )
-        roots = components(summaries.where("node != root")).withColumn("links", F.lit(0))
-        totals = summaries.unionByName(roots).groupBy(F.col("node").alias("doc_id"))
-        linked = totals.agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-        sets = self._representatives.join(linked, "doc_id", "left").select(
-            *_FINGERPRINT,
-            F.coalesce("root", "doc_id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    def _classified(self, linked: DataFrame) -> DataFrame:
+        """Every document with its ``class_id``, and the ``linked`` row of its representative."""
+        sets = self._representatives.select(*_FINGERPRINT, F.col("doc_id").alias("node"), "copies")
+        related = materialize_and_release(
+            sets.join(linked, "node", "left").where("copies > 1 OR root IS NOT NULL")
         )
-        related = materialize_and_release(sets.where("n_links > 0"))
         found = lookup(self._documents, related, _FINGERPRINT, "left", spread_by="doc_id")
-        return found.withColumns(
-            {
-                "class_id": F.coalesce("class_id", "doc_id"),
-                "n_links": F.coalesce("n_links", F.lit(0)),
-            }
-        )
+        return found.withColumn("class_id", F.coalesce("root", "node", "doc_id"))
+
+
+def _cell(piece: str = "piece") -> Column:
+    return F.struct("leader", F.col(piece).alias("piece")).alias("cell")
+
+
+def _tiles(members: DataFrame, pieces_met: Column, *used: str) -> DataFrame:
+    """Pair each cell of ``members`` with the cells of its leader that have these pieces."""
+    cells = members.select("leader", "piece", *used).distinct()
+    paired = cells.withColumn("met", F.explode(F.array_distinct(pieces_met)))
+    return paired.select(_cell("met"), _cell()).toDF("low", "high")
