@@ -12,6 +12,7 @@ from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
 from tillsight.llm import queries, queries_sql
+from tillsight.llm.__main__ import main
 from tillsight.llm.piece_sampling import decode
 from tillsight.llm.pii import PersonalDataModel
 
@@ -51,6 +52,12 @@ def test_classifiers_are_right_on_both_classes_of_held_out_documents(
     assert min(recalls[0], recalls[1]) >= 0.9
 
 
+def test_a_query_can_be_saved_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["sampled_pieces", sample_dir, "--save", str(tmp_path / "pieces")])
+    lossless = spark.read.parquet(str(tmp_path / "pieces")).where("lossless")
+    assert lossless.count() == queries.table(spark, sample_dir, "documents").count()
+
+
 @pytest.fixture
 def run_pipeline(spark, tmp_path, pii_model, monkeypatch):
     """Run on given tables. The redaction model, which no table affects, is fitted only once."""
