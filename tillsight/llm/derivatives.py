@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillsight.llm.html_text import parse_page
-from tillsight.llm.tasks import ship_library, slices
+from tillsight.llm.tasks import prepare_session, slices
 from tillsight.llm.warc import Message, build_record, digest, digest_matches
 
 # A small compressed payload can unpack to more than any executor holds.
@@ -64,7 +64,7 @@ def derive(records: DataFrame) -> DataFrame:
                 rows = [row for source in sources[part].to_pylist() for row in _derive_one(source)]
                 yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
-    ship_library(records.sparkSession)
+    prepare_session(records.sparkSession)
     return records.select("record").mapInArrow(convert, from_arrow_schema(_SCHEMA))
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import ragged
 from tillsight.llm.columns import text_or_empty
-from tillsight.llm.tasks import ship_library, slices
+from tillsight.llm.tasks import prepare_session, slices
 from tillsight.llm.words import Words, combine
 from tillsight.runtime import materialize, materialize_and_release
 
@@ -82,7 +82,7 @@ def score_documents(
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be from 1 to {MAX_ORDER}, not {order}.")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_session(spark)
 
     texts = docs.select(
         F.col("doc_id").cast("long"),

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillsight.llm import ragged, repetition
 from tillsight.llm.columns import text_or_empty
-from tillsight.llm.tasks import per_document, ship_library, slices, text_function
+from tillsight.llm.tasks import per_document, prepare_session, slices, text_function
 from tillsight.llm.words import Words
 
 # The trusted multinomial is mixed with this much of the raw one, which bounds every log ratio.
@@ -52,7 +52,7 @@ def bucket_counts(docs: DataFrame, bits: int) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": used, "count": counts[used]})
 
-    ship_library(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     partial = docs.select(text_or_empty().alias("text")).mapInArrow(
         count, "bucket long, count long"
     )

@@ -22,10 +22,9 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tillsight.llm import ragged
-from tillsight.llm.tasks import per_document, ship_library, text_function
+from tillsight.llm.tasks import per_document, prepare_session, text_function
 from tillsight.llm.words import GOLDEN, hash_spans, mix
 
-_SLICE_BYTES = 2 * 2**20
 # Probabilities are drawn as integers, whose running sums do not depend on the rest of the batch.
 _TICKETS = 2**30
 
@@ -251,7 +250,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, alpha: float = 0.5, seed: in
     if alpha < 0:
         raise ValueError(f"alpha cannot be negative, as {alpha} is.")
     fields = "piece_ids array<int>, n_pieces long, lossless boolean"
-    sample = text_function(partial(_encode_texts, vocabulary, alpha), fields, _SLICE_BYTES)
+    sample = text_function(partial(_encode_texts, vocabulary, alpha), fields)
     return per_document(docs, sample("text", F.xxhash64(F.lit(seed), F.col("doc_id").cast("long"))))
 
 
@@ -261,7 +260,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Control pieces, nulls and ids outside the vocabulary stand for nothing. Bytes that are not
     UTF-8, which `encode` never gives, become replacement characters.
     """
-    ship_library(encoded.sparkSession)
+    prepare_session(encoded.sparkSession)
 
     @F.arrow_udf("binary")
     def spell(lists: pa.Array) -> pa.Array:

@@ -22,15 +22,26 @@ from tillsight.sources.files import Location
 
 # Working arrays are tens of times the size of the text, and are fastest while they fit a cache.
 SLICE_BYTES = 2**20
+BATCH_BYTES = 8 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied_contexts = weakref.WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, once per application."""
-    context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
+def prepare_session(spark: SparkSession) -> None:
+    """Make this library importable on the executors, and bound the batches that they get.
+
+    Spark's default suits narrow rows. Batches of texts, and the token ids that come back for them,
+    would take hundreds of megabytes outside the heap. A limit that the session sets is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         folders = [("tillsight", resources.files("tillsight"))]
@@ -42,8 +53,7 @@ def ship_library(spark: SparkSession) -> None:
                     archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
     target = Location(spark, scratch_folder(spark, "library")) / "tillsight-tasks.zip"
     target.write_bytes(content.getvalue())
-    context.addPyFile(target.path)
-    _supplied_contexts.add(context)
+    spark.sparkContext.addPyFile(target.path)
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
@@ -55,21 +65,21 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def text_function(
-    compute: Callable[..., Mapping[str, object]], fields: str, max_bytes: int = SLICE_BYTES
+    compute: Callable[..., Mapping[str, object]], fields: str
 ) -> Callable[..., Column]:
     """Turn ``compute`` into a column function that returns a struct of ``fields``.
 
     ``compute`` is given Arrow arrays, first the texts, with nulls made empty, and then any further
     arguments. It returns an array for each field.
     """
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
     result_type = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_type(result_type))
 
     @F.arrow_udf(result_type)
     def over_texts(*columns: pa.Array) -> pa.Array:
         parts = [pa.array([], pa.struct(arrow_fields))]
-        for part in slices(columns[0], max_bytes):
+        for part in slices(columns[0]):
             result = compute(*(column[part] for column in columns))
             arrays = [pa.array(result[field.name], field.type) for field in arrow_fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=arrow_fields))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.llm.tasks import ship_library
+from tillsight.llm.tasks import prepare_session
 
 _SEPARATOR = "\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
@@ -127,7 +127,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Files may be plain, gzipped whole or gzipped record by record. A task holds one file at a time
     as it is stored, which must be under 2 GB, and unpacks it piece by piece.
     """
-    ship_library(spark)
+    prepare_session(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "content")
     return files.mapInArrow(_read_files, "path string, record binary")
 
