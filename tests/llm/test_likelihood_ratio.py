@@ -6,7 +6,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.corpora import ODD_ROWS, by_id, corpus, prose, spaced_words
-from tillsight.llm.likelihood_ratio import RAW_SHARE, LikelihoodRatioRule
+from tillsight.llm.likelihood_ratio import LikelihoodRatioRule
 
 COUNTS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -47,8 +47,7 @@ def test_scores_are_mean_log_ratios_and_only_junk_goes(docs, rule):
     trusted, raw = (Counter(sum(map(ngrams, texts), [])) for texts in (GOOD[:80], GOOD + JUNK))
 
     def log_ratio(ngram):
-        ratio = trusted[ngram] / trusted.total() / (raw[ngram] / raw.total())
-        return math.log(RAW_SHARE + (1 - RAW_SHARE) * ratio)
+        return math.log((trusted[ngram] + 1) / (raw[ngram] * trusted.total() / raw.total() + 1))
 
     rows = rule.apply(docs).orderBy("doc_id").collect()
     expected = [sum(map(log_ratio, ngrams(text))) / len(ngrams(text)) for text in GOOD + JUNK]

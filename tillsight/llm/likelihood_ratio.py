@@ -23,8 +23,6 @@ from tillsight.llm.columns import text_or_empty
 from tillsight.llm.tasks import per_document, prepare_session, slices, text_function
 from tillsight.llm.words import Words
 
-# The trusted multinomial is mixed with this much of the raw one, which bounds every log ratio.
-RAW_SHARE = 0.1
 THRESHOLD_STEPS_PER_NAT = 1000
 
 
@@ -123,10 +121,15 @@ class LikelihoodRatioRule:
     def _log_ratios(
         self, buckets: np.ndarray, trusted: np.ndarray, trusted_total: np.ndarray | int
     ) -> np.ndarray:
-        """The log ratio of some buckets. It is 0 where there is nothing to compare."""
-        expected = self.raw[buckets] * (trusted_total / max(self.raw.sum(), 1))
-        ratios = np.divide(trusted, expected, out=np.ones(len(buckets)), where=expected > 0)
-        return np.log(RAW_SHARE + (1 - RAW_SHARE) * ratios)
+        """The log ratio of some buckets. It is 0 where there is nothing to compare.
+
+        The raw counts are scaled to the size of the trusted ones and both get one more, so that the
+        two multinomials are smoothed alike and rare n-grams say little.
+        """
+        if not self.raw.any():
+            return np.zeros(len(buckets))
+        expected = self.raw[buckets] * (trusted_total / self.raw.sum())
+        return np.log((trusted + 1) / (expected + 1))
 
     def _measure(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words = Words.of(texts, fold_case=False)
