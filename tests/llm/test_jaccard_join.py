@@ -75,15 +75,17 @@ def test_the_shortcut_for_crowds_keeps_the_lowest_id_of_every_class(join, texts,
     assert_same_rows(join.one_per_class(), [(n, texts[n]) for n in classes])
 
 
-def test_links_between_strays_of_a_crowd_are_not_lost(spark):
-    """Twins that are too unlike the crowd to join it, but alike enough to share its buckets."""
+def test_a_common_passage_loses_no_link_and_brings_no_loner_into_a_tile(spark):
+    """Twins and loners are too unlike the crowd to join it, but share its buckets."""
     random, common = Random(16), numbers(0, 100)
     texts = [f"{common} crowd{n}" for n in range(40)]
     for first in range(1000, 4000, 100):
         texts += [f"{common} {numbers(first, first + 30)} {twin}" for twin in "ab"]
     texts[1:] = random.sample(texts[1:], len(texts) - 1)
-    kept = JaccardJoin(corpus(spark, texts), cell_ngrams=6000).one_per_class()
-    assert kept.count() == 1 + 30
+    loners = [f"{common} {numbers(first, first + 30)}" for first in range(4000, 14000, 100)]
+    join = JaccardJoin(corpus(spark, texts + loners), cell_ngrams=6000)
+    assert join.one_per_class().count() == 1 + 30 + 100
+    assert join._members.count() == len(texts)
 
 
 def test_pairs_and_membership_equal_brute_force(join, texts, links):

@@ -108,9 +108,8 @@ def test_an_archive_gzipped_by_record_and_cut_short(spark, tmp_path):
     sources = [response(number, b"page") for number in range(3)]
     members = b"".join(gzip.compress(source + b"\r\n\r\n") for source in sources)
     (tmp_path / "crawl.warc.gz").write_bytes(members[:-150])
-    assert [
-        row.record for row in warc.read_archives(spark, str(tmp_path)).collect()
-    ] == [*sources[:2], b""]
+    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    assert [row.record for row in rows] == [*sources[:2], b""]
 
 
 def test_no_records(spark, tmp_path):

@@ -10,7 +10,8 @@
 Pairs of documents thus exist only inside a task. A bucket of any size is verified in full, spread
 over as many tiles as it needs, and a pair that meets in many bands is still verified once. Counting
 the links among n different near copies takes about (n / 500)² / 2 tiles. Keeping one of them takes
-about n / 250, because documents that are already connected need not be compared.
+about n / 250, because documents that are already connected need not be compared. Documents that
+crowd a bucket only through a common passage are ruled out before any tile is laid.
 
 Words lie between white space, with A to Z in lower case. A text with fewer words than an n-gram is
 one n-gram, and a text without words is similar to nothing. Rows that share a ``doc_id`` are one
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from tillsight.llm import ragged
 from tillsight.llm.columns import document_key, text_or_empty
 from tillsight.llm.components import components, lowest_connected
-from tillsight.llm.tasks import text_function
+from tillsight.llm.tasks import per_document, text_function
 from tillsight.llm.words import GOLDEN, Words, combine, mix
 from tillsight.operators.joins import lookup, thinned
 from tillsight.runtime import materialize_and_release
@@ -92,6 +93,11 @@ def sketch(size: int, banding: Banding, texts: pa.Array) -> dict[str, object]:
     }
 
 
+def _ngram_sets(size: int, texts: pa.Array) -> dict[str, pa.Array]:
+    ngrams, offsets = Words.of(texts).shingle_sets(size)
+    return {"ngrams": ragged.to_lists(ngrams.view(np.int64), offsets)}
+
+
 def _overlaps(ngrams: np.ndarray, sizes: np.ndarray, left: slice, right: slice) -> np.ndarray:
     """How many n-grams each of the ``left`` texts shares with each of the ``right`` ones."""
     order = np.argsort(ngrams)
@@ -176,20 +182,19 @@ class JaccardJoin:
         cell_ngrams: int = CELL_NGRAMS,
     ) -> None:
         self.banding = Banding.for_recall(threshold, recall, max_hashes)
-        self._verify = partial(_Tile.verify, size=size, threshold=threshold)
+        self._size, self._threshold, self._cell_ngrams = size, threshold, cell_ngrams
         self._rows = docs.select(
             document_key().alias("doc_id"),
             F.xxhash64(text_or_empty()).alias("digest"),
             text_or_empty().alias("text"),
             F.struct("*").alias("row"),
         )
-        self._documents = self._sketch_documents(size)
+        self._documents = self._sketch_documents()
         first = F.min(F.struct("doc_id", "digest", "n_ngrams", "bands")).alias("first")
         sets = self._documents.where("n_ngrams > 0").groupBy(*_FINGERPRINT)
         self._representatives = materialize_and_release(
             sets.agg(F.count("*").alias("copies"), first).select(*_FINGERPRINT, "copies", "first.*")
         )
-        self._cell_ngrams = cell_ngrams
         self._members, self._tiles_across = self._find_candidates()
 
     def membership(self) -> DataFrame:
@@ -225,9 +230,8 @@ class JaccardJoin:
 
     def one_per_class(self) -> DataFrame:
         """The input row of the lowest id of each class. A repeated row stays once."""
-        classified = self._classified(self._roots()).withColumn(
-            "stays", F.expr("doc_id = class_id")
-        )
+        stays = F.col("doc_id") == F.col("class_id")
+        classified = self._classified(self._roots()).withColumn("stays", stays)
         doubtful = materialize_and_release(
             classified.where("NOT stays OR n_rows > 1").select("doc_id", "digest", "stays")
         )
@@ -240,9 +244,9 @@ class JaccardJoin:
             kept = kept.union(versions.groupBy("doc_id").agg(one).select("row"))
         return kept.select("row.*")
 
-    def _sketch_documents(self, size: int) -> DataFrame:
+    def _sketch_documents(self) -> DataFrame:
         fields = "n_ngrams long, set_hash long, bands array<long>"
-        sketched = text_function(partial(sketch, size, self.banding), fields)
+        sketched = text_function(partial(sketch, self._size, self.banding), fields)
         rows = self._rows.select("doc_id", "digest", sketched("text").alias("sketch"))
         single = rows.groupBy("doc_id").agg(
             F.count("*").alias("n_rows"),
@@ -267,6 +271,9 @@ class JaccardJoin:
         leaders = candidates.groupBy("doc_id").agg(F.min("leader").alias("leader"))
         described = self._representatives.select("doc_id", "digest", "copies", "n_ngrams")
         members = self._in_cells(leaders.join(described, "doc_id"))
+        if members.where("n_pieces > 1").count():
+            possible = members.join(self._loners(members, candidates), "doc_id", "left_anti")
+            members = self._in_cells(possible.drop("piece", "n_pieces"))
 
         placed = candidates.drop("leader").join(members, "doc_id")
         occupied = materialize_and_release(placed.select("bucket", "leader", _cell()).distinct())
@@ -277,6 +284,33 @@ class JaccardJoin:
         )
         return members, materialize_and_release(tiles.select("low", "high").distinct())
 
+    def _loners(self, members: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The members of crowds who share too few n-grams with all their candidates put together.
+
+        A link needs the threshold's share of a text's n-grams to be in the other text too.
+        """
+        crowded = members.where("n_pieces > 1").select("doc_id", "n_ngrams")
+        buckets = materialize_and_release(
+            candidates.join(crowded, "doc_id").select("bucket").distinct()
+        )
+        near = lookup(candidates, buckets, ["bucket"], "left_semi", "doc_id").select("doc_id")
+        texts = self._texts_of(materialize_and_release(members.join(near.distinct(), "doc_id")))
+
+        listed = text_function(partial(_ngram_sets, self._size), "ngrams array<long>")("text")
+        ngrams = per_document(texts, listed).select(
+            "doc_id", F.explode_outer("ngrams").alias("ngram")
+        )
+        holders = ngrams.groupBy("ngram").agg(
+            F.count("*").alias("n"), F.min("doc_id").alias("doc_id")
+        )
+        unshared = holders.where("n = 1").groupBy("doc_id").count()
+        shared_part = (F.col("n_ngrams") - F.col("count")) / F.col("n_ngrams")
+        return crowded.join(unshared, "doc_id").where(shared_part < self._threshold)
+
+    def _texts_of(self, members: DataFrame) -> DataFrame:
+        keys = ["doc_id", "digest"]
+        return lookup(thinned(self._rows, members, keys), members, keys, spread_by="digest")
+
     def _in_cells(self, followers: DataFrame) -> DataFrame:
         """Deal the followers of each leader, by hash, to a ``piece`` of as many as they need."""
         followers = materialize_and_release(followers)
@@ -325,16 +359,14 @@ class JaccardJoin:
     def _verified(
         self, members: DataFrame, tiles: DataFrame, report: Callable[[_Tile], dict], schema: str
     ) -> DataFrame:
-        verify = self._verify
+        verify = partial(_Tile.verify, size=self._size, threshold=self._threshold)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for cells in batch["cells"]:
                     yield pa.record_batch(report(verify(cells.values)))
 
-        keys = ["doc_id", "digest"]
-        wanted = members.select(*keys, "copies", _cell())
-        texts = lookup(thinned(self._rows, wanted, keys), wanted, keys, spread_by="digest")
+        texts = self._texts_of(members.select("doc_id", "digest", "copies", _cell()))
         docs = F.collect_set(F.struct("doc_id", "copies", "text")).alias("docs")
         own_cells = F.array_distinct(F.array("low", "high"))
         filled = (

@@ -74,9 +74,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(
-            F.filter("base", lambda span: span.kind == kind)
-        ).cast("long").alias(f"n_{kind}")
+        of_kind = F.filter("base", lambda span: span.kind == kind)
+        return F.size(of_kind).cast("long").alias(f"n_{kind}")
 
     model = PersonalDataModel.fit(surrogate_examples(spark))
     found = model.find(table(spark, data_dir, "documents"))
@@ -126,9 +125,8 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names, and those whose wording it carries."""
     scanned = licenses.scan(table(spark, data_dir, "documents"))
     lists = {name: F.array_join(name, ",") for name in ("base_labels", "labels")}
-    return scanned.withColumns(
-        lists | {"n_matches": F.size("matches").cast("long")}
-    ).drop("matches")
+    counted = scanned.withColumn("n_matches", F.size("matches").cast("long")).drop("matches")
+    return counted.withColumns(lists)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
