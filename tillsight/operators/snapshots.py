@@ -37,9 +37,9 @@ def customer_days(
     the same lines at their `invoice_grain`, nothing but that count reads ``lines``.
     """
     identified = F.isnotnull("customer_id") & F.isnotnull("invoice_date")
-    known = (
-        lines.withColumn("lines", F.lit(1)) if invoices is None else invoices
-    ).where(identified)
+    if invoices is None:
+        invoices = lines.withColumn("lines", F.lit(1))
+    known = invoices.where(identified)
     new_products = _new_products(lines.where(identified & F.lit(count_products)))
     return (
         _spending(known)
