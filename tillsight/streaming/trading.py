@@ -84,11 +84,15 @@ class AnomalyAlerts(DailyFigures):
 
 
 class ConcentrationAlerts(StreamJob):
-    """Watches each region's calendar week for a dominant order and for its cancellation."""
+    """Watches each region's calendar week for a dominant order and for its cancellation.
+
+    Invoice totals are stored by the month in which their week starts. A batch opens only the months
+    that it touches, and judges again only the regions' weeks that it touches.
+    """
 
     @property
     def invoices(self) -> KeyedTable:
-        keys = ["week_start", "region", "kind", "transaction_id"]
+        keys = ["month", "week_start", "region", "kind", "transaction_id"]
         return self.keyed_table("invoice_totals", keys, {"revenue": F.sum}, partition_by=keys[:1])
 
     @property
@@ -102,10 +106,15 @@ class ConcentrationAlerts(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         gains = concentration.invoice_totals(concentration.in_region_weeks(batch), REGION_WEEK)
         with cached(gains):
-            self.invoices.upsert(gains, batch_id)
+            self.invoices.upsert(
+                gains.withColumn("month", F.trunc("week_start", "month")), batch_id
+            )
             touched = materialize(gains.select(REGION_WEEK).distinct())
         weeks = [row.week_start for row in touched.select("week_start").distinct().collect()]
-        of_weeks = self.invoices.read().where(F.col("week_start").isin(weeks))
+        months = {week.replace(day=1) for week in weeks}
+        of_weeks = self.invoices.read().where(
+            F.col("month").isin(months) & F.col("week_start").isin(weeks)
+        )
         totals = thinned(of_weeks, touched, REGION_WEEK)
         verdicts = concentration.regional_concentration(totals, self.settings.report)
         self.weeks.upsert(verdicts, batch_id)
