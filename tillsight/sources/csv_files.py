@@ -151,8 +151,9 @@ class CsvFiles:
         """What is collected here has a row per file, as the listing behind any scan has."""
         file, line = F.col("_metadata.file_path"), F.col("value")
         broken = F.bool_or(line.contains('"') & ~line.rlike(_WHOLE_RECORD))
-        pieces = self._spark.read.text(self._paths).groupBy(_piece()).agg(broken.alias("broken"))
-        files = pieces.groupBy("_piece.file_path").agg(F.bool_or("broken"), F.count("*")).collect()
+        last_start, size = F.max("_metadata.file_block_start"), F.max("_metadata.file_block_length")
+        by_file = self._spark.read.text(self._paths).groupBy(file)
+        files = by_file.agg(broken, F.floor(last_start / size) + 1).collect()
 
         whole = {path: n_pieces for path, is_broken, n_pieces in files if is_broken}
         scans = [_Scan(~file.isin(*whole), False)] if len(whole) < max(len(files), 1) else []
