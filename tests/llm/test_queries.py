@@ -1,5 +1,6 @@
 """The queries and the pipeline on whole tables."""
 
+import hashlib
 import re
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashing_columns
+from tests.llm.test_pii import BASE, plain_base_spans
 from tests.llm.test_toxicity import insulting
 from tillsight.llm import queries, queries_sql
 from tillsight.llm.__main__ import main
@@ -52,6 +54,19 @@ def test_classifiers_are_right_on_both_classes_of_held_out_documents(
     assert min(recalls[0], recalls[1]) >= 0.9
 
 
+def test_counts_and_digests_of_personal_data(spark, sample_dir, pii_model, monkeypatch):
+    monkeypatch.setattr(PersonalDataModel, "fit", lambda examples: pii_model)
+    texts = dict(tuples(queries.table(spark, sample_dir, "documents"), "doc_id", "text"))
+    rows = queries.personal_data(spark, sample_dir).collect()
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    for row in rows:
+        spans = plain_base_spans(texts[row.doc_id])
+        listed = [":".join(map(str, span)) for span in spans]
+        assert list(row[1:5]) == [sum(span[0] == kind for span in spans) for kind in BASE]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+
+
 def test_a_query_can_be_saved_from_the_command_line(spark, sample_dir, tmp_path):
     main(["sampled_pieces", sample_dir, "--save", str(tmp_path / "pieces")])
     lossless = spark.read.parquet(str(tmp_path / "pieces")).where("lossless")

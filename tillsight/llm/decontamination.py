@@ -3,6 +3,10 @@
 A benchmark is a table of ``item_id`` and ``text``. Every run of ``window`` words of an item is
 searched for as a phrase. An item with fewer words is one phrase, and an item without words is none.
 Rows that share an ``item_id`` are one item. An item without an id hits words but is not listed.
+
+A null text counts as empty, and a long one is read whole. Every row is judged, repeated or not, and
+a null id stays null. Other columns are never read, and the filter hands them on. An empty corpus
+gives no rows.
 """
 
 from __future__ import annotations

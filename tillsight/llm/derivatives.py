@@ -8,6 +8,9 @@ gives a ``conversion`` record, whose block is that text in UTF-8. Both point to
 Ids follow from the source's id, so deriving again, or retrying a task, gives the same bytes.
 Records are converted where they are read, with no shuffle, so a host with most of the pages is no
 burden.
+
+An empty page gives an empty text, and a long one is converted whole. Other columns are ignored, and
+no records give no rows.
 """
 
 from __future__ import annotations

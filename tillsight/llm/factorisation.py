@@ -7,6 +7,9 @@ less the sum of the squares, so a text is scored in time linear in its features.
 Training mixes parameters (McDonald et al., 2010): fixed shards of the examples each take AdaGrad
 steps in a task of their own, and their results are averaged, round after round. Shards and steps
 follow from the examples alone, so the model does not depend on the size of the cluster.
+
+A null text counts as empty, and a long one is read whole. Every row gives one row, repeated or not,
+and a null id stays null. Other columns are ignored, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

@@ -10,6 +10,9 @@ The model is as large as the corpus, so it is never gathered. The corpus is pack
 few megabytes. Each block sends its distinct n-grams, with its own counts, to shards that split the
 n-grams by hash, and each shard answers with the totals. However common an n-gram or a context is,
 it costs its shard one entry per block. No n-gram is pruned.
+
+A null text counts as empty, and a long one is read whole. Every row gives one row, repeated or not,
+and a null id stays null. Other columns are ignored, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

@@ -17,6 +17,9 @@ Words lie between white space, with A to Z in lower case. A text with fewer word
 one n-gram, and a text without words is similar to nothing. Rows that share a ``doc_id`` are one
 document, which has one of their texts, picked by hash. A row without an id goes by the hash of its
 text, as `document_key` gives it.
+
+A null text counts as empty, and a long one is compared whole. Other columns take no part in the
+join, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

@@ -1,4 +1,8 @@
-"""Scanning texts for licenses: where one is named, and where its wording stands in full."""
+"""Scanning texts for licenses: where one is named, and where its wording stands in full.
+
+A null text counts as empty, and a long one is read whole. Every row gives one row, repeated or not,
+and a null id stays null. Other columns are ignored, and an empty corpus gives no rows.
+"""
 
 from __future__ import annotations
 

@@ -5,6 +5,9 @@ the whole corpus each define a multinomial (Xie et al., 2023). A text's score is
 of the two over its n-grams. The threshold is set to keep at least a stated share of the trusted
 documents, each scored as if it were not among them. All counts are exact integers over all rows, so
 no verdict depends on chance or on partitioning.
+
+A null text counts as empty, and a long one is read whole. Every row gives one row, repeated or not,
+and a null id stays null. Other columns are ignored, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

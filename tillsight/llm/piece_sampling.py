@@ -7,6 +7,9 @@ in any partition, batch or retry.
 
 The lattice falls apart wherever two bytes meet that no piece has side by side. A batch builds it
 once for each distinct stretch between such places, and then samples all occurrences in step.
+
+A null text counts as empty, and a long one is read whole. Every row gives one row, repeated or not,
+and a null id stays null. Other columns are ignored, and an empty corpus gives no rows.
 """
 
 from __future__ import annotations

@@ -7,6 +7,10 @@ a threshold for each kind.
 
 MLlib fits the trees, which are then written out as one SQL expression. Applying the model is thus a
 projection of built-in functions, with no shuffle and no Python.
+
+A null text counts as empty, and a long one is read whole. Every row is judged, repeated or not, and
+a null id stays null. Other columns are never read, and redaction hands them on. An empty corpus
+gives no rows.
 """
 
 from __future__ import annotations

@@ -9,6 +9,10 @@
    score.
 
 The law and the curve are fitted on the training documents, each left out of the lexicon in turn.
+
+A null text counts as empty, and a long one is read whole. Every row is judged, repeated or not, and
+a null id stays null. Other columns are never read, and the filter hands them on. An empty corpus
+gives no rows.
 """
 
 from __future__ import annotations
