@@ -100,15 +100,15 @@ def _anomaly_section(store: Store) -> Column:
     return as_record(anomalies.anomaly_summary(store.read(DAILY_BASELINE)))
 
 
-def _restate(store: Store, **sections: Column) -> None:
-    """Replace or add sections of the model report, and keep the others."""
+def _restate(store: Store, *outdated: str, **sections: Column) -> None:
+    """Drop, replace or add sections of the model report, and keep the others."""
     if store.has(MODEL_METRICS):
         report = store.read_document(MODEL_METRICS)
     elif fitted := latest_model(store):
         report = store.read_document(f"{fitted}/{FIT_REPORT}")
     else:
         report = document(store.spark, method_note=METHOD_NOTE)
-    store.write_document(MODEL_METRICS, materialize(report.withColumns(sections)))
+    store.write_document(MODEL_METRICS, materialize(report.drop(*outdated).withColumns(sections)))
 
 
 def _stored_risk(store: Store) -> DataFrame:
@@ -123,7 +123,7 @@ def rescore(store: Store, settings: Settings = Settings()) -> DataFrame:
         partial(detect_anomalies, store, settings),
     )
     risk_now = _risk_section(store, _last_trading_day(store), settings)
-    _restate(store, risk=risk_now, anomalies=_anomaly_section(store))
+    _restate(store, "delivered_scores", risk=risk_now, anomalies=_anomaly_section(store))
     return _stored_risk(store)
 
 
