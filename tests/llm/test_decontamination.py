@@ -1,10 +1,11 @@
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, alphanumeric_words, corpus, with_clashing_columns
-from tillsight.llm.decontamination import Rule, contamination, without_contaminated
+from tillsight.llm.decontamination import Rule, contamination, index_corpus, without_contaminated
 from tillsight.llm.positional_index import PositionalIndex
 
 ITEMS = "item_id long, text string"
@@ -16,15 +17,13 @@ TEXTS = [" ".join(_random.choices("aaabbc", k=_random.randrange(40))) for _ in r
 
 def plain_matches(phrases, slop):
     for doc_id, words in enumerate(map(str.split, TEXTS)):
-        at = dict(enumerate(words))
-        for phrase_id, phrase in phrases:
-            for start in range(-slop, len(words)):
-                delays = [
-                    min((d for d in range(slop + 1) if at.get(start + n + d) == word), default=None)
-                    for n, word in enumerate(phrase)
-                ]
-                if None not in delays and 0 in delays:
-                    yield phrase_id, doc_id, start, len(phrase), max(delays)
+        for phrase_id, phrase in filter(lambda entry: entry[1], phrases):
+            for start in range(len(words)):
+                reach = range(start + 1, min(start + len(phrase) + slop, len(words)))
+                choices = ((start, *rest) for rest in combinations(reach, len(phrase) - 1))
+                ends = [places[-1] for places in choices if [words[n] for n in places] == phrase]
+                if ends:
+                    yield phrase_id, doc_id, start, len(phrase), min(ends) + 1 - start - len(phrase)
 
 
 def plain_verdict(doc_id, text, items):
@@ -76,7 +75,23 @@ def test_slop_catches_a_quotation_with_words_put_in(spark, odd_docs):
     assert_same_rows(kept, odd_docs.where("doc_id IS NOT NULL"))
 
 
-def test_an_empty_corpus_or_benchmark(spark, index, no_docs):
+def test_slop_neither_swaps_words_nor_uses_one_twice(spark):
+    docs = corpus(spark, ["no no never", "no never", "never no no", "no oh no not ever never"])
+    verdicts = contamination(docs, frame(spark, [(1, "no no never")], ITEMS), Rule(slop=3))
+    assert tuples(verdicts, "doc_id", "n_hit") == [(0, 3), (1, 0), (2, 0), (3, 6)]
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, "red herring"), (1, "arctic fox cub"), (2, "a red fox"), (2, "clean"), (2, None)]
+    items = [(1, "red fox")]
+    docs, benchmark = corpus(spark, rows), frame(spark, items, ITEMS)
+    assert_same_rows(contamination(docs, benchmark), [plain_verdict(*row, items) for row in rows])
+    assert_same_rows(without_contaminated(docs, benchmark), rows[:2] + rows[3:])
+
+
+def test_an_empty_corpus_or_benchmark(spark, tmp_path, no_docs):
     assert tuples(contamination(no_docs, frame(spark, [(1, "a")], ITEMS))) == []
-    verdicts = contamination(corpus(spark, TEXTS), frame(spark, [], ITEMS), index=index)
+    docs = corpus(spark, TEXTS)
+    index = index_corpus(docs, str(tmp_path / "index"))
+    verdicts = contamination(docs, frame(spark, [], ITEMS), index=index)
     assert_same_rows(verdicts, [plain_verdict(*row, []) for row in enumerate(TEXTS)])

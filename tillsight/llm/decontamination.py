@@ -4,19 +4,19 @@ A benchmark is a table of ``item_id`` and ``text``. Every run of ``window`` word
 searched for as a phrase. An item with fewer words is one phrase, and an item without words is none.
 Rows that share an ``item_id`` are one item. An item without an id hits words but is not listed.
 
-A null text counts as empty, and a long one is read whole. Every row is judged, repeated or not, and
-a null id stays null. Other columns are never read, and the filter hands them on. An empty corpus
-gives no rows.
+A null text counts as empty, and a long one is read whole. Every row is judged on its own text, even
+if it repeats another row or its id, and a null id stays null. Other columns are never read, and the
+filter hands them on. An empty corpus gives no rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import document_key, let, word_array
+from tillsight.llm.columns import let, text_or_empty, word_array
 from tillsight.llm.positional_index import PositionalIndex
 from tillsight.operators.joins import lookup
 from tillsight.runtime import materialize_and_release, scratch_folder
@@ -34,17 +34,21 @@ class Rule:
     slop: int = 0
 
 
+def index_corpus(docs: DataFrame, path: str) -> PositionalIndex:
+    """Store the index of ``docs`` at ``path``, to check any number of benchmarks against it."""
+    return PositionalIndex.build(docs.select(_row_key(), "text"), path)
+
+
 def contamination(
     docs: DataFrame, benchmark: DataFrame, rule: Rule = Rule(), index: PositionalIndex | None = None
 ) -> DataFrame:
     """Each row's ``n_words``, ``n_hit``, sorted ``item_ids`` and whether it is ``contaminated``.
 
     ``n_hit`` counts the words inside any occurrence of a window. A text without words is clean.
-    Pass the stored ``index`` of ``docs`` to check further benchmarks without reading the texts
-    again.
+    Without an ``index`` of ``docs`` from `index_corpus`, one is built in the shared folder.
     """
     verdicts = materialize_and_release(_verdicts(docs, benchmark, rule, index))
-    rows = docs.select(F.col("doc_id").alias("given_id"), document_key().alias("doc_id"))
+    rows = docs.select(F.col("doc_id").alias("given_id"), _row_key())
     no_items = F.array().cast(verdicts.schema["item_ids"].dataType)
     return rows.join(verdicts, "doc_id", "left").select(
         F.col("given_id").alias("doc_id"),
@@ -61,12 +65,8 @@ def without_contaminated(
     """The rows that `contamination` finds clean."""
     verdicts = _verdicts(docs, benchmark, rule, index)
     rejected = materialize_and_release(verdicts.where("contaminated").select("doc_id"))
-    rows = docs.select(
-        document_key().alias("doc_id"),
-        F.xxhash64("text").alias("digest"),
-        F.struct("*").alias("row"),
-    )
-    return lookup(rows, rejected, ["doc_id"], "left_anti", spread_by="digest").select("row.*")
+    rows = docs.select(_row_key(), F.spark_partition_id().alias("part"), F.struct("*").alias("row"))
+    return lookup(rows, rejected, ["doc_id"], "left_anti", spread_by="part").select("row.*")
 
 
 def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
@@ -82,24 +82,25 @@ def benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return rows.distinct().withColumn("phrase_id", F.xxhash64(F.array_join("words", " ")))
 
 
+def _row_key() -> Column:
+    """A row's id in the index. It tells apart the texts that share a ``doc_id``, or have none."""
+    return F.xxhash64("doc_id", text_or_empty()).alias("doc_id")
+
+
 def _verdicts(
     docs: DataFrame, benchmark: DataFrame, rule: Rule, index: PositionalIndex | None
 ) -> DataFrame:
     """One row per document that has words. Those without a hit have nulls."""
     if index is None:
         folder = scratch_folder(docs.sparkSession, "index")
-        index = PositionalIndex.build(docs, f"{folder}/postings")
+        index = index_corpus(docs, f"{folder}/postings")
     windows = materialize_and_release(benchmark_windows(benchmark, rule.window))
     phrases = materialize_and_release(windows.select("phrase_id", "words").distinct())
     matches = materialize_and_release(index.search(phrases, rule.slop))
     lengths = materialize_and_release(index.lengths())
 
-    # A loose match can reach past either end of its text.
-    first = F.greatest("start", F.lit(0))
-    end = F.least(F.expr("start + length + distance"), "n_words")
-    covered = matches.join(lengths, "doc_id").select(
-        "doc_id", F.explode(F.sequence(first, end - 1))
-    )
+    last = F.expr("start + length + distance - 1")
+    covered = matches.select("doc_id", F.explode(F.sequence("start", last)))
     hits = covered.distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
 
     sources = windows.select("phrase_id", "item_id")

@@ -33,7 +33,8 @@ class PositionalIndex:
         """Index every word of ``docs`` at ``path``, which must not exist yet.
 
         Documents go by their `document_key`. Rows that share it are one document, with their words
-        laid over each other, so repeating a row changes no result.
+        laid over each other, so repeating a row changes no result. Give different texts different
+        ids to search them apart.
         """
         words = docs.select(
             document_key().alias("doc_id"),
@@ -51,26 +52,29 @@ class PositionalIndex:
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of ``phrases``, a table of a unique ``phrase_id`` and its ``words``.
 
-        A phrase occurs at ``start`` in ``doc_id`` if each of its words stands at its own offset
-        from there or up to ``slop`` places later, and one of them exactly at it. ``distance`` is
-        the largest such delay, and 0 for the exact phrase. With slop, one word of a document can
-        stand for several equal words of a phrase. A phrase without words occurs nowhere.
+        A phrase occurs in ``doc_id`` if its first word stands at ``start`` and the others follow in
+        order, with at most ``slop`` further words among them. ``distance`` is the fewest such
+        words, and 0 for the exact phrase. A phrase without words occurs nowhere.
         """
         if slop < 0:
             raise ValueError(f"The slop cannot be negative, as {slop} is.")
-        slots = self._slots_by_rarity(phrases)
-        delay = F.explode(F.sequence(F.lit(0), F.lit(slop)))
+        delays = F.sequence(F.lit(0), F.when(F.col("offset") > 0, slop).otherwise(0))
+        slots = self._slots_by_rarity(phrases).withColumn("delay", F.explode(delays))
 
-        anchors = slots.where("rarity = 1").select("term", "phrase_id", "offset")
+        anchors = slots.where("rarity = 1").select("term", "phrase_id", "offset", "delay")
         anchored = lookup(self.postings, anchors, ["term"], spread_by="doc_id")
-        starts = anchored.withColumn("delay", delay).withColumn(
-            "start", F.expr("position - offset - delay")
-        )
-        places = materialize_and_release(starts.select(*_PLACE))
+        starts = anchored.withColumn("start", F.expr("position - offset - delay"))
+        places = materialize_and_release(starts.where("start >= 0").select(*_PLACE))
+
+        seconded = self._intersect(places, slots.where("rarity = least(2, length)"))
+        places = materialize_and_release(seconded.select(*_PLACE).distinct())
 
-        places = materialize_and_release(self._intersect(places, slots, delay, 2).select(*_PLACE))
-        matches = self._intersect(places, slots, delay, F.col("length"))
-        return matches.where("closest = 0").select(*_PLACE, "length", "distance")
+        filled = F.sort_array(F.collect_set(F.struct("offset", "delay"))).alias("filled")
+        found = self._intersect(places, slots).groupBy(*_PLACE, "length").agg(filled)
+        walked = found.withColumn("last", _last_in_order(F.col("filled")))
+        return walked.where(F.col("last.offset") == F.col("length") - 1).select(
+            *_PLACE, "length", F.col("last.delay").alias("distance")
+        )
 
     def _postings_of(self, rows: DataFrame) -> DataFrame:
         terms = materialize_and_release(rows.select("term").distinct())
@@ -90,21 +94,21 @@ class PositionalIndex:
         ranked = counted.withColumn("rarity", F.row_number().over(rarest_first))
         return materialize_and_release(ranked.drop("count"))
 
-    def _intersect(
-        self, places: DataFrame, slots: DataFrame, delay: Column, n_rarest: Column | int
-    ) -> DataFrame:
-        """The ``places`` at which the ``n_rarest`` words of their phrases all stand."""
-        slots = slots.where(F.col("rarity") <= n_rarest).drop("rarity")
+    def _intersect(self, places: DataFrame, slots: DataFrame) -> DataFrame:
+        """Each of ``places`` with those ``slots`` of its phrase that the document fills."""
         documents = materialize_and_release(places.select("doc_id").distinct())
         postings = lookup(self._postings_of(slots), documents, ["doc_id"], "left_semi", "position")
 
-        wanted = lookup(places, slots, ["phrase_id"], spread_by="doc_id").withColumn("delay", delay)
+        wanted = lookup(places, slots.drop("rarity"), ["phrase_id"], spread_by="doc_id")
         probes = wanted.withColumn("position", F.expr("start + offset + delay"))
-        found = probes.join(postings, ["doc_id", "position", "term"], "left_semi")
-        nearest = found.groupBy(*_PLACE, "length", "offset").agg(F.min("delay").alias("delay"))
-        tallied = nearest.groupBy(*_PLACE, "length").agg(
-            F.count("*").alias("n_found"),
-            F.min("delay").alias("closest"),
-            F.max("delay").alias("distance"),
-        )
-        return tallied.where(F.col("n_found") == F.least("length", F.lit(n_rarest)))
+        return probes.join(postings, ["doc_id", "position", "term"], "left_semi")
+
+
+def _last_in_order(filled: Column) -> Column:
+    """Walk sorted slots, taking each word at its first place after the word before it."""
+
+    def step(last: Column, slot: Column) -> Column:
+        follows = (slot["offset"] == last["offset"] + 1) & (slot["delay"] >= last["delay"])
+        return F.when(follows, slot).otherwise(last)
+
+    return F.aggregate(filled, F.struct(F.lit(-1).alias("offset"), F.lit(0).alias("delay")), step)
