@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.helpers import frame, tuples
+from tests.helpers import frame, session_options, tuples
 from tests.llm.corpora import LONG_TEXT, with_clashing_columns
 from tillsight.llm import warc
 from tillsight.llm.derivatives import derive
@@ -94,24 +94,35 @@ def test_encoded_odd_and_damaged_responses(spark):
     assert rows[6:8] == rows[-4:-2]
 
 
+@pytest.mark.parametrize("streamed", [True, False])
 @pytest.mark.parametrize("compress", [True, False])
-def test_archives_give_back_every_byte(spark, tmp_path, compress):
+def test_archives_give_back_every_byte(spark, tmp_path, compress, streamed):
     nested = response(1, b"\r\n\r\n" + response(2, bytes(range(256))) + b"\r\n\r\n")
     sources = records_of(spark, [nested, response(3, PAGE.encode()), None])
     records = sources.union(derive(sources).select("record"))
-    warc.write_archives(records, str(tmp_path / "out"), compress, records_per_file=2)
-    read_back = warc.read_archives(spark, str(tmp_path / "out"))
+    folder = str(tmp_path / "crawl #1, 100%")
+    warc.write_archives(records, folder, compress, records_per_file=2)
+    read_back = warc.read_archives(spark, folder, streamed)
     assert tuples(read_back, "record") == tuples(records.dropna())
 
 
-def test_an_archive_gzipped_by_record_and_cut_short(spark, tmp_path):
+@pytest.mark.parametrize("streamed", [True, False])
+def test_an_archive_gzipped_by_record_and_cut_short(spark, tmp_path, streamed):
     sources = [response(number, b"page") for number in range(3)]
     members = b"".join(gzip.compress(source + b"\r\n\r\n") for source in sources)
     (tmp_path / "crawl.warc.gz").write_bytes(members[:-150])
-    rows = warc.read_archives(spark, str(tmp_path)).collect()
+    rows = warc.read_archives(spark, str(tmp_path), streamed).collect()
     assert [row.record for row in rows] == [*sources[:2], b""]
 
 
+def test_streaming_reads_a_file_that_spark_may_not_load(spark, tmp_path):
+    source = response(1, bytes(2**20))
+    (tmp_path / "crawl.warc").write_bytes((source + b"\r\n\r\n") * 10)
+    with session_options(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        rows = warc.read_archives(spark, str(tmp_path), streamed=True).collect()
+    assert [row.record == source for row in rows] == [True] * 10
+
+
 def test_no_records(spark, tmp_path):
     warc.write_archives(records_of(spark, []), str(tmp_path / "out"))
     assert tuples(derive(warc.read_archives(spark, str(tmp_path / "out")))) == []

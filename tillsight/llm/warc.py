@@ -15,8 +15,10 @@ import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from tillsight.llm.tasks import prepare_session
 
 _SEPARATOR = "\r\n\r\n"
 _BATCH_BYTES = 4 * 2**20
+_READ_BYTES = 2**20
 _EMPTY_LINE = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _VERSION = re.compile(rb"WARC/\d+\.\d+\r?\n")
@@ -100,6 +103,17 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
         yield b""
 
 
+def _opened(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.NativeFile]]:
+    """Each file of a batch, from its ``content`` if that came along and else from its store."""
+    for place, path in enumerate(batch["path"].to_pylist()):
+        if "content" in batch.column_names:
+            yield path, pa.BufferReader(batch["content"][place].as_buffer())
+        else:
+            store, name = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))
+            with store.open_input_stream(name, compression=None) as file:
+                yield path, file
+
+
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(path: str, records: list[bytes]) -> pa.RecordBatch:
         return pa.record_batch(
@@ -107,8 +121,8 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BufferedReader(pa.BufferReader(content.as_buffer()), 2**16)
+        for path, file in _opened(batch):
+            stream = io.BufferedReader(file, _READ_BYTES)
             if stream.peek(2).startswith(b"\x1f\x8b"):
                 stream = gzip.GzipFile(fileobj=stream)
             records, size = [], 0
@@ -121,14 +135,17 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield rows(path, records)
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, streamed: bool = False) -> DataFrame:
     """The file ``path`` and bytes of every ``record`` in a file, folder or glob of archives.
 
-    Files may be plain, gzipped whole or gzipped record by record. A task holds one file at a time
-    as it is stored, which must be under 2 GB, and unpacks it piece by piece.
+    Files may be plain, gzipped whole or gzipped record by record. Spark hands a task one file at a
+    time as it is stored, which must be under 2 GB. If ``streamed``, tasks open the files themselves
+    and hold a few megabytes of records, whatever a file's size. That needs a store that PyArrow can
+    reach from the executors, such as S3, GCS, HDFS or a shared mount.
     """
     prepare_session(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    columns = ["path"] if streamed else ["path", "content"]
+    files = spark.read.format("binaryFile").load(path).select(columns)
     return files.mapInArrow(_read_files, "path string, record binary")
 
 
