@@ -59,6 +59,19 @@ def test_scan_spreads_a_hot_group_over_tasks(spark, rows):
     assert len({row.task for row in placed if row.key == "hot"}) > 1
 
 
+def test_scan_gives_every_slice_a_task_of_its_own(spark, rows):
+    passes = {"number": running_count()}, {"peak": running_max("number")}
+    scanned = scan(frame(spark, rows, SCHEMA), [], ["id"], *passes)
+    placed = scanned.select("peak", F.spark_partition_id().alias("task"))
+    tasks = [row.task for row in sorted(placed.collect())]
+    assert tasks == sorted(tasks)
+    assert len(set(tasks)) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_nothing_to_scan(spark):
+    assert scan(frame(spark, [], SCHEMA), ["key"], ["id"], {"number": running_count()}).isEmpty()
+
+
 def test_ranks_run_through_ties_and_partitions(spark, rows):
     ranked, count = with_rank(frame(spark, rows, SCHEMA), "rank", F.desc_nulls_last("value"), "id")
     in_order = sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[1]))

@@ -111,8 +111,12 @@ def scan(
     spanning = sliced
     if by:
         spanning = sliced.join(F.broadcast(leading), F.struct(*by) == F.col("_group"), "left_semi")
-    for folds in passes:
+    for number, folds in enumerate(passes):
         carries = _carries(spanning, by, folds)
+        if number == 0:
+            # A window would hash the slices, and so put several of them into one task.
+            tasks = max(sliced.rdd.getNumPartitions(), 1)
+            sliced, spanning = (part.repartitionById(tasks, _SLICE) for part in (sliced, spanning))
         sliced, spanning = (_fold_slices(part, carries, by, folds) for part in (sliced, spanning))
     return sliced.drop(_SLICE, _PLACE)
 
