@@ -1,6 +1,7 @@
 """Each stream must end where its batch counterpart does, through stops, replays and late lines."""
 
 from datetime import date, datetime, timedelta
+from hashlib import sha256
 from random import Random
 
 import pytest
@@ -59,6 +60,25 @@ def test_lines_are_routed_once_and_the_audit_keeps_count(spark, through_a_crash)
     assert_same_rows(job.audit(), cleaning.cleaning_audit(cleaning.classify(feed)))
 
 
+def test_long_names_reach_the_tables_but_not_the_state(spark, store, landing):
+    long_name = "Mug " * 750
+    names = [long_name, f"{long_name}!", sha256(long_name.encode()).hexdigest(), "Mug", "", None]
+    lines = [line(name=name) for name in names]
+    job = landing.deliver(intake.CleanLines(spark, store.root.path), lines[::2] * 2, lines)
+    assert_same_rows(job.result().select("product_name"), [(name,) for name in names])
+
+    state = spark.read.format("statestore").load(store.path("_checkpoint"))
+    assert max(len(name or "") for (name,) in tuples(state, "key.product_name")) == 64
+
+
+def test_an_unfinished_batch_is_not_part_of_the_result(spark, store):
+    job = intake.Ingest(spark, store.root.path)
+    for batch_id in (9, 10):
+        job.append("lines", spark.range(batch_id, batch_id + 1), batch_id)
+    spark.range(1).write.parquet(store.path("lines/batch=11"))
+    assert_same_rows(job.result(), [(9,), (10,)])
+
+
 def test_regional_figures(spark, through_a_crash):
     expected = daily.daily_by_region(cleaning.clean(feed_of(spark, LINES)))
     assert_same_rows(through_a_crash(trading.DailyByRegion).result(), expected)

@@ -20,7 +20,7 @@ from tillsight.sources.csv_files import CsvFiles, first_record, text_schema
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.sources.ledger import TABLE_OF_KIND
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import LINE, sighting_of, sightings
+from tillsight.streaming.sightings import named_sightings, new_lines, sighting_of
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 _REFUSALS = "file string, columns_present array<string>, missing_required array<string>"
@@ -97,14 +97,12 @@ class CleanLines(StreamJob):
         return self.keyed_table("rule_counts", [], combine)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return sightings(feed, self.policy, {self._ALL_ROWS: []}).where(
-            F.col("is_first") | sighting_of(self._ALL_ROWS)
-        )
+        return named_sightings(feed, self.policy, {self._ALL_ROWS: []})
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             rows_read = batch.where(sighting_of(self._ALL_ROWS)).agg(total("copies")).first()[0]
-            lines = cleaning.with_verdict(batch.where(sighting_of(LINE)), self.policy)
+            lines = cleaning.with_verdict(new_lines(batch), self.policy)
             counts = cleaning.survivor_counts(lines, self.policy).withColumn(
                 "after_0", F.lit(rows_read).cast("long")
             )

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillsight.errors import MissingInputError
@@ -104,8 +105,11 @@ class StreamJob(ABC):
         self.store.write(f"{name}/batch={batch_id}", rows)
 
     def appended(self, name: str) -> DataFrame:
-        """All complete batches of a table."""
-        complete = self.store.outputs_in(name)
-        if not complete:
-            raise MissingInputError(f"Nothing has been written to {self.store.path(name)} yet.")
-        return self.store.read(*complete)
+        """All complete batches of a table. Only the newest can be unfinished."""
+        newest_first = sorted(map(int, self.store.marks(name, "batch=")), reverse=True)
+        for batch_id in newest_first:
+            if self.store.has(batch := f"{name}/batch={batch_id}"):
+                reader = self.spark.read.schema(self.store.read(batch).schema)
+                batches = reader.parquet(self.store.path(name))
+                return batches.where(F.col("batch") <= batch_id).drop("batch")
+        raise MissingInputError(f"Nothing has been written to {self.store.path(name)} yet.")

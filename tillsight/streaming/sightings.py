@@ -12,9 +12,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import Policy, derive_line_columns
+from tillsight.operators.joins import lookup
 from tillsight.schema import LINE_COLUMNS
 
 LINE = "line"
+_LONG_NAME = "long_name"
+# Names of at least a digest's length are replaced by one, so no name can be taken for a digest.
+_DIGEST_LENGTH = 64
 
 
 def line_identity(policy: Policy) -> tuple[str, ...]:
@@ -50,6 +54,31 @@ def sightings(feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str
     )
 
 
+def named_sightings(
+    feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """The first sightings of lines, for `new_lines` to read, and all those of the other facets.
+
+    The state keeps only a digest of a long name. The name itself passes in a row of its own.
+    """
+    name = F.col("product_name")
+    long_name = F.when(F.length(name) >= _DIGEST_LENGTH, name)
+    digested = feed.withColumn(_LONG_NAME, long_name).withColumn(
+        "product_name", F.coalesce(F.sha2(_LONG_NAME, 256), name)
+    )
+    names = digested.select("product_name", _LONG_NAME).dropna()
+    seen = sightings(digested, policy, facets).where(F.col("is_first") | ~sighting_of(LINE))
+    return seen.unionByName(names, allowMissingColumns=True)
+
+
+def new_lines(batch: DataFrame) -> DataFrame:
+    """The lines in a batch of `named_sightings`, with their names in full."""
+    names = batch.select("product_name", _LONG_NAME).dropna().distinct()
+    lines = batch.where(sighting_of(LINE)).drop(_LONG_NAME)
+    named = lookup(lines, names, ["product_name"], "left", spread_by="transaction_id")
+    return named.withColumn("product_name", F.coalesce(_LONG_NAME, "product_name")).drop(_LONG_NAME)
+
+
 def first_sightings(
     feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]
 ) -> DataFrame:
