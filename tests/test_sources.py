@@ -11,6 +11,7 @@ from tillsight.errors import MissingInputError, OccupiedError, SchemaError
 from tillsight.plans.clean_stage import column_report, run_clean, run_ingest
 from tillsight.settings import DEFAULT_COLUMN_MAP, Settings, SourceSettings
 from tillsight.sources import csv_files
+from tillsight.sources.files import Location
 from tillsight.sources.keyed_table import DELETED, KeyedTable
 
 HEADER = list(DEFAULT_COLUMN_MAP.values())
@@ -197,7 +198,7 @@ def test_upserts_replace_delete_and_survive_compaction(spark, store):
     table.upsert(changes((None, 4, False)), 3)
     assert tuples(table.read()) == [("a", None), ("c", 3), (None, 4)]
     assert tuples(table.read(before=1)) == [("a", 1), ("b", 1), (None, 1)]
-    assert store.has("keyed/000000000002-compacted")
+    assert store.has("keyed/000000000xxx/000000000002-compacted")
 
 
 def test_a_replayed_or_unfinished_upsert_adds_nothing(spark, store):
@@ -205,5 +206,20 @@ def test_a_replayed_or_unfinished_upsert_adds_nothing(spark, store):
     gain = frame(spark, [("a", 5)], "key string, value bigint")
     for version in (0, 1, 1, 2, 2):
         table.upsert(gain, version)
-    gain.write.parquet(store.path("keyed/000000000003-changes"))
+    gain.write.parquet(store.path("keyed/000000000xxx/000000000003-changes"))
     assert (tuples(table.read()), table.version()) == ([("a", 15)], 2)
+
+
+def test_shelves_below_the_latest_compaction_are_not_listed(spark, store, monkeypatch):
+    table = KeyedTable(spark, store.path("keyed"), ["key"], {"value": F.sum}, compact_every=2)
+    for version in (998, 999, 1000, 2000):
+        table.upsert(frame(spark, [("a", 5)], "key string, value bigint"), version)
+    assert tuples(table.read(before=1000)) == [("a", 10)]
+
+    listed, names = [], Location.names
+    monkeypatch.setattr(
+        Location, "names", lambda folder, glob: listed.append(folder.path) or names(folder, glob)
+    )
+    assert (tuples(table.read()), table.version()) == ([("a", 20)], 2000)
+    assert store.path("keyed/000000001xxx") in listed
+    assert store.path("keyed/000000000xxx") not in listed

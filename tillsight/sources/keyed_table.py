@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +27,9 @@ class KeyedTable:
 
     A set of changes counts only once it is complete, and writing the same version again replaces
     it, so a retried upsert is harmless. Every ``compact_every`` versions the whole table is written
-    out; folders numbered below the newest compacted one are then no longer read. A filter on the
-    keys in ``partition_by`` opens only their files.
+    out; folders numbered below the newest compacted one are then no longer read. Versions are
+    shelved by the thousand, and older shelves are never listed. A filter on the keys in
+    ``partition_by`` opens only their files.
     """
 
     def __init__(
@@ -86,12 +87,21 @@ class KeyedTable:
         stamped = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version).cast("long")})
         if self.partition_by:
             stamped = stamped.hint("rebalance", *self.partition_by)
-        self._store.write(f"{version:012d}-{content}", stamped, self.partition_by)
+        shelf = f"{version // 1000:09d}xxx"
+        self._store.write(f"{shelf}/{version:012d}-{content}", stamped, self.partition_by)
+
+    def _newest_first(self) -> Iterator[str]:
+        for name in reversed(self._store.root.names("[0-9]*")):
+            if name.endswith("xxx"):
+                shelved = (self._store.root / name).names("[0-9]*")
+                yield from (f"{name}/{folder}" for folder in reversed(shelved))
+            else:
+                yield name
 
     def _live_folders(self, before: int | None = None) -> list[str]:
         """Complete folders, newest first, back to the latest compacted one."""
         live = []
-        for name in reversed(self._store.root.names("[0-9]*")):
+        for name in self._newest_first():
             if (before is None or _version_of(name) < before) and self._store.has(name):
                 live.append(name)
                 if name.endswith(_COMPACTED):
@@ -100,4 +110,4 @@ class KeyedTable:
 
 
 def _version_of(folder: str) -> int:
-    return int(folder.split("-")[0])
+    return int(folder.split("/")[-1].split("-")[0])
