@@ -5,6 +5,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, alphanumeric_words, corpus, with_clashing_columns
+from tillsight.llm.columns import word_array
 from tillsight.llm.decontamination import Rule, contamination, index_corpus, without_contaminated
 from tillsight.llm.positional_index import PositionalIndex
 
@@ -44,6 +45,13 @@ def index(spark, tmp_path_factory):
     return PositionalIndex.build(corpus(spark, TEXTS), str(tmp_path_factory.mktemp("index") / "x"))
 
 
+def test_words_are_cut_alike_wherever_a_character_stands(spark):
+    signs = [*map(chr, range(256)), "İ", "\N{KELVIN SIGN}", "\N{LINE SEPARATOR}", "😀"]
+    texts = [form.format(sign) for sign in signs for form in ("{0}", "{0}A{0}{0}b{0}")] + ["", None]
+    words = corpus(spark, texts).select("doc_id", word_array("text"))
+    assert dict(words.collect()) == dict(enumerate(map(alphanumeric_words, texts)))
+
+
 @pytest.mark.parametrize("slop", [0, 2])
 def test_phrase_and_proximity_matches_equal_brute_force(spark, index, slop, request):
     if slop:

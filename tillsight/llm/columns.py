@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SCAN_BLOCK = 256
 
 
@@ -22,9 +22,12 @@ def document_key() -> Column:
 
 
 def word_array(text: Column | str) -> Column:
-    """The runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
+    """The runs of digits, letters and non-ASCII characters, with A to Z in lower case.
+
+    Splitting at the gaps is several times faster than extracting the words as matches.
+    """
     folded = F.translate(text_or_empty(text), string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(folded, F.lit(_WORD), 0)
+    return F.array_remove(F.split(folded, _BETWEEN_WORDS), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
