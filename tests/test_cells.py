@@ -69,11 +69,13 @@ def test_customer_ids(spark):
 
 def test_records(spark):
     expected = {
+        ",a, é ,,\\,,": ["", "a", " é ", "", "\\", "", ""],
+        "": [""],
         'a,"b,c","d""e",': ["a", "b,c", 'd"e', ""],
         ',"",\\': ["", "", "\\"],
         '"x\r\ny", z ': ["x\r\ny", " z "],
         '"' + 'q""' * 5000 + '"': ['q"' * 5000],
-        **dict.fromkeys(['"open', 'a"b', '"a"b', "a\nb", ' "a"', '"a""']),
+        **dict.fromkeys(['"open', 'a"b', '"a"b', "a\nb", "a,b\r", ' "a"', '"a""']),
     }
     assert_reads(spark, lambda row: F.transform(cells.split_record(row), cells.unquoted), expected)
 

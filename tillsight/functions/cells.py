@@ -62,10 +62,13 @@ def to_customer_id(cell: Column) -> Column:
 def split_record(record: Column) -> Column:
     """The still quoted fields of one CSV record; null if its quoting is broken.
 
-    ``from_csv`` would repair such records by guessing, and needs one layout for all rows.
+    ``from_csv`` would repair such records by guessing, and needs one layout for all rows. A record
+    without quotes is just split at its commas, which is much faster than matching each field.
     """
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), fields)
+    plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
+    well_quoted = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(plain, F.split(record, ",")).when(well_quoted, fields)
 
 
 def unquoted(field: Column) -> Column:
