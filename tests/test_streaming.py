@@ -11,7 +11,7 @@ from tests import awkward
 from tests.helpers import assert_same_rows, feed_of, frame, line, tuples
 from tillsight.operators import cleaning, concentration, daily
 from tillsight.settings import Settings, SourceSettings
-from tillsight.streaming import customers, intake, trading
+from tillsight.streaming import customers, intake, sightings, trading
 from tillsight.streaming.job import line_stream
 
 LINES = awkward.invoice_lines(Random(3), 150, date(2025, 3, 20), span=40)
@@ -71,6 +71,32 @@ def test_long_names_reach_the_tables_but_not_the_state(spark, store, landing):
     assert max(len(name or "") for (name,) in tuples(state, "key.product_name")) == 64
 
 
+@pytest.mark.parametrize("sift", [False, True])
+def test_rows_are_new_once_through_merged_tables_and_a_replay(spark, store, monkeypatch, sift):
+    monkeypatch.setattr(sightings, "TABLES_PER_MERGE", 2)
+    batches = [
+        [(1, "a"), (1, "a"), (None, None), (2, "a"), *((9, name) for name in "abcdefghij")],
+        [(9, "a"), (9, None)],
+        [],
+        [(None, None), (None, "a")],
+        [(1, "a"), (5, "a"), (9, None), (None, "a")],
+        [(5, "a"), (2, "a"), (2, "b")],
+    ]
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        rows = frame(spark, batches[batch_id], "day int, name string")
+        new = sightings.unseen_rows(store, "names", rows, batch_id, sift)
+        assert_same_rows(new, list(set(batches[batch_id]).difference(*batches[:batch_id])))
+
+
+def assert_no_lookup_per_line(spark, store, landing, job_class):
+    landing.deliver(job_class(spark, store.root.path), LINES)
+    assert not (store.root / "_checkpoint/state").exists()
+
+
+def test_customer_profiles_need_no_lookup_per_line(spark, store, landing):
+    assert_no_lookup_per_line(spark, store, landing, customers.CustomerState)
+
+
 def test_an_unfinished_batch_is_not_part_of_the_result(spark, store):
     job = intake.Ingest(spark, store.root.path)
     for batch_id in (9, 10):

@@ -35,15 +35,41 @@ def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     Each wanted key sets one bit of a filter, which is broadcast. The more keys there are, the more
     other rows get through: about one in seventy at a million keys. Null equals null.
     """
+    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     fingerprint = F.xxhash64(*on)
+    return rows.join(F.broadcast(_filter_of(keys, fingerprint)), _is_set(fingerprint), "left_semi")
+
+
+def sifted(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows`` into some that surely equal no other row in these columns, and the rest.
+
+    Only fingerprints are shuffled. Those that occur twice make a filter as in `thinned`, so the
+    rest holds every copy of a repeated row, and few others. ``rows`` is read once for the filter
+    and once for each part, and must be the same each time.
+    """
+    fingerprint = F.xxhash64(*on)
+    shared = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
+    words = F.broadcast(materialize(_filter_of(shared, F.col("fingerprint"))))
+    is_set = _is_set(fingerprint)
+    return rows.join(words, is_set, "left_anti"), rows.join(words, is_set, "left_semi")
+
+
+def _word_and_bit(fingerprint: Column) -> tuple[Column, Column]:
     word = F.pmod(F.shiftright(fingerprint, 6), F.lit(FILTER_WORDS))
     bit = F.call_function(
         "shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(63).cast("int")
     )
-    keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
+    return word, bit
+
+
+def _filter_of(keys: DataFrame, fingerprint: Column) -> DataFrame:
+    word, bit = _word_and_bit(fingerprint)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+
+
+def _is_set(fingerprint: Column) -> Column:
+    word, bit = _word_and_bit(fingerprint)
+    return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
 
 def lookup(

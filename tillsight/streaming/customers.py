@@ -16,7 +16,7 @@ from tillsight.runtime import materialize
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import first_sightings, sighting_of
+from tillsight.streaming.sightings import sighting_of
 
 
 class CustomerState(StreamJob):
@@ -33,16 +33,15 @@ class CustomerState(StreamJob):
         return self.keyed_table("profiles", ["customer_id"], combine)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lines = feed.where(self.policy.keeps & F.isnotnull("invoice_date"))
-        return first_sightings(lines, self.policy, {"invoice": ["customer_id", "transaction_id"]})
+        return feed.where(self.policy.keeps & F.isnotnull("invoice_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         sold_at = F.when(is_sale(), F.col("invoice_date"))
-        is_order = F.isnotnull("transaction_id") & ~self.policy.is_cancellation
-        gains = batch.groupBy("customer_id").agg(
+        firsts = self.sighted(batch, batch_id, order=["transaction_id", "customer_id"])
+        gains = firsts.groupBy("customer_id").agg(
             F.min(sold_at).alias("first_purchase"),
             F.max(sold_at).alias("last_purchase"),
-            F.count_if(sighting_of("invoice") & is_order).alias("frequency"),
+            F.count_if(sighting_of("order")).alias("frequency"),
             F.count_if(is_sale()).alias("n_lines"),
             money_total(F.when(is_sale(), F.col("line_revenue"))).alias("monetary"),
             money_total(F.when(is_return(), F.col("line_revenue"))).alias("returns_value"),
@@ -64,7 +63,7 @@ class CustomerState(StreamJob):
 class Winbacks(StreamJob):
     """Spots flagged customers who buy again within the churn window of the run that flagged them.
 
-    Few sales are such purchases. Nearly all others are filtered out before they reach the state,
+    Few sales are such purchases. Nearly all others are filtered out before they are remembered,
     and each batch only adds its own gains to the stored figures.
     """
 
@@ -94,15 +93,14 @@ class Winbacks(StreamJob):
             .where(F.isnotnull("customer_id"))
             .withColumn("snapshot_date", F.explode(open_runs))
         )
-        likely = thinned(sales, self._flagged, self.keys)
-        return first_sightings(likely, self.policy, {"order": [*self.keys, "transaction_id"]})
+        return thinned(sales, self._flagged, self.keys)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sighted = materialize(batch)
+        sighted = self.sighted(materialize(batch), batch_id, order=["transaction_id", *self.keys])
         purchases = lookup(sighted, self._flagged, self.keys, "left_semi", "transaction_id")
         gains = purchases.groupBy(*self.keys).agg(
             F.min("invoice_date").alias("first_purchase"),
-            F.count_if(sighting_of("order") & F.isnotnull("transaction_id")).alias("orders"),
+            F.count_if(sighting_of("order")).alias("orders"),
             money_total("line_revenue").alias("revenue"),
         )
         self.winbacks.upsert(gains, batch_id)

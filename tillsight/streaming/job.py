@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from tillsight.schema import TYPED_FEED_SCHEMA
 from tillsight.settings import Settings
 from tillsight.sources.keyed_table import Combine, KeyedTable
 from tillsight.sources.store import Store
+from tillsight.streaming.sightings import first_sightings
 
 # State has to outgrow the heap, because a repeat may arrive any time after its first copy.
 STATE_DEFAULTS = {
@@ -95,6 +96,11 @@ class StreamJob(ABC):
         """Work through everything that has landed, in batches, and stop."""
         self.start(feed, availableNow=True).awaitTermination()
 
+    def sighted(self, batch: DataFrame, batch_id: int, **facets: Sequence[str]) -> DataFrame:
+        """The `first_sightings` in a batch of sales and returns."""
+        store = Store(batch.sparkSession, self.store.root.path)
+        return first_sightings(store, batch, batch_id, self.policy, facets)
+
     def keyed_table(
         self, name: str, keys: list[str], combine: Combine | None = None, **options: object
     ) -> KeyedTable:

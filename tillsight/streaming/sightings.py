@@ -7,15 +7,23 @@ take in batch by batch. There is no watermark, as no line may be dropped for bei
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.cleaning import Policy, derive_line_columns
-from tillsight.operators.joins import lookup
+from tillsight.operators.cleaning import Policy, derive_line_columns, sales_with
+from tillsight.operators.joins import lookup, sifted, thinned
+from tillsight.runtime import concurrently
 from tillsight.schema import LINE_COLUMNS
+from tillsight.sources.store import Store
 
 LINE = "line"
+# So many tables of sightings are merged into one, so that a long-running stream opens few files.
+TABLES_PER_MERGE = 16
+# Thinning earlier rows costs a pass over the batch, and pays if they are this many times more.
+THINNING_RATIO = 4
+
 _LONG_NAME = "long_name"
 # Names of at least a digest's length are replaced by one, so no name can be taken for a digest.
 _DIGEST_LENGTH = 64
@@ -80,12 +88,87 @@ def new_lines(batch: DataFrame) -> DataFrame:
 
 
 def first_sightings(
-    feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]
+    store: Store,
+    batch: DataFrame,
+    batch_id: int,
+    policy: Policy,
+    facets: Mapping[str, Sequence[str]],
+) -> DataFrame:
+    """The sales and returns that no earlier batch had, and each facet's new values among sales.
+
+    A facet is a named list of columns, led by one that tends to rise with time. Its rows have a
+    value in each of them, and null in all others. Lines come with kind and revenue, but without
+    their names, of which only a hash is remembered, as names can be very long.
+    """
+    shared = [name for columns in facets.values() for name in columns]
+    hashed = batch.withColumn("product_name", F.xxhash64("product_name")).select(
+        *dict.fromkeys(["invoice_date", *line_identity(policy), *shared])
+    )
+    lines = unseen_rows(store, LINE, hashed, batch_id, sift=True).drop("product_name")
+    lines = derive_line_columns(lines.withColumn("kind", policy.kind))
+
+    def new_values(facet: str) -> DataFrame:
+        values = sales_with(lines, *facets[facet]).select(*facets[facet])
+        return unseen_rows(store, facet, values, batch_id).withColumn("facet", F.lit(facet))
+
+    firsts = lines.withColumn("facet", F.lit(LINE))
+    for values in concurrently(batch.sparkSession, *(partial(new_values, name) for name in facets)):
+        firsts = firsts.unionByName(values, allowMissingColumns=True)
+    return firsts
+
+
+def unseen_rows(
+    store: Store, facet: str, rows: DataFrame, batch_id: int, sift: bool = False
 ) -> DataFrame:
-    """The first sightings in a feed of sales and returns. Lines come with kind and revenue.
+    """Remember and return the distinct ``rows`` that no earlier batch had. Null equals null.
 
-    They come without their names, of which the state keeps only a hash, as names can be very long.
+    They are compared in bulk, as a state store's lookups get slower once it outgrows its caches.
+    A replayed batch does not meet its own rows, and so finds the same ones again. ``sift`` spares
+    most of the shuffle where few rows are repeats.
     """
-    hashed = feed.withColumn("product_name", F.xxhash64("product_name"))
-    firsts = sightings(hashed, policy, facets).where("is_first").drop("product_name")
-    return derive_line_columns(firsts.withColumn("kind", F.when(sighting_of(LINE), policy.kind)))
+    marked = rows.withColumn("_known", F.lit(False))
+    if batch_id:
+        earlier = store.read(*(_table(facet, batches) for batches in _spans_before(batch_id)))
+        marked = marked.unionByName(_near(earlier, rows).withColumn("_known", F.lit(True)))
+    single, doubtful = sifted(marked, rows.columns) if sift else (marked.limit(0), marked)
+    collapsed = doubtful.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
+    end = batch_id + 1
+    own = _table(facet, range(batch_id, end))
+    store.write(own, single.unionByName(collapsed).where(~F.col("_known")).drop("_known"))
+
+    step = 1
+    while end % (length := step * TABLES_PER_MERGE) == 0:
+        batches = range(end - length, end)
+        parts = (_table(facet, range(start, start + step)) for start in batches[::step])
+        store.write(_table(facet, batches), store.read(*parts).orderBy(rows.columns[0]))
+        step = length
+    return store.read(own)
+
+
+def _table(facet: str, batches: range) -> str:
+    return f"sightings/{facet}/{batches[0]}-{batches[-1]}"
+
+
+def _spans_before(end: int) -> list[range]:
+    """All batches before ``end``, in the longest spans that have a table."""
+    spans, length = [], 1
+    while end:
+        while end % (length * TABLES_PER_MERGE) == 0:
+            length *= TABLES_PER_MERGE
+        spans.append(range(end - length, end))
+        end -= length
+    return spans
+
+
+def _near(earlier: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``earlier`` rows that may be among ``rows``. The scan skips files by the first column."""
+    leading = rows.schema[0]
+    value = F.col(leading.name)
+    # The bounds travel as bytes, since Python cannot hold every date and text that Spark can.
+    ends = (end(value).cast("string").cast("binary") for end in (F.min, F.max))
+    *bounds, has_null, count = rows.agg(*ends, F.bool_or(value.isNull()), F.count("*")).first()
+    inside = value.between(*(F.lit(end).cast("string").cast(leading.dataType) for end in bounds))
+    nearby = earlier.where(inside | value.isNull() if has_null else inside)
+    if nearby.count() > THINNING_RATIO * count:
+        return thinned(nearby, rows, rows.columns)
+    return nearby

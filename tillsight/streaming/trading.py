@@ -13,7 +13,7 @@ from tillsight.operators.joins import thinned
 from tillsight.runtime import cached, materialize
 from tillsight.sources.keyed_table import DELETED, KeyedTable
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import first_sightings, sighting_of
+from tillsight.streaming.sightings import sighting_of
 
 
 class DailyFigures(StreamJob):
@@ -27,20 +27,20 @@ class DailyFigures(StreamJob):
         return self.keyed_table("figures", self.keys, sums)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        sales = (
+        return (
             feed.where(self.policy.keeps & ~self.policy.is_cancellation)
             .withColumn("trading_day", invoice_day())
             .dropna(subset=self.keys)
         )
-        facets = {"order": [*self.keys, "transaction_id"], "customer": [*self.keys, "customer_id"]}
-        return first_sightings(sales, self.policy, facets)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy(*self.keys).agg(
+        facets = {"order": [*self.keys, "transaction_id"], "customer": [*self.keys, "customer_id"]}
+        firsts = self.sighted(batch, batch_id, **facets)
+        gains = firsts.groupBy(*self.keys).agg(
             money_total("line_revenue").alias("revenue"),
-            F.count_if(sighting_of("order") & F.isnotnull("transaction_id")).alias("orders"),
+            F.count_if(sighting_of("order")).alias("orders"),
             F.sum("quantity").alias("units"),
-            F.count_if(sighting_of("customer") & F.isnotnull("customer_id")).alias("customers"),
+            F.count_if(sighting_of("customer")).alias("customers"),
         )
         self.figures.upsert(gains, batch_id)
 
@@ -100,11 +100,11 @@ class ConcentrationAlerts(StreamJob):
         return self.keyed_table("weeks", REGION_WEEK)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        lines = feed.where(self.policy.keeps).dropna(subset=["region", "invoice_date"])
-        return first_sightings(lines, self.policy, {})
+        return feed.where(self.policy.keeps).dropna(subset=["region", "invoice_date"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        gains = concentration.invoice_totals(concentration.in_region_weeks(batch), REGION_WEEK)
+        lines = self.sighted(batch, batch_id)
+        gains = concentration.invoice_totals(concentration.in_region_weeks(lines), REGION_WEEK)
         with cached(gains):
             self.invoices.upsert(
                 gains.withColumn("month", F.trunc("week_start", "month")), batch_id
