@@ -50,6 +50,28 @@ def feed_of(spark, lines, first_seq: int = 1):
     return frame(spark, numbered, TYPED_FEED_SCHEMA)
 
 
+def large_feed(spark, size: int = 60_000):
+    """Lines with long names of random letters, made up for tests. Every fiftieth is a repeat."""
+    number = F.col("id") - (F.col("id") % 50 == 1).cast("long")
+    invoice = F.floor(number / 20).cast("int")
+    return spark.range(size, numPartitions=4).select(
+        F.col("id").alias("row_seq"),
+        invoice.cast("string").alias("transaction_id"),
+        F.date_from_unix_date(19_000 + invoice % 700).cast("timestamp_ntz").alias("invoice_date"),
+        (invoice % 97).cast("string").alias("customer_id"),
+        (10_000 + number % 7).cast("string").alias("product_id"),
+        F.sha2(number.cast("string"), 512).alias("product_name"),
+        F.lit(2).cast("long").alias("quantity"),
+        F.lit(5).cast("decimal(18,4)").alias("unit_price"),
+        F.lit("North").alias("region"),
+    )
+
+
+def name_bytes(feed) -> int:
+    """About the least that any shuffle of all lines of a `large_feed` takes."""
+    return feed.agg(F.sum(F.length("product_name"))).first()[0]
+
+
 def cleaned(spark, *lines):
     return clean(feed_of(spark, lines))
 
