@@ -71,3 +71,16 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, lines, awkward_dir, m
 def test_trailing_customers_shuffle_sketches_and_not_lines(spark, awkward_dir):
     plan = plan_of(estimates.approx_trailing_customers(spark, awkward_dir))
     assert not re.search(r"Exchange \w+\([^)]*customer_id", plan)
+
+
+def test_lines_are_sorted_for_storage_without_their_derived_columns(lines, store, monkeypatch):
+    plans, write = [], store.write
+
+    def recording(name, rows, partition_by):
+        plans.append(plan_of(rows))
+        write(name, rows, partition_by)
+
+    monkeypatch.setattr(store, "write", recording)
+    Ledger(store).write(lines)
+    shuffled = [plan.split("Exchange rangepartitioning")[1] for plan in plans]
+    assert ["line_revenue" in plan for plan in shuffled] == [False, False]

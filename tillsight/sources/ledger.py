@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillsight.errors import MissingInputError
 from tillsight.functions.dates import invoice_day
-from tillsight.operators.cleaning import RETURN, SALE
+from tillsight.operators.cleaning import RETURN, SALE, derive_line_columns
 from tillsight.operators.daily import MONTH_PARTITION
 from tillsight.runtime import concurrently
 from tillsight.schema import LINE_COLUMNS
@@ -96,14 +96,17 @@ class Ledger:
         """Write files of even size that each cover a stretch of time.
 
         An order's lines then lie together, so that every later aggregate shrinks before it
-        shuffles. ``row_seq`` lets a crowded month, or instant, spread over many files.
+        shuffles. ``row_seq`` lets a crowded month, or instant, spread over many files. Columns
+        that follow from the others are left out of the shuffle and derived again after it.
         """
         partition_by = [*self.scope, MONTH_PARTITION]
-        layout = [*partition_by, "invoice_date", "row_seq"]
+        in_time = ["invoice_date", "row_seq"]
 
         def store_kind(kind: str) -> None:
-            rows = lines.where(F.col("kind") == kind)
+            rows = lines.where(F.col("kind") == kind).select("row_seq", *LINE_COLUMNS, *self.scope)
+            rows = derive_line_columns(rows.repartitionByRange(*self.scope, *in_time))
             rows = rows.select(*STORED_COLUMNS, *self.scope, invoice_month())
-            save(TABLE_OF_KIND[kind], rows.orderBy(*layout), partition_by)
+            ordered = rows.sortWithinPartitions(*partition_by, *in_time)
+            save(TABLE_OF_KIND[kind], ordered, partition_by)
 
         concurrently(self.store.spark, *(partial(store_kind, kind) for kind in TABLE_OF_KIND))
