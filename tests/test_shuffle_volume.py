@@ -4,9 +4,11 @@ import pytest
 
 from tests.helpers import assert_same_rows, large_feed, name_bytes, shuffled_bytes
 from tillsight.operators import cleaning, joins
+from tillsight.plans import clean_stage
 from tillsight.queries import modelling
 from tillsight.queries.tables import table
 from tillsight.settings import ModelSettings
+from tillsight.sources.ledger import Ledger
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +34,10 @@ def test_sifting_changes_no_row_however_full_the_filter(
 def test_training(spark, large_dir):
     one_tree = ModelSettings(trees=1)
     assert_lines_stay_put(spark, lambda: modelling.train_churn_model(spark, large_dir, one_tree))
+
+
+def test_storing_a_typed_feed(spark, store, large_dir):
+    lines = table(spark, large_dir, "invoice_lines")
+    assert_lines_stay_put(spark, lambda: clean_stage.store_typed_feed(store, lines))
+    assert Ledger(store).read().count() == 58_800
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None

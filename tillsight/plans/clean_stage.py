@@ -136,7 +136,8 @@ def refresh_quality_report(store: Store, latest: Export) -> None:
 
 def store_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:
     """Store the sales and returns of a feed that needs no parsing."""
-    Ledger(store).write(cleaning.clean(feed, Policy.of(settings.cleaning)))
+    lines = cleaning.clean(feed, Policy.of(settings.cleaning), sift=True)
+    Ledger(store).write(lines, keep_order=True)
 
 
 def report_on_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:

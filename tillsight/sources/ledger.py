@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.errors import MissingInputError
@@ -25,11 +26,28 @@ _SALES = TABLE_OF_KIND[SALE]
 _EDITION = "_EDITION_"
 _DELIVERED = "_DELIVERED_"
 
+# A task writes to so many months at once. If it meets more, it sorts the rest of its lines.
+OPEN_MONTHS = 32
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def invoice_month() -> Column:
     return F.trunc(invoice_day(), "month").alias(MONTH_PARTITION)
 
 
+@contextmanager
+def _open_months(spark: SparkSession) -> Iterator[None]:
+    """Let writes go without a sort by partition, unless the session has a limit of its own."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, OPEN_MONTHS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
+
+
 class Ledger:
     """The two tables of a store, seen as the one table of cleaned lines that operators take.
 
@@ -48,9 +66,14 @@ class Ledger:
         )
         return sales.unionByName(returns)
 
-    def write(self, lines: DataFrame) -> None:
-        """Replace both tables, each with the lines of its kind."""
-        self._store_kinds(self.store.write, lines)
+    def write(self, lines: DataFrame, keep_order: bool = False) -> None:
+        """Replace both tables, each with the lines of its kind.
+
+        With ``keep_order`` they are written as they lie, with no shuffle. That suits lines that are
+        still in the order of their feed, where those of an invoice usually come together.
+        """
+        with _open_months(lines.sparkSession) if keep_order else nullcontext():
+            self._store_kinds(self.store.write, lines, keep_order)
         self.store.mark(_SALES, f"{_EDITION}{uuid.uuid4().hex}")
         highest = self.read().agg(F.coalesce(F.max("row_seq"), F.lit(-1))).first()[0]
         self.mark_reflected(_SALES, highest)
@@ -92,8 +115,10 @@ class Ledger:
     def _marker_prefix(self) -> str:
         return f"_THROUGH_{''.join(self.store.marks(_SALES, _EDITION))}_"
 
-    def _store_kinds(self, save: Callable[..., None], lines: DataFrame) -> None:
-        """Write files of even size that each cover a stretch of time.
+    def _store_kinds(
+        self, save: Callable[..., None], lines: DataFrame, keep_order: bool = False
+    ) -> None:
+        """Unless the order is kept, write files of even size that each cover a stretch of time.
 
         An order's lines then lie together, so that every later aggregate shrinks before it
         shuffles. ``row_seq`` lets a crowded month, or instant, spread over many files. Columns
@@ -104,9 +129,11 @@ class Ledger:
 
         def store_kind(kind: str) -> None:
             rows = lines.where(F.col("kind") == kind).select("row_seq", *LINE_COLUMNS, *self.scope)
-            rows = derive_line_columns(rows.repartitionByRange(*self.scope, *in_time))
-            rows = rows.select(*STORED_COLUMNS, *self.scope, invoice_month())
-            ordered = rows.sortWithinPartitions(*partition_by, *in_time)
-            save(TABLE_OF_KIND[kind], ordered, partition_by)
+            if not keep_order:
+                rows = rows.repartitionByRange(*self.scope, *in_time)
+            rows = derive_line_columns(rows).select(*STORED_COLUMNS, *self.scope, invoice_month())
+            if not keep_order:
+                rows = rows.sortWithinPartitions(*partition_by, *in_time)
+            save(TABLE_OF_KIND[kind], rows, partition_by)
 
         concurrently(self.store.spark, *(partial(store_kind, kind) for kind in TABLE_OF_KIND))
