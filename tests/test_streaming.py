@@ -101,6 +101,10 @@ def test_alerts_need_no_lookup_per_line(spark, store, landing):
     assert_no_lookup_per_line(spark, store, landing, trading.AnomalyAlerts)
 
 
+def test_regional_figures_need_no_lookup_per_line(spark, store, landing):
+    assert_no_lookup_per_line(spark, store, landing, trading.DailyByRegion)
+
+
 def test_an_unfinished_batch_is_not_part_of_the_result(spark, store):
     job = intake.Ingest(spark, store.root.path)
     for batch_id in (9, 10):
