@@ -143,7 +143,7 @@ def store_typed_feed(store: Store, feed: DataFrame, settings: Settings = Setting
 def report_on_typed_feed(store: Store, feed: DataFrame, settings: Settings = Settings()) -> None:
     """Store the quality report of a feed that needs no parsing."""
     policy = Policy.of(settings.cleaning)
-    with cached(cleaning.classify(feed, policy)) as classified:
+    with cached(cleaning.classify(feed, policy, sift=True)) as classified:
         profile = quality.feed_profile(classified, policy)
         report = quality_report(classified, profile, policy, settings.currency)
         store.write_document(QUALITY_REPORT, report)
