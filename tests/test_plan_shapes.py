@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.helpers import session_options
 from tillsight.operators import daily, movers, snapshots, views
 from tillsight.operators.periods import Periods
 from tillsight.plans.clean_stage import store_typed_feed
+from tillsight.plans.features_stage import run_features
 from tillsight.queries import catalogue, estimates, trading
 from tillsight.queries.tables import cleaned_lines, table
 from tillsight.sources.ledger import Ledger
@@ -84,3 +86,10 @@ def test_lines_are_sorted_for_storage_without_their_derived_columns(lines, store
     Ledger(store).write(lines)
     shuffled = [plan.split("Exchange rangepartitioning")[1] for plan in plans]
     assert ["line_revenue" in plan for plan in shuffled] == [False, False]
+
+
+def test_the_three_snapshot_tables_share_one_pass(spark, store, awkward_dir):
+    store_typed_feed(store, table(spark, awkward_dir, "invoice_lines"))
+    with patch.object(snapshots, "_snapshots", wraps=snapshots._snapshots) as passes:
+        run_features(store)
+    assert passes.call_count == 1

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.documents import as_record
 from tillsight.operators import daily, products, snapshots
-from tillsight.operators.cutoffs import Calendar
-from tillsight.runtime import concurrently, materialize
+from tillsight.operators.cutoffs import SCORING, TRAIN, VALIDATION, Calendar
+from tillsight.runtime import cached, concurrently, materialize
 from tillsight.settings import Settings
 from tillsight.sources.ledger import Ledger
 from tillsight.sources.store import Store
@@ -42,15 +42,19 @@ def run_features(store: Store, settings: Settings = Settings()) -> DataFrame:
 
     def save_snapshots() -> None:
         save(CUSTOMER_DAYS, partial(snapshots.customer_days, lines, invoices=invoices))
-        days = store.read(CUSTOMER_DAYS)
-        labelled = partial(snapshots.labelled_snapshots, calendar=calendar, settings=rules)
-        unlabelled = partial(snapshots.customer_snapshots, settings=rules)
-        concurrently(
-            store.spark,
-            partial(save, TRAIN_PANEL, labelled, days, calendar.train),
-            partial(save, VAL_PANEL, labelled, days, [calendar.validation]),
-            partial(save, SCORING_FRAME, unlabelled, days, [calendar.scoring]),
-        )
+        rows = snapshots.calendar_snapshots(store.read(CUSTOMER_DAYS), calendar, rules)
+        labels = ("panel", "churned")
+
+        def panel(name: str, *more: str) -> DataFrame:
+            return rows.where(F.col("panel") == name).select(*rows.drop(*labels).columns, *more)
+
+        with cached(rows):
+            concurrently(
+                store.spark,
+                partial(save, TRAIN_PANEL, panel, TRAIN, *labels),
+                partial(save, VAL_PANEL, panel, VALIDATION, *labels),
+                partial(save, SCORING_FRAME, panel, SCORING),
+            )
 
     concurrently(
         store.spark,
