@@ -105,6 +105,12 @@ def test_regional_figures_need_no_lookup_per_line(spark, store, landing):
     assert_no_lookup_per_line(spark, store, landing, trading.DailyByRegion)
 
 
+def test_the_cleaning_state_holds_each_line_once_and_no_figures(spark, store, landing):
+    landing.deliver(intake.CleanLines(spark, store.root.path), [line(), line(), line("2")])
+    state = spark.read.format("statestore").load(store.path("_checkpoint"))
+    assert tuples(state, "key.transaction_id") == [("1",), ("2",)]
+
+
 def test_an_unfinished_batch_is_not_part_of_the_result(spark, store):
     job = intake.Ingest(spark, store.root.path)
     for batch_id in (9, 10):

@@ -20,7 +20,7 @@ from tillsight.sources.csv_files import CsvFiles, first_record, text_schema
 from tillsight.sources.keyed_table import KeyedTable
 from tillsight.sources.ledger import TABLE_OF_KIND
 from tillsight.streaming.job import StreamJob
-from tillsight.streaming.sightings import named_sightings, new_lines, sighting_of
+from tillsight.streaming.sightings import new_lines
 
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 _REFUSALS = "file string, columns_present array<string>, missing_required array<string>"
@@ -88,8 +88,6 @@ class Ingest(StreamJob):
 class CleanLines(StreamJob):
     """Routes each line to the sales or the returns table once, and keeps the audit running."""
 
-    _ALL_ROWS = "all_rows"
-
     @property
     def _counts(self) -> KeyedTable:
         steps = range(1, len(self.policy.steps) + 1)
@@ -97,12 +95,14 @@ class CleanLines(StreamJob):
         return self.keyed_table("rule_counts", [], combine)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
-        return named_sightings(feed, self.policy, {self._ALL_ROWS: []})
+        lines = new_lines(feed, self.policy).withColumn("copies", F.lit(1))
+        running_count = feed.agg(F.count("*").alias("rows_read"))
+        return lines.unionByName(running_count, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            rows_read = batch.where(sighting_of(self._ALL_ROWS)).agg(total("copies")).first()[0]
-            lines = cleaning.with_verdict(new_lines(batch), self.policy)
+            rows_read = batch.agg(total("rows_read")).first()[0]
+            lines = cleaning.with_verdict(batch.where(F.isnull("rows_read")), self.policy)
             counts = cleaning.survivor_counts(lines, self.policy).withColumn(
                 "after_0", F.lit(rows_read).cast("long")
             )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import Policy, derive_line_columns, sales_with
-from tillsight.operators.joins import lookup, sifted, thinned
+from tillsight.operators.joins import sifted, thinned
 from tillsight.runtime import concurrently
 from tillsight.schema import LINE_COLUMNS
 from tillsight.sources.store import Store
@@ -38,53 +38,16 @@ def sighting_of(facet: str) -> Column:
     return F.col("facet") == facet
 
 
-def sightings(feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]) -> DataFrame:
-    """For each batch, its distinct lines and its distinct values of each further facet.
-
-    A facet is a named set of columns; the other columns of its rows are null. Each row tells its
-    ``copies`` so far, and whether it ``is_first`` seen in this batch.
-
-    A streaming aggregate does this rather than ``dropDuplicates`` because it combines equal rows
-    before the shuffle. The batch's time stamp tells batches apart, and a replay restores it.
-    """
-    shared = [name for columns in facets.values() for name in columns]
-    facets = {LINE: list(dict.fromkeys([*line_identity(policy), *shared])), **facets}
-
-    def where_relevant(name: str) -> Column:
-        relevant = [facet for facet, columns in facets.items() if name in columns]
-        return F.when(F.col("facet").isin(relevant), F.col(name)).alias(name)
-
+def new_lines(feed: DataFrame, policy: Policy) -> DataFrame:
+    """A stream of each line's first copy, whole. The state keeps only a digest of a long name."""
+    name, identity = F.col("product_name"), list(line_identity(policy))
     return (
-        feed.withColumn("facet", F.explode(F.lit(list(facets))))
-        .select("facet", *map(where_relevant, facets[LINE]), F.current_timestamp().alias("seen"))
-        .groupBy("facet", *facets[LINE])
-        .agg(F.count("*").alias("copies"), (F.min("seen") == F.max("seen")).alias("is_first"))
-    )
-
-
-def named_sightings(
-    feed: DataFrame, policy: Policy, facets: Mapping[str, Sequence[str]]
-) -> DataFrame:
-    """The first sightings of lines, for `new_lines` to read, and all those of the other facets.
-
-    The state keeps only a digest of a long name. The name itself passes in a row of its own.
-    """
-    name = F.col("product_name")
-    long_name = F.when(F.length(name) >= _DIGEST_LENGTH, name)
-    digested = feed.withColumn(_LONG_NAME, long_name).withColumn(
-        "product_name", F.coalesce(F.sha2(_LONG_NAME, 256), name)
+        feed.select(*identity, F.when(F.length(name) >= _DIGEST_LENGTH, name).alias(_LONG_NAME))
+        .withColumn("product_name", F.coalesce(F.sha2(_LONG_NAME, 256), name))
+        .dropDuplicates(identity)
+        .withColumn("product_name", F.coalesce(_LONG_NAME, name))
+        .drop(_LONG_NAME)
     )
-    names = digested.select("product_name", _LONG_NAME).dropna()
-    seen = sightings(digested, policy, facets).where(F.col("is_first") | ~sighting_of(LINE))
-    return seen.unionByName(names, allowMissingColumns=True)
-
-
-def new_lines(batch: DataFrame) -> DataFrame:
-    """The lines in a batch of `named_sightings`, with their names in full."""
-    names = batch.select("product_name", _LONG_NAME).dropna().distinct()
-    lines = batch.where(sighting_of(LINE)).drop(_LONG_NAME)
-    named = lookup(lines, names, ["product_name"], "left", spread_by="transaction_id")
-    return named.withColumn("product_name", F.coalesce(_LONG_NAME, "product_name")).drop(_LONG_NAME)
 
 
 def first_sightings(
