@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import assert_same_rows, large_feed, name_bytes, shuffled_bytes
 from tillsight.operators import cleaning, joins
 from tillsight.plans import clean_stage
-from tillsight.queries import modelling
+from tillsight.queries import feed, modelling
 from tillsight.queries.tables import table
 from tillsight.settings import ModelSettings
 from tillsight.sources.ledger import Ledger
@@ -46,3 +46,7 @@ def test_storing_a_typed_feed(spark, store, large_dir):
 def test_reporting_on_a_typed_feed(spark, store, large_dir):
     lines = table(spark, large_dir, "invoice_lines")
     assert_lines_stay_put(spark, lambda: clean_stage.report_on_typed_feed(store, lines))
+
+
+def test_rejecting(spark, large_dir):
+    assert_lines_stay_put(spark, lambda: feed.rejected_lines(spark, large_dir))

@@ -279,10 +279,13 @@ def rejected_lines(feed: DataFrame, policy: Policy | None = None) -> DataFrame:
         rows = feed.withColumn("first_copy", F.col("row_seq"))
     else:
         values = F.struct(*LINE_COLUMNS).alias("values")
-        repeated = collapse_repeats(feed).where(F.col("copies") > 1)
+        single, doubtful = sifted(feed, LINE_COLUMNS)
+        repeated = collapse_repeats(doubtful).where(F.col("copies") > 1)
         firsts = materialize(repeated.select(values, F.col("row_seq").alias("first_copy")))
-        rows = lookup(feed.select("row_seq", values), firsts, ["values"], "left")
-        rows = rows.select("row_seq", "first_copy", "values.*")
+        rows = lookup(doubtful.select("row_seq", values), firsts, ["values"], "left")
+        rows = rows.select("row_seq", "first_copy", "values.*").unionByName(
+            single.select("row_seq", *LINE_COLUMNS), allowMissingColumns=True
+        )
     is_repeat = first_copy != F.col("row_seq")
     rejected = rows.withColumns(
         {
