@@ -93,3 +93,7 @@ def test_the_three_snapshot_tables_share_one_pass(spark, store, awkward_dir):
     with patch.object(snapshots, "_snapshots", wraps=snapshots._snapshots) as passes:
         run_features(store)
     assert passes.call_count == 1
+
+
+def test_orders_and_customers_of_products_are_counted_apart(lines):
+    assert "Expand" not in plan_of(daily.reach(lines, ["product_id"]))

@@ -8,7 +8,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.functions.amounts import money_total
+from tillsight.functions.amounts import money_total, total
 from tillsight.functions.dates import invoice_day, midnight
 from tillsight.operators.cleaning import is_return, is_sale, sales_with
 
@@ -58,14 +58,15 @@ def reach(lines: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Counted apart from the sums, because repeats cannot change a distinct count. Spark therefore
     counts straight from the scan, where an order's lines still lie together and combine early.
+    Each count has a scan of its own, so a task holds and shuffles the values of only one.
     """
+    groups = sales_with(lines).groupBy(*by)
+    orders = groups.agg(F.count_distinct("transaction_id").alias("orders"))
+    customers = groups.agg(F.count_distinct("customer_id").alias("customers"))
     return (
-        sales_with(lines)
+        orders.unionByName(customers, allowMissingColumns=True)
         .groupBy(*by)
-        .agg(
-            F.count_distinct("transaction_id").alias("orders"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
+        .agg(total("orders").alias("orders"), total("customers").alias("customers"))
     )
 
 
