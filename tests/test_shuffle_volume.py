@@ -5,7 +5,7 @@ import pytest
 from tests.helpers import assert_same_rows, large_feed, name_bytes, shuffled_bytes
 from tillsight.operators import cleaning, joins
 from tillsight.plans import clean_stage
-from tillsight.queries import feed, modelling
+from tillsight.queries import estimates, feed, modelling
 from tillsight.queries.tables import table
 from tillsight.settings import ModelSettings
 from tillsight.sources.ledger import Ledger
@@ -50,3 +50,7 @@ def test_reporting_on_a_typed_feed(spark, store, large_dir):
 
 def test_rejecting(spark, large_dir):
     assert_lines_stay_put(spark, lambda: feed.rejected_lines(spark, large_dir))
+
+
+def test_sketching(spark, large_dir):
+    assert_lines_stay_put(spark, lambda: estimates.approx_active_customers(spark, large_dir))

@@ -13,8 +13,8 @@ from tillsight.settings import CleaningSettings
 @query
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct customers, orders and products by month and region, from stored daily sketches."""
-    store = scratch_store(spark)
-    store.write("daily_summaries", sketches.daily_summaries(cleaned_lines(spark, data_dir)))
+    store, lines = scratch_store(spark), cleaned_lines(spark, data_dir, sift=True)
+    store.write("daily_summaries", sketches.daily_summaries(lines))
     return sketches.monthly_reach(store.read("daily_summaries"))
 
 
