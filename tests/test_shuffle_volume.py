@@ -54,3 +54,7 @@ def test_rejecting(spark, large_dir):
 
 def test_sketching(spark, large_dir):
     assert_lines_stay_put(spark, lambda: estimates.approx_active_customers(spark, large_dir))
+
+
+def test_cleaning(spark, large_dir):
+    assert_lines_stay_put(spark, lambda: feed.clean_lines(spark, large_dir).count())

@@ -29,7 +29,7 @@ def export_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale and return once, with its revenue."""
-    return cleaned_lines(spark, data_dir)
+    return cleaned_lines(spark, data_dir, sift=True)
 
 
 @query
