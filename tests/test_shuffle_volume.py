@@ -40,7 +40,7 @@ def test_storing_a_typed_feed(spark, store, large_dir):
     lines = table(spark, large_dir, "invoice_lines")
     assert_lines_stay_put(spark, lambda: clean_stage.store_typed_feed(store, lines))
     assert Ledger(store).read().count() == 58_800
-    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) == "32"
 
 
 def test_reporting_on_a_typed_feed(spark, store, large_dir):

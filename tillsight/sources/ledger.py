@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,17 +34,13 @@ def invoice_month() -> Column:
     return F.trunc(invoice_day(), "month").alias(MONTH_PARTITION)
 
 
-@contextmanager
-def _open_months(spark: SparkSession) -> Iterator[None]:
-    """Let writes go without a sort by partition, unless the session has a limit of its own."""
-    if spark.conf.get(_OPEN_FILES_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_OPEN_FILES_SETTING, OPEN_MONTHS)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_OPEN_FILES_SETTING)
+def _open_months(spark: SparkSession) -> None:
+    """Let writes go without a sort by partition, unless the session has a limit of its own.
+
+    The setting stays, as a write in another thread would fail if it vanished after planning.
+    """
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, OPEN_MONTHS)
 
 
 class Ledger:
@@ -72,8 +67,9 @@ class Ledger:
         With ``keep_order`` they are written as they lie, with no shuffle. That suits lines that are
         still in the order of their feed, where those of an invoice usually come together.
         """
-        with _open_months(lines.sparkSession) if keep_order else nullcontext():
-            self._store_kinds(self.store.write, lines, keep_order)
+        if keep_order:
+            _open_months(lines.sparkSession)
+        self._store_kinds(self.store.write, lines, keep_order)
         self.store.mark(_SALES, f"{_EDITION}{uuid.uuid4().hex}")
         highest = self.read().agg(F.coalesce(F.max("row_seq"), F.lit(-1))).first()[0]
         self.mark_reflected(_SALES, highest)
