@@ -3,6 +3,7 @@
 from datetime import date, datetime, timedelta
 from hashlib import sha256
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -88,6 +89,25 @@ def test_rows_are_new_once_through_merged_tables_and_a_replay(spark, store, monk
         assert_same_rows(new, list(set(batches[batch_id]).difference(*batches[:batch_id])))
 
 
+def test_possible_repeats_are_found_from_one_stored_column(spark, store):
+    rows = frame(spark, [(1, "a"), (2, "b")], "day int, name string")
+    sightings.unseen_rows(store, "names", rows, 0, sift=True)
+    with patch.object(sightings, "sifted", wraps=sightings.sifted) as sifting:
+        assert sightings.unseen_rows(store, "names", rows, 1, sift=True).isEmpty()
+    marked, on = sifting.call_args.args
+    plan = marked.select(on)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<day:int,_fingerprint:bigint>" in plan
+
+
+@pytest.mark.parametrize("with_fingerprints", [False, True])
+def test_rows_that_share_a_fingerprint_are_told_apart(spark, store, with_fingerprints):
+    # Hashing skips nulls, so these two rows have the same fingerprint.
+    first, second, schema = (1, "a", None), (1, None, "a"), "day int, name string, note string"
+    sightings.unseen_rows(store, "names", frame(spark, [first], schema), 0, with_fingerprints)
+    new = sightings.unseen_rows(store, "names", frame(spark, [first, second], schema), 1, sift=True)
+    assert_same_rows(new, [second])
+
+
 def assert_no_lookup_per_line(spark, store, landing, job_class):
     landing.deliver(job_class(spark, store.root.path), LINES)
     assert not (store.root / "_checkpoint/state").exists()

@@ -6,8 +6,8 @@ take in batch by batch. There is no watermark, as no line may be dropped for bei
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ TABLES_PER_MERGE = 16
 # Thinning earlier rows costs a pass over the batch, and pays if they are this many times more.
 THINNING_RATIO = 4
 
+_FINGERPRINT = "_fingerprint"
 _LONG_NAME = "long_name"
 # Names of at least a digest's length are replaced by one, so no name can be taken for a digest.
 _DIGEST_LENGTH = 64
@@ -87,14 +88,25 @@ def unseen_rows(
 
     They are compared in bulk, as a state store's lookups get slower once it outgrows its caches.
     A replayed batch does not meet its own rows, and so finds the same ones again. ``sift`` spares
-    most of the shuffle where few rows are repeats.
+    most of the shuffle where few rows are repeats. Rows are then stored with their fingerprint, so
+    that later batches find possible repeats from that one column, and compare only those in full.
     """
-    marked = rows.withColumn("_known", F.lit(False))
+
+    def stamped(table: DataFrame) -> DataFrame:
+        if sift and _FINGERPRINT not in table.columns:
+            return table.withColumn(_FINGERPRINT, F.xxhash64(*rows.columns))
+        return table
+
+    def remembered(spans: Iterable[range]) -> DataFrame:
+        tables = (stamped(store.read(_table(facet, batches))) for batches in spans)
+        return reduce(DataFrame.unionByName, tables)
+
+    marked = stamped(rows).withColumn("_known", F.lit(False))
     if batch_id:
-        earlier = store.read(*(_table(facet, batches) for batches in _spans_before(batch_id)))
+        earlier = remembered(_spans_before(batch_id))
         marked = marked.unionByName(_near(earlier, rows).withColumn("_known", F.lit(True)))
-    single, doubtful = sifted(marked, rows.columns) if sift else (marked.limit(0), marked)
-    collapsed = doubtful.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known"))
+    single, doubtful = sifted(marked, [_FINGERPRINT]) if sift else (marked.limit(0), marked)
+    collapsed = stamped(doubtful.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known")))
     end = batch_id + 1
     own = _table(facet, range(batch_id, end))
     store.write(own, single.unionByName(collapsed).where(~F.col("_known")).drop("_known"))
@@ -102,10 +114,10 @@ def unseen_rows(
     step = 1
     while end % (length := step * TABLES_PER_MERGE) == 0:
         batches = range(end - length, end)
-        parts = (_table(facet, range(start, start + step)) for start in batches[::step])
-        store.write(_table(facet, batches), store.read(*parts).orderBy(rows.columns[0]))
+        parts = remembered(range(start, start + step) for start in batches[::step])
+        store.write(_table(facet, batches), parts.orderBy(rows.columns[0]))
         step = length
-    return store.read(own)
+    return store.read(own).drop(_FINGERPRINT)
 
 
 def _table(facet: str, batches: range) -> str:
