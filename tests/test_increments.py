@@ -1,5 +1,6 @@
 from datetime import date
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,27 @@ def assert_as_from_scratch(store):
         assert_same_rows(store.read(name), build(lines))
 
 
+def test_a_refresh_rebuilds_no_day_before_a_customers_earliest_new_line(spark, store):
+    known = [
+        line("0", "2023-12-01 10:00", product="10009"),
+        line("1", "2024-01-01 10:00", product="10002"),
+        line("2", "2024-01-02 10:00"),
+        line("1", "2024-03-01 10:00", product="10003"),
+        line(None, "2024-03-02 10:00", product="10004"),
+        line("3", "2024-03-02 10:00", "untouched"),
+    ]
+    late = [line("1", "2024-02-01 10:00"), line("4", "2024-02-02 10:00", product="10003")]
+    late.append(line("5", None, "untouched"))
+    store_typed_feed(store, feed_of(spark, known))
+    increments.refresh_scoring_frame(store)
+    increments.merge_delivery(store, feed_of(spark, late))
+    with patch.object(snapshots, "_new_products", wraps=snapshots._new_products) as counting:
+        increments.refresh_scoring_frame(store)
+    assert counting.call_args.args[0].where("product_id = '10009'").isEmpty()
+    expected = snapshots.customer_days(cleaning.clean(feed_of(spark, known + late)))
+    assert_same_rows(store.read("customer_days"), expected)
+
+
 def test_a_delivery_gives_the_tables_of_a_full_run_and_a_second_changes_no_file(store, delivery):
     stored = {path: at for path, at in files_in(store.root.path).items() if "part-" in path.name}
     merged = increments.apply_delivery(store, delivery)

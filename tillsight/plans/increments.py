@@ -164,19 +164,16 @@ def refresh_product_summary(store: Store) -> DataFrame:
 def refresh_scoring_frame(store: Store, settings: Settings = Settings()) -> DataFrame:
     """Roll the scoring frame forward to the last trading day. Newcomers are marked ``is_new``.
 
-    Only customers with new lines have their days recomputed. Everyone's features then follow from
-    the stored customer days, because a later cutoff changes them all.
+    Only the customer days that new lines can change are recomputed. Everyone's features then follow
+    from the stored customer days, because a later cutoff changes them all.
     """
 
-    def update_days(stored: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
-        touched = materialize(new.select("customer_id").dropna().distinct())
-        return snapshots.customer_days(deliveries.lines_of(known.unionByName(new), touched))
-
     def build_frame(lines: DataFrame) -> DataFrame:
         cutoffs = snapshots.scoring_cutoffs(lines)
         return snapshots.customer_snapshots(store.read(CUSTOMER_DAYS), cutoffs, settings.snapshots)
 
-    _refresh(store, CUSTOMER_DAYS, snapshots.customer_days, "customer_id", update_days)
+    build, update = snapshots.customer_days, deliveries.updated_customer_days
+    _refresh(store, CUSTOMER_DAYS, build, "customer_id", update)
     before = _refresh(store, SCORING_FRAME, build_frame)
     return (
         store.read(SCORING_FRAME)
