@@ -36,6 +36,14 @@ def test_training(spark, large_dir):
     assert_lines_stay_put(spark, lambda: modelling.train_churn_model(spark, large_dir, one_tree))
 
 
+def test_rescoring(spark, large_dir):
+    large_feed(spark, 100).write.parquet(f"{large_dir}/invoice_increment.parquet")
+    one_tree = ModelSettings(trees=1)
+    assert_lines_stay_put(
+        spark, lambda: modelling.rescore_with_saved_model(spark, large_dir, one_tree)
+    )
+
+
 def test_storing_a_typed_feed(spark, store, large_dir):
     lines = table(spark, large_dir, "invoice_lines")
     assert_lines_stay_put(spark, lambda: clean_stage.store_typed_feed(store, lines))
