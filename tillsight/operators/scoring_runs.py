@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions.amounts import exact, or_zero, ratio
-from tillsight.functions.dates import date_array
+from tillsight.functions.dates import date_array, invoice_day
 from tillsight.operators.activity import churn_labels
 from tillsight.operators.daily import sales_span
-from tillsight.operators.joins import lookup
+from tillsight.operators.joins import lookup, thinned
 from tillsight.operators.ordering import Reach, running_sum, scan
 from tillsight.operators.risk import risk_ranking
 from tillsight.operators.segments import segment_migration, with_segments
@@ -53,10 +53,14 @@ def with_delivered_scores(snapshots: DataFrame, scores: DataFrame) -> DataFrame:
 def delivered_ranking(
     lines: DataFrame, scores: DataFrame, run: date | None, settings: Settings = Settings()
 ) -> DataFrame:
-    """The risk ranking of one run, over the customers who were active on its date."""
-    snapshot = purchase_profiles(lines, [run] if run else [], settings.snapshots)
-    scored = with_delivered_scores(snapshot, scores.where(F.col("snapshot_date") == F.lit(run)))
-    return risk_ranking(scored, settings.model.at_risk_share)
+    """The risk ranking of one run, over the customers who were active on its date.
+
+    Later lines, and nearly all of customers without a score, are left out before any shuffle.
+    """
+    of_run = scores.where(F.col("snapshot_date") == F.lit(run))
+    needed = thinned(lines.where(invoice_day() < F.lit(run)), of_run, ["customer_id"])
+    snapshot = purchase_profiles(needed, [run] if run else [], settings.snapshots)
+    return risk_ranking(with_delivered_scores(snapshot, of_run), settings.model.at_risk_share)
 
 
 def latest_migration(
