@@ -33,3 +33,17 @@ def test_size_is_measured_in_bytes_and_not_in_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
     assert joins.fits_broadcast(spark.range(50))
     assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 2000)))
+
+
+def test_a_crowded_filter_lets_few_other_rows_through(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1024)
+    passed = joins.thinned(spark.range(105_000), spark.range(5000), ["id"])
+    assert passed.where("id < 5000").count() == 5000
+    assert passed.where("id >= 5000").count() < 2000
+
+
+def test_repeats_that_involve_no_chosen_row_are_not_compared(spark):
+    rows = spark.range(7).selectExpr("id", "id div 2 AS pair")
+    single, doubtful = joins.sifted(rows, ["pair"], involving=F.col("id").isin(3, 6))
+    assert_same_rows(doubtful.select("id"), [(2,), (3,)])
+    assert_same_rows(single.select("id"), [(0,), (1,), (4,), (5,), (6,)])

@@ -7,6 +7,7 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward
 from tests.helpers import assert_same_rows, feed_of, frame, line, tuples
@@ -108,6 +109,22 @@ def test_rows_that_share_a_fingerprint_are_told_apart(spark, store, with_fingerp
     assert_same_rows(new, [second])
 
 
+def test_each_line_of_a_batch_is_prepared_only_once(spark, store):
+    prepared = spark.sparkContext.accumulator(0)
+
+    def counted(name):
+        prepared.add(1)
+        return name
+
+    job = trading.DailyByRegion(spark, store.root.path)
+    batches = [line("1"), line("1"), line("2")], [line("2"), line("3")]
+    for batch_id, lines in enumerate(batches):
+        batch = job.prepare(feed_of(spark, lines))
+        job.apply(batch.withColumn("product_name", F.udf(counted)("product_name")), batch_id)
+    assert tuples(job.result(), "revenue", "orders", "customers") == [(15, 3, 1)]
+    assert prepared.value == 5
+
+
 def assert_no_lookup_per_line(spark, store, landing, job_class):
     landing.deliver(job_class(spark, store.root.path), LINES)
     assert not (store.root / "_checkpoint/state").exists()

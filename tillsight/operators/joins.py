@@ -7,6 +7,7 @@ step, is an aggregate on the join key. The join here is even in any plan.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ LOAD_BUCKETS = 2**16
 MIN_PIECE_ROWS = 20_000
 # A filter has at most this many rows of 64 bits, however many keys it stands for.
 FILTER_WORDS = 2**20
+# A key's bits in its word are read from these places of its fingerprint, which pick no word.
+_BIT_OFFSETS = (0, 52, 58)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -32,44 +35,52 @@ def fits_broadcast(table: DataFrame) -> bool:
 def thinned(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     """All ``rows`` that equal a ``wanted`` row in these columns, and few others, with no shuffle.
 
-    Each wanted key sets one bit of a filter, which is broadcast. The more keys there are, the more
-    other rows get through: about one in seventy at a million keys. Null equals null.
+    Each wanted key sets three bits of a filter, which is broadcast. The more keys there are, the
+    more other rows get through: about one in seventy at five million keys. Null equals null.
     """
     keys = wanted.select(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     fingerprint = F.xxhash64(*on)
     return rows.join(F.broadcast(_filter_of(keys, fingerprint)), _is_set(fingerprint), "left_semi")
 
 
-def sifted(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sifted(
+    rows: DataFrame, on: Sequence[str], involving: Column | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into some that surely equal no other row in these columns, and the rest.
 
     Only fingerprints are shuffled. Those that occur twice make a filter as in `thinned`, so the
     rest holds every copy of a repeated row, and few others. ``rows`` is read once for the filter
-    and once for each part, and must be the same each time.
+    and once for each part, and must be the same each time. Given ``involving``, equal rows count
+    as repeats only if one of them meets that condition.
     """
     fingerprint = F.xxhash64(*on)
-    shared = rows.groupBy(fingerprint.alias("fingerprint")).count().where(F.col("count") > 1)
+    repeated = F.count("*") > 1
+    if involving is not None:
+        repeated &= F.bool_or(involving)
+    groups = rows.groupBy(fingerprint.alias("fingerprint"))
+    shared = groups.agg(repeated.alias("repeated")).where("repeated")
     words = F.broadcast(materialize(_filter_of(shared, F.col("fingerprint"))))
     is_set = _is_set(fingerprint)
     return rows.join(words, is_set, "left_anti"), rows.join(words, is_set, "left_semi")
 
 
-def _word_and_bit(fingerprint: Column) -> tuple[Column, Column]:
+def _word_and_bits(fingerprint: Column) -> tuple[Column, list[Column]]:
     word = F.pmod(F.shiftright(fingerprint, 6), F.lit(FILTER_WORDS))
-    bit = F.call_function(
-        "shiftleft", F.lit(1).cast("long"), fingerprint.bitwiseAND(63).cast("int")
-    )
-    return word, bit
+    places = (F.shiftright(fingerprint, start).bitwiseAND(63).cast("int") for start in _BIT_OFFSETS)
+    return word, [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
 
 
 def _filter_of(keys: DataFrame, fingerprint: Column) -> DataFrame:
-    word, bit = _word_and_bit(fingerprint)
-    return keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bits = _word_and_bits(fingerprint)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    return keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
 
 
 def _is_set(fingerprint: Column) -> Column:
-    word, bit = _word_and_bit(fingerprint)
-    return (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    """Bits are tested in turn, as each test hashes the row and most rows fail the first."""
+    word, bits = _word_and_bits(fingerprint)
+    tests = (bit.bitwiseAND(F.col("_bits")) != 0 for bit in bits)
+    return reduce(Column.__and__, tests, word == F.col("_word"))
 
 
 def lookup(

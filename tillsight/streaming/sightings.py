@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators.cleaning import Policy, derive_line_columns, sales_with
 from tillsight.operators.joins import sifted, thinned
-from tillsight.runtime import concurrently
+from tillsight.runtime import concurrently, materialize
 from tillsight.schema import LINE_COLUMNS
 from tillsight.sources.store import Store
 
@@ -70,9 +70,12 @@ def first_sightings(
     )
     lines = unseen_rows(store, LINE, hashed, batch_id, sift=True).drop("product_name")
     lines = derive_line_columns(lines.withColumn("kind", policy.kind))
+    # A repeat brings no new value, so facets need not pay for telling repeats apart.
+    arrived = store.read(_table(LINE, range(batch_id, batch_id + 1)))
 
     def new_values(facet: str) -> DataFrame:
-        values = sales_with(lines, *facets[facet]).select(*facets[facet])
+        sales = sales_with(arrived.withColumn("kind", policy.kind), *facets[facet])
+        values = sales.select(*facets[facet])
         return unseen_rows(store, facet, values, batch_id).withColumn("facet", F.lit(facet))
 
     firsts = lines.withColumn("facet", F.lit(LINE))
@@ -88,8 +91,9 @@ def unseen_rows(
 
     They are compared in bulk, as a state store's lookups get slower once it outgrows its caches.
     A replayed batch does not meet its own rows, and so finds the same ones again. ``sift`` spares
-    most of the shuffle where few rows are repeats. Rows are then stored with their fingerprint, so
-    that later batches find possible repeats from that one column, and compare only those in full.
+    most of the shuffle where few rows are repeats. ``rows`` is then computed only once, and stored
+    with its repeats and a fingerprint. Possible repeats are found from that one column, and only
+    those are compared in full. Stored repeats are dropped when tables are merged.
     """
 
     def stamped(table: DataFrame) -> DataFrame:
@@ -101,23 +105,38 @@ def unseen_rows(
         tables = (stamped(store.read(_table(facet, batches))) for batches in spans)
         return reduce(DataFrame.unionByName, tables)
 
-    marked = stamped(rows).withColumn("_known", F.lit(False))
-    if batch_id:
-        earlier = remembered(_spans_before(batch_id))
-        marked = marked.unionByName(_near(earlier, rows).withColumn("_known", F.lit(True)))
-    single, doubtful = sifted(marked, [_FINGERPRINT]) if sift else (marked.limit(0), marked)
-    collapsed = stamped(doubtful.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known")))
+    def unknown(table: DataFrame) -> DataFrame:
+        return table.where(~F.col("_known")).select(rows.columns)
+
+    def collapsed(table: DataFrame) -> DataFrame:
+        return unknown(table.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known")))
+
+    def with_earlier(arrived: DataFrame) -> DataFrame:
+        marked = arrived.withColumn("_known", F.lit(False))
+        if not batch_id:
+            return marked
+        earlier = _near(remembered(_spans_before(batch_id)), arrived.select(rows.columns))
+        return marked.unionByName(earlier.withColumn("_known", F.lit(True)))
+
     end = batch_id + 1
     own = _table(facet, range(batch_id, end))
-    store.write(own, single.unionByName(collapsed).where(~F.col("_known")).drop("_known"))
+    if sift:
+        store.write(own, stamped(rows))
+        marked = with_earlier(store.read(own))
+        single, doubtful = sifted(marked, [_FINGERPRINT], involving=~F.col("_known"))
+        unseen = unknown(single).unionByName(materialize(collapsed(doubtful)))
+    else:
+        store.write(own, collapsed(with_earlier(rows)))
+        unseen = store.read(own)
 
     step = 1
     while end % (length := step * TABLES_PER_MERGE) == 0:
         batches = range(end - length, end)
         parts = remembered(range(start, start + step) for start in batches[::step])
-        store.write(_table(facet, batches), parts.orderBy(rows.columns[0]))
+        merged = parts.distinct() if sift else parts
+        store.write(_table(facet, batches), merged.orderBy(rows.columns[0]))
         step = length
-    return store.read(own).drop(_FINGERPRINT)
+    return unseen
 
 
 def _table(facet: str, batches: range) -> str:
