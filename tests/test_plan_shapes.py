@@ -57,6 +57,13 @@ def test_more_cutoffs_add_no_scan_and_no_shuffle(lines):
     assert cost(2)[2] == 0
 
 
+def test_the_copies_of_a_day_are_summed_before_they_are_sorted(lines):
+    cutoffs = [date(2025, 1, 1), date(2025, 2, 1)]
+    plan = plan_of(snapshots.customer_snapshots(snapshots.customer_days(lines), cutoffs))
+    after_copying = plan.split("Generate explode")[0]
+    assert re.findall(r"HashAggregate|Sort", after_copying)[-1] == "HashAggregate"
+
+
 def test_a_week_reads_only_its_months(spark, store, awkward_dir):
     store_typed_feed(store, table(spark, awkward_dir, "invoice_lines"))
     plan = plan_of(Periods(date(2025, 11, 3)).lines_in(Ledger(store).read(), latest=1))

@@ -70,6 +70,15 @@ def test_sales_without_an_invoice_give_zero_ratios(panel):
     assert (row.frequency, row.aov, row.lines_per_order, row.revenue_365d) == (0, 0, 0, 5)
 
 
+def test_totals_span_all_regions_and_the_latest_known_one_is_kept(spark):
+    regions = enumerate(["North", "South", "North", None], 1)
+    sales = (line(str(day), f"2024-05-0{day} 10:00", region=name) for day, name in regions)
+    cutoffs = [date(2024, 5, day) for day in (3, 5)]
+    rows = snapshots.customer_snapshots(snapshots.customer_days(cleaned(spark, *sales)), cutoffs)
+    expected = [("South", 2, 10), ("North", 4, 20)]
+    assert_same_rows(rows.select("region", "frequency", "monetary"), expected)
+
+
 def test_an_open_label_window_is_refused(days):
     eleven_days = SnapshotSettings(churn_window_days=11)
     with pytest.raises(HistoryError, match="not known before 2024-06-12"):
